@@ -36,10 +36,15 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a UTC clock shows at a zoned ``timestamp``. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def clock(now: datetime | None = None) -> Column:
     """``now`` as a column, or the current UTC time. A time without a zone is taken as UTC."""
     if now is None:
-        return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), _epoch())
+        return utc_wall_clock(F.current_timestamp())
     if now.tzinfo is not None:
         now = now.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(now.isoformat()).cast("timestamp_ntz")

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from headrace.functions.json_values import json_document, json_string
 from headrace.operators.evaluation import computed_once, spread
+from headrace.operators.profile import distinct_sketch
 from headrace.plans.ads.clicks import to_clicks
 from headrace.plans.ads.spend import ad_totals, campaign_totals
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING
 
-# 2**14 registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def campaign_cost_per_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare campaigns and channels by cost per click and click rate."""
@@ -59,14 +57,11 @@ def campaign_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches, never viewers, are shuffled.
     """
     landing = spread(AD_LANDING.read(spark, data_dir).select("ad_id", "record_metadata"))
-    viewer = F.col("viewer")
-    # The sketch skips empty strings, so it is given a hash of the viewer instead.
-    sketch = F.hll_sketch_agg(F.when(viewer.isNotNull(), F.xxhash64(viewer)), SKETCH_BITS)
     return (
         computed_once(landing, metadata=json_document(F.col("record_metadata")))
         .select("ad_id", json_string(F.col("metadata"), "$.key").alias("viewer"))
         .groupBy("ad_id")
-        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("rows"), distinct_sketch(F.col("viewer")).alias("sketch"))
         .join(AD_CAMPAIGN_MAP.read(spark, data_dir), "ad_id")
         .groupBy("campaign")
         .agg(

@@ -11,6 +11,7 @@ from headrace.sources.datasets import read_table, stream_table
 
 EXPORT_TIME = datetime(2024, 3, 31, 12)
 EXPORT_DATE = EXPORT_TIME.date()
+INVOICE_ROOT_URL = "https://files.example/invoices/"
 
 DEAL_SCHEMA = """opp_id bigint, company_name string, close_date date, opp_stage string, opp_name string,
     opp_desc string, opp_amount decimal(38,0), prob decimal(4,0)"""

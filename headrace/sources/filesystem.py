@@ -17,6 +17,14 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._new_path(self.path).getFileSystem(settings)
 
+    def qualified_path(self) -> str:
+        """The folder's path with its scheme and host, as Spark reports it for files in it."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
+    def uri(self) -> str:
+        """The qualified path, escaped as a URI."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._resolve(name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.functions.json_values import is_json_object, json_document, json_typed
-from headrace.functions.times import epoch_millis, from_epoch
+from headrace.functions.times import epoch_millis, utc_wall_clock
 from headrace.operators.evaluation import computed_once
 
 LANDED, EMPTY, MALFORMED = "landed", "empty", "malformed"
@@ -25,12 +25,11 @@ def stream_kafka(
 
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Rename and retype the rows of Spark's Kafka source to the records that ``decode_records`` takes."""
-    seconds = F.unix_micros("timestamp").cast("decimal(19,0)") / 1_000_000
     return messages.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         F.col("key").cast("string").alias("record_key"),
-        from_epoch(seconds).alias("create_time"),
+        utc_wall_clock(F.col("timestamp")).alias("create_time"),
         F.col("value").alias("payload"),
     )
 

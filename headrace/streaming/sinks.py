@@ -56,12 +56,14 @@ def each_append(
 
     The stream follows the source's commits, so a load arrives whole or not at all. The handler
     must write to ``target`` with the position it is given; ``consumed_version`` reads that back.
+    If it is stopped after that write, it is called again without rows, to finish its other work.
     """
 
     def on_commits(commits: DataFrame, _: int) -> None:
-        newest = commits.agg(F.max("version")).first()[0]
-        rows = source.read_written(consumed_version(source, target), newest)
-        handle(rows, Position(source.identity(), newest))
+        consumed, newest = consumed_version(source, target), commits.agg(F.max("version")).first()[0]
+        replayed = consumed >= newest
+        if replayed or source.parts(written_after=consumed):
+            handle(source.read_written(consumed, newest), Position(source.identity(), newest))
 
     commits = source.spark.readStream.schema("version bigint").json(source.commit_files)
     return Step(commits, lambda writer: writer.foreachBatch(on_commits), checkpoint, interval)

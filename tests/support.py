@@ -36,6 +36,13 @@ class Inbox:
         (folder / f".{name}").rename(folder / name)
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A small frame that needs no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
 def input_rows(data_dir: str, table: Input) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
@@ -89,6 +96,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(frame, result.fetchall())
 
 
+def each_job(jobs: list[tuple]):
+    """Run a test for every pair of a job and the SQL that states its result."""
+    return pytest.mark.parametrize(("job", "statement"), jobs, ids=[job.__name__ for job, _ in jobs])
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution ended with."""
     frame.collect()

@@ -16,6 +16,7 @@ from headrace.streaming.backlog import backlog
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    each_job,
     failing,
     final_plan,
     input_rows,
@@ -46,10 +47,6 @@ STREAM_JOBS = [
 NOON = datetime(2024, 3, 10, 12)
 
 
-def each(jobs):
-    return pytest.mark.parametrize(("job", "statement"), jobs, ids=[job.__name__ for job, _ in jobs])
-
-
 def landed(**values):
     return {"record_metadata": "{}", "ad_id": 1, "load_id": 1, "ingested_at": NOON} | values
 
@@ -58,19 +55,19 @@ def record(offset, payload):
     return {"partition_id": 0, "record_offset": offset, "create_time": NOON, "payload": payload}
 
 
-@each(BATCH_JOBS + STREAM_JOBS)
+@each_job(BATCH_JOBS + STREAM_JOBS)
 def test_job_matches_sql(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
 
 
-@each(BATCH_JOBS + STREAM_JOBS)
+@each_job(BATCH_JOBS + STREAM_JOBS)
 def test_empty_input(spark, inbox, job, statement):
     for table in (AD_LANDING, AD_TOPIC, AD_CAMPAIGN_MAP):
         inbox.add(table, [])
     assert_matches_sql(job(spark, inbox.path), statement, inbox.path)
 
 
-@each(STREAM_JOBS)
+@each_job(STREAM_JOBS)
 def test_stream_resumed_over_shuffled_loads_equals_batch(spark, sample_dir, inbox, store, job, statement):
     inbox.add(AD_CAMPAIGN_MAP, input_rows(sample_dir, AD_CAMPAIGN_MAP))
     for load in range(3):
