@@ -24,6 +24,7 @@ HTTP_DATE = (
 # The text that each field of a date format accepts.
 DATE_FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
+    "MMMM": "[A-Za-z]{3,9}",
     "MMM": "[A-Za-z]{3}",
     "MM": "[0-9]{2}",
     "M": "[0-9]{1,2}",
