@@ -35,6 +35,12 @@ def with_urls(files: DataFrame, root_url: str) -> DataFrame:
     return files.withColumns({"file_url": join_path(F.lit(root_url), path), "file_name": base_name(path)})
 
 
+def with_version_ids(files: DataFrame) -> DataFrame:
+    """Add the ``file_id`` and ``file_name`` that the loaders take. A rewritten file gets a new id."""
+    version = F.xxhash64("relative_path", "size_bytes", "modified_at")
+    return files.withColumns({"file_id": version, "file_name": base_name(F.col("relative_path"))})
+
+
 def _describe(files: DataFrame, root: str, pattern: str) -> DataFrame:
     prefix = Folder(files.sparkSession, root).qualified_path().rstrip("/") + "/"
     return files.select(

@@ -82,9 +82,10 @@ class Stage:
             return logged
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add the staged ``file_bytes`` to log rows."""
+        """Add the staged ``file_bytes`` to log rows, which are first dealt out to all cores."""
+        spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "staged_path")
         return expand_rows(
-            files, _StageFiles.read, ["location"], "file_bytes binary", connect=self._connect, batch_rows=100
+            spread, _StageFiles.read, ["location"], "file_bytes binary", connect=self._connect, batch_rows=100
         )
 
     def purge(self, loaded: DataFrame, pattern: str = ".*") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headrace.functions.times import seconds_before
+
 
 def backlog(landing: DataFrame, committed_loads: DataFrame) -> DataFrame:
     """One row on how much of ``landing`` is outside the ``load_id`` values a consumer has committed.
@@ -25,11 +27,6 @@ def backlog(landing: DataFrame, committed_loads: DataFrame) -> DataFrame:
     )
 
 
-def seconds_before(now: Column, seconds: int) -> Column:
-    """The moment that many seconds before ``now``."""
-    return F.timestamp_add("SECOND", F.lit(-seconds), now)
-
-
 def landed_by(now: Column, seconds_ago: int) -> Column:
     """Whether a row had landed that many seconds before ``now``."""
     return F.col("ingested_at") <= seconds_before(now, seconds_ago)

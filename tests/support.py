@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -93,7 +94,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         types = [str(kind).lower() for kind in result.types]
         columns = [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types)]
         assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
-        assert_same_rows(frame, result.fetchall())
+        assert_same_rows(*[_parse_data(rows, frame.columns) for rows in (rows_of(frame), result.fetchall())])
+
+
+def _parse_data(rows: list[tuple], columns: list[str]) -> Iterator[list]:
+    """The column ``data`` is JSON, in which one value has many spellings, such as 1e30 and 1.0E30."""
+    for row in rows:
+        yield [[json.loads(value)] if name == "data" and value else value for name, value in zip(columns, row)]
 
 
 def each_job(jobs: list[tuple]):
