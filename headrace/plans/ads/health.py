@@ -17,8 +17,7 @@ from headrace.plans.inputs import AD_LANDING, EXPORT_TIME
 from headrace.session import output_folder
 from headrace.sources.tables import StoredTable
 from headrace.streaming.backlog import landed_by, past_sizes
-from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import accumulate, each_batch
+from headrace.streaming.sinks import MaintainedTable
 
 # Broker latency is reported in tenths of a second.
 LATENCY_UNIT_MS = 100
@@ -144,37 +143,24 @@ def _per_minute(figures: DataFrame) -> DataFrame:
     )
 
 
-class Throughput(Flow):
-    """Keeps a table of rows landed and their latency per minute, from a stream of landing rows."""
-
-    def __init__(self, landing: DataFrame, store: str) -> None:
-        single_rows = landing.select("ingested_at", load_latency().alias("latency")).select(
-            minute_start(F.col("ingested_at")).alias("minute_start"),
-            F.lit(1).alias("row_count"),
-            F.col("latency").isNull().cast("int").alias("untimed_rows"),
-            F.col("latency").alias("latency_sum"),
-            F.col("latency").alias("max_latency_s"),
-        )
-        month = F.trunc(F.col("minute_start").cast("date"), "month")
-        schema = _per_minute(single_rows).schema
-        self._table = StoredTable(landing.sparkSession, f"{store}/throughput", schema, part=month)
-        super().__init__(
-            each_batch(
-                single_rows,
-                lambda rows, position: accumulate(self._table, _per_minute(rows), _per_minute, position),
-                f"{store}/checkpoints/throughput",
-            )
-        )
-
-    def read(self) -> DataFrame:
-        """The figures so far."""
-        return self._table.read().drop("latency_sum")
+def throughput_table(landing: DataFrame, store: str) -> MaintainedTable:
+    """A table of rows landed and their latency per minute, kept from a stream of landing rows."""
+    single_rows = landing.select("ingested_at", load_latency().alias("latency")).select(
+        minute_start(F.col("ingested_at")).alias("minute_start"),
+        F.lit(1).alias("row_count"),
+        F.col("latency").isNull().cast("int").alias("untimed_rows"),
+        F.col("latency").alias("latency_sum"),
+        F.col("latency").alias("max_latency_s"),
+    )
+    month = F.trunc(F.col("minute_start").cast("date"), "month")
+    table = StoredTable(landing.sparkSession, f"{store}/throughput", _per_minute(single_rows).schema, part=month)
+    return MaintainedTable(single_rows, _per_minute, table, f"{store}/checkpoints/throughput")
 
 
 def ingest_throughput_stream(
     spark: SparkSession, data_dir: str, *, store: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Track rows landed and their latency minute by minute."""
-    throughput = Throughput(AD_LANDING.stream(spark, data_dir), output_folder(spark, store))
+    throughput = throughput_table(AD_LANDING.stream(spark, data_dir), output_folder(spark, store))
     throughput.run(continuous=continuous)
-    return throughput.read()
+    return throughput.read().drop("latency_sum")

@@ -20,7 +20,7 @@ from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
 from headrace.sources.tables import Position, StoredTable, save_table
 from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import accumulate, each_append, each_batch
+from headrace.streaming.sinks import accumulate, each_batch, on_change, take_appended
 
 DAY = ("channel", "ad_date")
 MEASURES = ("total_clicks", "total_cost", "ads_served")
@@ -73,10 +73,9 @@ class SpendTable:
         """The daily spend as of the last refresh."""
         return self._spend.read()
 
-    def add(self, clicks: DataFrame, campaign_map: DataFrame, position: Position | None = None) -> None:
-        """Count new click rows in, however old their day is."""
+    def add(self, clicks: DataFrame, position: Position | None = None) -> None:
+        """Count new click rows in, however old their day is. They show after the next refresh."""
         accumulate(self.totals, ad_totals(clicks), lambda rows: _add_up(rows, "ad_id", *DAY), position)
-        self.refresh(campaign_map)
 
     def refresh(self, campaign_map: DataFrame) -> bool:
         """Revise the months with new clicks, or all if the map has changed. False if none needed it."""
@@ -101,13 +100,13 @@ class MaintainedSpend(Flow):
 
     def __init__(self, landing: DataFrame, read_map: Callable[[], DataFrame], store: str) -> None:
         self.spend = SpendTable(landing.sparkSession, store)
-        super().__init__(
-            each_batch(
-                to_clicks(landing).drop("record_metadata", "last_ts"),
-                lambda clicks, position: self.spend.add(clicks, read_map(), position),
-                f"{store}/checkpoints/spend",
-            )
-        )
+        self._read_map = read_map
+        clicks = to_clicks(landing).drop("record_metadata", "last_ts")
+        super().__init__(each_batch(clicks, self._update_spend, f"{store}/checkpoints/spend"))
+
+    def _update_spend(self, clicks: DataFrame, position: Position) -> None:
+        self.spend.add(clicks, position)
+        self.spend.refresh(self._read_map())
 
 
 class AdSpendFlow(Flow):
@@ -123,22 +122,20 @@ class AdSpendFlow(Flow):
         self.landing = TopicLanding(records, store, now=now)
         self.clicks = StoredTable(records.sparkSession, f"{store}/clicks", CLICK_SCHEMA)
         self.spend = SpendTable(records.sparkSession, store)
+        self._read_map = read_map
         super().__init__(
             self.landing.step,
-            each_append(
-                self.landing.table,
-                self.clicks,
-                lambda landed, position: self.clicks.append(to_clicks(landed), position),
-                f"{store}/checkpoints/clicks",
-            ),
-            each_append(
-                self.clicks,
-                self.spend.totals,
-                lambda clicks, position: self.spend.add(clicks, read_map(), position),
-                f"{store}/checkpoints/spend",
-            ),
+            on_change(self.landing.table, self._append_clicks, f"{store}/checkpoints/clicks"),
+            on_change(self.clicks, self._update_spend, f"{store}/checkpoints/spend"),
         )
 
+    def _append_clicks(self) -> None:
+        take_appended(self.landing.table, self.clicks, lambda rows, at: self.clicks.append(to_clicks(rows), at))
+
+    def _update_spend(self) -> None:
+        take_appended(self.clicks, self.spend.totals, self.spend.add)
+        self.spend.refresh(self._read_map())
+
 
 def campaign_spend_daily(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Compute the daily spend in full, replace the stored table, and list it newest day first."""

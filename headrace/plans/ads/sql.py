@@ -134,3 +134,48 @@ OFFSET_AUDIT = f"""
     FROM steps
     GROUP BY ALL
 """
+
+TABLE_SIZES = """
+    SELECT (SELECT count(*) FROM ad_topic) AS topic_rows, (SELECT count(*) FROM ad_landing) AS landing_rows,
+        (SELECT count(*) FROM ad_campaign_map) AS map_rows
+"""
+
+COST_TOTALS = """
+    SELECT sum(click)::BIGINT AS total_clicks, sum(cost) AS total_cost, avg(cost) AS mean_cost FROM ad_landing
+"""
+
+CHANNEL_TOTALS = """
+    SELECT channel, sum(click)::BIGINT AS total_clicks, sum(cost) AS total_cost, count(*) AS ads_served
+    FROM ad_landing GROUP BY ALL
+"""
+
+CHANNEL_GROUP_TOTALS = """
+    SELECT CASE WHEN channel IN ('search', 'affiliate') THEN 'intent' WHEN channel = 'email' THEN 'retention'
+        WHEN channel IN ('display', 'social', 'video') THEN 'awareness' END AS goal, count(*) AS ads_served
+    FROM ad_landing GROUP BY ALL
+"""
+
+COST_PER_THOUSAND = """
+    SELECT ad_id, round(sum(cost::DECIMAL(18, 6)) * 1000 / count(*))::BIGINT AS per_thousand,
+        abs(per_thousand - 100) AS off_budget
+    FROM ad_landing GROUP BY ad_id
+"""
+
+ADS_WITH_CAMPAIGN = """
+    SELECT ad_id, campaign, channel, click, cost FROM ad_landing JOIN ad_campaign_map USING (ad_id)
+"""
+
+METADATA_SHAPES = f"""
+    SELECT array_to_string(list_sort(json_keys(metadata)), ',') AS metadata_keys, count(*) AS row_count
+    FROM ({LANDING}) GROUP BY ALL
+"""
+
+RECORD_ORIGINS = f"""
+    SELECT metadata->>'$.topic' AS topic, (metadata->>'$.offset')::BIGINT AS record_offset,
+        metadata->>'$.key' AS viewer, metadata->>'$.headers.trace' AS trace
+    FROM ({LANDING})
+"""
+
+EVENT_TIMES = f"SELECT load_id, event_epoch, make_timestamp(event_us) AS happened_at FROM ({LANDING})"
+
+STAMPED_CAMPAIGN_MAP = "SELECT *, TIMESTAMP '2024-03-31 12:00:00' AS archived_at FROM ad_campaign_map"

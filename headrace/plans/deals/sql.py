@@ -7,9 +7,11 @@ _LATEST_RAW = """
     QUALIFY row_number() OVER (PARTITION BY opp_id ORDER BY load_id DESC, raw_id DESC) = 1
 """
 
-_LITERAL_MATCH = """t.opp_id = s.opp_id AND (t.opp_stage <> s.opp_stage OR t.opp_amount <> s.opp_amount
+_DIFFERS = """(t.opp_stage <> s.opp_stage OR t.opp_amount <> s.opp_amount
     OR t.prob <> s.prob OR t.close_date <> s.close_date)"""
 
+_LITERAL_MATCH = f"t.opp_id = s.opp_id AND {_DIFFERS}"
+
 _CHANGED = """(t.opp_stage IS DISTINCT FROM s.opp_stage OR t.opp_amount IS DISTINCT FROM s.opp_amount
     OR t.prob IS DISTINCT FROM s.prob OR t.close_date IS DISTINCT FROM s.close_date)"""
 
@@ -23,11 +25,18 @@ _UPDATED = f"""t.opp_id, t.company_name, if(s.raw_id IS NULL, t.close_date, s.cl
 
 _INSERTED = f"s.* EXCLUDE (raw_id, load_id, loaded_at), {_NOW}, 'TASK Insert:update_opp_task '"
 
-KEYED_MERGE = f"""
-    SELECT {_UPDATED} FROM opportunity t LEFT JOIN ({_LATEST_RAW}) s ON t.opp_id = s.opp_id AND {_CHANGED}
-    UNION ALL
-    SELECT {_INSERTED} FROM ({_LATEST_RAW}) s ANTI JOIN opportunity t ON t.opp_id = s.opp_id
-"""
+
+def _keyed_merge(changed: str) -> str:
+    return f"""
+        SELECT {_UPDATED} FROM opportunity t LEFT JOIN ({_LATEST_RAW}) s ON t.opp_id = s.opp_id AND ({changed})
+        UNION ALL
+        SELECT {_INSERTED} FROM ({_LATEST_RAW}) s ANTI JOIN opportunity t ON t.opp_id = s.opp_id
+    """
+
+
+KEYED_MERGE = _keyed_merge(_CHANGED)
+
+MERGE_TRACKING_DESCRIPTIONS = _keyed_merge(f"{_CHANGED} OR t.opp_desc IS DISTINCT FROM s.opp_desc")
 
 LITERAL_MERGE = f"""
     WITH targets AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM opportunity)
@@ -78,3 +87,63 @@ WEIGHTED_FORECAST = f"""
     FROM ({_LATEST_RAW})
     GROUP BY ALL
 """
+
+ALL_DEALS = "SELECT * FROM opportunity"
+
+DEAL_COUNT = "SELECT count(*) AS deals FROM opportunity"
+
+DEAL_AMOUNTS = "SELECT opp_id, company_name AS customer, opp_amount AS amount, 'USD' AS currency FROM opportunity"
+
+LONG_SHOTS = "SELECT * FROM opportunity WHERE prob < 25"
+
+DEALS_BY_STAGE_AND_SIZE = "SELECT opp_stage, opp_amount, opp_id FROM opportunity ORDER BY 1, 2 DESC, 3"
+
+DEALS_PER_MONTH = """
+    SELECT date_trunc('month', close_date)::DATE AS close_month, count(*) AS deals FROM opportunity GROUP BY ALL
+"""
+
+DEALS_PER_CHANCE_BAND = """
+    SELECT (floor(prob / 10) * 10)::INTEGER AS from_percent, sum(opp_amount) AS total_amount
+    FROM opportunity GROUP BY ALL
+"""
+
+FOLLOW_UP_DATES = "SELECT opp_id, close_date, (close_date - INTERVAL 1 MONTH)::DATE AS follow_up FROM opportunity"
+
+EXPECTED_AMOUNTS = """
+    SELECT opp_id, (opp_amount * prob * 0.01)::DECIMAL(38, 2) AS expected,
+        (opp_amount * (100 - prob) * 0.01)::DECIMAL(38, 2) AS at_risk
+    FROM opportunity
+"""
+
+DEALS_FOR_SPREADSHEETS = """
+    SELECT opp_id::VARCHAR AS opp_id, close_date::VARCHAR AS close_date, opp_amount::DOUBLE AS opp_amount,
+        prob::INTEGER AS prob
+    FROM opportunity
+"""
+
+CHANGE_TESTS = f"""
+    SELECT opp_id, {_DIFFERS} AS literal_test, {_CHANGED} AS keyed_test
+    FROM opportunity t JOIN ({_LATEST_RAW}) s USING (opp_id)
+"""
+
+MERGE_ACTIONS = f"""
+    SELECT opp_id, CASE WHEN s.raw_id IS NULL THEN 'keep' WHEN t.opp_id IS NULL THEN 'insert'
+        WHEN {_CHANGED} THEN 'update' ELSE 'keep' END AS action
+    FROM opportunity t FULL JOIN ({_LATEST_RAW}) s USING (opp_id)
+"""
+
+STAGE_TOTALS = "SELECT opp_stage, count(*) AS deals, sum(opp_amount) AS total_amount FROM opportunity GROUP BY ALL"
+
+WON_DEALS = """
+    SELECT opp_id AS booking_id, company_name AS customer, close_date AS booked_on,
+        opp_amount::DECIMAL(38, 2) AS revenue
+    FROM opportunity WHERE opp_stage = 'Won'
+"""
+
+AMOUNT_LEDGER = """
+    SELECT opp_id AS deal, opp_amount AS amount, last_updated AS noted_at, last_updated_by AS noted_by
+    FROM opportunity
+    UNION ALL SELECT opp_id, opp_amount, loaded_at, NULL FROM opps_rawdata
+"""
+
+COMPANY_TOTALS = "SELECT company_name, sum(opp_amount) AS total_amount FROM opportunity GROUP BY ALL"

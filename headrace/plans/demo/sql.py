@@ -1,3 +1,5 @@
 """What the demo jobs return, stated in DuckDB SQL over the input tables."""
 
 EMPLOYEE_TITLES = "SELECT c_custkey AS id, c_mktsegment AS title FROM customer WHERE c_custkey < 100"
+
+CUSTOMERS_BY_SEGMENT = "SELECT c_mktsegment, count(*) AS customer_count FROM customer GROUP BY ALL"

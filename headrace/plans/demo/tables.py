@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from headrace.functions.invented import DEFAULT_SEED, invented
 from headrace.plans.inputs import CUSTOMER, PART
 from headrace.session import output_folder
-from headrace.sources.datasets import table_path
 from headrace.sources.routines import call, create_table_function, parquet_relation
 from headrace.sources.tables import StoredTable, save_table
 
@@ -101,7 +100,30 @@ def fake_values(spark: SparkSession, data_dir: str, *, locale: str = "en_US", se
 
 def employee_titles(spark: SparkSession, data_dir: str, *, below: int = 100) -> DataFrame:
     """Define the SQL function ``employee_titles`` and call it. Customers stand in for employees."""
-    employees = parquet_relation(table_path(data_dir, CUSTOMER.name))
+    employees = parquet_relation(CUSTOMER.path(data_dir))
     query = f"SELECT c_custkey AS employee_id, c_mktsegment AS title FROM {employees} WHERE c_custkey < below"
     create_table_function(spark, "employee_titles", "below bigint DEFAULT 100", "id bigint, title string", query)
     return call(spark, "employee_titles", below)
+
+
+def demo_contacts(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give each real customer an invented company, phone number and mail address."""
+    key = F.col("c_custkey")
+    values = [invented(key, name, seed=seed).alias(name) for name in ("company", "phone_number", "free_email")]
+    return CUSTOMER.read(spark, data_dir).select(key, *values)
+
+
+def demo_ids(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give each real customer a random non-negative id to go by in demos."""
+    demo_id = invented(F.col("c_custkey"), "random_id", seed=seed).alias("demo_id")
+    return CUSTOMER.read(spark, data_dir).select("c_custkey", demo_id)
+
+
+def vouchers(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generate as many numbered vouchers as there are customers."""
+    return generate(spark, {"code": "promotion_code"}, CUSTOMER.read(spark, data_dir).count(), seed)
+
+
+def customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the real customers per market segment."""
+    return CUSTOMER.read(spark, data_dir).groupBy("c_mktsegment").agg(F.count("*").alias("customer_count"))

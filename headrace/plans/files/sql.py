@@ -1,12 +1,19 @@
 """What the file jobs return, stated in DuckDB SQL over the input tables."""
 
-FETCH_MANIFEST = """
-    SELECT 'sftpdir/' || file_name AS staged_path, file_id,
-        octet_length(file_bytes) AS byte_count, md5(file_bytes) AS content_md5
-    FROM sftp_files
-    WHERE remote_dir = '/' AND contains(file_name, 'opp')
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY file_id DESC) = 1
-"""
+
+def _manifest(folder: str, text: str) -> str:
+    return f"""
+        SELECT '{folder}/' || file_name AS staged_path, file_id,
+            octet_length(file_bytes) AS byte_count, md5(file_bytes) AS content_md5
+        FROM sftp_files
+        WHERE remote_dir = '/' AND contains(file_name, '{text}')
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY file_id DESC) = 1
+    """
+
+
+FETCH_MANIFEST = _manifest("sftpdir", "opp")
+
+WORKBOOK_MANIFEST = _manifest("xls", "xls")
 
 CSV_LISTING = """
     SELECT remote_dir || if(ends_with(remote_dir, '/'), '', '/') || file_name AS name, size_bytes,
@@ -29,3 +36,24 @@ RECENT_FILES = f"""
     FROM ({INVOICE_DIRECTORY})
     ORDER BY list_no
 """
+
+PATTERN_CHECK = """
+    SELECT DISTINCT file_name, file_name LIKE 'opp%csv' AS whole_match FROM sftp_files
+    WHERE file_name LIKE '%opp%csv%'
+"""
+
+REMOTE_FILE_URLS = """
+    SELECT DISTINCT file_id, 'sftp://files.example' || rtrim(remote_dir, '/') || '/' || file_name AS file_url
+    FROM sftp_files
+"""
+
+INVOICE_ARRIVAL_HOURS = f"""
+    SELECT hour(modified_at)::INTEGER AS hour_of_day, count(*) AS files FROM ({INVOICE_DIRECTORY}) GROUP BY ALL
+"""
+
+INVOICE_FOLDER_DATES = f"""
+    SELECT relative_path,
+        try_strptime(string_split(relative_path, '/')[-2], ['%Y-%m-%d', '%d-%b-%Y'])::DATE AS filed_under,
+        modified_at::DATE AS written_on
+    FROM ({INVOICE_DIRECTORY})
+"""

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.sources.datasets import read_table, stream_table
+from headrace.sources.datasets import read_table, stream_table, table_path
 
 EXPORT_TIME = datetime(2024, 3, 31, 12)
 EXPORT_DATE = EXPORT_TIME.date()
@@ -24,6 +24,10 @@ class Input:
     name: str
     schema: str
 
+    def path(self, data_dir: str) -> str:
+        """Where it lies."""
+        return table_path(data_dir, self.name)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All its rows."""
         return read_table(spark, data_dir, self.name, self.schema)

@@ -17,7 +17,6 @@ from headrace.plans.invoices.fields import (
     line_items_query,
 )
 from headrace.session import materialize, output_folder
-from headrace.sources.datasets import table_path
 from headrace.sources.routines import create_view, parquet_relation
 from headrace.sources.tables import save_table
 
@@ -56,7 +55,7 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_line_items(spark: SparkSession, data_dir: str, *, view: str = LINE_ITEM_VIEW) -> DataFrame:
     """Offer each invoice's first three item lines as a view that follows the stored text, and read it."""
-    texts = parquet_relation(table_path(data_dir, INVOICE_TEXTS.name))
+    texts = parquet_relation(INVOICE_TEXTS.path(data_dir))
     create_view(spark, view, line_items_query(texts, "text_id"))
     return spark.table(view)
 

@@ -88,3 +88,43 @@ DUPLICATE_INVOICES = f"""
     WHERE invoice_from IS NOT NULL AND invoice_number IS NOT NULL
     GROUP BY ALL HAVING copies > 1
 """
+
+TEXT_LINES = """
+    SELECT text_id, generate_subscripts(lines, 1)::INTEGER AS line_no, unnest(lines) AS line
+    FROM (SELECT text_id, string_split(parsed_text, chr(10)) AS lines FROM invoice_texts)
+"""
+
+TEXT_OUTLINES = """
+    SELECT text_id, lines[1] AS title, len(lines)::INTEGER AS line_count
+    FROM (SELECT text_id, string_split(parsed_text, chr(10)) AS lines FROM invoice_texts)
+"""
+
+TEXT_BODIES = r"""
+    SELECT text_id, regexp_replace(parsed_text, '^[^\n]*\n', '') AS body, length(parsed_text)::INTEGER AS characters
+    FROM invoice_texts
+"""
+
+PRINTED_AMOUNTS = r"""
+    SELECT text_id, amounts[1] AS first_amount, amounts[2] AS second_amount
+    FROM (SELECT text_id, regexp_extract_all(parsed_text, '\$-?[0-9][0-9,.]*') AS amounts FROM invoice_texts)
+"""
+
+FIRST_AMOUNTS = f"""
+    SELECT text_id, {_amount("first_amount")} AS amount,
+        TRY_CAST(replace(first_amount[2:], ',', '') AS DECIMAL(18, 0))::BIGINT AS whole_dollars
+    FROM ({PRINTED_AMOUNTS})
+"""
+
+NUMBER_LABELS = r"""
+    SELECT text_id, regexp_extract_all(parsed_text, '(?m)#[# ]*(.*?)[ \r]*$', 1)[1] AS number_label
+    FROM invoice_texts
+"""
+
+TEXTS_WITHOUT_PRICES = r"""
+    SELECT text_id, regexp_replace(parsed_text, '\$-?[0-9][0-9,.]*', '<amount>', 'g') AS text FROM invoice_texts
+"""
+
+LARGE_SENDERS = f"""
+    SELECT invoice_from, count(*) AS invoices, sum(balance_due) AS billed FROM ({INVOICE_HEADERS})
+    GROUP BY invoice_from QUALIFY billed > avg(billed) OVER ()
+"""

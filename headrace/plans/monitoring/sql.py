@@ -58,3 +58,28 @@ RUN_CHAINS = """
         epoch_us(completed_time) // 1000 - epoch_us(root_time) // 1000 AS elapsed_ms
     FROM task_history LEFT JOIN chains USING (run_id)
 """
+
+FAILED_RUNS = "SELECT * FROM task_history WHERE run_state = 'FAILED'"
+
+FAILED_MERGE_RUNS = f"{FAILED_RUNS} AND contains(lower(task_name), 'merge')"
+
+OVERDUE_RUNS = """
+    SELECT run_id, task_name, scheduled_time FROM task_history
+    WHERE run_state = 'SCHEDULED' AND epoch_us(scheduled_time) < epoch_us(now())
+"""
+
+RUN_DEADLINES = """
+    SELECT run_id, scheduled_time + INTERVAL 1 HOUR AS deadline, completed_time <= deadline AS met FROM task_history
+"""
+
+RUN_DURATIONS = """
+    SELECT run_id, task_name, date_diff('millisecond', scheduled_time, started_time) AS waited_ms,
+        date_diff('second', started_time, completed_time) AS ran_seconds
+    FROM task_history
+"""
+
+SLOWEST_RUNS = f"{RUN_DURATIONS} ORDER BY ran_seconds DESC NULLS LAST, run_id LIMIT 10"
+
+ERROR_LOGS = "SELECT * FROM event_logs WHERE severity = 'ERROR'"
+
+LOG_VOLUME_DAILY = "SELECT logged_at::DATE AS log_date, severity, count(*) AS records FROM event_logs GROUP BY ALL"

@@ -71,3 +71,26 @@ def remote_customer_snapshot(
     latest = latest_per_key(keyed, ["account_name", "c_custkey"], order, count_as="sightings")
     snapshot = latest.select(*[name for name in seen.columns if name not in order], "statement_id", "sightings")
     return save_table(snapshot, f"{output_folder(spark, store)}/customer_snapshot")
+
+
+def account_outcomes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Run the statements, and count them per account and outcome."""
+    outcomes = remote_statement_results(spark, data_dir, store=store).groupBy("account_name", "outcome")
+    return outcomes.agg(F.count("*").alias("statements"))
+
+
+def rowset_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the number of cells in each row of the complete row sets, to find ragged ones."""
+    width = F.array_size("cells").alias("cell_count")
+    return _complete_rows(spark, data_dir).select("statement_id", "row_no", width)
+
+
+def rowset_column(spark: SparkSession, data_dir: str, *, cell_no: int = 5) -> DataFrame:
+    """Give one cell of every row, counted from 0, as it was sent; null if the row is too short."""
+    cell = F.get("cells", cell_no).alias("cell_text")
+    return _complete_rows(spark, data_dir).select("statement_id", "row_no", cell)
+
+
+def customers_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the customers in the recorded replies, keeping the cents of their balances."""
+    return bind_cells(_complete_rows(spark, data_dir), CUSTOMER_CELLS.replace("decimal(38,0)", "decimal(38,2)"))

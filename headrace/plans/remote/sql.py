@@ -22,7 +22,7 @@ STATEMENT_RESULTS = f"""
 
 _ELEMENTS = f"""
     SELECT statement_id, (generate_subscripts(elements, 1) - 1)::INTEGER AS row_no,
-        json_extract_string(unnest(elements), '$[*]') AS cells
+        unnest([if(json_type(e) = 'ARRAY', json_extract_string(e, '$[*]'), NULL) FOR e IN elements]) AS cells
     FROM (SELECT statement_id, json_extract(data, '$[*]') AS elements FROM ({_JUDGED}))
 """
 
@@ -32,14 +32,22 @@ ROWSET_CELLS = f"""
     FROM ({_ELEMENTS})
 """
 
-_NUMBER = r"TRY_CAST(regexp_extract(cells[%d], '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$') AS DECIMAL(38, 0))"
 
-CUSTOMERS = f"""
-    SELECT statement_id, row_no, TRY_CAST({_NUMBER % 1} AS BIGINT) AS c_custkey, cells[2] AS c_name,
-        cells[3] AS c_address, cells[4] AS c_nationkey, cells[5] AS c_phone, {_NUMBER % 6} AS c_acctbal,
-        cells[7] AS c_mktsegment, cells[8] AS c_comment
-    FROM ({_ELEMENTS})
-"""
+def _customers(scale: int) -> str:
+    number = r"'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
+    return f"""
+        SELECT statement_id, row_no,
+            TRY_CAST(TRY_CAST(regexp_extract(cells[1], {number}) AS DECIMAL(38, 0)) AS BIGINT) AS c_custkey,
+            cells[2] AS c_name, cells[3] AS c_address, cells[4] AS c_nationkey, cells[5] AS c_phone,
+            TRY_CAST(regexp_extract(cells[6], {number}) AS DECIMAL(38, {scale})) AS c_acctbal,
+            cells[7] AS c_mktsegment, cells[8] AS c_comment
+        FROM ({_ELEMENTS})
+    """
+
+
+CUSTOMERS = _customers(0)
+
+CUSTOMERS_WITH_CENTS = _customers(2)
 
 CUSTOMER_SNAPSHOT = f"""
     SELECT account_name, c.* EXCLUDE (statement_id, row_no), statement_id,
@@ -49,3 +57,9 @@ CUSTOMER_SNAPSHOT = f"""
     QUALIFY row_number() OVER (
         PARTITION BY account_name, c_custkey ORDER BY sent_at DESC, statement_id DESC, row_no DESC) = 1
 """
+
+ACCOUNT_OUTCOMES = f"SELECT account_name, outcome, count(*) AS statements FROM ({_JUDGED}) GROUP BY ALL"
+
+ROWSET_WIDTHS = f"SELECT statement_id, row_no, len(cells)::INTEGER AS cell_count FROM ({_ELEMENTS})"
+
+BALANCE_CELLS = f"SELECT statement_id, row_no, cells[6] AS cell_text FROM ({_ELEMENTS})"

@@ -94,3 +94,17 @@ REPLY_AUDIT = f"""
     FROM judged LEFT JOIN teams USING (reply_id)
     GROUP BY reply_id, outcome
 """
+
+STANDINGS_REQUESTS = """
+    SELECT DISTINCT site, 'https://' || site || '/v1/standings/2024-03-31' AS url FROM web_replies
+    WHERE contains(web_replies.url, '/standings/')
+"""
+
+WINS_CHART = f"""
+    SELECT site, scope, scope_name, team_abbv, sum(w)::BIGINT AS wins FROM ({DASHBOARD_FEED}) GROUP BY ALL
+"""
+
+STANDINGS_KEYS = f"""
+    SELECT element_key, count(*) AS elements
+    FROM (SELECT unnest(json_keys(data)) AS element_key FROM ({ALL_TEAM_ROWS})) GROUP BY ALL
+"""

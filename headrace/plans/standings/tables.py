@@ -22,6 +22,7 @@ from headrace.plans.standings.replies import (
     TEXT_FIELDS,
     answers,
     dated_replies,
+    standings_array,
     standings_url,
     team_rows,
 )
@@ -29,8 +30,7 @@ from headrace.session import materialize, output_folder
 from headrace.sources.routines import call, create_table_function, quoted
 from headrace.sources.tables import BucketedTable, StoredTable, buckets_for, save_table
 from headrace.sources.web import OK, REPLY_ORDER, Web
-from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import accumulate, each_batch
+from headrace.streaming.sinks import MaintainedTable
 
 REPORT_DATES = (date(2024, 1, 15), date(2024, 2, 29), date(2024, 3, 15))
 
@@ -82,6 +82,12 @@ def standings_by_function(spark: SparkSession, data_dir: str, *, day: date = EXP
     return call(spark, "standings", day)
 
 
+def standings_requests(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
+    """Give the URL for ``day`` of each site that has been asked for standings before."""
+    asked = WEB_REPLIES.read(spark, data_dir).where(F.col("url").contains(STANDINGS_PATH))
+    return asked.select("site").distinct().withColumn("url", standings_url(F.col("site"), F.lit(day)))
+
+
 def standings_table_refresh(
     spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE, web: Web | None = None, store: str | None = None
 ) -> DataFrame:
@@ -90,13 +96,13 @@ def standings_table_refresh(
     The recorded replies answer unless ``web`` is given. Sites that gave no rows go to ``silent_sites``.
     """
     store, replies = output_folder(spark, store), WEB_REPLIES.read(spark, data_dir)
-    sites = replies.where(F.col("url").contains(STANDINGS_PATH)).select("site").distinct()
+    requests = standings_requests(spark, data_dir, day=day)
     if web:
-        replies = web.get(sites.select(standings_url(F.col("site"), F.lit(day)).alias("url")))
+        replies = web.get(requests.select("url"))
     table = StoredTable(spark, f"{store}/standings", f"site string, entry_no int, {TEAM_SCHEMA}, data string")
     table.replace(team_rows(answers(replies, [day]), with_data=True))
     answered = table.read().select("site").distinct()
-    save_table(sites.join(answered, "site", "left_anti"), f"{store}/silent_sites")
+    save_table(requests.select("site").join(answered, "site", "left_anti"), f"{store}/silent_sites")
     return table.read()
 
 
@@ -117,6 +123,12 @@ def standings_dashboard_feed(spark: SparkSession, data_dir: str, *, day: date =
     )
 
 
+def wins_chart(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
+    """Give the bars of the chart above each dashboard list: wins by team."""
+    bars = standings_dashboard_feed(spark, data_dir, day=day).groupBy("site", "scope", "scope_name", "team_abbv")
+    return bars.agg(F.try_sum("w").alias("wins"))
+
+
 def standings_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's standing with its standing one calendar month earlier."""
     teams = team_rows(spread(answers(WEB_REPLIES.read(spark, data_dir)))).where(F.col("team_abbv").isNotNull())
@@ -169,29 +181,24 @@ def standings_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standings_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each key occurs in the elements of the replies, to spot changes to the format."""
+    replies = spread(dated_replies(WEB_REPLIES.read(spark, data_dir)))
+    entries = replies.select(F.explode(standings_array(F.col("reply_body"))).alias("entry"))
+    members = entries.lateralJoin(spark.tvf.variant_explode(F.col("entry").outer()))
+    return members.groupBy(F.col("key").alias("element_key")).agg(F.count("*").alias("elements"))
+
+
 def _newest_per_team(teams: DataFrame) -> DataFrame:
     return latest_per_key(teams, ["site", "team_abbv"], ["as_of", *REPLY_ORDER, -F.col("entry_no")])
 
 
-class CurrentStandings(Flow):
-    """Keeps each team's newest standing from a stream of replies that arrive in any order."""
-
-    def __init__(self, replies: DataFrame, store: str, buckets: int = 1) -> None:
-        teams = team_rows(dated_replies(replies)).where(F.col("team_abbv").isNotNull())
-        teams = teams.select(*CURRENT_COLUMNS, "fetched_at", "entry_no")
-        path = f"{store}/current_standings"
-        self._table = BucketedTable(replies.sparkSession, path, teams.schema, ["site"], buckets)
-        super().__init__(
-            each_batch(
-                teams,
-                lambda rows, position: accumulate(self._table, _newest_per_team(rows), _newest_per_team, position),
-                f"{store}/checkpoints/current_standings",
-            )
-        )
-
-    def read(self) -> DataFrame:
-        """The newest standing of each site's teams."""
-        return self._table.read().select(*CURRENT_COLUMNS)
+def current_standings(replies: DataFrame, store: str, buckets: int = 1) -> MaintainedTable:
+    """A table of each team's newest standing, kept from a stream of replies that arrive in any order."""
+    teams = team_rows(dated_replies(replies)).where(F.col("team_abbv").isNotNull())
+    teams = teams.select(*CURRENT_COLUMNS, "fetched_at", "entry_no")
+    table = BucketedTable(replies.sparkSession, f"{store}/current_standings", teams.schema, ["site"], buckets)
+    return MaintainedTable(teams, _newest_per_team, table, f"{store}/checkpoints/current_standings")
 
 
 def standings_stream_latest(
@@ -200,6 +207,6 @@ def standings_stream_latest(
     """Upsert each team's newest standing as replies arrive."""
     replies = WEB_REPLIES.stream(spark, data_dir, all_cores=True)
     buckets = buckets_for(WEB_REPLIES.read(spark, data_dir).select("site"))
-    current = CurrentStandings(replies, output_folder(spark, store), buckets)
+    current = current_standings(replies, output_folder(spark, store), buckets)
     current.run(continuous=continuous)
-    return current.read()
+    return current.read().select(*CURRENT_COLUMNS)

@@ -12,7 +12,7 @@ from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal
 from headrace.sources.tables import BucketedTable, Position, StoredTable, buckets_for
 from headrace.streaming.flows import Step
-from headrace.streaming.sinks import consumed_version, each_append, upsert
+from headrace.streaming.sinks import consumed_version, on_change, take_appended, upsert
 
 
 class MergedTable:
@@ -62,22 +62,33 @@ class MergedTable:
 
         upsert(self.table, source, literal if self._literal else keyed, position)
 
+    def merge_appended(self, raw: StoredTable) -> None:
+        """Merge the rows that have been appended to ``raw`` since the last such merge."""
+        take_appended(raw, self.table, self.merge)
+
+    def purge_merged(self, raw: StoredTable) -> None:
+        """Remove the merged rows from ``raw``.
+
+        Which ones they are is read from this table's own commit. So a failed merge purges nothing,
+        rows that arrived meanwhile stay, and purging again changes nothing.
+        """
+        raw.truncate(through=consumed_version(raw, self.table))
+
 
 def merge_then_purge(
     raw: StoredTable, target: MergedTable, checkpoint: str, purge_more: Callable[[int], object] | None = None
 ) -> Step:
-    """Merge the loads appended to ``raw``, then remove those loads, and only those, from it.
+    """Whenever ``raw`` grows, merge its new rows and then purge them.
 
-    What is purged is read from the target's own commit. So a failed merge purges nothing, loads that
-    arrive meanwhile stay, and a restart between the two purges without merging again.
-    ``purge_more`` is called with the merged version of ``raw``, to clear what else it came from.
+    A restart between the two purges without merging again. ``purge_more`` is called with the merged
+    version of ``raw``, to clear the files that those rows came from.
     """
 
-    def handle(rows: DataFrame, position: Position) -> None:
-        target.merge(rows, position)
-        merged_version = consumed_version(raw, target.table)
-        if purge_more:
-            purge_more(merged_version)
-        raw.truncate(through=merged_version)
+    def run() -> None:
+        if raw.parts():
+            target.merge_appended(raw)
+            if purge_more:
+                purge_more(consumed_version(raw, target.table))
+            target.purge_merged(raw)
 
-    return each_append(raw, target.table, handle, checkpoint)
+    return on_change(raw, run, checkpoint)

@@ -28,6 +28,23 @@ class AppendedTable(Flow):
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+class MaintainedTable(Flow):
+    """Keeps ``table`` equal to ``reduce`` over all rows of a stream, however late they come.
+
+    ``reduce`` groups rows and must accept its own output, as sums, maxima and latest rows do.
+    """
+
+    def __init__(
+        self, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: StoredTable, checkpoint: str
+    ) -> None:
+        super().__init__(each_batch(stream, lambda rows, at: accumulate(table, reduce(rows), reduce, at), checkpoint))
+        self.table = table
+
+    def read(self) -> DataFrame:
+        """The aggregate so far."""
+        return self.table.read()
+
+
 def each_batch(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> Step:
@@ -45,28 +62,22 @@ def each_batch(
     return Step(stream, lambda writer: writer.foreachBatch(on_batch), checkpoint, interval)
 
 
-def each_append(
-    source: StoredTable,
-    target: StoredTable,
-    handle: BatchHandler,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
+def on_change(
+    table: StoredTable, action: Callable[[], object], checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> Step:
-    """Call ``handle`` with the rows appended to ``source`` that ``target`` has not taken yet.
+    """Call ``action`` after new commits to ``table``, and again if it is stopped midway."""
+    commits = table.spark.readStream.text(table.commit_files)
+    return Step(commits, lambda writer: writer.foreachBatch(lambda *_: action()), checkpoint, interval)
 
-    The stream follows the source's commits, so a load arrives whole or not at all. The handler
-    must write to ``target`` with the position it is given; ``consumed_version`` reads that back.
-    If it is stopped after that write, it is called again without rows, to finish its other work.
-    """
 
-    def on_commits(commits: DataFrame, _: int) -> None:
-        consumed, newest = consumed_version(source, target), commits.agg(F.max("version")).first()[0]
-        replayed = consumed >= newest
-        if replayed or source.parts(written_after=consumed):
-            handle(source.read_written(consumed, newest), Position(source.identity(), newest))
+def take_appended(source: StoredTable, target: StoredTable, handle: BatchHandler) -> None:
+    """Call ``handle`` with the rows appended to ``source`` that ``target`` has not taken yet, if any.
 
-    commits = source.spark.readStream.schema("version bigint").json(source.commit_files)
-    return Step(commits, lambda writer: writer.foreachBatch(on_commits), checkpoint, interval)
+    Appends arrive whole. The handler must write to ``target`` with the position that it is given.
+    """
+    consumed, newest = consumed_version(source, target), source.version()
+    if newest > consumed and source.parts(written_after=consumed):
+        handle(source.read_written(consumed, newest), Position(source.identity(), newest))
 
 
 def consumed_version(source: StoredTable, target: StoredTable) -> int:

@@ -187,7 +187,8 @@ def test_spend_is_revised_only_when_the_map_has_changed(spark, sample_dir, store
     old_map = AD_CAMPAIGN_MAP.read(spark, sample_dir)
     new_map = old_map.where("ad_id != 1007").withColumn("campaign", F.upper("campaign"))
     table = spend.SpendTable(spark, store)
-    table.add(click_rows, old_map)
+    table.add(click_rows)
+    assert table.refresh(old_map)
     assert not table.refresh(old_map.repartition(3))
     assert table.refresh(new_map)
     assert_same_rows(table.read(), spend.daily_spend(click_rows, new_map))

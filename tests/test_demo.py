@@ -77,3 +77,19 @@ def test_routine_reads_the_table_as_it_is_at_each_call(spark, inbox):
     assert rows_of(tables.employee_titles(spark, inbox.path)) == [(99, "CHEF")]
     inbox.add(CUSTOMER, [{"c_custkey": -1}])
     assert_same_rows(spark.sql("SELECT id, title FROM employee_titles()"), [(99, "CHEF"), (-1, None)])
+
+
+def test_every_customer_gets_contacts_an_id_and_a_voucher(spark, sample_dir):
+    keys = sorted(row["c_custkey"] for row in input_rows(sample_dir, CUSTOMER))
+    for job, firsts, patterns in [
+        (tables.demo_contacts, keys, [f"{NAME} {NAME}", r"\(\d{3}\) 555-01\d\d", ".+@example[.].+"]),
+        (tables.demo_ids, keys, ["[0-9]+"]),
+        (tables.vouchers, list(range(len(keys))), ["[A-Z]+[0-9]{4}"]),
+    ]:
+        rows = sorted(rows_of(job(spark, sample_dir)))
+        assert [row[0] for row in rows] == firsts
+        assert_varied([row[1:] for row in rows], patterns)
+
+
+def test_segment_counts_match_sql(spark, data_dir):
+    assert_matches_sql(tables.customers_by_segment(spark, data_dir), sql.CUSTOMERS_BY_SEGMENT, data_dir)

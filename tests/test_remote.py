@@ -18,6 +18,10 @@ JOBS = [
     (rowsets.remote_customers_import, sql.CUSTOMERS),
     (rowsets.remote_rowset_cells, sql.ROWSET_CELLS),
     (rowsets.remote_customer_snapshot, sql.CUSTOMER_SNAPSHOT),
+    (rowsets.account_outcomes, sql.ACCOUNT_OUTCOMES),
+    (rowsets.rowset_widths, sql.ROWSET_WIDTHS),
+    (rowsets.rowset_column, sql.BALANCE_CELLS),
+    (rowsets.customers_with_cents, sql.CUSTOMERS_WITH_CENTS),
 ]
 
 

@@ -25,6 +25,9 @@ JOBS = [
     (tables.standings_month_change, sql.MONTH_CHANGE),
     (tables.standings_reply_audit, sql.REPLY_AUDIT),
     (tables.standings_stream_latest, sql.CURRENT_STANDINGS),
+    (tables.standings_requests, sql.STANDINGS_REQUESTS),
+    (tables.standings_keys, sql.STANDINGS_KEYS),
+    (tables.wins_chart, sql.WINS_CHART),
 ]
 
 
@@ -118,6 +121,6 @@ def test_current_standings_do_not_depend_on_arrival_order(spark, sample_dir, inb
     replies = sorted(input_rows(sample_dir, WEB_REPLIES), key=lambda row: row["url"][-10:])
     for arrivals in (replies[2::3], replies[::3], replies[1::3], replies[:30]):
         inbox.add(WEB_REPLIES, arrivals)
-        current = tables.CurrentStandings(WEB_REPLIES.stream(spark, inbox.path), store, buckets=3)
+        current = tables.current_standings(WEB_REPLIES.stream(spark, inbox.path), store, buckets=3)
         current.refresh()
-    assert_matches_sql(current.read(), sql.CURRENT_STANDINGS, sample_dir)
+    assert_matches_sql(current.read().select(*tables.CURRENT_COLUMNS), sql.CURRENT_STANDINGS, sample_dir)
