@@ -1,14 +1,15 @@
 """Typed access to JSON of uncertain quality.
 
-Documents are held as variants, so keys are case-sensitive and a missing or unfit value is null
-without harming its neighbours. Paths look like ``$.team.name`` or ``$[3]``.
+Keys are case-sensitive, and a missing or unfit value is null without harming its neighbours. Spark's
+own casts are too forgiving for that: they turn 5 into "5", and true or 1.5 into 1. So fields are
+first read in a ``loose_type`` that keeps what they were, and ``strict_value`` then checks them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructType
 
 from headrace.functions.numbers import PLAIN_NUMBER
 from headrace.functions.text import if_matches
@@ -17,71 +18,47 @@ JSON_INTEGER = "[+-]?[0-9]+"
 JSON_NUMBER = PLAIN_NUMBER + "(?:[eE][+-]?[0-9]{1,3})?"
 
 
-def json_document(text: Column) -> Column:
-    """Parse one JSON value; null if ``text`` is not JSON.
+def json_document(text: Column, data_type: str = "variant") -> Column:
+    """Parse one JSON value as ``data_type``; null if ``text`` is not JSON or has another shape.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as a
     member of an enclosing document makes trailing junk an error. Repeated keys are an error too,
     unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
     enclosed = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].v", "variant")
+    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].v", data_type)
 
 
-def _kind(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-
-
-def is_json_object(document: Column) -> Column:
-    """Whether the document is an object; false for null."""
-    return F.try_variant_get(document, "$", "struct<any:variant>").isNotNull()
-
-
-def json_array(document: Column, path: str = "$", element_type: str = "variant") -> Column:
-    """The array at ``path``, or null if anything else is there."""
-    return F.try_variant_get(document, path, f"array<{element_type}>")
-
-
-def json_text(document: Column, path: str) -> Column:
-    """The content of a string, or the JSON text of any other value but null."""
-    return F.try_variant_get(document, path, "string")
-
-
-def json_string(document: Column, path: str) -> Column:
-    """The string at ``path``, or null if anything else is there."""
-    return F.when(_kind(document, path) == "STRING", json_text(document, path))
-
-
-def json_integer(document: Column, path: str, *, quoted: bool = False) -> Column:
-    """The 64-bit integer at ``path``. With ``quoted``, a string of digits counts too."""
-    if not quoted:
-        return F.when(_kind(document, path) == "BIGINT", F.try_variant_get(document, path, "bigint"))
-    text = F.when(_kind(document, path).isin("BIGINT", "STRING"), json_text(document, path))
-    return if_matches(text, JSON_INTEGER).try_cast("bigint")
-
-
-def json_number(document: Column, path: str) -> Column:
-    """The text of a number, bare or quoted, ready to be cast to the type that is wanted."""
-    return if_matches(json_text(document, path), JSON_NUMBER)
-
-
-def json_decimal(document: Column, path: str, scale: int = 0) -> Column:
-    """A number, bare or quoted, with ``scale`` decimals. Halves go away from zero."""
-    return json_number(document, path).try_cast(f"decimal(38,{scale})")
-
+def loose_type(data_type: DataType) -> str:
+    """The type in which to read a value that ``strict_value`` is to turn into ``data_type``."""
+    if isinstance(data_type, StructType):
+        fields = [f"`{field.name.replace('`', '``')}`:{loose_type(field.dataType)}" for field in data_type]
+        return f"struct<{','.join(fields)}>"
+    if isinstance(data_type, StringType):
+        # Of all JSON values, only a string can be cast to bytes.
+        return "binary"
+    if isinstance(data_type, IntegralType):
+        return "variant"
+    return "string" if isinstance(data_type, FractionalType) else data_type.simpleString()
 
-def json_whole(document: Column, path: str) -> Column:
-    """A number, bare or quoted, as the nearest 64-bit integer."""
-    return json_decimal(document, path).try_cast("bigint")
 
+def strict_value(value: Column, data_type: DataType, *, quoted_integers: bool = True) -> Column:
+    """Turn a value of ``loose_type(data_type)`` into ``data_type``, or into null if it does not fit.
 
-def json_typed(document: Column, path: str, data_type: DataType) -> Column:
-    """The value at ``path`` if it fits ``data_type``. Numbers may be quoted; strings must be."""
-    if isinstance(data_type, StringType):
-        return json_string(document, path)
+    Only a string is a string, and only an integer is an integer. Numbers may be quoted. Any number
+    fits a decimal, to whose scale it is brought with halves going away from zero.
+    """
+    if isinstance(data_type, StructType):
+        fields = [
+            strict_value(value[field.name], field.dataType, quoted_integers=quoted_integers).alias(field.name)
+            for field in data_type
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, IntegralType):
-        return json_integer(document, path, quoted=True).try_cast(data_type)
+        bare = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+        quoted = if_matches(value.try_cast("binary").cast("string"), JSON_INTEGER).try_cast(data_type)
+        return bare.otherwise(quoted) if quoted_integers else bare
     if isinstance(data_type, FractionalType):
-        number = json_number(document, path).try_cast(data_type)
-        return F.when(F.abs(number) < float("inf"), number)
-    return F.try_variant_get(document, path, data_type.simpleString())
+        number = if_matches(value, JSON_NUMBER).try_cast(data_type)
+        return number if isinstance(data_type, DecimalType) else F.when(F.abs(number) < float("inf"), number)
+    return value.cast(data_type)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.operators.joins import lookup_join
+from headrace.operators.joins import fits_broadcast, lookup_join
 from headrace.session import materialize
 
-JUMPS_PER_PASS = 3
+# Jumps that need no shuffle are cheaper than passes, so a small table takes several per pass.
+BROADCAST_JUMPS = 3
 
 
 def trace_roots(rows: DataFrame, key: str, parent: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +21,7 @@ def trace_roots(rows: DataFrame, key: str, parent: str, carry: Sequence[str] = (
     null for a row whose links enter a cycle.
 
     Every row records how far up it has got, and jumps on by the distance that the row there has
-    covered (pointer jumping). A pass quadruples the reach, so a chain of a billion rows takes 15.
+    covered (pointer jumping). A pass doubles the reach, so a chain of a billion rows takes 30.
     Each pass is written to the shared folder and involves only the rows that are still climbing.
     """
     top = F.struct(key, parent, *carry).alias("top")
@@ -31,7 +32,7 @@ def trace_roots(rows: DataFrame, key: str, parent: str, carry: Sequence[str] = (
     while True:
         everyone = settled.unionByName(current).select(F.col(key).alias("_to"), F.col("_reach").alias("_next"))
         settled, current = settled.unionByName(current.where(~is_climbing)), current.where(is_climbing)
-        for _ in range(JUMPS_PER_PASS):
+        for _ in range(BROADCAST_JUMPS if fits_broadcast(everyone) else 1):
             current = _jump(current, everyone, key, parent)
         current = materialize(current, "chains")
         # The shallowest row outside a cycle always arrives. If none did, only cycles remain.

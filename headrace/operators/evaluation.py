@@ -19,10 +19,10 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of parsing. A large one is not shuffled."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores, evenly or by ``keys``. A large one is not shuffled."""
     if leaves_cores_idle(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows
 
 

@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table with a summary that has one row per key."""
+"""Joins of a large, possibly skewed table with one that has few rows per key."""
 
 from __future__ import annotations
 
@@ -7,16 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headrace.operators.evaluation import estimated_bytes
+from headrace.operators.skew import hot_keys, key_hash
+
+MAX_SALTS = 4096
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that is unique on ``keys``, splitting hot keys over tasks.
+    """An inner, left, semi or anti join in which no key of ``rows`` overloads a task.
 
-    Spark broadcasts the lookup if its size is under the session's threshold. Beyond that, adaptive
-    execution splits oversized partitions of ``rows``, but only when both sides come straight
-    from a shuffle that nothing else relies on. A lookup that was just grouped by ``keys``, or a
-    later grouping by them, would switch that off. Joining on a hash of the keys as well gives the
-    join shuffles of its own.
+    A small lookup is broadcast. Otherwise the rows of hot keys are salted, and the lookup's rows
+    for those keys are repeated once per salt. The salt is a hash of the row, so a task that is run
+    again sends its rows the same way. Exact copies share a salt; adaptive execution splits those.
     """
-    key_hash = F.hash(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salts = F.when(key_hash(keys).isin(*hot), min(max(hot.values()), MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is one of the distinct keys in ``wanted``, and the others."""
+    marked = lookup_join(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
+    return marked.where("_wanted").select(*rows.columns), marked.where(F.isnull("_wanted")).select(*rows.columns)

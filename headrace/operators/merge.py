@@ -10,19 +10,25 @@ row of bounded size per key, so the work is linear even for a key that is hot in
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from headrace.operators.joins import lookup_join
+from headrace.operators.evaluation import spread
+from headrace.operators.joins import lookup_join, split_by_keys
 from headrace.operators.latest import latest_per_key
 from headrace.operators.sequences import in_order
+from headrace.operators.skew import hot_keys
 from headrace.session import materialize
 
+# Steps that are chained in one plan before its lineage is cut.
+STEPS_PER_PLAN = 10
+
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -54,9 +60,17 @@ class MergeSpec:
         """Whether a row's key is free of nulls."""
         return ~_any(F.col(name).isNull() for name in self.key)
 
+    def fixed_columns(self, target: DataFrame) -> list[str]:
+        """The target's columns that no update touches, the key among them."""
+        touched = {*self.updated, self.time_column, self.label_column}
+        return [name for name in target.columns if name not in touched]
+
 
 class LiteralMerge(NamedTuple):
-    """The merged ``rows``, and the ``ambiguous`` ones, which several source rows matched."""
+    """The merged ``rows``, and a row in ``ambiguous`` for each time that several source rows matched one.
+
+    That row has the target row's columns that are never updated, and the order of the source row that won.
+    """
 
     rows: DataFrame
     ambiguous: DataFrame
@@ -70,7 +84,7 @@ def merge_keyed(
     With ``step``, such as a load id, the result is that of merging the steps one after another in
     ascending order. It takes a single pass however many steps there are.
     """
-    values = [name for name in _value_columns(target, spec) if name not in spec.key]
+    values = [name for name in [*spec.fixed_columns(target), *spec.updated] if name not in spec.key]
     changes = materialize(_net_changes(source.where(spec.has_key()), spec, values, step), "changes")
     new = F.col("_new")
     differs = _any(~F.col(name).eqNullSafe(new[name]) for name in spec.compared)
@@ -78,7 +92,7 @@ def merge_keyed(
     existing = lookup_join(target, offers, spec.key).select(
         *_updated(target, spec, new, new.isNotNull() & (new["_revised"] | differs), now)
     )
-    known = lookup_join(target.select(*spec.key), changes.select(*spec.key), spec.key, "left_semi").distinct()
+    known = target.select(*spec.key).distinct()
     label = F.when(F.col("_revised"), spec.update_label).otherwise(spec.insert_label)
     added = changes.join(known, list(spec.key), "left_anti").select(*_inserted(target, spec, label, now))
     return existing.unionByName(added)
@@ -119,43 +133,73 @@ def merge_literal(
     """Merge on "equal key and ``surely_differs``", and insert every source row that matches nothing.
 
     A target row that several source rows match takes the latest of them. With ``step``, the steps
-    are merged one after another in ascending order. What a step inserts depends on all steps before
-    it, so each takes a pass, but only over the target rows whose keys are in the source.
+    are merged one after another in ascending order. Only target rows whose key is in the source take
+    part. They are shuffled once and pass through a window per step; if a key is too hot for a
+    window, each step is instead a join that can split it.
     """
     source = source.withColumn("_step", F.col(step) if step else F.lit(0))
-    shortlists = materialize(_shortlists(source, spec, [*spec.key, "_step"], spec.updated), "shortlists")
     steps = sorted(row[0] for row in source.select("_step").distinct().collect()) if step else [0]
-    keys = shortlists.select(*spec.key).distinct()
-    rows, ambiguous = lookup_join(target, keys, spec.key, "left_semi"), target.limit(0)
-    for value in steps:
-        due = F.col("_step") == value
-        merged = _merge_step(rows, source.where(due), shortlists.where(due).drop("_step"), spec, now)
-        merged = materialize(merged, "merge-step")
-        rows = merged.drop("_ambiguous")
-        ambiguous = ambiguous.unionByName(merged.where("_ambiguous").drop("_ambiguous"))
-    untouched = lookup_join(target, keys, spec.key, "left_anti")
-    return LiteralMerge(untouched.unionByName(rows).select(*target.columns), ambiguous)
-
-
-def _merge_step(
-    target: DataFrame, source: DataFrame, shortlists: DataFrame, spec: MergeSpec, now: Column
-) -> DataFrame:
-    new = F.col("_new")
-    existing = (
-        _with_matches(target, shortlists, spec)
-        .withColumn("_new", F.array_max("_matches"))
-        .select(*_updated(target, spec, new, new.isNotNull(), now), (_match_count() > 1).alias("_ambiguous"))
-    )
-    unmatched = _with_matched(source, target, spec).where(~F.col("_matched"))
-    added = unmatched.select(*_inserted(target, spec, F.lit(spec.insert_label), now))
-    return existing.unionByName(added.withColumn("_ambiguous", F.lit(False)))
+    shortlists = materialize(_shortlists(source, spec, [*spec.key, "_step"], spec.updated), "shortlists")
+    touched, untouched = split_by_keys(target, shortlists.select(*spec.key).distinct())
+
+    # A source row waits among the target rows, ready to be inserted, until its step clears ``_step``.
+    waiting = source.select(*_inserted(target, spec, F.lit(spec.insert_label), now), "_step")
+    rows = touched.unionByName(waiting.where(spec.has_key()), allowMissingColumns=True)
+    rows = rows.withColumn("_winners", F.array().cast(ArrayType(source.select(*spec.order).schema)))
+    step_merge = _StepMerge(target, shortlists, spec, now)
+    if len(steps) > 1 and not hot_keys(rows, spec.key):
+        for start in range(0, len(steps), STEPS_PER_PLAN):
+            chained = reduce(step_merge.by_window, steps[start : start + STEPS_PER_PLAN], spread(rows, *spec.key))
+            rows = materialize(chained, "merge-steps")
+    else:
+        for value in steps:
+            rows = materialize(step_merge.by_join(rows, value), "merge-step")
+
+    keyless = waiting.where(~spec.has_key()).drop("_step")
+    merged = rows.select(*target.columns).unionByName(untouched).unionByName(keyless)
+    return LiteralMerge(merged, rows.select(*spec.fixed_columns(target), F.inline("_winners")))
+
+
+class _StepMerge:
+    """One step of a literal merge. Its two forms differ only in how a row learns about its key."""
+
+    def __init__(self, target: DataFrame, shortlists: DataFrame, spec: MergeSpec, now: Column) -> None:
+        self._shortlists, self._key = shortlists, list(spec.key)
+        stored, due, new, winners = F.isnull("_step"), F.col("_due"), F.array_max("_matches"), F.col("_winners")
+        self._grouped_extremes = _extremes(spec, stored)
+        self._window_extremes = _extremes(spec, stored, Window.partitionBy(*spec.key))
+        self._matches = F.when(stored, _matches(spec)).alias("_matches")
+        self._stays = ~(due & _is_matched(spec))
+        with_winner = F.array_append(winners, F.struct(*[new[name].alias(name) for name in spec.order]))
+        self._columns = [
+            *_updated(target, spec, new, F.array_size("_matches") > 0, now),
+            F.when(~due, F.col("_step")).alias("_step"),
+            F.when(F.array_size("_matches") > 1, with_winner).otherwise(winners).alias("_winners"),
+        ]
+
+    def by_window(self, rows: DataFrame, step: object) -> DataFrame:
+        informed = rows.select("*", *self._window_extremes).join(self._shortlists_of(step), self._key, "left")
+        return self._apply(informed, step)
+
+    def by_join(self, rows: DataFrame, step: object) -> DataFrame:
+        summaries = rows.groupBy(*self._key).agg(*self._grouped_extremes).join(self._shortlists_of(step), self._key)
+        return self._apply(lookup_join(rows, summaries, self._key), step)
+
+    def _shortlists_of(self, step: object) -> DataFrame:
+        return self._shortlists.where(F.col("_step") == step).drop("_step")
+
+    def _apply(self, informed: DataFrame, step: object) -> DataFrame:
+        due = F.col("_step").eqNullSafe(step).alias("_due")
+        return informed.select("*", due, self._matches).where(self._stays).select(*self._columns)
 
 
 def preview_literal(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Count per key the rows that ``merge_literal`` would keep, update, find ambiguous and insert."""
     shortlists = _shortlists(source, spec, spec.key, spec.compared)
-    targets = _with_matches(target, shortlists, spec).select(*spec.key, _match_count().alias("_count"))
-    sources = _with_matched(source, target, spec).select(*spec.key, "_matched")
+    extremes = target.groupBy(*spec.key).agg(*_extremes(spec, F.lit(True)))
+    match_count = F.coalesce(F.array_size(_matches(spec)), F.lit(0)).alias("_count")
+    targets = lookup_join(target, shortlists, spec.key).select(*spec.key, match_count)
+    sources = lookup_join(source, extremes, spec.key).select(*spec.key, _is_matched(spec).alias("_matched"))
     matches = F.col("_count")
     return (
         targets.unionByName(sources, allowMissingColumns=True)
@@ -181,41 +225,36 @@ def _shortlists(source: DataFrame, spec: MergeSpec, by: Sequence[str], carried:
     """
     rows = source.where(spec.has_key()).select(*by, F.struct(*spec.order, *carried).alias("_row"))
     crowded = rows.groupBy(*by).count().where(F.col("count") > 4 * len(spec.compared)).drop("count")
+    many, few = split_by_keys(rows, crowded)
     values = F.array(*[F.col("_row")[name].cast("string") for name in spec.compared])
-    cells = (
-        lookup_join(rows, crowded, by, "left_semi")
-        .select("*", F.posexplode(values).alias("_column", "_value"))
-        .where(F.col("_value").isNotNull())
-    )
+    cells = many.select("*", F.posexplode(values).alias("_column", "_value")).where(F.isnotnull("_value"))
     for group, count in (([*by, "_column", "_value"], 2), ([*by, "_column"], 4)):
         # Spark applies a limit on a rank in each task, ahead of the shuffle.
         latest_first = Window.partitionBy(*group).orderBy(F.desc("_row"))
         cells = cells.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= count)
-    kept = lookup_join(rows, crowded, by, "left_anti").unionByName(cells.select(*by, "_row"))
+    kept = few.unionByName(cells.select(*by, "_row"))
     return kept.groupBy(*by).agg(F.collect_set("_row").alias("_shortlist"))
 
 
-def _with_matches(target: DataFrame, shortlists: DataFrame, spec: MergeSpec) -> DataFrame:
-    matches = F.filter("_shortlist", lambda row: surely_differs(row, spec.compared))
-    return lookup_join(target, shortlists, spec.key).withColumn("_matches", matches)
+def _matches(spec: MergeSpec) -> Column:
+    """The rows on a target row's shortlist that match it."""
+    return F.filter("_shortlist", lambda row: surely_differs(row, spec.compared))
 
 
-def _match_count() -> Column:
-    return F.coalesce(F.array_size("_matches"), F.lit(0))
+def _extremes(spec: MergeSpec, among: Column, window: WindowSpec | None = None) -> list[Column]:
+    """Aggregates: structs of the least and of the greatest compared values in the rows of a key."""
 
+    def extreme(pick: Callable[[Column], Column], name: str) -> Column:
+        value = pick(F.when(among, F.col(name)))
+        return (value.over(window) if window else value).alias(name)
 
-def _with_matched(source: DataFrame, target: DataFrame, spec: MergeSpec) -> DataFrame:
-    """A value differs from some target row's exactly if it differs from their least or greatest."""
-    extremes = target.groupBy(*spec.key).agg(
-        F.struct(*[F.min(name).alias(name) for name in spec.compared]).alias("_least"),
-        F.struct(*[F.max(name).alias(name) for name in spec.compared]).alias("_greatest"),
-    )
-    matched = _any(surely_differs(F.col(side), spec.compared) for side in ("_least", "_greatest"))
-    return lookup_join(source, extremes, spec.key).withColumn("_matched", F.coalesce(matched, F.lit(False)))
+    sides = {"_least": F.min, "_greatest": F.max}
+    return [F.struct(*[extreme(pick, name) for name in spec.compared]).alias(side) for side, pick in sides.items()]
 
 
-def _value_columns(target: DataFrame, spec: MergeSpec) -> list[str]:
-    return [name for name in target.columns if name not in (spec.time_column, spec.label_column)]
+def _is_matched(spec: MergeSpec) -> Column:
+    """A source value differs from some target row's exactly if it differs from their least or greatest."""
+    return _any(surely_differs(F.col(side), spec.compared) for side in ("_least", "_greatest")).eqNullSafe(True)
 
 
 def _updated(target: DataFrame, spec: MergeSpec, new: Column, applies: Column, now: Column) -> list[Column]:

@@ -14,20 +14,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from headrace.operators.skew import hot_keys
 from headrace.session import materialize
 
-HOT_KEY_SETTING = "spark.headrace.hotKeyRows"
-HOT_KEY_ROWS = 100_000
-
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Sequences:
     """View ``rows`` as one sequence per key, or as a single one if there are no keys.
 
-    ``order`` must not have ties within a key. The rows are counted per key first, so materialize
-    them if they are costly to compute.
+    ``order`` must not have ties within a key. The rows are searched for hot keys first, so
+    materialize them if they are costly to compute.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    if rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty():
+    if not hot_keys(rows, keys):
         return Sequences(rows, keys, Window.partitionBy(*keys).orderBy(*order))
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

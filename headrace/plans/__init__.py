@@ -5,12 +5,12 @@ keywords. Three recur:
 
 ``store``
     The folder for the tables and checkpoints that the job keeps. Pass the same one to resume;
-    without it, each run gets a new folder under ``spark.checkpoint.dir``.
+    without it, each run gets a new folder under ``spark.checkpoint.dir``. Jobs do not share one.
 ``now``
     The UTC clock. It defaults to the time at which the input tables were exported, so that results
     can be reproduced. ``None`` means the current time.
 ``continuous``
-    Keeps a streaming job running instead of stopping when it has caught up.
+    Keeps a streaming job running instead of stopping when it has caught up, on the current time.
 
 The logic is in functions over DataFrames beside the jobs. Each package's ``sql`` module states the
 same results in DuckDB SQL, and the tests hold the jobs to it.

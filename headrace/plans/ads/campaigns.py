@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_document, json_string
-from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.profile import distinct_sketch
 from headrace.plans.ads.clicks import to_clicks
+from headrace.plans.ads.landing import with_metadata
 from headrace.plans.ads.spend import ad_totals, campaign_totals
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING
 
@@ -56,12 +55,10 @@ def campaign_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     Viewers go into one HyperLogLog sketch per ad, and a campaign's sketches are merged. Only
     sketches, never viewers, are shuffled.
     """
-    landing = spread(AD_LANDING.read(spark, data_dir).select("ad_id", "record_metadata"))
     return (
-        computed_once(landing, metadata=json_document(F.col("record_metadata")))
-        .select("ad_id", json_string(F.col("metadata"), "$.key").alias("viewer"))
+        with_metadata(AD_LANDING.read(spark, data_dir), "key string")
         .groupBy("ad_id")
-        .agg(F.count("*").alias("rows"), distinct_sketch(F.col("viewer")).alias("sketch"))
+        .agg(F.count("*").alias("rows"), distinct_sketch(F.col("metadata.key")).alias("sketch"))
         .join(AD_CAMPAIGN_MAP.read(spark, data_dir), "ad_id")
         .groupBy("campaign")
         .agg(

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_document, json_integer, json_string
+from headrace.functions.json_values import json_document
 from headrace.functions.times import clock, from_epoch, parse_epoch
-from headrace.operators.evaluation import computed_once, spread
+from headrace.operators.evaluation import spread
+from headrace.operators.joins import lookup_join
+from headrace.plans.ads.landing import with_metadata
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_TIME
 from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
@@ -25,11 +27,6 @@ CHANNEL_GROUPS = (
 )
 
 
-def _with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = spread(AD_LANDING.read(spark, data_dir))
-    return computed_once(landing, metadata=json_document(F.col("record_metadata")))
-
-
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the row counts of the ad tables side by side."""
     tables = {"topic_rows": AD_TOPIC, "landing_rows": AD_LANDING, "map_rows": AD_CAMPAIGN_MAP}
@@ -67,27 +64,24 @@ def cost_per_thousand(spark: SparkSession, data_dir: str, *, budget: int = 100)
 
 
 def ads_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each landed ad beside each of its campaigns. Spark broadcasts the map while it is small."""
-    pairs = AD_LANDING.read(spark, data_dir).join(AD_CAMPAIGN_MAP.read(spark, data_dir), "ad_id")
+    """List each landed ad beside each of its campaigns."""
+    pairs = lookup_join(AD_LANDING.read(spark, data_dir), AD_CAMPAIGN_MAP.read(spark, data_dir), ["ad_id"], "inner")
     return pairs.select("ad_id", "campaign", "channel", "click", "cost")
 
 
 def metadata_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records per set of metadata keys, which shows when a producer changes its format."""
-    keys = F.map_keys(F.try_variant_get("metadata", "$", "map<string,variant>"))
-    shapes = _with_metadata(spark, data_dir).groupBy(F.array_join(F.sort_array(keys), ",").alias("metadata_keys"))
-    return shapes.agg(F.count("*").alias("row_count"))
+    keys = F.map_keys(json_document(F.col("record_metadata"), "map<string,variant>"))
+    shape = F.array_join(F.sort_array(keys), ",").alias("metadata_keys")
+    return spread(AD_LANDING.read(spark, data_dir)).groupBy(shape).agg(F.count("*").alias("row_count"))
 
 
 def record_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each record's topic, offset, viewer and trace header from its metadata."""
-    metadata = F.col("metadata")
-    return _with_metadata(spark, data_dir).select(
-        json_string(metadata, "$.topic").alias("topic"),
-        json_integer(metadata, "$.offset").alias("record_offset"),
-        json_string(metadata, "$.key").alias("viewer"),
-        json_string(metadata, "$.headers.trace").alias("trace"),
-    )
+    schema = "topic string, offset bigint, key string, headers struct<trace:string>"
+    metadata = with_metadata(AD_LANDING.read(spark, data_dir), schema).select("metadata.*")
+    origins = metadata.select("topic", "offset", "key", "headers.trace")
+    return origins.withColumnsRenamed({"offset": "record_offset", "key": "viewer"})
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:

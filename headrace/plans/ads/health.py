@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_document, json_integer, json_string
 from headrace.functions.numbers import rounded_mean
 from headrace.functions.times import clock, minute_start, parse_epoch, to_epoch
-from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.gaps import find_gaps
+from headrace.plans.ads.landing import with_metadata
 from headrace.plans.inputs import AD_LANDING, EXPORT_TIME
 from headrace.session import output_folder
 from headrace.sources.tables import StoredTable
@@ -28,19 +27,18 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 PERCENTILE_ACCURACY = 10_000
 
 
-def _with_metadata(landing: DataFrame, *columns: str) -> DataFrame:
-    rows = spread(landing.select("record_metadata", *columns))
-    return computed_once(rows, metadata=json_document(F.col("record_metadata")))
+def _with_broker_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_metadata(AD_LANDING.read(spark, data_dir), "CreateTime bigint")
 
 
-def _broker_gap_ms(event_seconds: Column) -> Column:
-    created = json_integer(F.col("metadata"), "$.CreateTime")
-    return F.abs(created.cast("decimal(20,0)") - (event_seconds * 1000).cast("bigint"))
+def _broker_gap_ms(event_ms: Column) -> Column:
+    return F.abs(F.col("metadata.CreateTime").cast("decimal(20,0)") - event_ms)
 
 
 def broker_latency(unit_ms: int = LATENCY_UNIT_MS) -> Column:
     """Aggregate: the mean gap between an event, to the nearest second, and its broker time."""
-    return rounded_mean(_broker_gap_ms(F.round(parse_epoch(F.col("event_epoch")))), unit_ms)
+    event_seconds = F.round(parse_epoch(F.col("event_epoch"))).cast("bigint")
+    return rounded_mean(_broker_gap_ms(event_seconds * 1000), unit_ms)
 
 
 def load_latency() -> Column:
@@ -51,7 +49,7 @@ def load_latency() -> Column:
 
 def ingest_latency(spark: SparkSession, data_dir: str, *, unit_ms: int = LATENCY_UNIT_MS) -> DataFrame:
     """Count the landed rows and measure the mean gap from event to broker, in tenths of a second."""
-    landing = _with_metadata(AD_LANDING.read(spark, data_dir), "event_epoch")
+    landing = _with_broker_time(spark, data_dir)
     return landing.agg(F.count("*").alias("cnt"), broker_latency(unit_ms).alias("lat"))
 
 
@@ -72,7 +70,7 @@ def ingest_health(spark: SparkSession, data_dir: str, *, now: datetime | None =
     def size(seconds_ago: int) -> Column:
         return F.count_if(landed_by(moment, seconds_ago))
 
-    return _with_metadata(AD_LANDING.read(spark, data_dir), "event_epoch", "ingested_at").agg(
+    return _with_broker_time(spark, data_dir).agg(
         F.count("*").alias("current_table"),
         F.count_if(in_click_table).alias("model_table"),
         broker_latency().alias("k2s_lat"),
@@ -98,10 +96,10 @@ def landing_as_of_counts(
 
 def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of the milliseconds from event to broker, per channel."""
-    latency = _broker_gap_ms(parse_epoch(F.col("event_epoch"))).try_cast("bigint")
+    latency = _broker_gap_ms((parse_epoch(F.col("event_epoch")) * 1000).cast("bigint")).try_cast("bigint")
     estimates = F.percentile_approx("latency", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        _with_metadata(AD_LANDING.read(spark, data_dir), "channel", "event_epoch")
+        _with_broker_time(spark, data_dir)
         .select("channel", latency.alias("latency"))
         .groupBy("channel")
         .agg(F.count("latency").alias("row_count"), estimates.alias("at"))
@@ -112,13 +110,8 @@ def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost and redelivered records per topic partition, from the offsets that landed."""
-    metadata = F.col("metadata")
-    records = computed_once(
-        _with_metadata(AD_LANDING.read(spark, data_dir)),
-        topic=json_string(metadata, "$.topic"),
-        partition_id=json_integer(metadata, "$.partition"),
-        offset=json_integer(metadata, "$.offset"),
-    ).dropna(subset=["topic", "partition_id"])
+    landing = with_metadata(AD_LANDING.read(spark, data_dir), "topic string, partition bigint, offset bigint")
+    records = landing.select("metadata.*").withColumnRenamed("partition", "partition_id").dropna()
     return find_gaps(records, ["topic", "partition_id"], "offset").select(
         "topic",
         "partition_id",

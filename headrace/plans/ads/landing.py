@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.times import clock
-from headrace.plans.inputs import AD_LANDING, AD_TOPIC, EXPORT_TIME
+from headrace.operators.evaluation import spread
+from headrace.plans.inputs import AD_LANDING, AD_TOPIC, EXPORT_TIME, run_clock
 from headrace.session import cached, output_folder
+from headrace.sources.json_text import with_json
 from headrace.sources.tables import Position, StoredTable
 from headrace.sources.topics import LANDED, decode_records
 from headrace.streaming.deduplicate import distinct_records, first_deliveries
@@ -20,6 +22,11 @@ AD_PAYLOAD = "ad_id bigint, cost double, channel string, click bigint, timestamp
 RECORD_ID = ["partition_id", "record_offset"]
 
 
+def with_metadata(landing: DataFrame, schema: str) -> DataFrame:
+    """Add a struct ``metadata`` with some fields of each landing row's metadata."""
+    return with_json(spread(landing), "metadata", F.col("record_metadata"), schema, quoted_integers=False)
+
+
 class TopicLanding:
     """Lands each record of a topic once in ``table``, or in ``quarantine`` with its bytes.
 
@@ -32,6 +39,7 @@ class TopicLanding:
     ) -> None:
         spark, self._now = records.sparkSession, now
         decoded = decode_records(first_deliveries(records, RECORD_ID), payload_schema)
+        decoded = decoded.withColumn("payload", F.when(F.col("outcome") != LANDED, F.col("payload")))
         landed, set_aside = self._split(decoded, 0)
         self.table = StoredTable(spark, f"{store}/landing", landed.schema)
         self.quarantine = StoredTable(spark, f"{store}/quarantine", set_aside.schema)
@@ -70,7 +78,8 @@ def topic_landing(
     continuous: bool = False,
 ) -> DataFrame:
     """Decode the ad topic into a landing table and list each record with its outcome."""
-    landing = TopicLanding(AD_TOPIC.stream(spark, data_dir), output_folder(spark, store), payload_schema, now)
+    records = AD_TOPIC.stream(spark, data_dir)
+    landing = TopicLanding(records, output_folder(spark, store), payload_schema, run_clock(now, continuous))
     Flow(landing.step).run(continuous=continuous)
     return landing.outcomes()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headrace.plans.ads.clicks import CLICK_SCHEMA, to_clicks
 from headrace.plans.ads.landing import TopicLanding
-from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_TIME
+from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_TIME, run_clock
 from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
 from headrace.sources.tables import Position, StoredTable, save_table
@@ -163,8 +163,8 @@ def ad_spend_end_to_end(
     continuous: bool = False,
 ) -> DataFrame:
     """Carry the ad topic through the landing and click tables to the daily spend."""
-    records = AD_TOPIC.stream(spark, data_dir)
-    flow = AdSpendFlow(records, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), output_folder(spark, store), now)
+    records, store = AD_TOPIC.stream(spark, data_dir), output_folder(spark, store)
+    flow = AdSpendFlow(records, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), store, run_clock(now, continuous))
     flow.run(continuous=continuous)
     return flow.spend.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.plans.deals.merging import DEAL_MERGE
-from headrace.plans.inputs import DEAL_SCHEMA, EXPORT_TIME, OPPORTUNITY, SFTP_FILES
+from headrace.plans.inputs import DEAL_SCHEMA, EXPORT_TIME, OPPORTUNITY, SFTP_FILES, run_clock
 from headrace.session import materialize, output_folder
 from headrace.sources.delimited import CsvLayout, accepted_rows, read_csv, rejected_rows
 from headrace.sources.loader import CsvLoader
@@ -49,7 +49,7 @@ class ExportIngest:
 
     def _ingest(self, files: DataFrame, _: Position) -> None:
         staged = self.stage.put(self.loader.unseen(files), STAGE_FOLDER, keep_versions=True)
-        run_no = self.loader.load(self.stage.read(staged))
+        run_no = self.loader.load(staged, self.stage.read)
         log.info("Load %d is done; its files are listed in %s", run_no, self.loader.history.path)
 
 
@@ -99,7 +99,7 @@ def opps_stream_ingest(
     continuous: bool = False,
 ) -> DataFrame:
     """Poll the remote folder, and stage and append each new export to the raw table."""
-    ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), now)
+    ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), run_clock(now, continuous))
     Flow(ingest.step).run(continuous=continuous)
     return ingest.loader.raw.read().drop("load_id", "loaded_at")
 
@@ -113,7 +113,7 @@ def opportunity_sync_end_to_end(
     continuous: bool = False,
 ) -> DataFrame:
     """Fetch and load remote exports, merge changed deals, and clear what was merged."""
-    sightings, initial = SFTP_FILES.stream(spark, data_dir), OPPORTUNITY.read(spark, data_dir)
-    sync = OpportunitySync(sightings, initial, output_folder(spark, store), now)
+    sightings, initial = SFTP_FILES.stream(spark, data_dir, ordered=True), OPPORTUNITY.read(spark, data_dir)
+    sync = OpportunitySync(sightings, initial, output_folder(spark, store), run_clock(now, continuous))
     sync.run(continuous=continuous)
     return sync.deals.table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal, preview_literal
-from headrace.plans.inputs import EXPORT_TIME, OPPORTUNITY, OPPS_RAWDATA
+from headrace.plans.inputs import EXPORT_TIME, OPPORTUNITY, OPPS_RAWDATA, run_clock
 from headrace.session import output_folder
 from headrace.sources.tables import save_table
 from headrace.streaming.flows import Flow
@@ -76,8 +76,8 @@ def opportunity_stream_merge(
     continuous: bool = False,
 ) -> DataFrame:
     """Merge each new load of raw deals as it arrives. Loads must arrive whole and in order."""
-    store = output_folder(spark, store)
-    initial, loads = OPPORTUNITY.read(spark, data_dir), OPPS_RAWDATA.stream(spark, data_dir)
+    store, now = output_folder(spark, store), run_clock(now, continuous)
+    initial, loads = OPPORTUNITY.read(spark, data_dir), OPPS_RAWDATA.stream(spark, data_dir, ordered=True)
     deals = MergedTable(initial, loads.schema, store, DEAL_MERGE, "load_id", literal=literal, now=now)
     Flow(each_batch(loads, deals.merge, f"{store}/checkpoints/merge")).run(continuous=continuous)
     return deals.table.read()

@@ -17,6 +17,11 @@ DEAL_SCHEMA = """opp_id bigint, company_name string, close_date date, opp_stage
     opp_desc string, opp_amount decimal(38,0), prob decimal(4,0)"""
 
 
+def run_clock(now: datetime | None, continuous: bool) -> datetime | None:
+    """The clock of a streaming job. One that keeps running always goes by the current time."""
+    return None if continuous else now
+
+
 @dataclass(frozen=True)
 class Input:
     """A table in the data folder."""
@@ -32,9 +37,11 @@ class Input:
         """All its rows."""
         return read_table(spark, data_dir, self.name, self.schema)
 
-    def stream(self, spark: SparkSession, data_dir: str, *, all_cores: bool = False) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, data_dir: str, *, all_cores: bool = False, ordered: bool = False
+    ) -> DataFrame:
         """Its rows as a stream; see ``stream_table``."""
-        return stream_table(spark, data_dir, self.name, self.schema, all_cores=all_cores)
+        return stream_table(spark, data_dir, self.name, self.schema, all_cores=all_cores, ordered=ordered)
 
 
 AD_TOPIC = Input(

@@ -13,9 +13,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,87 +25,74 @@ from headrace.plans.inputs import LABELLED_INVOICE_TEXTS
 from headrace.plans.invoices.fields import amount
 from headrace.session import materialize, output_folder
 from headrace.sources.datasets import literal_rows
-from headrace.sources.filesystem import Folder
 from headrace.sources.tables import StoredTable, save_table
 
 log = logging.getLogger(__name__)
 
 FIELDS = NUMBER, BALANCE, SENDER, DATE = ("invoice_number", "balance_due", "invoice_from", "invoice_date")
 DATE_FORMATS = ("MMM d, yyyy", "MMMM d, yyyy", "yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy", "dd.MM.yyyy")
-VALUE = "|".join([*[rf"\b{date_pattern(form)}" for form in DATE_FORMATS], r"\$-?[0-9][0-9,.]*", "[0-9]+"])
+VALUE = rf"(?<!\w)(?:{'|'.join(map(date_pattern, DATE_FORMATS))})|\$-?[0-9][0-9,.]*|[0-9]+"
 
 TRAINING_FOLDS, HELD_OUT_FOLD = (1, 2, 3, 4), 0
 FEATURE_SLOTS = 2**16
 L2_PENALTY = 1e-5
 ITERATIONS = 20
 
-
-def _words(text: str) -> str:
-    return f"regexp_replace(lower({text}), '[0-9]+', '0')"
-
-
-def _outline(text: str) -> str:
-    """SQL for the kinds of characters in ``text``: 'Elm Lane 36' gives 'Aa Aa 0'."""
-    for pattern, mark in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "0")):
-        text = f"regexp_replace({text}, r'{pattern}', '{mark}')"
-    return text
-
-
-# The first feature is constant, which gives each field an intercept of its own.
-FEATURES = (
-    "''",
-    "before",
-    "after",
-    "least(line_no, 20)",
-    "own.words",
-    "own.outline",
-    "above.words",
-    "above.outline",
-    "below.words",
-    "below.outline",
-    "two_below.words",
-)
+# Features that come from whole lines: which view of a line, and how many lines below the candidate's.
+NEAR_LINES = {
+    "own_words": ("words", 0),
+    "own_outline": ("outline", 0),
+    "words_above": ("words", -1),
+    "outline_above": ("outline", -1),
+    "words_below": ("words", 1),
+    "outline_below": ("outline", 1),
+    "words_two_below": ("words", 2),
+}
+FEATURE_COUNT = 4 + len(NEAR_LINES)
+# As a feature, all line numbers from this one on count as the same.
+LAST_NUMBERED_LINE = 20
+# The places of a line's two candidates for the sender. Its values have the places 1, 3 and so on.
+WHOLE_LINE, AFTER_LABEL = -3, -1
+
+
+def _described_lines(texts: DataFrame, *keep: str) -> DataFrame:
+    """One row per line, with the words and the outline of it and of the lines near it."""
+    text = F.replace("parsed_text", F.lit("\r\n"), F.lit("\n"))
+    padded = F.concat(F.lit("\n"), text, F.lit("\n\n"))
+    # 'Elm Lane 36' has the words 'elm lane 0' and the outline 'Xx Xx n'.
+    views = {
+        "line": text,
+        "words": F.regexp_replace(F.lower(padded), "[0-9]+", "0"),
+        "outline": F.regexp_replace(F.mask(padded), r"([Xxn])\1+", "$1"),
+    }
+    split = computed_once(texts, **{name: F.split(view, "\n") for name, view in views.items()})
+    near = [F.slice(view, 2 + offset, F.size("line")).alias(name) for name, (view, offset) in NEAR_LINES.items()]
+    lines = split.select(*keep, F.posexplode(F.arrays_zip("line", *near)).alias("line_no", "lines"))
+    return lines.select(*keep, "line_no", "lines.*")
 
 
 def _candidates(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per candidate, with its ``field``, its ``value`` as text and its ``features``."""
-    described = f"transform(lines, l -> struct({_words('l')} AS words, {_outline('l')} AS outline))"
-    lines = (
-        texts.where(F.col("parsed_text") != "")
-        .select(*keep, F.split("parsed_text", "\r?\n").alias("lines"))
-        .selectExpr(*keep, "lines", f"concat(array(NULL), {described}, array(NULL, NULL)) AS padded")
-    )
-    shifted = [
-        F.slice("padded", start, F.size("lines")).alias(name)
-        for start, name in enumerate(["above", "own", "below", "two_below"], 1)
-    ]
-    lines = lines.select(*keep, F.posexplode(F.arrays_zip(F.col("lines").alias("line"), *shifted)))
-    lines = lines.select(*keep, F.col("pos").alias("line_no"), "col.*").withColumns(
-        {"values": F.regexp_extract_all("line", F.lit(VALUE), 0), "gaps": F.split(F.lower("line"), VALUE)}
-    )
-    features = [f"concat_ws('|', field, {number}, {feature})" for number, feature in enumerate(FEATURES)]
-    return (
-        lines.select("*", F.inline(_line_candidates()))
-        .where(F.col("value") != "")
-        .selectExpr(*keep, "line_no", "field", "value", f"array({', '.join(features)}) AS features")
-    )
-
-
-def _line_candidates() -> Column:
-    def candidate(field: Column, value: Column, before: Column, after: Column) -> Column:
-        return F.struct(field.alias("field"), value.alias("value"), before.alias("before"), after.alias("after"))
-
-    def typed(value: Column, place: Column) -> Column:
-        field = F.when(value.startswith("$"), BALANCE).when(value.rlike("[^0-9]"), DATE).otherwise(NUMBER)
-        return candidate(field, value, F.get("gaps", place), F.get("gaps", place + 1))
-
-    # A sender is a whole line, or what follows a label on it.
-    labelled = F.split("line", ": ", 2)
-    senders = F.array(
-        candidate(F.lit(SENDER), F.col("line"), F.lit(""), F.col("line").contains(": ").cast("string")),
-        candidate(F.lit(SENDER), F.get(labelled, 1), F.lower(F.get(labelled, 0)), F.lit("")),
-    )
-    return F.concat(F.transform("values", typed), senders)
+    """One row per candidate, with its ``field``, its ``value`` as text and the hashes of its ``features``."""
+    # The odd pieces of a line are its values, and the even ones the text between them.
+    pieces = F.split(F.regexp_replace("line", VALUE, "\n$0\n"), "\n")
+    lines = computed_once(_described_lines(texts, *keep), pieces=pieces, label=F.substring_index("line", ": ", 1))
+    places = F.sequence(F.lit(WHOLE_LINE), F.size("pieces") - 2, F.lit(2))
+    place, value = F.col("place"), F.col("value")
+
+    def by_place(whole_line: Column, after_label: Column, piece: Column) -> Column:
+        sender = F.when(place == WHOLE_LINE, whole_line).when(place == AFTER_LABEL, after_label)
+        return sender.otherwise(F.get("pieces", piece))
+
+    text = by_place(F.col("line"), F.substr("line", F.length("label") + 3), place)
+    before = by_place(F.col("line").contains(": ").cast("string"), F.col("label"), place - 1)
+    after = by_place(F.lit(""), F.lit(""), place + 1)
+    field = F.when(place < 0, SENDER).when(value.startswith("$"), BALANCE).when(value.rlike("[^0-9]"), DATE)
+    candidates = lines.withColumn("place", F.explode(places)).withColumn("value", text)
+    # The constant feature gives each field an intercept of its own.
+    features = [F.lit(0), F.lower(before), F.lower(after), F.least("line_no", F.lit(LAST_NUMBERED_LINE)), *NEAR_LINES]
+    hashes = [F.hash("field", F.lit(number), feature) for number, feature in enumerate(features)]
+    candidates = candidates.where(value != "").withColumn("field", field.otherwise(NUMBER))
+    return candidates.select(*keep, "line_no", "field", "value", F.array(*hashes).alias("features"))
 
 
 def _parse(field: str, value: str) -> Column:
@@ -117,19 +104,15 @@ def _parse(field: str, value: str) -> Column:
     return parse_date(F.col(value), *DATE_FORMATS) if field == DATE else F.col(value)
 
 
-def _hashed(candidates: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURE_SLOTS, inputCol="features", outputCol="slots").transform(candidates)
-
-
 @dataclass(frozen=True)
 class FieldModel:
-    """A trained scorer of candidates."""
+    """A stored model: one row whose array ``weights`` says what each slot adds to the log odds."""
 
-    scorer: LogisticRegressionModel
+    table: DataFrame
 
     @classmethod
-    def train(cls, labelled: DataFrame) -> FieldModel:
-        """Learn from ``parsed_text`` and a struct ``labels`` of the four fields."""
+    def train(cls, labelled: DataFrame, path: str) -> FieldModel:
+        """Learn from ``parsed_text`` and a struct ``labels`` of the four fields, and store the model."""
         field, labels = F.col("field"), F.col("labels")
         right = F.coalesce(*[F.when(field == name, _parse(name, "value") == labels[name]) for name in FIELDS])
         examples = _candidates(labelled, "labels").groupBy("features", right.eqNullSafe(True).alias("right")).count()
@@ -139,24 +122,23 @@ class FieldModel:
         regression = LogisticRegression(
             featuresCol="slots", weightCol="count", regParam=L2_PENALTY, standardization=False, maxIter=ITERATIONS
         )
-        return cls(regression.fit(_hashed(examples).withColumn("label", F.col("right").cast("double"))))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model under ``path``. It replaces an earlier one only once it is complete."""
-        folder = Folder(spark, path).new_child("models").name
-        self.scorer.save(f"{path}/{folder}")
-        save_table(literal_rows(spark, [(folder,)], "folder string"), path)
+        vectors = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="features", outputCol="slots").transform(examples)
+        fitted = regression.fit(vectors.withColumn("label", F.col("right").cast("double")))
+        weights = fitted.coefficients.toArray() + fitted.intercept / FEATURE_COUNT
+        return cls(save_table(labelled.sparkSession.createDataFrame(pa.table({"weights": [weights]})), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FieldModel:
-        """Open the model that was last stored under ``path``."""
-        return cls(LogisticRegressionModel.load(f"{path}/{StoredTable(spark, path).read().first().folder}"))
+        """Open a stored model."""
+        return cls(StoredTable(spark, path).read())
 
     def predict(self, texts: DataFrame, key: str) -> DataFrame:
         """Give the four fields for each unique ``key``, from its ``parsed_text`` alone."""
-        log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-        scored = self.scorer.transform(_hashed(_candidates(texts, key)))
-        ranked = computed_once(scored, ranked=F.struct(log_odds, -F.col("line_no"), "value"))
+        # HashingTF and Spark SQL share their hash function, so scoring needs no vectors.
+        slots = [F.pmod(F.hash(F.col("features")[n]), F.lit(FEATURE_SLOTS)) for n in range(FEATURE_COUNT)]
+        log_odds = sum(F.get(self.table.scalar(), slot) for slot in slots)
+        scored = _candidates(texts, key).withColumn("log_odds", log_odds)
+        ranked = computed_once(scored, ranked=F.struct("log_odds", -F.col("line_no"), "value"))
         likely = ranked.where(F.col("ranked.log_odds") > 0).select(key, "field", "ranked")
         best = [F.max(F.when(F.col("field") == name, F.col("ranked")))["value"].alias(name) for name in FIELDS]
         winners = likely.unionByName(texts.select(key), allowMissingColumns=True).groupBy(key).agg(*best)
@@ -174,8 +156,7 @@ def invoice_field_model(spark: SparkSession, data_dir: str, *, store: str | None
     store = output_folder(spark, store)
     texts = spread(LABELLED_INVOICE_TEXTS.read(spark, data_dir)).withColumnRenamed("reviewed", "labels")
     fold = F.col("labels.fold")
-    model = FieldModel.train(texts.where(fold.isin(*TRAINING_FOLDS)))
-    model.save(spark, f"{store}/field_model")
+    model = FieldModel.train(texts.where(fold.isin(*TRAINING_FOLDS)), f"{store}/field_model")
     predictions = save_table(model.predict(texts.drop("labels"), "text_id"), f"{store}/predicted_fields")
     held_out = accuracy(predictions, texts.where(fold == HELD_OUT_FOLD), "text_id")
     log.info("Held-out accuracy of the field model: %s", held_out.first().asDict())

@@ -23,7 +23,7 @@ FIRST_ITEMS = r"Amount\n([^\n]*\n[^\n]*\n[^\n]*)"
 # The parts of an item line, such as 'oak crate 2 $10.00 $20.00'.
 QUANTITY = r" ([0-9]+) \$"
 PRICE = r"\$[^ ]+"
-ITEM_LINE = r"(?d)\A(.+) ([0-9]+) \$([^ ]+) \$([^ ]+)\z"
+ITEM_LINE = r"(?dm)^.+ [0-9]+ \$[^ \n]+ \$[^ \n]+$"
 
 
 def _group(text: str, pattern: str, group: int) -> str:
@@ -99,14 +99,16 @@ def all_line_items(texts: DataFrame, *keep: str, keep_empty: bool = False) -> Da
 
     With ``keep_empty``, an invoice without items gives one row of nulls.
     """
-    lines = F.filter(F.split("parsed_text", "\r?\n"), lambda line: line.contains(" $") & line.rlike(ITEM_LINE))
+    lines = F.regexp_extract_all(F.replace("parsed_text", F.lit("\r\n"), F.lit("\n")), F.lit(ITEM_LINE), 0)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    name, quantity, unit_cost, total = (_group("line", ITEM_LINE, group) for group in (1, 2, 3, 4))
+    # The last three words of an item line are its quantity, unit cost and total.
+    figures, prices, total = (f"substring_index(line, ' ', -{words})" for words in (3, 2, 1))
+    quantity, unit_cost = (f"substring_index({words}, ' ', 1)" for words in (figures, prices))
     return texts.select(*keep, explode(lines).alias("place", "line")).selectExpr(
         *keep,
         "place + 1 AS item_no",
         f"try_cast({quantity} AS bigint) AS item_quantity",
         f"{amount(unit_cost)} AS item_unit_cost",
-        f"{name} AS item_name",
+        f"left(line, length(line) - length({figures}) - 1) AS item_name",
         f"{amount(total)} AS item_total_cost",
     )

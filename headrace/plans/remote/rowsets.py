@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_array
+from headrace.functions.json_values import json_document
 from headrace.operators.evaluation import spread
 from headrace.operators.latest import latest_per_key
 from headrace.plans.inputs import REMOTE_REPLIES
 from headrace.session import output_folder
 from headrace.sources.statements import (
     COMPLETE,
+    ROWSET_TYPE,
     Accounts,
     RecordedAccounts,
     bind_cells,
-    judge_replies,
+    check_replies,
     rowset_rows,
     run_statements,
 )
@@ -27,8 +28,8 @@ CUSTOMER_CELLS = """c_custkey bigint, c_name string, c_address string, c_nationk
 
 
 def _complete_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    replies = judge_replies(spread(REMOTE_REPLIES.read(spark, data_dir)))
-    return rowset_rows(replies, F.col("elements"), "statement_id", *keep)
+    replies = check_replies(spread(REMOTE_REPLIES.read(spark, data_dir)))
+    return rowset_rows(replies, F.col("rowset"), "statement_id", *keep)
 
 
 def remote_statement_results(
@@ -52,7 +53,7 @@ def remote_customers_import(
     store = output_folder(spark, store)
     results = remote_statement_results(spark, data_dir, accounts=accounts, store=store)
     save_table(results.where(F.col("outcome") != COMPLETE).drop("data"), f"{store}/statement_failures")
-    return bind_cells(rowset_rows(results, json_array(F.parse_json("data")), "statement_id"), cells)
+    return bind_cells(rowset_rows(results, json_document(F.col("data"), ROWSET_TYPE), "statement_id"), cells)
 
 
 def remote_rowset_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the remote-account jobs return, stated in DuckDB SQL over the input tables."""
 
-_JUDGED = """
+_CHECKED = """
     SELECT *, if(http_status = 200 AND json_valid(reply_body), reply_body, NULL) AS document,
         if(json_type(document, '$.data') = 'ARRAY', json_array_length(document, '$.data')::BIGINT, NULL)
             AS rows_received,
@@ -17,13 +17,13 @@ STATEMENT_RESULTS = f"""
         json_object('statement', sql_text, 'timeout', 60, 'warehouse', upper(wh_name),
             'role', upper(role_name))::VARCHAR AS request_body,
         outcome, rows_received, data
-    FROM ({_JUDGED})
+    FROM ({_CHECKED})
 """
 
 _ELEMENTS = f"""
     SELECT statement_id, (generate_subscripts(elements, 1) - 1)::INTEGER AS row_no,
         unnest([if(json_type(e) = 'ARRAY', json_extract_string(e, '$[*]'), NULL) FOR e IN elements]) AS cells
-    FROM (SELECT statement_id, json_extract(data, '$[*]') AS elements FROM ({_JUDGED}))
+    FROM (SELECT statement_id, json_extract(data, '$[*]') AS elements FROM ({_CHECKED}))
 """
 
 ROWSET_CELLS = f"""
@@ -58,7 +58,7 @@ CUSTOMER_SNAPSHOT = f"""
         PARTITION BY account_name, c_custkey ORDER BY sent_at DESC, statement_id DESC, row_no DESC) = 1
 """
 
-ACCOUNT_OUTCOMES = f"SELECT account_name, outcome, count(*) AS statements FROM ({_JUDGED}) GROUP BY ALL"
+ACCOUNT_OUTCOMES = f"SELECT account_name, outcome, count(*) AS statements FROM ({_CHECKED}) GROUP BY ALL"
 
 ROWSET_WIDTHS = f"SELECT statement_id, row_no, len(cells)::INTEGER AS cell_count FROM ({_ELEMENTS})"
 

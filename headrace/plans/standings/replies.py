@@ -7,16 +7,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
-from headrace.functions.json_values import (
-    is_json_object,
-    json_array,
-    json_decimal,
-    json_document,
-    json_string,
-    json_whole,
-)
+from headrace.functions.json_values import json_document, loose_type, strict_value
 from headrace.functions.times import parse_date
+from headrace.operators.evaluation import computed_once
 from headrace.operators.latest import latest_per_key
 from headrace.sources.web import OK, REPLY_ORDER
 
@@ -25,20 +20,24 @@ STANDINGS_PATH = "/standings/"
 
 # Each column, and where its value is in an element of the standings array.
 TEXT_FIELDS = {
-    "conference": "$.conferenceName",
-    "division": "$.divisionName",
-    "team": "$.teamName.default",
-    "team_abbv": "$.teamAbbrev.default",
+    "conference": "conferenceName",
+    "division": "divisionName",
+    "team": "teamName.default",
+    "team_abbv": "teamAbbrev.default",
 }
 NUMBER_FIELDS = {
-    "gp": "$.gamesPlayed",
-    "w": "$.wins",
-    "l": "$.losses",
-    "ot": "$.otLosses",
-    "pts": "$.points",
-    "pts_pct": "$.pointPctg",
-    "rank": "$.leagueSequence",
+    "gp": "gamesPlayed",
+    "w": "wins",
+    "l": "losses",
+    "ot": "otLosses",
+    "pts": "points",
+    "pts_pct": "pointPctg",
+    "rank": "leagueSequence",
 }
+ELEMENT_SCHEMA = """conferenceName string, divisionName string, teamName struct<default:string>,
+    teamAbbrev struct<default:string>, gamesPlayed decimal, wins decimal, losses decimal, otLosses decimal,
+    points decimal, pointPctg decimal, leagueSequence decimal"""
+
 TEAM_COLUMNS = ["league", *TEXT_FIELDS, *NUMBER_FIELDS]
 TEAM_SCHEMA = """league string, conference string, division string, team string, team_abbv string,
     gp bigint, w bigint, l bigint, ot bigint, pts bigint, pts_pct decimal(38,0), rank bigint"""
@@ -66,7 +65,12 @@ def answers(replies: DataFrame, days: Sequence[date] | None = None) -> DataFrame
 
 def standings_array(body: Column) -> Column:
     """The elements of a reply's standings; null if it is not JSON or has no such array."""
-    return json_array(json_document(body), "$.standings")
+    return json_document(body, "struct<standings:array<variant>>")["standings"]
+
+
+def element_type() -> str:
+    """The type in which an element is read before its values are checked."""
+    return loose_type(StructType.fromDDL(ELEMENT_SCHEMA))
 
 
 def team_rows(replies: DataFrame, *, percentage_scale: int = 0, with_data: bool = False) -> DataFrame:
@@ -75,15 +79,19 @@ def team_rows(replies: DataFrame, *, percentage_scale: int = 0, with_data: bool
     Numbers become whole numbers, and so does the points percentage unless it is given a scale. The
     rank is the one in the reply. ``with_data`` adds ``data``, the element as JSON text.
     """
-    kept, entry = [name for name in replies.columns if name != "reply_body"], F.col("element.entry")
+
+    def number(name: str, scale: int = 0) -> Column:
+        return strict_value(F.col(f"entry.{NUMBER_FIELDS[name]}"), DecimalType(38, scale))
+
     values = {"league": F.lit(LEAGUE)}
-    values |= {name: json_string(entry, path) for name, path in TEXT_FIELDS.items()}
-    values |= {name: json_whole(entry, path) for name, path in NUMBER_FIELDS.items()}
-    values["pts_pct"] = json_decimal(entry, NUMBER_FIELDS["pts_pct"], percentage_scale)
-    arrays = [standings_array(F.col("reply_body")).alias("entry")]
+    values |= {name: F.col(f"entry.{path}").cast("string") for name, path in TEXT_FIELDS.items()}
+    values |= {name: number(name).try_cast("bigint") for name in NUMBER_FIELDS}
+    values["pts_pct"] = number("pts_pct", percentage_scale)
+    arrays = [standings_array(F.col("reply_body")).alias("value")]
     if with_data:
         # A variant would sort an object's keys and turn 1.0 into 1, so its text comes from the reply.
         arrays.append(F.from_json("reply_body", "standings array<string>")["standings"].alias("text"))
-        values["data"] = F.when(is_json_object(entry), F.col("element.text")).otherwise(F.to_json(entry))
-    elements = replies.select(*kept, F.posexplode(F.arrays_zip(*arrays)).alias("entry_no", "element"))
-    return elements.withColumns(values).drop("element")
+        values["data"] = F.when(F.isnull("entry"), F.to_json("element.value")).otherwise(F.col("element.text"))
+    elements = replies.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("entry_no", "element"))
+    entries = computed_once(elements, entry=F.try_variant_get("element.value", "$", element_type()))
+    return entries.withColumns(values).drop("reply_body", "element", "entry")

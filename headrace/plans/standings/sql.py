@@ -78,7 +78,7 @@ CURRENT_STANDINGS = f"""
 """
 
 REPLY_AUDIT = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT reply_id, reply_body, if(json_valid(reply_body), reply_body, NULL) AS document,
             CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
                 WHEN document IS NULL THEN 'invalid_json'
@@ -86,12 +86,12 @@ REPLY_AUDIT = f"""
                 WHEN json_array_length(document, '$.standings') = 0 THEN 'empty'
                 ELSE 'ok' END AS outcome
         FROM web_replies WHERE contains(url, '/standings/')),
-    teams AS ({_teams("SELECT reply_id, reply_body FROM judged WHERE outcome = 'ok'")})
+    teams AS ({_teams("SELECT reply_id, reply_body FROM checked WHERE outcome = 'ok'")})
     SELECT reply_id, outcome, count(entry_no)::INTEGER AS entries,
         (count(entry_no) - count(conference || division || team || team_abbv
             || gp || w || l || ot || pts || pts_pct || rank))::INTEGER AS incomplete_entries,
         (count(team_abbv) - count(DISTINCT team_abbv))::INTEGER AS repeated_teams
-    FROM judged LEFT JOIN teams USING (reply_id)
+    FROM checked LEFT JOIN teams USING (reply_id)
     GROUP BY reply_id, outcome
 """
 

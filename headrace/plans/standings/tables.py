@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headrace.functions.json_values import json_array, json_document, json_number, json_string
+from headrace.functions.json_values import JSON_NUMBER, json_document
+from headrace.functions.text import matches_whole
 from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.latest import latest_per_key
 from headrace.plans.inputs import EXPORT_DATE, WEB_REPLIES
@@ -22,6 +25,7 @@ from headrace.plans.standings.replies import (
     TEXT_FIELDS,
     answers,
     dated_replies,
+    element_type,
     standings_array,
     standings_url,
     team_rows,
@@ -135,7 +139,7 @@ def standings_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     key, figures = ["site", "as_of", "team_abbv"], ["gp", "pts", "rank"]
     firsts = latest_per_key(teams.select(*key, "entry_no", *figures), key, [-F.col("entry_no")])
     standings = materialize(firsts, "standings")
-    earlier = standings.select("site", "team_abbv", F.col("as_of").alias("earlier_date"), F.struct(*figures).alias("was"))
+    earlier = standings.select(*key, F.struct(*figures).alias("was")).withColumnRenamed("as_of", "earlier_date")
     return (
         standings.withColumn("earlier_date", F.add_months("as_of", -1))
         .join(earlier, ["site", "team_abbv", "earlier_date"])
@@ -152,32 +156,28 @@ def standings_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each standings reply, so that a bad one is noticed before it overwrites a table."""
     replies = spread(WEB_REPLIES.read(spark, data_dir).where(F.col("url").contains(STANDINGS_PATH)))
-    answered, entries = F.col("http_status").eqNullSafe(OK), F.col("elements")
+    answered = F.col("http_status").eqNullSafe(OK)
     parsed = computed_once(replies, document=json_document(F.when(answered, F.col("reply_body"))))
-    parsed = computed_once(parsed, elements=json_array(F.col("document"), "$.standings"))
-
-    def is_incomplete(entry: Column) -> Column:
-        texts = [json_string(entry, path) for path in TEXT_FIELDS.values()]
-        numbers = [json_number(entry, path) for path in NUMBER_FIELDS.values()]
-        return F.exists(F.array(*texts, *numbers), F.isnull)
-
-    def count(array: Column) -> Column:
-        return F.coalesce(F.array_size(array), F.lit(0))
-
-    teams = F.array_compact(F.transform(entries, lambda entry: json_string(entry, TEXT_FIELDS["team_abbv"])))
+    parsed = computed_once(parsed, elements=F.try_variant_get("document", "$.standings", f"array<{element_type()}>"))
     outcome = (
         F.when(~answered, "failed")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(entries.isNull(), "no_array")
-        .when(count(entries) == 0, "empty")
+        .when(F.isnull("document"), "invalid_json")
+        .when(F.isnull("elements"), "no_array")
+        .when(F.array_size("elements") == 0, "empty")
         .otherwise("ok")
     )
-    return parsed.withColumn("teams", teams).select(
-        "reply_id",
-        outcome.alias("outcome"),
-        count(entries).alias("entries"),
-        count(F.filter(entries, is_incomplete)).alias("incomplete_entries"),
-        (count(F.col("teams")) - count(F.array_distinct("teams"))).alias("repeated_teams"),
+    present = [F.isnotnull(f"entry.{path}") for path in TEXT_FIELDS.values()]
+    present += [matches_whole(F.col(f"entry.{path}"), JSON_NUMBER) for path in NUMBER_FIELDS.values()]
+    team = F.col(f"entry.{TEXT_FIELDS['team_abbv']}").cast("string")
+    return (
+        parsed.select("reply_id", outcome.alias("outcome"), "elements")
+        .select("reply_id", "outcome", F.posexplode_outer("elements").alias("entry_no", "entry"))
+        .groupBy("reply_id", "outcome")
+        .agg(
+            F.count("entry_no").cast("int").alias("entries"),
+            (F.count("entry_no") - F.count_if(reduce(operator.and_, present))).cast("int").alias("incomplete_entries"),
+            (F.count(team) - F.size(F.collect_set(team))).cast("int").alias("repeated_teams"),
+        )
     )
 
 
@@ -185,7 +185,7 @@ def standings_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each key occurs in the elements of the replies, to spot changes to the format."""
     replies = spread(dated_replies(WEB_REPLIES.read(spark, data_dir)))
     entries = replies.select(F.explode(standings_array(F.col("reply_body"))).alias("entry"))
-    members = entries.lateralJoin(spark.tvf.variant_explode(F.col("entry").outer()))
+    members = entries.lateralJoin(spark.tvf.variant_explode(F.col("entry").outer())).where(F.isnotnull("key"))
     return members.groupBy(F.col("key").alias("element_key")).agg(F.count("*").alias("elements"))
 
 

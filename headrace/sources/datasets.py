@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from headrace.operators.evaluation import leaves_cores_idle
 
+BATCH_BYTES_PER_CORE = 1024**3
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
@@ -23,15 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, *, all_cores: bool = False
+    spark: SparkSession, data_dir: str, name: str, schema: str, *, all_cores: bool = False, ordered: bool = False
 ) -> DataFrame:
     """Stream an input table: the files that are there now, then each file that is added.
 
-    With ``all_cores``, a table of few and small files is dealt out to all cores, which pays when
-    its rows are costly to parse.
+    Args:
+        all_cores: Deals a table of few and small files out to all cores, which pays when its rows
+            are costly to parse.
+        ordered: Puts all waiting files in one batch, for a consumer that applies rows in an order
+            of its own. Otherwise a backlog is worked off in batches of bounded size.
     """
+    reader = spark.readStream.schema(schema)
+    if not ordered:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source accepts a folder or a pattern. A pattern with one choice fits a file too.
-    stream = spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+    stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
     if all_cores and leaves_cores_idle(read_table(spark, data_dir, name, schema)):
         return stream.repartition(spark.sparkContext.defaultParallelism)
     return stream

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,20 @@ class CsvLoader:
         self._complete_run()
         return lookup_join(files, self.history.read().select("file_id"), ["file_id"], "left_anti")
 
-    def load(self, files: DataFrame) -> int:
-        """Load the unseen ones among ``files``. Returns the run's number, which is its ``load_id``."""
-        lines = read_csv(self.unseen(files), self._layout)
-        run_no = max(self._journal.position(LOADS), 0) + 1
-        stamps = {"load_id": F.lit(run_no), "loaded_at": clock(self._now)}
-        self._journal.replace(lines.withColumns(stamps), Position(LOADS, run_no))
-        self._complete_run()
-        return run_no
+    def load(self, files: DataFrame, read: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Load the unseen ones among ``files``. Returns the run's number, which is its ``load_id``.
+
+        ``read`` adds ``file_bytes`` to a listing that lacks them, so only new files are read.
+        """
+        new = self.unseen(files)
+        run = Position(LOADS, max(self._journal.position(LOADS), 0) + 1)
+        if self.history.parts() and new.isEmpty():
+            self._journal.advance(run)
+        else:
+            stamps = {"load_id": F.lit(run.number), "loaded_at": clock(self._now)}
+            self._journal.replace(read_csv(read(new) if read else new, self._layout).withColumns(stamps), run)
+            self._complete_run()
+        return run.number
 
     def files_loaded_by(self, raw_version: int) -> DataFrame:
         """The history of the readable files whose rows were in ``raw`` by one of its versions."""

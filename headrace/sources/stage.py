@@ -57,25 +57,20 @@ class Stage:
         every version is staged, as ``folder/file_name@file_id``.
         """
         name = F.concat_ws("@", "file_name", "file_id") if keep_versions else F.col("file_name")
-        named = files.select("file_id", "file_name", "modified_at", "file_bytes", name.alias("name"))
-        wanted = latest_per_key(named, ["name"], ["file_id"])
+        path = F.concat(F.lit(f"{folder}/"), name).alias("staged_path")
+        versions = files.select(path, "file_id", "file_name", "modified_at", "file_bytes")
+        same = F.col("old.file_id") == F.col("file_id")
+        outcome = F.when(same, UNCHANGED).when(~same, REPLACED).otherwise(ADDED)
+        write_to = {"folder": F.lit(folder), "name": name, "existing": F.when(same, F.col("old.location"))}
         with self._lock:
             before, had_files = self.files(), bool(self.log.parts())
-            old_copies = before.select("staged_path", F.struct("file_id", "location").alias("old"))
-            same = F.col("old.file_id") == F.col("file_id")
             planned = (
-                wanted.withColumn("staged_path", F.concat(F.lit(f"{folder}/"), "name"))
-                .join(old_copies, "staged_path", "left")
-                .withColumns(
-                    {
-                        "outcome": F.when(same, UNCHANGED).when(~same, REPLACED).otherwise(ADDED),
-                        "existing": F.when(same, F.col("old.location")),
-                        "folder": F.lit(folder),
-                    }
-                )
+                latest_per_key(versions, ["staged_path"], ["file_id"])
+                .join(before.select("staged_path", F.struct("file_id", "location").alias("old")), "staged_path", "left")
+                .withColumns({"outcome": outcome, **write_to})
                 .drop("old")
             )
-            inputs = ["folder", "name", "file_bytes", "existing"]
+            inputs = [*write_to, "file_bytes"]
             logged = self._record(expand_rows(planned, _StageFiles.write, inputs, COPY_SCHEMA, connect=self._connect))
             if had_files:
                 self._delete(before.join(logged.where(F.col("outcome") == REPLACED), "staged_path", "left_semi"))
@@ -120,7 +115,7 @@ class _StageFiles:
     def open(cls, uri: str, own_folder: str) -> nullcontext[_StageFiles]:
         return nullcontext(cls(uri, own_folder))
 
-    def write(self, folder: str, name: str, content: bytes, location: str | None) -> list[tuple]:
+    def write(self, folder: str, name: str, location: str | None, content: bytes) -> list[tuple]:
         if location is None:
             parent = f"{self._task_folder}/{_safe_name(folder)}"
             if parent not in self._created:

@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
-from headrace.functions.json_values import JSON_NUMBER, json_array, json_document, json_integer
+from headrace.functions.json_values import JSON_NUMBER
 from headrace.functions.text import if_matches, upper_invariant
-from headrace.operators.evaluation import computed_once
 from headrace.operators.python_rows import expand_rows
+from headrace.sources.json_text import with_json
 from headrace.sources.tables import StoredTable
 from headrace.sources.web import OK, http_session
 
 FAILED, MALFORMED, PARTIAL, COMPLETE = "failed", "malformed", "partial", "complete"
 STATEMENT_TIMEOUT_SECONDS = 60
+# A cell is a string's content, or the JSON text of another value. A row that is no array is null.
+ROWSET_TYPE = "array<array<string>>"
 RESULT_SCHEMA = """statement_id bigint, account_name string, wh_name string, role_name string,
     request_body string, outcome string, rows_received bigint, data string"""
 
@@ -97,18 +99,17 @@ def build_requests(statements: DataFrame, timeout_seconds: int = STATEMENT_TIMEO
     return named.select("statement_id", "account_name", "wh_name", "role_name", F.to_json(body).alias("request_body"))
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``outcome``, its ``rows_received`` and, only if it is complete, its ``elements``."""
+def check_replies(replies: DataFrame) -> DataFrame:
+    """Add each reply's ``outcome``, its ``rows_received`` and, only if it is complete, its ``rowset``."""
     answered = F.col("http_status").eqNullSafe(OK)
-    parsed = computed_once(replies, _reply=json_document(F.when(answered, F.col("reply_body"))))
-    received = F.array_size("_data")
-    complete = json_integer(F.col("_reply"), "$.numRows") == received
-    outcome = F.when(~answered, FAILED).when(received.isNull(), MALFORMED).when(complete, COMPLETE).otherwise(PARTIAL)
-    return (
-        computed_once(parsed, _data=json_array(F.col("_reply"), "$.data"))
-        .withColumns({"outcome": outcome, "rows_received": received, "elements": F.when(complete, F.col("_data"))})
-        .drop("_reply", "_data")
-    )
+    body = F.when(answered, F.col("reply_body"))
+    parsed = with_json(replies, "_reply", body, f"numRows bigint, data {ROWSET_TYPE}", quoted_integers=False)
+    received = F.array_size("_reply.data")
+    complete = F.col("_reply.numRows") == received
+    outcome = F.when(~answered, FAILED).when(received.isNull(), MALFORMED).when(complete, COMPLETE)
+    rowset = F.when(complete, F.col("_reply.data"))
+    checked = {"outcome": outcome.otherwise(PARTIAL), "rows_received": received, "rowset": rowset}
+    return parsed.withColumns(checked).drop("_reply")
 
 
 def run_statements(statements: DataFrame, accounts: Accounts, path: str) -> DataFrame:
@@ -119,14 +120,13 @@ def run_statements(statements: DataFrame, accounts: Accounts, path: str) -> Data
     results = StoredTable(statements.sparkSession, path, RESULT_SCHEMA)
     unsent = statements.join(results.read().select("statement_id"), "statement_id", "left_anti")
     data = F.when(F.col("outcome") == COMPLETE, F.get_json_object("reply_body", "$.data"))
-    results.append(judge_replies(accounts.send(build_requests(unsent))).withColumn("data", data))
+    results.append(check_replies(accounts.send(build_requests(unsent))).withColumn("data", data))
     return results.read()
 
 
-def rowset_rows(results: DataFrame, elements: Column, *keep: str) -> DataFrame:
-    """One row per element of a row set, with ``row_no`` from 0 and its ``cells`` as text."""
-    rows = results.select(*keep, F.posexplode(elements).alias("row_no", "element"))
-    return computed_once(rows, cells=json_array(F.col("element"), element_type="string")).drop("element")
+def rowset_rows(results: DataFrame, rowset: Column, *keep: str) -> DataFrame:
+    """One row per element of a row set, with ``row_no`` from 0 and its ``cells``."""
+    return results.select(*keep, F.posexplode(rowset).alias("row_no", "cells"))
 
 
 def bind_cells(rows: DataFrame, schema: str) -> DataFrame:

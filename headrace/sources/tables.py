@@ -154,6 +154,11 @@ class StoredTable:
             written = self._write(rows)
             self._commit(lambda entry: parts is not None and entry.part not in parts, written, position, notes)
 
+    def advance(self, position: Position) -> None:
+        """Record a position that brought no rows."""
+        if not self.has(position):
+            self._commit(lambda entry: True, position=position)
+
     def insert(
         self,
         rows: DataFrame,

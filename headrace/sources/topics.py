@@ -6,11 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from headrace.functions.json_values import is_json_object, json_document, json_typed
 from headrace.functions.times import epoch_millis, utc_wall_clock
-from headrace.operators.evaluation import computed_once
+from headrace.sources.json_text import with_json
 
 LANDED, EMPTY, MALFORMED = "landed", "empty", "malformed"
 
@@ -41,21 +39,13 @@ def decode_records(records: DataFrame, payload_schema: str) -> DataFrame:
     ``malformed``. ``payload_schema`` names top-level keys and their types. A missing or unfit
     value is null and leaves the others intact.
     """
-    document = F.col("_document")
-    fields = [
-        json_typed(document, f"$['{field.name}']", field.dataType).alias(field.name)
-        for field in StructType.fromDDL(payload_schema)
-    ]
     metadata = F.struct(
         F.col("partition_id").alias("partition"),
         F.col("record_offset").alias("offset"),
         F.col("record_key").alias("key"),
         epoch_millis(F.col("create_time")).alias("CreateTime"),
     )
-    outcome = F.when(F.col("payload").isNull(), EMPTY).when(is_json_object(document), LANDED).otherwise(MALFORMED)
+    outcome = F.when(F.isnull("payload"), EMPTY).when(F.isnull("fields"), MALFORMED).otherwise(LANDED)
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return (
-        computed_once(records, _document=json_document(text))
-        .withColumns({"outcome": outcome, "record_metadata": F.to_json(metadata), "fields": F.struct(*fields)})
-        .drop("_document")
-    )
+    decoded = with_json(records, "fields", text, payload_schema)
+    return decoded.withColumns({"outcome": outcome, "record_metadata": F.to_json(metadata)})

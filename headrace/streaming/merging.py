@@ -43,7 +43,8 @@ class MergedTable:
             spark, f"{store}/merged", initial.schema, spec.key, buckets or buckets_for(initial)
         )
         self.keyless = StoredTable(spark, f"{store}/keyless", source_schema)
-        self.ambiguous = StoredTable(spark, f"{store}/ambiguous", initial.schema)
+        report = initial.select(*spec.fixed_columns(initial)).schema.fields + [source_schema[n] for n in spec.order]
+        self.ambiguous = StoredTable(spark, f"{store}/ambiguous", StructType(report))
         if not self.table.version():
             self.table.replace(initial)
 

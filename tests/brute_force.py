@@ -1,14 +1,21 @@
-"""Slow, plain Python versions of the merges and the CSV rules, for the tests to compare with."""
+"""Slow, plain Python versions of the merges and readers, for the tests to compare with.
+
+The document readers share no code with the library, and know only what the sample files use.
+"""
 
 from __future__ import annotations
 
 import csv
 import gzip
+import html
+import io
 import re
+import zipfile
 import zlib
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
+from html.parser import HTMLParser
 
 from headrace.operators.merge import MergeSpec
 
@@ -46,7 +53,7 @@ def merge(
                     old |= {name: found[-1][name] for name in spec.updated}
                     old |= {spec.time_column: now, spec.label_column: spec.update_label}
                 if len(found) > 1:
-                    ambiguous.append(dict(old))
+                    ambiguous.append(old | {name: found[-1][name] for name in spec.order})
             stored += [new | {spec.time_column: now, spec.label_column: spec.insert_label} for new in added]
     return [row for rows in table.values() for row in rows], ambiguous
 
@@ -102,3 +109,81 @@ def _date(text: str) -> date:
         if day.strftime(form).lower() == text.lower():
             return day.date()
     raise ValueError("date")
+
+
+def pdf_text(content: bytes) -> str:
+    """The text of a file in which every drawing command makes one line."""
+
+    def body(number: bytes) -> bytes:
+        return content[content.index(b"\n%s 0 obj" % number) :]
+
+    text = b""
+    for page in re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", content)[1]):
+        stream = body(re.search(rb"/Contents (\d+)", body(page))[1])
+        head, commands = re.search(rb"(.*?)stream\n(.*?)\nendstream", stream, re.DOTALL).groups()
+        for command in (zlib.decompress(commands) if b"Flate" in head else commands).split(b"\n"):
+            if re.search(rb" T[jJ]", command):
+                for literal, digits in re.findall(rb"\(((?:\\.|[^\\)])*)\)|<(\w*)>", command):
+                    literal = re.sub(rb"\\(.)", lambda m: m[1] if m[1] in b"()" else m[0], literal)
+                    text += literal.decode("unicode_escape").encode("latin-1") + bytes.fromhex(digits.decode())
+                text += b"\n"
+    return text.decode("cp1252")
+
+
+def workbook_cells(content: bytes) -> list[tuple]:
+    """The cells of a workbook whose styles 1 and 2 are dates; none if it is not a zip file."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+
+    def text(markup: str) -> str:
+        return html.unescape(re.sub("<f>.*?</f>|<.*?>", "", markup))
+
+    strings = [text(item) for item in re.findall("(?s)<si>.*?</si>", parts.get("sharedStrings.xml", ""))]
+    targets, cells = dict(re.findall(r'Id="(\w+)".*?Target="(.*?)"', parts["_rels/workbook.xml.rels"])), []
+    for sheet, link in re.findall(r'<sheet name="(.*?)".*?r:id="(\w+)"', parts["workbook.xml"]):
+        for letters, row, looks, inner in re.findall(r'(?s)<c r="(\D+)(\d+)"([^>/]*)>(.*?)</c>', parts[targets[link]]):
+            value = strings[int(text(inner))] if 't="s"' in looks else text(inner)
+            if 't="b"' in looks:
+                cell = "boolean", "true" if value == "1" else "false", None
+            elif "t=" in looks:
+                cell = "text", value, None
+            elif re.search('s="[12]"', looks):
+                cell = "date", str(date(1899, 12, 30) + timedelta(int(value))), None
+            else:
+                cell = "number", None, float(value)
+            column = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
+            cells += [(sheet, int(row), column, *cell)] if value else []
+    return cells
+
+
+class PageGrid(HTMLParser):
+    """The ``cells`` of a page without nested tables, by table, row and column."""
+
+    def __init__(self, page: str) -> None:
+        super().__init__()
+        self.pieces, self.open_cell, self.table, self.row = {}, [], -1, 0
+        self.feed(page)
+        self.cells = {place: " ".join("".join(pieces).split()) or None for place, pieces in self.pieces.items()}
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        if tag == "table":
+            self.table, self.row = self.table + 1, 0
+        self.row += tag == "tr"
+        self.open_cell.append(" " if tag == "br" else "")
+        if tag in ("td", "th"):
+            column = next(n for n in range(1, 99) if (self.table, self.row, n) not in self.pieces)
+            for down in range(int(dict(attrs).get("rowspan", 1))):
+                for across in range(int(dict(attrs).get("colspan", 1))):
+                    self.pieces[self.table, self.row + down, column + across] = self.open_cell
+
+    def handle_endtag(self, tag):
+        if tag in ("td", "th", "tr", "table"):
+            self.open_cell = []
+        if tag == "table":
+            self.pieces = {place: text for place, text in self.pieces.items() if place[:2] <= (self.table, self.row)}
+
+    def handle_data(self, data):
+        self.open_cell.append(data)

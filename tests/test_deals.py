@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from headrace.operators.sequences import HOT_KEY_SETTING
+from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.plans.deals import exports, merging, reports, sql
 from headrace.plans.inputs import EXPORT_TIME, OPPORTUNITY, OPPS_RAWDATA, SFTP_FILES
 from headrace.sources.delimited import BLOCK_BYTES, text_blocks
@@ -71,7 +71,8 @@ def assert_rows(frame, expected):
 def synced(data_dir):
     rows, _ = brute_force.read_exports(fetched(input_rows(data_dir, SFTP_FILES)))
     spec = replace(merging.DEAL_MERGE, order=["line_no"])
-    return brute_force.merge(input_rows(data_dir, OPPORTUNITY), rows, spec, EXPORT_TIME, literal=False, step="file_id")[0]
+    initial = input_rows(data_dir, OPPORTUNITY)
+    return brute_force.merge(initial, rows, spec, EXPORT_TIME, literal=False, step="file_id")[0]
 
 
 def merged_by_load(data_dir, literal):
@@ -128,7 +129,7 @@ def test_csv_exports_are_read_like_a_plain_parser_reads_them(spark, data_dir, st
 
 
 def test_odd_lines_and_files(spark, inbox):
-    text = "\n".join(["﻿header", *ODD_LINES]).encode()
+    text = "\n".join(["\ufeffheader", *ODD_LINES]).encode()
     packed = gzip.compress(text.replace(b"\n", b"\r\n"))
     contents = [text, packed, packed[:-5], packed + b"junk", text + b"\xff", b"", b"header only", b"\n\n"]
     files = [export(file_id, content) for file_id, content in enumerate(contents)]

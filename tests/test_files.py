@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from headrace.operators.sequences import HOT_KEY_SETTING
+from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.plans.files import listings, sql
 from headrace.plans.inputs import SFTP_FILES
 from headrace.sources.folders import read_folder, stream_folder, with_urls

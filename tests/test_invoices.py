@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from headrace.plans.inputs import INVOICE_FILES, INVOICE_ROOT_URL, INVOICE_TEXTS, LABELLED_INVOICE_TEXTS
 from headrace.plans.invoices import field_model, intake, reports, sql
 from headrace.sources.tables import StoredTable
+from tests import brute_force
 from tests.documents import pdf_file, text_page
 from tests.support import assert_matches_sql, assert_same_rows, each_job, frame_of, input_rows, rows_of, sql_rows
 
@@ -86,14 +87,12 @@ def test_failed_checks_are_stored(spark, sample_dir, store):
 
 def test_sample_files_give_text_or_the_right_error(spark, data_dir):
     parsed = intake.pdf_text(spark, data_dir)
-    errors = {row.relative_path: row.error for row in parsed.collect()}
+    expected = []
     for file in input_rows(data_dir, INVOICE_FILES):
-        whole = file["file_bytes"].endswith(b"%%EOF\n")
-        expected = "unreadable" if not whole else "encrypted" if b"/Encrypt" in file["file_bytes"] else None
-        assert errors.pop(file["relative_path"]) == expected
-    assert not errors
-    checked = reports.check_balances(parsed.where("parsed_text != ''").withColumnRenamed("relative_path", "text_id"))
-    assert checked.where("verdict = 'ok'").count() > 0.7 * checked.count()
+        path, content = file["relative_path"], file["file_bytes"]
+        error = "unreadable" if not content.endswith(b"%%EOF\n") else "encrypted" if b"/Encrypt" in content else None
+        expected.append((path, INVOICE_ROOT_URL + path, None if error else brute_force.pdf_text(content), error))
+    assert_same_rows(parsed, expected)
     assert_same_rows(intake.pdf_stream_extract(spark, data_dir), parsed)
 
 
@@ -150,10 +149,11 @@ def test_stored_model_reads_a_layout_it_was_taught(spark, store, examples):
         return f"{text}Account {n + 50} Bill {n + 700}\nOwing ${n + 9}.50."
 
     def labels(n):
-        return dict(zip(field_model.FIELDS, (n + 700, Decimal(f"{n + 9}.50"), f"Firm {chr(65 + n)}", date(2024, 1, n + 1))))
+        values = n + 700, Decimal(f"{n + 9}.50"), f"Firm {chr(65 + n)}", date(2024, 1, n + 1)
+        return dict(zip(field_model.FIELDS, values))
 
     rows = frame_of(spark, [(n, bill(n), labels(n)) for n in range(26)], LABELLED_INVOICE_TEXTS.schema)
     taught = rows.where(F.col("text_id") < examples).withColumnRenamed("reviewed", "labels")
-    field_model.FieldModel.train(taught).save(spark, store)
+    field_model.FieldModel.train(taught, store)
     predicted = field_model.FieldModel.load(spark, store).predict(rows.where("text_id = 25"), "text_id")
     assert rows_of(predicted) == [(25, *(labels(25).values() if examples else [None] * 4))]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal, preview_literal
+from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.sources.tables import Position, StoredTable
 from headrace.streaming.merging import MergedTable, merge_then_purge
 from tests import brute_force
-from tests.support import assert_same_rows, failing, final_plan, frame_of, rows_of
+from tests.support import assert_same_rows, failing, final_plan, frame_of, rows_of, settings
 
 NOW = datetime(2024, 3, 10, 2, 30)
 SPEC = MergeSpec(key=["k"], compared=["a", "b"], updated=["a", "b", "note"], order=["load", "seq"])
@@ -20,7 +21,7 @@ TARGET = "name string, k int, a int, b string, note string, last_updated timesta
 SOURCE = "name string, k int, a int, b string, note string, load int, seq int"
 
 
-def random_tables(seed):
+def random_tables(seed, loads=3):
     """Many small scenarios, one per key, rich in nulls, repeats and nearly constant columns."""
     rng = random.Random(seed)
     target, source = [], []
@@ -34,7 +35,7 @@ def random_tables(seed):
         for _ in range(rng.choice([0, 1, 1, 2, 6])):
             target += [row() | {"last_updated": None, "last_updated_by": "old"}] * rng.choice([1, 1, 2])
         for _ in range(rng.choice([0, 1, 3, 12, 60])):
-            source.append(row() | {"load": rng.randint(1, 3), "seq": len(source)})
+            source.append(row() | {"load": rng.randint(1, loads), "seq": len(source)})
     return target, source
 
 
@@ -48,15 +49,18 @@ def test_keyed_merge_equals_row_by_row_merge(spark, seed, step):
     assert_same_rows(merged, brute_force.project(expected, merged.columns))
 
 
-@pytest.mark.parametrize("step", [None, "load"])
-@pytest.mark.parametrize("seed", [3, 4])
-def test_literal_merge_equals_comparing_all_pairs(spark, seed, step):
-    target, source = random_tables(seed)
+@pytest.mark.parametrize(
+    ("seed", "step", "loads", "hot_rows"),
+    [(3, None, 3, 1000), (4, None, 3, 1000), (3, "load", 3, 1000), (4, "load", 3, 10), (5, "load", 12, 1000)],
+)
+def test_literal_merge_equals_comparing_all_pairs(spark, seed, step, loads, hot_rows):
+    target, source = random_tables(seed, loads)
     frames = frame_of(spark, target, TARGET), frame_of(spark, source, SOURCE)
-    merge = merge_literal(*frames, SPEC, clock(NOW), step=step)
+    with settings(spark, {HOT_KEY_SETTING: str(hot_rows)}):
+        merge = merge_literal(*frames, SPEC, clock(NOW), step=step)
     expected, ambiguous = brute_force.merge(target, source, SPEC, NOW, literal=True, step=step)
     assert_same_rows(merge.rows, brute_force.project(expected, list(target[0])))
-    assert_same_rows(merge.ambiguous, brute_force.project(ambiguous, list(target[0])))
+    assert_same_rows(merge.ambiguous, brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
 
 
 def test_preview_foretells_the_literal_merge(spark):
@@ -106,7 +110,7 @@ def test_bucketed_table_takes_each_batch_once_across_restarts(spark, store, lite
         table.merge(frame_of(spark, source, SOURCE).where(F.col("load") == load), Position("loads", load))
     expected, ambiguous = brute_force.merge(target, source, SPEC, NOW, literal=literal, step="load")
     assert_same_rows(table.table.read(), brute_force.project(expected, list(target[0])))
-    assert_same_rows(table.ambiguous.read(), brute_force.project(ambiguous, list(target[0])))
+    assert_same_rows(table.ambiguous.read(), brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
     assert table.keyless.read().count() == (0 if literal else sum(row["k"] is None for row in source))
 
 

@@ -83,7 +83,8 @@ def test_live_statements_are_sent_once_and_keep_the_token_to_themselves(spark, i
             raise TimeoutError
         return SimpleNamespace(status_code=200, text='{"numRows":1,"data":[["1"]]}')
 
-    inbox.add(REMOTE_REPLIES, [statement(n, account=name) for n, name in enumerate(["north", "south", "evil.example/"])])
+    names = ["north", "south", "elsewhere.example/"]
+    inbox.add(REMOTE_REPLIES, [statement(n, account=name) for n, name in enumerate(names)])
     accounts = LiveAccounts(
         "https://{account}.sql.example/run", lambda _: token, lambda: nullcontext(SimpleNamespace(post=post)), 2
     )

@@ -40,9 +40,8 @@ def team(name, **values):
 
 
 def reply(reply_id, site, day, text, status=200):
-    url = f"https://{site}/v1/standings/{day}"
-    when = datetime(2024, 3, 31)
-    return {"reply_id": reply_id, "site": site, "url": url, "fetched_at": when, "http_status": status, "reply_body": text}
+    request = {"site": site, "url": f"https://{site}/v1/standings/{day}", "fetched_at": datetime(2024, 3, 31)}
+    return request | {"reply_id": reply_id, "http_status": status, "reply_body": text}
 
 
 # The damaged replies are made up for the tests.

@@ -10,12 +10,13 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from headrace.operators.sequences import HOT_KEY_SETTING
+from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.plans.inputs import WEB_REPLIES
 from headrace.plans.web import pages, sql
 from headrace.sources.html_tables import parse_tables
 from headrace.sources.tables import StoredTable
 from headrace.sources.web import LiveWeb, fetch_once
+from tests.brute_force import PageGrid
 from tests.support import assert_matches_sql, assert_same_rows, frame_of, input_rows, settings
 
 
@@ -99,18 +100,18 @@ def test_live_fetch_requests_each_url_once_and_survives_failures(spark, tmp_path
     assert sorted(calls.read_text().split()) == urls
 
 
-def test_cells_of_all_sample_pages(spark, data_dir):
+def test_cells_of_sample_pages_equal_those_of_a_plain_reader(spark, data_dir):
     expected = [
-        (page["reply_id"], index, row_no, column_no, body_row_no is None, text or None)
+        (page["reply_id"], *place, place[1] == 1, text)
         for page in sample_pages(data_dir)
-        for index, row_no, body_row_no, cells in parse_tables(page["reply_body"])
-        for column_no, text in enumerate(cells, 1)
-        if text is not None
+        for place, text in PageGrid(page["reply_body"] or "").cells.items()
     ]
     assert_same_rows(pages.html_table_cells(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("job", "index", "width"), [(pages.version_table_scrape, 0, 7), (pages.supported_systems, 1, 2)])
+@pytest.mark.parametrize(
+    ("job", "index", "width"), [(pages.version_table_scrape, 0, 7), (pages.supported_systems, 1, 2)]
+)
 def test_scrape_reads_the_latest_page_of_each_url(spark, data_dir, job, index, width):
     latest = {page["url"]: page for page in sample_pages(data_dir)}
     expected = [(url, *row) for url, page in latest.items() for row in body_rows(page, index, width)]

@@ -3,14 +3,16 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import date
+from itertools import count, takewhile
 
 import pytest
 
 from headrace.plans.inputs import EXPORT_TIME, SFTP_FILES
 from headrace.plans.workbooks import sheets
 from headrace.sources.tables import StoredTable
+from tests import brute_force
 from tests.documents import RawCell, xlsx_file
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, input_rows, rows_of
 
 DAY = date(2024, 2, 29)
 
@@ -71,6 +73,28 @@ def test_cells_survive_a_trip_through_a_file(spark, inbox, store, shared):
     assert_same_rows(StoredTable(spark, f"{store}/workbook_problems").read(), [(1, "unreadable"), (2, "unreadable")])
 
 
+def test_sample_cells_equal_those_of_a_plain_reader(spark, data_dir):
+    files = {file["file_id"]: file for file in input_rows(data_dir, SFTP_FILES) if "xls" in file["file_name"]}
+    expected = [(key, *cell) for key, file in files.items() for cell in brute_force.workbook_cells(file["file_bytes"])]
+    assert_same_rows(sheets.workbook_cells(spark, data_dir), expected)
+
+
+def test_sample_boats_equal_those_of_a_plain_reader(spark, data_dir):
+    files = sorted(input_rows(data_dir, SFTP_FILES), key=lambda file: file["file_id"])
+    current = {file["file_name"]: file for file in files if file["remote_dir"] == "/" and "xls" in file["file_name"]}
+    kinds = {"boat_id": "number", "boat_name": "text", "hull": "text", "length_m": "number", "price": "number"}
+    expected = []
+    for file in current.values():
+        cells = [cell[1:] for cell in brute_force.workbook_cells(file["file_bytes"]) if cell[0] == "boats"]
+        values = {(row, column, kind): text or number for row, column, kind, text, number in cells}
+        columns = {text: column for row, column, _, text, _ in reversed(cells) if row == 1}
+        for row in takewhile({cell[0] for cell in cells}.__contains__, count(2)):
+            day = values.get((row, columns.get("listed_on"), "date"))
+            key, *boat = [values.get((row, columns.get(name), kind)) for name, kind in kinds.items()]
+            expected.append((file["file_id"], row, key and int(key), *boat, day and date.fromisoformat(day)))
+    assert_same_rows(sheets.workbook_load_end_to_end(spark, data_dir), expected)
+
+
 def test_dates_may_count_from_1904(spark, inbox):
     add_files(inbox, xlsx_file({"a": [[RawCell('s="1"><v>1.75</v>')]]}, properties='<workbookPr date1904="1"/>'))
     assert rows_of(sheets.workbook_cells(spark, inbox.path).select("text_value")) == [("1904-01-02",)]
