@@ -11,13 +11,16 @@ from tests.support import Inbox
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    derby_home = tmp_path_factory.mktemp("derby")
     # A zone with daylight saving exposes any result that depends on the session's zone.
     session = build_session(
         "headrace-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={derby_home}",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
