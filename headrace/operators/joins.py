@@ -26,18 +26,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     for those keys are repeated once per salt. The salt is a hash of the row, so a task that is run
     again sends its rows the same way. Exact copies share a salt; adaptive execution splits those.
     """
+    left, right, on = _join_sides(rows, lookup, keys)
+    return left.join(right, on, how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is one of the distinct keys in ``wanted``, and the others."""
+    left, right, on = _join_sides(rows, wanted, wanted.columns)
+    found, others = (left.join(right, on, how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+    return found, others
+
+
+def _join_sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return rows, F.broadcast(lookup), list(keys)
     hot = hot_keys(rows, keys)
     if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts = F.when(key_hash(keys).isin(*hot), min(max(hot.values()), MAX_SALTS)).otherwise(1)
+        return rows, lookup, list(keys)
+    # Equal keys hash alike only if they have the same type.
+    is_hot = key_hash([F.col(name).try_cast(rows.schema[name].dataType) for name in keys]).isin(*hot)
+    salts = F.when(is_hot, min(max(hot.values()), MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is one of the distinct keys in ``wanted``, and the others."""
-    marked = lookup_join(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
-    return marked.where("_wanted").select(*rows.columns), marked.where(F.isnull("_wanted")).select(*rows.columns)
+    return salted, repeated, [*keys, "_salt"]

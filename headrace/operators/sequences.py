@@ -19,17 +19,31 @@ from headrace.session import materialize
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Sequences:
-    """View ``rows`` as one sequence per key, or as a single one if there are no keys.
+    """View ``rows`` as one sequence per key.
 
     ``order`` must not have ties within a key. The rows are searched for hot keys first, so
     materialize them if they are costly to compute.
     """
     if not hot_keys(rows, keys):
         return Sequences(rows, keys, Window.partitionBy(*keys).orderBy(*order))
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     window = Window.partitionBy("_slice", *keys).orderBy("_place")
-    return SlicedSequences(materialize(placed, "slices"), keys, window)
+    return SlicedSequences(_sorted_slices(rows, [*keys, *order]), keys, window)
+
+
+def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number a whole table from 1: a row's place in its slice, plus the sizes of the slices before."""
+    slices = _sorted_slices(rows, order)
+    sizes = slices.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shift = F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")
+    shifted = slices.join(F.broadcast(sizes.select("_slice", shift.alias("_shift"))), "_slice")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    # Spark samples to find the slices' bounds, so they are written down to be the same for every reader.
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    return materialize(placed, "slices")
 
 
 @dataclass(frozen=True)
@@ -90,7 +104,7 @@ class SlicedSequences(Sequences):
         return replace(self, frame=self._with_carry(edges, back).withColumn(name, neighbour).drop("_carry"))
 
     def _key(self) -> Column:
-        return F.struct(*self.keys) if self.keys else F.lit(0)
+        return F.struct(F.lit(0), *self.keys)
 
     def _with_carry(self, edges: DataFrame, back: int) -> DataFrame:
         """Give each row the edge of the adjoining slice. ``edges`` has one row per slice."""

@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 1000
 SIGHTINGS_AT_LIMIT = 200
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str | Column]) -> Column:
     """The number by which ``hot_keys`` names a row's key."""
     return F.xxhash64(F.lit(0), *keys)
 

@@ -19,8 +19,9 @@ from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_
 from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
 from headrace.sources.tables import Position, StoredTable, save_table
+from headrace.streaming.backlog import backlog
 from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import accumulate, each_batch, on_change, take_appended
+from headrace.streaming.sinks import accumulate, consumed_version, each_batch, on_change, take_appended
 
 DAY = ("channel", "ad_date")
 MEASURES = ("total_clicks", "total_cost", "ads_served")
@@ -129,6 +130,11 @@ class AdSpendFlow(Flow):
             on_change(self.clicks, self._update_spend, f"{store}/checkpoints/spend"),
         )
 
+    def backlog(self) -> DataFrame:
+        """How much of the landing table has yet to reach the click table. Nothing is consumed."""
+        landing = self.landing.table
+        return backlog(landing.read(), landing.read_written(0, consumed_version(landing, self.clicks)))
+
     def _append_clicks(self) -> None:
         take_appended(self.landing.table, self.clicks, lambda rows, at: self.clicks.append(to_clicks(rows), at))
 
@@ -147,10 +153,11 @@ def campaign_spend_daily(spark: SparkSession, data_dir: str, *, store: str | Non
 def campaign_spend_maintained(
     spark: SparkSession, data_dir: str, *, store: str | None = None, continuous: bool = False
 ) -> DataFrame:
-    """Update the stored daily spend from the ad rows that have landed since the last run."""
+    """Update the stored daily spend from newly landed rows, and revise past days if the map has changed."""
     landing = AD_LANDING.stream(spark, data_dir)
     flow = MaintainedSpend(landing, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), output_folder(spark, store))
     flow.run(continuous=continuous)
+    flow.spend.refresh(AD_CAMPAIGN_MAP.read(spark, data_dir))
     return flow.spend.read()
 
 
@@ -166,6 +173,7 @@ def ad_spend_end_to_end(
     records, store = AD_TOPIC.stream(spark, data_dir), output_folder(spark, store)
     flow = AdSpendFlow(records, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), store, run_clock(now, continuous))
     flow.run(continuous=continuous)
+    flow.spend.refresh(AD_CAMPAIGN_MAP.read(spark, data_dir))
     return flow.spend.read()
 
 

@@ -47,6 +47,10 @@ class ExportIngest:
         exports = matching_files(sightings, ROOT, FETCH_PATTERN, LOAD_PATTERN)
         self.step = each_batch(exports, self._ingest, f"{store}/checkpoints/ingest", POLL_INTERVAL)
 
+    def purge_stage(self, raw_version: int, pattern: str = PURGE_PATTERN) -> DataFrame:
+        """Remove the staged files that match ``pattern`` and were loaded by a version of the raw table."""
+        return self.stage.purge(self.loader.files_loaded_by(raw_version), pattern)
+
     def _ingest(self, files: DataFrame, _: Position) -> None:
         staged = self.stage.put(self.loader.unseen(files), STAGE_FOLDER, keep_versions=True)
         run_no = self.loader.load(staged, self.stage.read)
@@ -61,12 +65,9 @@ class OpportunitySync(Flow):
         raw = self.ingest.loader.raw
         spec = replace(DEAL_MERGE, order=("file_id", "line_no"))
         self.deals = MergedTable(initial, raw.schema, store, spec, "file_id", now=now)
-        merge = merge_then_purge(raw, self.deals, f"{store}/checkpoints/merge", self._purge_stage)
+        merge = merge_then_purge(raw, self.deals, f"{store}/checkpoints/merge", self.ingest.purge_stage)
         super().__init__(self.ingest.step, merge)
 
-    def _purge_stage(self, merged_version: int) -> None:
-        self.ingest.stage.purge(self.ingest.loader.files_loaded_by(merged_version), PURGE_PATTERN)
-
 
 def opps_csv_read(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Read plain and compressed exports into typed rows, and quarantine what cannot be read."""
@@ -104,6 +105,20 @@ def opps_stream_ingest(
     return ingest.loader.raw.read().drop("load_id", "loaded_at")
 
 
+def purge_loaded_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pattern: str = PURGE_PATTERN,
+    store: str | None = None,
+    now: datetime | None = EXPORT_TIME,
+) -> DataFrame:
+    """Catch up with the remote folder, then remove and list the loaded files that match ``pattern``."""
+    ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), now)
+    ingest.step.run_once()
+    return ingest.purge_stage(ingest.loader.raw.version(), pattern).select("staged_path", "file_id", "byte_count")
+
+
 def opportunity_sync_end_to_end(
     spark: SparkSession,
     data_dir: str,

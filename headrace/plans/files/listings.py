@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.times import parse_http_date
-from headrace.operators.sequences import in_order
+from headrace.operators.sequences import numbered
 from headrace.plans.inputs import INVOICE_FILES, INVOICE_ROOT_URL, SFTP_FILES
 from headrace.session import output_folder
 from headrace.sources.folders import with_urls
@@ -46,8 +46,7 @@ def invoice_directory(spark: SparkSession, data_dir: str, *, root_url: str = INV
 def newest_first(listing: DataFrame) -> DataFrame:
     """Order and number a listing of ``name``, ``size_bytes`` and textual ``last_modified``."""
     timed = listing.select("name", "size_bytes", parse_http_date(F.col("last_modified")).alias("modified_at"))
-    ordered = in_order(timed, [], [F.desc_nulls_last("modified_at"), "name"])
-    return ordered.with_number("list_no").rows().orderBy("list_no")
+    return numbered(timed, [F.desc_nulls_last("modified_at"), "name"], "list_no").orderBy("list_no")
 
 
 def recent_files(spark: SparkSession, data_dir: str) -> DataFrame:

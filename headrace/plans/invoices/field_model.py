@@ -56,7 +56,7 @@ WHOLE_LINE, AFTER_LABEL = -3, -1
 
 
 def _described_lines(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per line, with the words and the outline of it and of the lines near it."""
+    """One row per line, with hashes of the words and the outline of it and of the lines near it."""
     text = F.replace("parsed_text", F.lit("\r\n"), F.lit("\n"))
     padded = F.concat(F.lit("\n"), text, F.lit("\n\n"))
     # 'Elm Lane 36' has the words 'elm lane 0' and the outline 'Xx Xx n'.
@@ -68,7 +68,8 @@ def _described_lines(texts: DataFrame, *keep: str) -> DataFrame:
     split = computed_once(texts, **{name: F.split(view, "\n") for name, view in views.items()})
     near = [F.slice(view, 2 + offset, F.size("line")).alias(name) for name, (view, offset) in NEAR_LINES.items()]
     lines = split.select(*keep, F.posexplode(F.arrays_zip("line", *near)).alias("line_no", "lines"))
-    return lines.select(*keep, "line_no", "lines.*")
+    hashes = {name: F.hash(f"lines.{name}") for name in NEAR_LINES}
+    return computed_once(lines, **hashes).select(*keep, "line_no", "lines.line", *hashes)
 
 
 def _candidates(texts: DataFrame, *keep: str) -> DataFrame:
@@ -124,6 +125,7 @@ class FieldModel:
         )
         vectors = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="features", outputCol="slots").transform(examples)
         fitted = regression.fit(vectors.withColumn("label", F.col("right").cast("double")))
+        # Every candidate has the same number of features, so they can share the intercept between them.
         weights = fitted.coefficients.toArray() + fitted.intercept / FEATURE_COUNT
         return cls(save_table(labelled.sparkSession.createDataFrame(pa.table({"weights": [weights]})), path))
 

@@ -22,7 +22,7 @@ from headrace.functions.text import join_path, matches_whole
 from headrace.functions.times import format_http_date
 from headrace.operators.latest import latest_per_key
 from headrace.operators.python_rows import expand_rows
-from headrace.operators.sequences import in_order
+from headrace.operators.sequences import numbered
 from headrace.session import materialize
 from headrace.sources.datasets import literal_rows
 from headrace.sources.filesystem import Folder
@@ -111,8 +111,8 @@ def mirror_folder(
     new = materialize(new, "remote-listing")
     if last_id and new.isEmpty():
         return
-    numbered = in_order(new, [], ["modified_at", "file_name"]).with_number("number").rows()
-    wanted = numbered.select((F.col("number") + last_id).alias("file_id"), *VERSION)
+    new = numbered(new, ["modified_at", "file_name"], "number")
+    wanted = new.select((F.col("number") + last_id).alias("file_id"), *VERSION)
     files = expand_rows(
         wanted.repartition(connections, "file_id"),
         _download,

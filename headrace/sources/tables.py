@@ -120,7 +120,7 @@ class StoredTable:
         stored = self.parts()
         if self._part is None or not stored:
             return stored
-        labels = rows.select(self._part_label().alias("part")).distinct()
+        labels = rows.to(self.schema.toNullable()).select(self._part_label().alias("part")).distinct()
         return stored & {row.part for row in labels.collect()}
 
     def position(self, source: str, version: int | None = None) -> int:

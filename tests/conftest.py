@@ -13,10 +13,11 @@ from tests.support import Inbox
 def spark(tmp_path_factory):
     derby_home = tmp_path_factory.mktemp("derby")
     # A zone with daylight saving exposes any result that depends on the session's zone.
+    # A failed task gets a second attempt, as it would on a cluster.
     session = build_session(
         "headrace-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={derby_home}",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -182,6 +184,45 @@ def test_running_flow_can_be_refreshed_suspended_and_resumed(spark, inbox, store
         assert rows_of(flow.spend.read().select("ads_served")) == [(served,)]
 
 
+def test_continuous_run_lasts_until_it_is_stopped_or_fails(spark, inbox, store):
+    inbox.add(AD_CAMPAIGN_MAP, [{"ad_id": 1, "campaign": "a"}])
+    inbox.add(AD_LANDING, [landed()])
+    flow = spend.MaintainedSpend(
+        AD_LANDING.stream(spark, inbox.path), lambda: AD_CAMPAIGN_MAP.read(spark, inbox.path), store
+    )
+    with failing(flow.spend, "add"):
+        flow.run(continuous=True)
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(flow.run, continuous=True), time.monotonic() + 60
+        while flow.spend.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        still_running = not running.done()
+        flow.stop()
+        running.result(timeout=60)
+    assert still_running and not spark.streams.active
+    assert rows_of(flow.spend.read().select("ads_served")) == [(1,)]
+
+
+def test_flow_shows_its_backlog_without_consuming_it(spark, inbox, store):
+    inbox.add(AD_CAMPAIGN_MAP, [])
+    inbox.add(AD_TOPIC, [record(1, b"{}")])
+    flow = spend.AdSpendFlow(
+        AD_TOPIC.stream(spark, inbox.path), lambda: AD_CAMPAIGN_MAP.read(spark, inbox.path), store, NOON
+    )
+    flow.landing.step.run_once()
+    assert rows_of(flow.backlog()) == rows_of(flow.backlog()) == [(1, 1, 1, NOON, True)]
+    flow.refresh()
+    assert rows_of(flow.backlog()) == [(1, 0, 0, None, False)]
+
+
+def test_run_without_new_rows_applies_a_changed_map(spark, inbox, store):
+    inbox.add(AD_LANDING, [landed()])
+    for campaign in ("a", "b"):
+        inbox.add(AD_CAMPAIGN_MAP, [{"ad_id": 1, "campaign": campaign}])
+        maintained = spend.campaign_spend_maintained(spark, inbox.path, store=store)
+    assert_same_rows(maintained.select("campaign", "ads_served"), [("a", 1), ("b", 1)])
+
+
 def test_spend_is_revised_only_when_the_map_has_changed(spark, sample_dir, store):
     click_rows = clicks.to_clicks(AD_LANDING.read(spark, sample_dir))
     old_map = AD_CAMPAIGN_MAP.read(spark, sample_dir)

@@ -177,6 +177,13 @@ def test_ingest_loads_each_version_once_in_any_order(spark, data_dir, inbox, sto
     assert_rows(raw, brute_force.read_exports(fetched(files))[0])
 
 
+def test_purge_removes_loaded_exports_once_and_keeps_unreadable_ones(spark, inbox, store):
+    inbox.add(SFTP_FILES, [export(1, b"h"), export(2, b"\xff"), export(3, b"h", "old_opp.csv"), export(4, b"")])
+    removed = exports.purge_loaded_exports(spark, inbox.path, store=store)
+    assert_same_rows(removed, [("sftpdir/opp.csv@1", 1, 1), ("sftpdir/opp.csv@4", 4, 0)])
+    assert exports.purge_loaded_exports(spark, inbox.path, store=store).isEmpty()
+
+
 def test_sync_merges_file_by_file(spark, data_dir):
     assert_rows(exports.opportunity_sync_end_to_end(spark, data_dir), synced(data_dir))
 

@@ -7,13 +7,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
-from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.plans.files import listings, sql
 from headrace.plans.inputs import SFTP_FILES
 from headrace.sources.folders import read_folder, stream_folder, with_urls
 from headrace.sources.sftp import SftpServer, mirror_folder
-from headrace.sources.stage import Stage
+from headrace.sources.stage import Stage, _StageFiles
 from headrace.streaming.sinks import AppendedTable
 from tests.support import (
     assert_matches_sql,
@@ -53,9 +53,9 @@ def test_listings_do_not_read_file_contents(spark, sample_dir):
         assert "file_bytes" not in final_plan(job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("task_rows", ["5", "100000"])
-def test_recent_files_come_in_order(spark, sample_dir, task_rows):
-    with settings(spark, {HOT_KEY_SETTING: task_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.mark.parametrize("one_slice", ["true", "false"])
+def test_recent_files_come_in_order(spark, sample_dir, one_slice):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": one_slice}):
         assert rows_of(listings.recent_files(spark, sample_dir)) == sql_rows(sql.RECENT_FILES, sample_dir)
 
 
@@ -80,6 +80,22 @@ def test_put_overwrites_equal_names_and_logs_each_outcome(spark, store):
     assert on_disk(store) == [b"", b"new", b"plain"]
 
 
+def test_put_survives_tasks_that_die_while_writing(spark, store, monkeypatch):
+    write = _StageFiles.write
+
+    def die_once(files, folder, name, location, content):
+        if TaskContext.get().attemptNumber() == 0:
+            write(files, folder, name, location, content[:2])
+            raise OSError("executor lost")
+        return write(files, folder, name, location, content)
+
+    monkeypatch.setattr(_StageFiles, "write", die_once)
+    stage, files = Stage(spark, store), [(n, f"f{n}", b"content %d" % n) for n in range(20)]
+    stage.put(remote(spark, *files), "in")
+    assert b"co" in on_disk(store)
+    assert_same_rows(stage.read(stage.files()).select("file_id", "file_name", "file_bytes"), files)
+
+
 def test_no_name_leaves_the_stage(spark, tmp_path):
     # Hostile names, made up for the test.
     names = ["..", ".", "", "../../../../x", "/etc/x", "a", "a/b", "a%2Fb", "é" * 250, "é" * 251]

@@ -37,7 +37,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_one_without_a_hot_task(spark, how):
-    lookup = spark.range(0, 6000, 7).selectExpr("id AS k", "-id AS found")
+    lookup = spark.range(0, 6000, 7).selectExpr("int(id) AS k", "-id AS found")
     with settings(spark, AS_IF_LARGE):
         joined = lookup_join(skewed(spark), lookup, ["k"], how)
         assert "Broadcast" not in final_plan(joined)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headrace.session import materialize, shared_folder
 from headrace.sources.filesystem import Folder
-from headrace.sources.tables import Position, StoredTable, save_table
+from headrace.sources.tables import BucketedTable, Position, StoredTable, save_table
 from tests.support import assert_same_rows, frame_of, rows_of
 
 
@@ -67,6 +67,13 @@ def test_parts_are_replaced_on_their_own(spark, store):
     assert_same_rows(table.read(), days(date(2024, 1, 5), date(2024, 2, 9), date(2024, 3, 9), None))
 
 
+def test_key_finds_its_bucket_whatever_its_integer_type(spark, store):
+    table = BucketedTable(spark, store, "id bigint", ["id"], buckets=8)
+    table.append(spark.range(200))
+    for key in range(4):
+        assert (key,) in rows_of(table.read(table.parts_of(frame_of(spark, [(key,)], "id int"))))
+
+
 def test_only_folders_written_in_this_run_are_deleted(spark, store):
     save_table(spark.range(1), store)
     earlier, table = data_folders(store), StoredTable(spark, store)
