@@ -182,7 +182,8 @@ class _StepMerge:
         return self._apply(informed, step)
 
     def by_join(self, rows: DataFrame, step: object) -> DataFrame:
-        summaries = rows.groupBy(*self._key).agg(*self._grouped_extremes).join(self._shortlists_of(step), self._key)
+        keys = rows.unionByName(self._shortlists_of(step), allowMissingColumns=True).groupBy(*self._key)
+        summaries = keys.agg(*self._grouped_extremes, F.first("_shortlist", ignorenulls=True).alias("_shortlist"))
         return self._apply(lookup_join(rows, summaries, self._key), step)
 
     def _shortlists_of(self, step: object) -> DataFrame:

@@ -33,9 +33,9 @@ STAGE_FOLDER = "sftpdir"
 PURGE_PATTERN = ".*sftpdir/opp.*"
 
 
-def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_files(sightings: DataFrame) -> DataFrame:
     """Every sighting of a CSV file, in any remote folder."""
-    return SFTP_FILES.read(spark, data_dir).where(F.col("file_name").contains(LOAD_PATTERN))
+    return sightings.where(F.col("file_name").contains(LOAD_PATTERN))
 
 
 class ExportIngest:
@@ -71,14 +71,14 @@ class OpportunitySync(Flow):
 
 def opps_csv_read(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Read plain and compressed exports into typed rows, and quarantine what cannot be read."""
-    lines = materialize(read_csv(csv_files(spark, data_dir), DEAL_CSV), "csv-lines")
+    lines = materialize(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV), "csv-lines")
     save_table(rejected_rows(lines), f"{output_folder(spark, store)}/csv_rejects")
     return accepted_rows(lines)
 
 
 def opps_csv_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Quarantine and list the lines and files that cannot be loaded, each with its reason."""
-    rejects = rejected_rows(read_csv(csv_files(spark, data_dir), DEAL_CSV))
+    rejects = rejected_rows(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV))
     return save_table(rejects, f"{output_folder(spark, store)}/csv_rejects")
 
 
@@ -87,7 +87,7 @@ def load_new_exports(
 ) -> DataFrame:
     """Append the CSV files that no earlier run has loaded to the raw table, and return that table."""
     loader = CsvLoader(spark, output_folder(spark, store), DEAL_CSV, now)
-    loader.load(csv_files(spark, data_dir))
+    loader.load(csv_files(SFTP_FILES.read(spark, data_dir)))
     return loader.raw.read()
 
 

@@ -8,9 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headrace.sources.filesystem import Folder, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -24,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[list[OwnFolder]] = ContextVar("scratch")
+
 
 def build_session(name: str = "headrace", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -65,9 +70,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The work behind them is done once, survives the loss of executors, and has a known size when
     Spark chooses how to join the result.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).new_child(label)
+    _scratch.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Delete what ``materialize`` writes within a block at its end, so that streams do not pile it up."""
+    folders: list[OwnFolder] = []
+    outer = _scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in folders:
+            folder.delete()
 
 
 @contextmanager

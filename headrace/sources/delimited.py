@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 
 from headrace.functions.numbers import to_decimal
 from headrace.functions.times import parse_date
-from headrace.operators.evaluation import computed_once
+from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.python_rows import expand_rows
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -51,21 +51,13 @@ def read_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
     and the struct ``fields`` of an accepted one. Every file gives at least one row: its header, or
     line 0 with status ``file`` if it cannot be wholly unpacked and decoded.
     """
-    blocks = expand_rows(
-        files, text_blocks, ["file_bytes"], "start bigint, text string", keep=["file_id", "file_name"], batch_rows=500
-    ).dropDuplicates(["file_id", "start"])
-    lines = (
-        blocks.select("file_id", "file_name", "start", F.posexplode_outer(F.split("text", "\r?\n")))
-        .select("file_id", "file_name", (F.col("start") + F.nvl("pos", F.lit(0))).alias("line_no"), "col")
-        .withColumnRenamed("col", "line")
-        .where((F.col("line") != "") | (F.col("line_no") <= 1))
-    )
     columns = StructType.fromDDL(layout.schema)
     fields = [
         _typed(F.get("texts", place), column.dataType, layout).alias(column.name)
         for place, column in enumerate(columns)
     ]
-    typed = computed_once(computed_once(lines, texts=_split_fields(F.col("line"))), fields=F.struct(*fields))
+    split = computed_once(_numbered_lines(files), texts=_split_fields(F.col("line")))
+    typed = computed_once(split, fields=F.struct(*fields))
     return computed_once(typed, status=_status(columns)).select(
         "file_id",
         "file_name",
@@ -97,6 +89,19 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Each file's first line and its other lines that are not empty, or line 0 for a bad file."""
+    names, block = ["file_id", "file_name"], "start bigint, text string"
+    blocks = expand_rows(files, text_blocks, ["file_bytes"], block, keep=names, batch_rows=500)
+    lines = F.posexplode_outer(F.split("text", "\r?\n")).alias("place", "line")
+    return (
+        spread(blocks.dropDuplicates(["file_id", "start"]))
+        .select(*names, "start", lines)
+        .select(*names, (F.col("start") + F.coalesce("place", F.lit(0))).alias("line_no"), "line")
+        .where((F.col("line") != "") | (F.col("line_no") <= 1))
+    )
+
+
 def text_blocks(content: bytes) -> Iterable[tuple[int, str | None]]:
     """Blocks of whole lines, each with its first line's number; ``(0, None)`` for a bad file.
 

@@ -64,6 +64,7 @@ class OwnFolder:
     def __init__(self, home: Folder, parent: str) -> None:
         self._home = home
         self.name = f"{parent}/{uuid.uuid4().hex}"
+        self.path = f"{home.path}/{self.name}"
 
     def delete(self) -> None:
         """Delete the folder and what was written to it."""

@@ -76,8 +76,8 @@ def parse_tables(page: str | None, only: int | None = None) -> Iterator[tuple]:
 @dataclass
 class _Cell:
     tag: str
-    colspan: int
-    rowspan: int
+    colspan: int = 1
+    rowspan: int = 1
     text: list[str] = field(default_factory=list)
 
 
@@ -92,7 +92,7 @@ class _Table:
         if tag in ("td", "th"):
             if self.row is None:
                 self.take("tr", "")
-            self.cell = _Cell(tag, *_spans(attributes))
+            self.cell = _Cell(tag, *_spans(attributes)) if attributes else _Cell(tag)
             self.row.append(self.cell)
         elif self.cell and tag == f"/{self.cell.tag}":
             self.cell = None

@@ -27,7 +27,8 @@ IDENTITY = (1, 0, 0, 1, 0, 0)
 _TOKEN = re.compile(
     rb"""(?:[\0\s]|%[^\r\n]*)*+
     (?: (?P<number>[+-]?(?:\d+\.?\d*|\.\d+)) | /(?P<name>[^\0\s()<>\[\]/%]*) | <(?P<hex>[\da-fA-F\s]*)>
-      | (?P<open><<|\[) | (?P<close>>>|\]) | (?P<string>\() | (?P<word>[^\0\s()<>\[\]/%]+|\Z) )""",
+      | (?P<open><<|\[) | (?P<close>>>|\]) | \((?P<plain>[^()\\]*+)\) | (?P<string>\()
+      | (?P<word>[^\0\s()<>\[\]/%]+|\Z) )""",
     re.VERBOSE,
 )
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
@@ -220,10 +221,14 @@ def _next_operation(data: bytes, position: int) -> tuple[str, list, int]:
     values, outer = [], []
     while token := _TOKEN.match(data, position):
         kind, text, position = token.lastgroup, token[token.lastgroup], token.end()
+        if kind == "word" and text not in (b"R", b"true", b"false", b"null"):
+            return text.decode("latin-1"), values, position
         if kind == "number":
             values.append(float(text) if b"." in text else int(text))
         elif kind == "name":
             values.append(text.decode("latin-1"))
+        elif kind == "plain":
+            values.append(text)
         elif kind == "hex":
             digits = b"".join(text.split()).decode()
             values.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
@@ -238,10 +243,8 @@ def _next_operation(data: bytes, position: int) -> tuple[str, list, int]:
             values.append(members if text == b"]" else dict(zip(members[::2], members[1::2], strict=True)))
         elif text == b"R":
             values[-2:] = [_Link(values[-2])]
-        elif text in (b"true", b"false", b"null"):
-            values.append(text == b"true" or None)
         else:
-            return text.decode("latin-1"), values, position
+            values.append(text == b"true" or None)
     raise PdfError(UNREADABLE)
 
 

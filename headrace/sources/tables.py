@@ -206,11 +206,11 @@ class StoredTable:
         rows = rows.withColumns(omitted).to(self.schema.toNullable())
         folder = self._home.new_child("data")
         if self._part is None:
-            rows.write.parquet(f"{self.path}/{folder.name}")
+            rows.write.parquet(folder.path)
             return folder, {WHOLE_TABLE: folder.name}
         # Rebalancing gives a small part one file and splits a large one over many tasks.
         labelled = rows.withColumn("_part", self._part_label()).hint("rebalance", "_part")
-        labelled.write.partitionBy("_part").parquet(f"{self.path}/{folder.name}")
+        labelled.write.partitionBy("_part").parquet(folder.path)
         names = [name for name in self._home.children(folder.name) if name.startswith("_part=")]
         return folder, {unquote(name.removeprefix("_part=")): f"{folder.name}/{name}" for name in names}
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_INTERVAL = "15 seconds"
+MIN_CLUSTER_PARTITIONS = 200
 
 # State that is never evicted outgrows the heap, so it is kept in RocksDB unless the session
 # says otherwise. Its checkpoints are in the shared folder, like those of any state store.
@@ -41,7 +42,8 @@ class Step:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.sink(self.stream.writeStream).option("checkpointLocation", self.checkpoint)
-        with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        with _default_settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": _state_partitions(spark)}):
             return writer.trigger(**trigger).start()
 
 
@@ -85,6 +87,12 @@ class Flow:
             self.stop()
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """One state store per core. The number is fixed for good, so a cluster gets room to grow."""
+    context = spark.sparkContext
+    return str(max(context.defaultParallelism, 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS))
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts; it takes a copy of them."""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from headrace.session import cached
+from headrace.session import cached, scratch_space
 from headrace.sources.tables import Position, StoredTable
 from headrace.streaming.flows import DEFAULT_INTERVAL, Flow, Step
 
@@ -51,12 +51,14 @@ def each_batch(
 
     After a failure Spark offers the same batch again. A handler is safe against that if it passes
     the position to every write, and writes a table that it also reads last. Positions are named
-    by the query's id, which lives in the checkpoint and so survives restarts and moves.
+    by the query's id, which lives in the checkpoint and so survives restarts and moves. What a
+    handler materializes lasts until it returns.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Position(query_id, number))
+        with scratch_space():
+            handle(rows, Position(query_id, number))
 
     return Step(stream, lambda writer: writer.foreachBatch(on_batch), checkpoint, interval)
 
@@ -65,8 +67,7 @@ def on_change(
     table: StoredTable, action: Callable[[], object], checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> Step:
     """Call ``action`` after new commits to ``table``, and again if it is stopped midway."""
-    commits = table.spark.readStream.text(table.commit_files)
-    return Step(commits, lambda writer: writer.foreachBatch(lambda *_: action()), checkpoint, interval)
+    return each_batch(table.spark.readStream.text(table.commit_files), lambda *_: action(), checkpoint, interval)
 
 
 def take_appended(source: StoredTable, target: StoredTable, handle: BatchHandler) -> None:

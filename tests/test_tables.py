@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from headrace.session import materialize, shared_folder
+from headrace.session import materialize, scratch_space, shared_folder
 from headrace.sources.filesystem import Folder
 from headrace.sources.tables import BucketedTable, Position, StoredTable, save_table
 from tests.support import assert_same_rows, frame_of, rows_of
@@ -100,6 +100,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_space_deletes_what_was_materialized_in_it_and_nothing_else(spark):
+    before = materialize(spark.range(3), "numbers")
+    with scratch_space():
+        inside = materialize(before, "numbers").inputFiles()
+    after = materialize(before, "numbers")
+    assert inside and not any(Path(file.removeprefix("file://")).exists() for file in inside)
+    assert all(Path(file.removeprefix("file://")).exists() for file in before.inputFiles() + after.inputFiles())
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
