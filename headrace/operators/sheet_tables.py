@@ -6,12 +6,14 @@ the file format limits to about a million.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headrace.operators.python_rows import expand_rows
 from headrace.sources.workbooks import BOOLEAN, DATE, MAX_COLUMNS, NUMBER, TEXT
 
 COLUMN = ["file_id", "sheet_column"]
@@ -32,47 +34,25 @@ class Stacking:
         if self.rows_to_skip < 0 or self.gap < 0:
             raise ValueError("Neither the rows to skip nor the gap can be negative.")
 
+    def walk_down(self, filled_rows: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+        """The number, header row and data rows of each table, given a sheet's non-blank rows.
 
-def locate_tables(cells: DataFrame, stacking: Stacking) -> DataFrame:
-    """The ``table_number``, ``header_row`` and ``data_rows`` of every table of each file."""
-    filled = F.col("filled")
-    firsts = F.array_except(filled, F.transform(filled, lambda row: row + 1))
-    lasts = F.array_except(filled, F.transform(filled, lambda row: row - 1))
-    runs = F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
-    return (
-        cells.groupBy("file_id")
-        .agg(F.sort_array(F.collect_set("sheet_row")).alias("filled"))
-        .select("file_id", F.posexplode(_walk_down(runs, F.array_max(filled), stacking)))
-        .select("file_id", (F.col("pos") + 1).alias("table_number"), "col.*")
-    )
-
-
-def _walk_down(runs: Column, last_row: Column, stacking: Stacking) -> Column:
-    """Fold the runs of non-blank rows into tables, since each header depends on the table before."""
-    stride = stacking.gap + 1
-
-    def table(header: Column, data_rows: Column) -> Column:
-        return F.struct(header.alias("header_row"), data_rows.alias("data_rows"))
-
-    def state(header: Column, tables: Column) -> Column:
-        return F.struct(header.alias("header"), tables.alias("tables"))
+        Each header depends on the table before. Spark's ``aggregate`` can express that, but it copies
+        the tables found so far at every step, which is quadratic on a long sheet.
+        """
+        filled = set(filled_rows)
+        number, header, last_row = 1, self.rows_to_skip + 1, max(filled)
+        while header <= last_row:
+            end = next(row for row in count(header) if row + 1 not in filled)
+            yield number, header, end - header
+            number, header = number + 1, end + self.gap + 1
 
-    def take_run(so_far: Column, run: Column) -> Column:
-        # A header with a blank row below it makes an empty table. These lead up to the run.
-        reach = F.greatest(so_far["header"], run["first"] - 2 + stride)
-        headers = F.sequence(so_far["header"], reach, F.lit(stride))
-        header = F.array_max(headers)
-        empty = F.transform(F.array_remove(headers, header), lambda row: table(row, F.lit(0)))
-        tables = F.concat(so_far["tables"], empty)
-        with_data = state(run["last"] + stride, F.array_append(tables, table(header, run["last"] - header)))
-        return F.when(header < run["last"], with_data).otherwise(state(header, tables))
 
-    def finish(so_far: Column) -> Column:
-        header_only = F.array_append(so_far["tables"], table(last_row, F.lit(0)))
-        return F.when(so_far["header"] == last_row, header_only).otherwise(so_far["tables"])
-
-    no_tables = F.array().cast("array<struct<header_row:int,data_rows:int>>")
-    return F.aggregate(runs, state(F.lit(stacking.rows_to_skip + 1), no_tables), take_run, finish)
+def locate_tables(cells: DataFrame, stacking: Stacking) -> DataFrame:
+    """The ``table_number``, ``header_row`` and ``data_rows`` of every table of each file."""
+    sheets = cells.groupBy("file_id").agg(F.collect_set("sheet_row").alias("filled_rows"))
+    columns = "table_number int, header_row int, data_rows int"
+    return expand_rows(sheets, stacking.walk_down, ["filled_rows"], columns)
 
 
 def with_column_counts(tables: DataFrame, cells: DataFrame) -> DataFrame:
@@ -143,14 +123,24 @@ def typed_rows(table: DataFrame, declared: Mapping[str, str] | None = None) -> D
     wanted = F.col("name").isin(*declared) if declared else F.col("name").isNotNull()
     found = _valued_columns(named.where(wanted))
     types = {name: declared[name] for name in declared if name in found} if declared else found
+    row = ["file_id", "sheet_row"]
     values = [
-        F.max(F.when(F.col("name") == name, _value(kind, any_kind=not declared))).alias(name)
-        for name, kind in types.items()
+        F.max(F.when(F.col("name") == name, _value(types[name], any_kind=not declared))).alias(label)
+        for name, label in _labels(types, taken=row)
     ]
-    row = ["file_id", "sheet_row"]
     return named.groupBy(*row).agg(*values) if values else named.select(*row).distinct()
 
 
+def _labels(names: Iterable[str], taken: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Each name and a column name for it. Spark ignores case, so 'Price' after 'price' becomes 'Price_2'."""
+    used = set(taken)
+    for name in names:
+        choices = (name if number == 1 else f"{name}_{number}" for number in count(1))
+        label = next(choice for choice in choices if choice.lower() not in used)
+        used.add(label.lower())
+        yield name, label
+
+
 def _valued_columns(named: DataFrame) -> dict[str, str]:
     columns = named.groupBy("name").agg(_inferred_type().alias("type"), F.avg("sheet_column").alias("place"))
     found = columns.orderBy("place", "name").take(MAX_COLUMNS + 1)

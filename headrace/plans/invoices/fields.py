@@ -41,6 +41,8 @@ def amount(text: str) -> str:
 
 
 _NUMBER_MATCH = _group("parsed_text", NUMBER, 0)
+# A first match never starts inside a number, and not trying to keeps long runs of digits cheap.
+_SENDER_MATCH = _group("parsed_text", f"(?<![0-9]){SENDER}", 0)
 BALANCE_MATCH = _group("parsed_text", BALANCE, 0)
 _DATE_TEXT = _group(_group("parsed_text", DATE, 1), rf"\A{date_pattern(DATE_FORMAT)}\z", 0)
 
@@ -48,7 +50,7 @@ HEADER = {
     "invoice_number": f"try_cast(substr({_NUMBER_MATCH}, 3) AS bigint)",
     "balance_due": _money(f"substr({BALANCE_MATCH}, 2)"),
     # The match starts with the number's digits and a line feed, one character less than '# ' and digits.
-    "invoice_from": f"substr({_group('parsed_text', SENDER, 0)}, length({_NUMBER_MATCH}))",
+    "invoice_from": f"substr({_SENDER_MATCH}, length({_NUMBER_MATCH}))",
     "invoice_date": f"try_to_date({_DATE_TEXT}, '{DATE_FORMAT}')",
 }
 

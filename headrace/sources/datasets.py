@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 from headrace.operators.evaluation import leaves_cores_idle
 
 BATCH_BYTES_PER_CORE = 1024**3
+# By default a file stream silently skips a new file that is dated a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +37,7 @@ def stream_table(
         ordered: Puts all waiting files in one batch, for a consumer that applies rows in an order
             of its own. Otherwise a backlog is worked off in batches of bounded size.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
     if not ordered:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source accepts a folder or a pattern. A pattern with one choice fits a file too.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.text import base_name, join_path, matches_whole
 from headrace.functions.times import utc_wall_clock
+from headrace.sources.datasets import ANY_FILE_AGE
 from headrace.sources.filesystem import Folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,7 +26,7 @@ def read_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFram
 
 def stream_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
     """Like ``read_folder``, followed by each file that arrives under a new path."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_FILE_AGE)
     return _describe(reader.option("recursiveFileLookup", True).load(root), root, pattern)
 
 

@@ -64,7 +64,7 @@ class StoredTable:
     """A table under ``path``. It reads as empty until something is written.
 
     Args:
-        schema: The declared columns. Leave it out to open a table that exists.
+        schema: The declared columns. Leave it out to read a table that exists.
         part: Sorts rows into a bounded number of parts, such as months or hash buckets, that can
             be read and replaced on their own.
         defaults: Values for columns that a write leaves out.
@@ -156,8 +156,7 @@ class StoredTable:
 
     def advance(self, position: Position) -> None:
         """Record a position that brought no rows."""
-        if not self.has(position):
-            self._commit(lambda entry: True, position=position)
+        self._commit(lambda entry: True, position=position)
 
     def insert(
         self,
@@ -222,8 +221,11 @@ class StoredTable:
         notes: Mapping[str, Any] | None = None,
         grace_seconds: float = READER_GRACE_SECONDS,
     ) -> None:
+        """Publish the next listing: the entries that stay, and those of a folder just ``written``."""
         folder, places = written or (None, {})
         with self._lock:
+            if self.has(position):
+                return
             old = self._listing()
             version = old.version + 1
             new = _Listing(

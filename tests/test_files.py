@@ -168,3 +168,16 @@ def test_folder_is_read_and_streamed(spark, tmp_path, store):
     assert_same_rows(read_folder(spark, str(root), r".*\.pdf"), expected)
     named = with_urls(read_folder(spark, str(root), "x.*"), "https://files.example")
     assert rows_of(named.select("file_url", "file_name")) == [("https://files.example/x=1/é.pdf", "é.pdf")]
+
+
+def test_streams_take_new_files_however_old_they_are_dated(spark, inbox, store):
+    inbox.add(SFTP_FILES, [{"file_id": 1}])
+    streams = [SFTP_FILES.stream(spark, inbox.path), stream_folder(spark, inbox.path)]
+    tables = [AppendedTable(stream, f"{store}/{n}", f"{store}/checkpoint{n}") for n, stream in enumerate(streams)]
+    for table in tables:
+        table.refresh()
+    inbox.add(SFTP_FILES, [{"file_id": 2}])
+    os.utime(max(Path(SFTP_FILES.path(inbox.path)).iterdir()), (60, 60))
+    for table in tables:
+        table.refresh()
+        assert table.read().count() == 2

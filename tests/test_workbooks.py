@@ -116,6 +116,13 @@ def test_ragged_sheets_match_a_walk_down_the_sheet(spark, inbox, rows_to_skip, g
     assert_tables_match_a_walk(spark, inbox.path, 3, rows_to_skip=rows_to_skip, gap=gap)
 
 
+def test_header_is_taken_wherever_the_gap_ends(spark, inbox):
+    rows = [["title"], ["a", "b"], [1], [2, 3], [], ["in the gap"], [], [4], [], [], [], [], [], ["last"]]
+    add_files(inbox, xlsx_file({"report": rows}))
+    bounds = sheets.workbook_table_bounds(spark, inbox.path).drop("file_id")
+    assert_same_rows(bounds, [(1, 2, 2, 2), (2, 7, 1, 1), (3, 11, 0, 0), (4, 14, 0, 0)])
+
+
 @pytest.mark.parametrize("job", [sheets.workbook_nth_table, sheets.workbook_load_end_to_end])
 def test_impossible_layouts_are_refused(spark, sample_dir, job):
     with pytest.raises(ValueError, match="numbered from 1"):
@@ -176,6 +183,12 @@ def test_load_infers_types_over_all_files(spark, inbox):
     assert_same_rows(table, [(0, 6, 1, 2.0, "7"), (1, 7, 2, 2.5, "x")])
 
 
+def test_headers_that_spark_cannot_tell_apart_get_a_number(spark, inbox):
+    add_files(inbox, xlsx_file({"boats": [["price", "Price", "file_id"], [1, 2, 3]]}))
+    (row,) = sheets.load_sheet_table(spark, inbox.path).collect()
+    assert row.asDict() == {"file_id": 0, "sheet_row": 2, "price": 1, "Price_2": 2, "file_id_2": 3}
+
+
 def test_load_without_workbooks_gives_the_declared_columns(spark, inbox):
     add_files(inbox)
     loaded = sheets.workbook_load_end_to_end(spark, inbox.path)
