@@ -88,7 +88,7 @@ def _candidates(texts: DataFrame, *keep: str) -> DataFrame:
     before = by_place(F.col("line").contains(": ").cast("string"), F.col("label"), place - 1)
     after = by_place(F.lit(""), F.lit(""), place + 1)
     field = F.when(place < 0, SENDER).when(value.startswith("$"), BALANCE).when(value.rlike("[^0-9]"), DATE)
-    candidates = lines.withColumn("place", F.explode(places)).withColumn("value", text)
+    candidates = computed_once(lines.withColumn("place", F.explode(places)), value=text)
     # The constant feature gives each field an intercept of its own.
     features = [F.lit(0), F.lower(before), F.lower(after), F.least("line_no", F.lit(LAST_NUMBERED_LINE)), *NEAR_LINES]
     hashes = [F.hash("field", F.lit(number), feature) for number, feature in enumerate(features)]

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.sources.filesystem import Folder, OwnFolder
+from headrace.sources.filesystem import Folder, OwnPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch: ContextVar[list[OwnFolder]] = ContextVar("scratch")
+_scratch: ContextVar[list[OwnPath]] = ContextVar("scratch")
 
 
 def build_session(name: str = "headrace", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,7 +80,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """Delete what ``materialize`` writes within a block at its end, so that streams do not pile it up."""
-    folders: list[OwnFolder] = []
+    folders: list[OwnPath] = []
     outer = _scratch.set(folders)
     try:
         yield

@@ -35,12 +35,17 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._resolve(name))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The base name of the last file, in name order, that matches a glob."""
+        matches = self._files.globStatus(self._resolve(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         with closing(self._files.open(self._resolve(name))) as stream:
             return stream.readAllBytes().decode()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> OwnPath:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._resolve(f".draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
@@ -49,23 +54,22 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+        return OwnPath(self, name)
 
-    def new_child(self, parent: str) -> OwnFolder:
+    def new_child(self, parent: str) -> OwnPath:
         """Reserve an unused subfolder of ``parent``."""
-        return OwnFolder(self, parent)
+        return OwnPath(self, f"{parent}/{uuid.uuid4().hex}")
 
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
 
-class OwnFolder:
-    """A subfolder whose name this process invented. Only such a folder can be deleted."""
+class OwnPath:
+    """A file that this process created, or a subfolder whose name it invented. Nothing else can be deleted."""
 
-    def __init__(self, home: Folder, parent: str) -> None:
-        self._home = home
-        self.name = f"{parent}/{uuid.uuid4().hex}"
-        self.path = f"{home.path}/{self.name}"
+    def __init__(self, home: Folder, name: str) -> None:
+        self._home, self.name, self.path = home, name, f"{home.path}/{name}"
 
     def delete(self) -> None:
-        """Delete the folder and what was written to it."""
+        """Delete it, with whatever was written to it."""
         self._home._files.delete(self._home._resolve(self.name), True)

@@ -64,9 +64,10 @@ class CsvLoader:
         return run.number
 
     def files_loaded_by(self, raw_version: int) -> DataFrame:
-        """The history of the readable files whose rows were in ``raw`` by one of its versions."""
-        last_run = self.raw.position(LOADS, raw_version) if raw_version else 0
-        return self.history.read().where((F.col("run_no") <= last_run) & (F.col("outcome") == "loaded"))
+        """The history of the readable files all of whose rows were in ``raw`` by one of its versions."""
+        complete = (F.col("run_no") <= self.raw.position(LOADS)) & (F.col("outcome") == "loaded")
+        later = self.raw.read_written(raw_version, self.raw.version()).select("file_id").distinct()
+        return self.history.read().where(complete).join(later, "file_id", "left_anti")
 
     def _complete_run(self) -> None:
         if not self._journal.parts():

@@ -4,8 +4,8 @@ Spark's ``overwrite`` deletes a folder before it writes, so a failed job leaves
 cannot read what it replaces. Here Spark writes each change to a new folder. A small numbered file
 then lists the folders that make up the table, and records how far each stream has been applied.
 
-A table takes one writing process at a time. That process deletes a folder only if it wrote the
-folder itself; those of earlier runs are merely no longer listed (see ``unlisted_folders``).
+A table takes one writing process at a time. That process deletes only what it wrote itself. The
+folders of earlier runs are merely no longer listed (see ``unlisted_folders``).
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.operators.evaluation import estimated_bytes
-from headrace.sources.filesystem import Folder, OwnFolder
+from headrace.sources.filesystem import Folder, OwnPath
 
 WHOLE_TABLE = "all"
+COMMIT_FILES = "commits/*.json"
 READER_GRACE_SECONDS = 3600
 BUCKET_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 8192
@@ -82,13 +83,14 @@ class StoredTable:
         self.spark = spark
         self._home = Folder(spark, path)
         self.path = self._home.path
-        self.commit_files = f"{self.path}/commits/*.json"
+        self.commit_files = f"{self.path}/{COMMIT_FILES}"
         self._part = part
         self._defaults = dict(defaults or {})
         self._first_notes: dict[str, Any] = {"identity": uuid.uuid4().hex}
         self._lock = threading.RLock()
         self._seen = _Listing()
-        self._own_folders: dict[OwnFolder, float] = {}
+        # What this object wrote, and when each may be deleted.
+        self._own_paths: dict[OwnPath, float] = {}
         if schema is None and not self.version():
             raise FileNotFoundError(f"There is no table at {path}.")
         if schema is None:
@@ -123,10 +125,9 @@ class StoredTable:
         labels = rows.to(self.schema.toNullable()).select(self._part_label().alias("part")).distinct()
         return stored & {row.part for row in labels.collect()}
 
-    def position(self, source: str, version: int | None = None) -> int:
-        """The last position of ``source`` that was written, now or as of a version; -1 if none."""
-        listing = self._listing() if version is None else self._load(version)
-        return listing.positions.get(source, -1)
+    def position(self, source: str) -> int:
+        """The last position of ``source`` that was written; -1 if none."""
+        return self._listing().positions.get(source, -1)
 
     def has(self, position: Position | None) -> bool:
         """Whether a write at ``position`` has been committed."""
@@ -181,7 +182,7 @@ class StoredTable:
         with self._lock:
             last = self.version() if through is None else through
             if any(entry.version <= last for entry in self._listing().entries):
-                self._commit(lambda entry: entry.version > last, grace_seconds=0)
+                self._commit(lambda entry: entry.version > last, purge=True)
 
     def unlisted_folders(self) -> list[str]:
         """Folders that hold no current rows, for the storage's retention rules to expire."""
@@ -199,7 +200,7 @@ class StoredTable:
     def _part_label(self) -> Column:
         return F.coalesce(self._part.cast("string"), F.lit("none"))
 
-    def _write(self, rows: DataFrame) -> tuple[OwnFolder, dict[str, str]]:
+    def _write(self, rows: DataFrame) -> tuple[OwnPath, dict[str, str]]:
         """Write to a new folder. Returns it, and the place of each part in it."""
         omitted = {name: value for name, value in self._defaults.items() if name not in rows.columns}
         rows = rows.withColumns(omitted).to(self.schema.toNullable())
@@ -216,10 +217,10 @@ class StoredTable:
     def _commit(
         self,
         stays: Callable[[_Entry], bool],
-        written: tuple[OwnFolder, dict[str, str]] | None = None,
+        written: tuple[OwnPath, dict[str, str]] | None = None,
         position: Position | None = None,
         notes: Mapping[str, Any] | None = None,
-        grace_seconds: float = READER_GRACE_SECONDS,
+        purge: bool = False,
     ) -> None:
         """Publish the next listing: the entries that stay, and those of a folder just ``written``."""
         folder, places = written or (None, {})
@@ -235,39 +236,30 @@ class StoredTable:
                 {**old.positions, **dict([position] if position else [])},
                 {**self._first_notes, **old.notes, **(notes or {})},
             )
-            self._home.publish_text(_commit_name(version), json.dumps(vars(new)))
+            commit_file = self._home.publish_text(_commit_name(version), json.dumps(vars(new)))
             self._seen = new
-            if folder:
-                self._own_folders[folder] = float("inf")
-            self._free_space(grace_seconds)
-
-    def _free_space(self, grace_seconds: float) -> None:
-        """Delete folders that this object wrote, once unlisted for long enough for readers to finish."""
-        now, listed = time.monotonic(), {entry.write_folder for entry in self._seen.entries}
-        for folder in [folder for folder in self._own_folders if folder.name not in listed]:
-            self._own_folders[folder] = min(self._own_folders[folder], now + grace_seconds)
-            if self._own_folders[folder] <= now:
-                folder.delete()
-                del self._own_folders[folder]
+            self._own_paths |= {path: float("inf") for path in (folder, commit_file) if path}
+            self._free_space({entry.write_folder for entry in old.entries} if purge else ())
+
+    def _free_space(self, at_once: Collection[str]) -> None:
+        """Delete what this object wrote and the table no longer needs, once readers have had time to finish."""
+        now = time.monotonic()
+        needed = {_commit_name(self._seen.version), *[entry.write_folder for entry in self._seen.entries]}
+        for path in [path for path in self._own_paths if path.name not in needed]:
+            wait = 0 if path.name in at_once else READER_GRACE_SECONDS
+            self._own_paths[path] = min(self._own_paths[path], now + wait)
+            if self._own_paths[path] <= now:
+                path.delete()
+                del self._own_paths[path]
 
     def _listing(self) -> _Listing:
-        """The newest listing. Versions have no gaps, so it is found in doubling strides."""
         with self._lock:
-            version, stride = self._seen.version, 1
-            while stride:
-                if self._home.exists(_commit_name(version + stride)):
-                    version, stride = version + stride, stride * 2
-                else:
-                    stride //= 2
-            self._seen = self._load(version)
+            newest = self._home.last_match(COMMIT_FILES)
+            if newest and int(newest.removesuffix(".json")) > self._seen.version:
+                fields = json.loads(self._home.read_text(f"commits/{newest}"))
+                self._seen = _Listing(**fields | {"entries": [_Entry(*entry) for entry in fields["entries"]]})
             return self._seen
 
-    def _load(self, version: int) -> _Listing:
-        if version == self._seen.version:
-            return self._seen
-        fields = json.loads(self._home.read_text(_commit_name(version)))
-        return _Listing(**fields | {"entries": [_Entry(*entry) for entry in fields["entries"]]})
-
 
 class BucketedTable(StoredTable):
     """A table in hash buckets of ``keys``, so that an upsert rewrites only the buckets it touches.

@@ -169,6 +169,13 @@ def test_load_stopped_midway_is_completed_by_the_next(spark, store, table):
     assert_same_rows(loader.history.read(), [(run, "opp.csv", run, "loaded", 1, 1) for run in (1, 2)])
 
 
+def test_files_of_a_later_load_do_not_count_as_loaded_earlier(spark, store):
+    loader = CsvLoader(spark, store, exports.DEAL_CSV)
+    for file_id in (1, 2):
+        loader.load(frame_of(spark, [export(file_id, b"header\n1,,,,,,,")], SFTP_FILES.schema))
+    assert [{row.file_id for row in loader.files_loaded_by(n).collect()} for n in range(3)] == [set(), {1}, {1, 2}]
+
+
 def test_ingest_loads_each_version_once_in_any_order(spark, data_dir, inbox, store):
     files = input_rows(data_dir, SFTP_FILES)
     for arrivals in (files[1::2], files[::2] + files[:20]):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headrace.session import materialize, scratch_space, shared_folder
+from headrace.sources import tables
 from headrace.sources.filesystem import Folder
 from headrace.sources.tables import BucketedTable, Position, StoredTable, save_table
 from tests.support import assert_same_rows, frame_of, rows_of
@@ -83,6 +84,18 @@ def test_only_folders_written_in_this_run_are_deleted(spark, store):
     assert data_folders(store) == earlier == set(map(Path, table.unlisted_folders()))
 
 
+def test_long_run_frees_what_it_has_replaced_and_readers_keep_up(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    save_table(spark.range(1), store)
+    writer, readers = StoredTable(spark, store), []
+    for rows in range(2, 7):
+        readers.append(StoredTable(spark, store))
+        writer.replace(spark.range(rows))
+    assert [reader.read().count() for reader in readers] == [6] * 5
+    assert len(data_folders(store)) == 2
+    assert sorted(int(file.stem) for file in Path(store, "commits").glob("*.json")) == [1, 6]
+
+
 def test_second_writer_cannot_take_the_same_commit(spark, store):
     Folder(spark, store).publish_text("commit", "first")
     with pytest.raises(FileExistsError):
