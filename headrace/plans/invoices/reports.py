@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.operators.evaluation import computed_once, spread
+from headrace.operators.evaluation import computed_once, leaves_cores_idle, spread
 from headrace.plans.inputs import INVOICE_TEXTS
 from headrace.plans.invoices.fields import (
     BALANCE_MATCH,
@@ -56,6 +56,8 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_line_items(spark: SparkSession, data_dir: str, *, view: str = LINE_ITEM_VIEW) -> DataFrame:
     """Offer each invoice's first three item lines as a view that follows the stored text, and read it."""
     texts = parquet_relation(INVOICE_TEXTS.path(data_dir))
+    if leaves_cores_idle(INVOICE_TEXTS.read(spark, data_dir)):
+        texts = f"(SELECT /*+ REPARTITION({spark.sparkContext.defaultParallelism}) */ * FROM {texts})"
     create_view(spark, view, line_items_query(texts, "text_id"))
     return spark.table(view)
 

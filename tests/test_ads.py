@@ -106,6 +106,7 @@ def test_backfill_takes_its_clock_as_an_argument(spark, inbox, store):
 
 
 def test_only_a_top_level_integer_counts_as_broker_time(spark, inbox):
+    # The damaged metadata is made up for the test.
     unusable = ['{"CreateTime":"9"}', '{"CreateTime":9.5}', '{"createtime":9}', '[{"CreateTime":9}]', "{"]
     metadata = ['{"CreateTime":10850}', '{"a":{"CreateTime":9}}', '{"CreateTime":9} x', *unusable]
     inbox.add(AD_LANDING, [landed(record_metadata=text, event_epoch="10.5") for text in metadata])

@@ -83,6 +83,7 @@ def test_dates_must_be_real_and_wholly_in_a_format(spark):
 
 
 def test_json_fields_keep_to_their_declared_types(spark):
+    # The unfit values and broken documents are made up for the test.
     cases = {
         '{"s":"é","i":-3,"d":1e2,"n":{"x":"2.5"}}': ("é", -3, 100.0, (3,)),
         '{"s":5,"i":"4","d":"0.5","n":"flat"}': (None, 4, 0.5, None),

@@ -35,6 +35,7 @@ def body_rows(page, table_index, width):
             yield row_no, *[text or None for text in (cells + [None] * width)[:width]]
 
 
+# The careless markup is made up for the test.
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
