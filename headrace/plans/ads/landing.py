@@ -77,7 +77,7 @@ def topic_landing(
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
-    """Decode the ad topic into a landing table and list each record with its outcome."""
+    """Decode the ad topic into the tables ``landing`` and ``quarantine``, and list each record's outcome."""
     records = AD_TOPIC.stream(spark, data_dir)
     landing = TopicLanding(records, output_folder(spark, store), payload_schema, run_clock(now, continuous))
     Flow(landing.step).run(continuous=continuous)

@@ -70,14 +70,14 @@ class OpportunitySync(Flow):
 
 
 def opps_csv_read(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Read plain and compressed exports into typed rows, and quarantine what cannot be read."""
+    """Read plain and compressed exports into typed rows. What cannot be read goes to ``csv_rejects``."""
     lines = materialize(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV), "csv-lines")
     save_table(rejected_rows(lines), f"{output_folder(spark, store)}/csv_rejects")
     return accepted_rows(lines)
 
 
 def opps_csv_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Quarantine and list the lines and files that cannot be loaded, each with its reason."""
+    """List the lines and files that cannot be loaded, with reasons, and store them in ``csv_rejects``."""
     rejects = rejected_rows(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV))
     return save_table(rejects, f"{output_folder(spark, store)}/csv_rejects")
 
@@ -99,7 +99,10 @@ def opps_stream_ingest(
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
-    """Poll the remote folder, and stage and append each new export to the raw table."""
+    """Poll the remote folder, and stage and append each new export to the raw table.
+
+    Bad lines and files go to the table ``rejects``, and every file is recorded in ``load_history``.
+    """
     ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), run_clock(now, continuous))
     Flow(ingest.step).run(continuous=continuous)
     return ingest.loader.raw.read().drop("load_id", "loaded_at")
@@ -127,7 +130,10 @@ def opportunity_sync_end_to_end(
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
-    """Fetch and load remote exports, merge changed deals, and clear what was merged."""
+    """Fetch and load remote exports, merge changed deals, and clear what was merged.
+
+    Bad lines and files go to the table ``rejects``, and rows without an id to ``keyless``.
+    """
     sightings, initial = SFTP_FILES.stream(spark, data_dir, ordered=True), OPPORTUNITY.read(spark, data_dir)
     sync = OpportunitySync(sightings, initial, output_folder(spark, store), run_clock(now, continuous))
     sync.run(continuous=continuous)

@@ -36,7 +36,7 @@ def opportunity_merge_keyed(
     store: str | None = None,
     now: datetime | None = EXPORT_TIME,
 ) -> DataFrame:
-    """Upsert each deal's latest raw row where a tracked value changed. Rows without an id are set aside."""
+    """Upsert each deal's latest raw row where a tracked value changed. Rows without an id go to ``keyless``."""
     store, raw = output_folder(spark, store), OPPS_RAWDATA.read(spark, data_dir)
     save_table(raw.where(~spec.has_key()), f"{store}/keyless")
     merged = merge_keyed(OPPORTUNITY.read(spark, data_dir), raw, spec, clock(now))
