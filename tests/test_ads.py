@@ -6,6 +6,7 @@ import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from headrace.functions.times import clock
 from headrace.plans.ads import campaigns, click_model, clicks, health, landing, spend, sql
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC
-from headrace.sources.topics import from_kafka
+from headrace.sources.topics import stream_kafka
 from headrace.streaming.backlog import backlog
 from tests.support import (
     assert_matches_sql,
@@ -149,7 +150,12 @@ def test_kafka_rows_become_records(spark):
         "SELECT binary('k') AS key, binary('{}') AS value, 3 AS partition, 9L AS offset,"
         " timestamp_millis(1710037800123) AS timestamp"
     )
-    assert rows_of(from_kafka(messages)) == [(3, 9, "k", datetime(2024, 3, 10, 2, 30, 0, 123000), b"{}")]
+    session = Mock()
+    options = session.readStream.format.return_value.options
+    options.return_value.load.return_value = messages
+    records = stream_kafka(session, "broker.example:9092", "ads", {"startingOffsets": "latest"})
+    assert list(options.call_args.kwargs.values()) == ["broker.example:9092", "ads", "latest"]
+    assert rows_of(records) == [(3, 9, "k", datetime(2024, 3, 10, 2, 30, 0, 123000), b"{}")]
 
 
 def test_flow_stopped_between_two_writes_loses_and_repeats_nothing(spark, sample_dir, inbox, store):

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import sys
 from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
@@ -150,9 +152,16 @@ def test_mirror_downloads_each_version_once(spark, tmp_path, store):
         mirror_folder(spark, connect, str(tmp_path / "nowhere"), "opp", store)
 
 
-def test_server_does_not_show_its_key():
+def test_server_checks_the_host_and_keeps_its_key_in_memory(monkeypatch):
     # The host and key are made up for the test.
-    assert "private_key" not in repr(SftpServer("files.example", "loader", lambda: "made-up key"))
+    server, paramiko = SftpServer("files.example", "loader", lambda: "made-up key"), MagicMock()
+    monkeypatch.setitem(sys.modules, "paramiko", paramiko)
+    with server.connect():
+        ssh = paramiko.SSHClient.return_value.__enter__.return_value
+    assert [call[0] for call in ssh.method_calls] == ["load_system_host_keys", "connect", "open_sftp"]
+    assert ssh.connect.call_args.args == ("files.example", 22, "loader")
+    assert paramiko.RSAKey.from_private_key.call_args.args[0].getvalue() == "made-up key"
+    assert "private_key" not in repr(server)
 
 
 def test_folder_is_read_and_streamed(spark, tmp_path, store):
