@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,10 @@ from headrace import plans
 from headrace.session import build_session
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``headrace.plans`` that takes ``(spark, data_dir)``, by name."""
+def find_jobs(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in a package that takes ``(spark, data_dir)``, by name."""
     jobs = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         for name, function in vars(importlib.import_module(module.name)).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.name
             if is_own and not name.startswith("_") and _parameters(function)[:2] == ["spark", "data_dir"]:
@@ -29,9 +30,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, package: ModuleType = plans) -> None:
+    """Run the command line for the jobs of a package."""
+    jobs = find_jobs(package)
     parser = argparse.ArgumentParser(prog="headrace", description="Run a job, or list the jobs if none is named.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("options", nargs="*", metavar="NAME=VALUE", help="a keyword parameter of the job")

@@ -64,8 +64,8 @@ def output_folder(spark: SparkSession, store: str | None) -> str:
     return store.rstrip("/") if store else new_folder(spark, "job")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, by: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, in partitions ``by`` a column if one is named, and read them back.
 
     The work behind them is done once, survives the loss of executors, and has a known size when
     Spark chooses how to join the result.
@@ -73,7 +73,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, shared_folder(spark)).new_child(label)
     _scratch.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
