@@ -5,9 +5,9 @@
    such a shingle is a *leader* of all that hold it, so similar sets have a leader in common.
 3. A leader's sets are put in bands by size, and large bands are cut into blocks. A *tile* is a block
    with itself or with another of the same or the next band. One task compares a tile.
-4. In a tile, each set is hashed into a bitmap. Every bit in which two bitmaps differ proves a shingle
-   that only one set has, which bounds the overlap from above. Pairs that can still reach the threshold
-   are intersected as sorted arrays.
+4. A tile first gets only a hashed bitmap of each set. Every bit in which two bitmaps differ proves a
+   shingle that only one set has, which bounds the overlap from above.
+5. Sets with a partner that can still reach the threshold are sent whole, and intersected as sorted arrays.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 """
@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -33,7 +34,8 @@ from headrace.operators.evaluation import spread
 from headrace.session import materialize
 
 BLOCK_SHINGLES = 250_000
-BITS_PER_SHINGLE = 4
+MIN_BITS_PER_SHINGLE = 3
+TILE = ["leader", "low", "high"]
 # The commonest shingles are ranked last by a table of fixed size. Any ranking gives the same result.
 RANKED_SHINGLES, RANK_SLOTS = 500_000, 2**23
 
@@ -69,7 +71,7 @@ def jaccard_join(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), text_of(text_col).alias("text"))
     texts = one_per_id(texts, "doc", "text")
 
-    described = "doc long, n_shingles long, digest binary, common array<long>"
+    described = "doc long, n_shingles long, digest binary, bitmap array<long>, common array<long>"
     sets = materialize(map_slices(spread(texts), "text", partial(_describe, shingle_words), described), "sets")
     can_link = (F.col("n_shingles") > 0) & F.col("doc").isNotNull()
     originals = sets.where(can_link).groupBy("digest", "n_shingles")
@@ -81,9 +83,10 @@ def jaccard_join(
     shared = reduce_records(spread(named), emit, _shared_postings, POSTING, int(expected), "key long, node long")
 
     tiles = _tiles(_with_leaders(originals.drop("digest"), shared), share, block_sets)
-    tiles = tiles.join(named.withColumnRenamed("doc", "node"), "node")
-    compare = partial(_compare_tiles, shingle_words, share)
-    summary = map_groups(tiles, ["leader", "low", "high"], "text", compare, LINK_SUMMARY)
+    signed = tiles.join(sets.select(F.col("doc").alias("node"), "bitmap"), "node")
+    tiles = map_groups(signed, TILE, "bitmap", partial(_screen_tiles, share), tiles.schema.toNullable().toDDL())
+    whole = tiles.join(named.withColumnRenamed("doc", "node"), "node")
+    summary = map_groups(whole, TILE, "text", partial(_verify_tiles, shingle_words, share), LINK_SUMMARY)
 
     columns = ["doc", "n_shingles", "n_links", "component_id"]
     linked = with_classes(sets.where(can_link).join(originals, ["digest", "n_shingles"]), summary).select(columns)
@@ -122,7 +125,7 @@ def _first_copies(digests: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _describe(shingle_words: int, batch: pa.RecordBatch) -> Columns:
-    """Each set's size and digest, and its shingles that other sets of the slice hold too."""
+    """Each set's size, digest and bitmap, and its shingles that other sets of the slice hold too."""
     sets = shingle_sets(batch["text"], shingle_words)
     digests = _digests(sets)
     firsts = _first_copies(digests, np.arange(len(batch)))
@@ -133,6 +136,7 @@ def _describe(shingle_words: int, batch: pa.RecordBatch) -> Columns:
         "doc": batch["doc"],
         "n_shingles": sets.sizes,
         "digest": Ragged(digests.ravel(), 2 * np.arange(len(batch) + 1)).to_bytes(),
+        "bitmap": _bitmaps(sets).to_arrow(),
         "common": Ragged(unique.values[common].view(np.int64), offsets_of(counts)).to_arrow(),
     }
 
@@ -197,44 +201,62 @@ def _tiles(led: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
     placed = members.join(materialize(bands.withColumn("partners", partners), "bands"), ["leader", "band"])
     block = F.shiftleft("band", 32) + F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = placed.select("*", block.alias("block"), F.explode("partners").alias("partner"))
-    return placed.select("node", "copies", "leaders", "leader", "block", *tile_of(F.col("block"), F.col("partner")))
+    return placed.select(*led.columns, "leader", "block", *tile_of(F.col("block"), F.col("partner")))
 
 
-def _compare_tiles(shingle_words: int, share: Fraction, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
-    sets, leaders = shingle_sets(batch["text"], shingle_words), Ragged.from_arrow(batch["leaders"])
-    leader, block, low, high = (batch[name].to_numpy() for name in ("leader", "block", "low", "high"))
-    sizes = sets.sizes
+def _bitmaps(sets: Ragged) -> Ragged:
+    """Each set as 64-bit words. Their number is a power of two, so a wider bitmap folds onto a narrower one."""
+    widths = 2 ** np.ceil(np.log2(np.maximum(MIN_BITS_PER_SHINGLE * sets.sizes, 64))).astype(np.int64)
+    firsts = offsets_of(widths)
+    bits = np.zeros(firsts[-1], bool)
+    bits[np.repeat(firsts[:-1], sets.sizes) + (sets.values.view(np.int64) & np.repeat(widths - 1, sets.sizes))] = True
+    return Ragged(np.packbits(bits).view(np.int64), firsts // 64)
+
+
+def _is_enough(share: Fraction, overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return share.denominator * overlap >= share.numerator * (total - overlap)
 
-    def enough(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return share.denominator * overlap >= share.numerator * (total - overlap)
 
-    left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+def _candidates(
+    share: Fraction, bitmaps: Ragged, batch: pa.RecordBatch, bounds: list[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with its partners in its tile whose bit counts allow enough overlap."""
+    leaders = Ragged.from_arrow(batch["leaders"])
+    sizes, block, leader, low, high = (batch[name].to_numpy() for name in ("n_shingles", "block", *TILE))
     for start, end in zip(bounds, bounds[1:]):
         rows = np.arange(start, end)
-        bitmaps = _bitmaps(sets.take(rows))
+        own = bitmaps.take(rows)
+        folded = np.zeros((len(rows), own.sizes.min()), np.uint64)
+        np.bitwise_or.at(folded, (owners(own.sizes), ranges(0, own.sizes) % folded.shape[1]), own.values.view(np.uint64))
         across = rows[block[rows] == high[start]]
         for row in rows[block[rows] == low[start]].tolist():
             others = across[across > row] if low[row] == high[row] else across
             total = sizes[row] + sizes[others]
-            differing = np.bitwise_count(bitmaps[row - start] ^ bitmaps[others - start]).sum(axis=1, dtype=np.int64)
-            others = others[enough((total - differing) // 2, total)]
-            if len(others):
-                # A pair is counted only under the first leader that it has in common.
-                earlier = leaders.row(row)[leaders.row(row) < leader[row]]
+            differing = np.bitwise_count(folded[row - start] ^ folded[others - start]).sum(axis=1, dtype=np.int64)
+            others = others[_is_enough(share, (total - differing) // 2, total)]
+            # A pair counts only under the first leader that it has in common.
+            if len(others) and len(earlier := leaders.row(row)[leaders.row(row) < leader[row]]):
                 others = others[_overlaps(earlier, leaders.take(others)) == 0]
-                others = others[enough(_overlaps(sets.row(row), sets.take(others)), sizes[row] + sizes[others])]
-                left.append(np.full(len(others), row))
-                right.append(others)
-    ids, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-    return summarize_links(ids, copies, np.concatenate(left), np.concatenate(right))
+            if len(others):
+                yield row, others
+
+
+def _screen_tiles(share: Fraction, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
+    has_partner = np.zeros(len(batch), bool)
+    for row, others in _candidates(share, Ragged.from_arrow(batch["bitmap"]), batch, bounds):
+        has_partner[row] = has_partner[others] = True
+    return dict(zip(batch.column_names, batch.filter(has_partner).columns))
 
 
-def _bitmaps(sets: Ragged) -> np.ndarray:
+def _verify_tiles(shingle_words: int, share: Fraction, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
+    sets, left, right = shingle_sets(batch["text"], shingle_words), [np.zeros(0, int)], [np.zeros(0, int)]
     sizes = sets.sizes
-    width = 64 * math.ceil(BITS_PER_SHINGLE * sizes.max() / 64)
-    bits = np.zeros((len(sizes), width), bool)
-    bits[owners(sizes), sets.values % width] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    for row, others in _candidates(share, _bitmaps(sets), batch, bounds):
+        others = others[_is_enough(share, _overlaps(sets.row(row), sets.take(others)), sizes[row] + sizes[others])]
+        left.append(np.full(len(others), row))
+        right.append(others)
+    ids, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+    return summarize_links(ids, copies, np.concatenate(left), np.concatenate(right))
 
 
 def _overlaps(ordered: np.ndarray, others: Ragged) -> np.ndarray:
