@@ -64,7 +64,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def with_classes(members: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to rows that name their first exact copy, ``node``, and count ``copies``."""
+    """Add ``n_links`` and ``component_id`` to each ``node``, which stands for its number of exact ``copies``."""
     summary = materialize(summary, "links")
     degrees = summary.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(connected_components(summary), "node", "left")

@@ -121,8 +121,8 @@ def embedding_duplicates(
         tiles = _tiles(originals.drop("digest"), index, reach, block_vectors)
         verify = partial(_verify_tiles, index, threshold)
         summary = map_groups(tiles, ["group", "cell", "low", "high"], "vector", verify, LINK_SUMMARY)
-        members = rows.where(can_link).select("id", digest).join(originals.select("digest", "node", "copies"), "digest")
-        result = with_classes(members, summary).select(result.columns).union(result)
+        classes = with_classes(originals.select("digest", "node", "copies"), summary)
+        result = rows.where(can_link).select("id", digest).join(classes, "digest").select(result.columns).union(result)
     return result.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
 
 
