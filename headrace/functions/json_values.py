@@ -1,64 +1,145 @@
-"""Typed access to JSON of uncertain quality.
+"""Strict, typed access to JSON of uncertain quality, as SQL expressions.
 
-Keys are case-sensitive, and a missing or unfit value is null without harming its neighbours. Spark's
-own casts are too forgiving for that: they turn 5 into "5", and true or 1.5 into 1. So fields are
-first read in a ``loose_type`` that keeps what they were, and ``strict_value`` then checks them.
+Keys are case-sensitive, the last of a repeated key counts, and a missing or unfit value is null without
+harming its neighbours. Texts and strings may have any length, and no session setting matters.
+
+``from_json`` alone is too forgiving for that. It ignores what follows the first value, cannot tell 5
+from "5", and respells numbers. So a text is first *sealed* between two copies of its own digest, which
+it cannot forge, and its strings and numbers are *tagged*: both become strings that start with their
+kind. A tagged value is such a string, ``true``, ``false``, or the text of a tagged array or object.
+
+Every function takes and returns SQL text, so that views and stored queries can use them too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructType
+from collections.abc import Sequence
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 from headrace.functions.numbers import PLAIN_NUMBER
-from headrace.functions.text import if_matches
+from headrace.sources.routines import literal, quoted
 
 JSON_INTEGER = "[+-]?[0-9]+"
 JSON_NUMBER = PLAIN_NUMBER + "(?:[eE][+-]?[0-9]{1,3})?"
+STRING_TAG, NUMBER_TAG = '"/', "/"
 
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'(?s)(")({_CONTENT})"?|(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)'
+# The backslash escapes the quote of a string's tag, or else the slash.
+_TAGGED = r'"\\$1/$2$3"'
+_UNTAGGED = rf'(?s)"\\(")/({_CONTENT}")|"/([^"]*+)"'
+_SEAL, _ERROR = "_seal", "_error"
+_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}', 'columnNameOfCorruptRecord', '{_ERROR}')"""
 
-def json_document(text: Column, data_type: str = "variant") -> Column:
-    """Parse one JSON value as ``data_type``; null if ``text`` is not JSON or has another shape.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as a
-    member of an enclosing document makes trailing junk an error. Repeated keys are an error too,
-    unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
-    """
-    enclosed = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].v", data_type)
+def json_value(text: str) -> str:
+    """The tagged value of a text, with ``null`` spelled out; null unless the text is one JSON value."""
+    sealed = f"""p.v[0] = p.v[2] AND p.v[0] = concat('{{"{_SEAL}":"', digest, '"}}')"""
+    return _parse_sealed(text, "string", sealed, "coalesce(p.v[1], 'null')")
 
 
-def loose_type(data_type: DataType) -> str:
-    """The type in which to read a value that ``strict_value`` is to turn into ``data_type``."""
-    if isinstance(data_type, StructType):
-        fields = [f"`{field.name.replace('`', '``')}`:{loose_type(field.dataType)}" for field in data_type]
-        return f"struct<{','.join(fields)}>"
-    if isinstance(data_type, StringType):
-        # Of all JSON values, only a string can be cast to bytes.
-        return "binary"
-    if isinstance(data_type, IntegralType):
-        return "variant"
-    return "string" if isinstance(data_type, FractionalType) else data_type.simpleString()
+def json_object(text: str, keys: Sequence[str]) -> str:
+    """A struct of the tagged values at ``keys``; null unless the text is one JSON object. It is parsed once."""
+    sealed = f"p.v[0].{_SEAL} = digest AND p.v[2].{_SEAL} = digest AND p.v[1] IS NOT NULL"
+    fields = ", ".join(f"{literal(key)}, p.v[1].{quoted(STRING_TAG + key)}" for key in keys)
+    element_type = _strings([*[STRING_TAG + key for key in keys], _SEAL])
+    return _parse_sealed(text, element_type, sealed, f"named_struct({fields})")
+
+
+def members(value: str, keys: Sequence[str]) -> str:
+    """A struct of the tagged values at ``keys`` of a tagged object; null for another value."""
+    schema = literal(_strings([STRING_TAG + key for key in keys]))
+    return f"cast(from_json(if(startswith({value}, '{{'), {value}, null), {schema}, {_OPTIONS}) AS {_strings(keys)})"
+
+
+def member_keys(value: str) -> str:
+    """The distinct keys of a tagged object; null for another value."""
+    return f"array_distinct(transform(json_object_keys({value}), key -> substr(key, {len(STRING_TAG) + 1})))"
+
+
+def elements(value: str) -> str:
+    """The tagged elements of a tagged array; null for another value."""
+    return f"from_json(if(startswith({value}, '['), {value}, null), 'array<string>', {_OPTIONS})"
+
 
+def as_json(value: str) -> str:
+    """A tagged value as JSON text. Numbers keep their spelling, and keys their order."""
+    return f"""CASE WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, '{STRING_TAG}') THEN btrim(to_json(array({_untag(value, STRING_TAG)})), '[]')
+        ELSE {as_text(value)} END"""
 
-def strict_value(value: Column, data_type: DataType, *, quoted_integers: bool = True) -> Column:
-    """Turn a value of ``loose_type(data_type)`` into ``data_type``, or into null if it does not fit.
+
+def as_text(value: str) -> str:
+    """A string's content, null for JSON's null, and the JSON text of any other tagged value."""
+    return f"""CASE WHEN startswith({value}, '{STRING_TAG}') THEN {_untag(value, STRING_TAG)}
+        WHEN startswith({value}, '{NUMBER_TAG}') THEN {_untag(value, NUMBER_TAG)}
+        ELSE regexp_replace({value}, r'{_UNTAGGED}', '$1$2$3') END"""
+
+
+def is_number(value: str, pattern: str = JSON_NUMBER, *, may_be_quoted: bool = True) -> str:
+    """Whether a tagged value is a number, bare or quoted, that is spelled like ``pattern``."""
+    return rf"""{value} RLIKE r'\A{'"?' * may_be_quoted}{NUMBER_TAG}{pattern}\z'"""
+
+
+def strict_value(value: str, data_type: DataType, *, quoted_integers: bool = True) -> str:
+    """Turn a tagged value into ``data_type``, or into null if it does not fit.
 
     Only a string is a string, and only an integer is an integer. Numbers may be quoted. Any number
     fits a decimal, to whose scale it is brought with halves going away from zero.
     """
     if isinstance(data_type, StructType):
-        fields = [
-            strict_value(value[field.name], field.dataType, quoted_integers=quoted_integers).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        fields = strict_fields("fields", data_type, quoted_integers=quoted_integers)
+        return f"transform(array({members(value, data_type.names)}), fields -> {fields})[0]"
+    if isinstance(data_type, ArrayType):
+        item = strict_value("item", data_type.elementType, quoted_integers=quoted_integers)
+        return f"transform({elements(value)}, item -> {item})"
+    if isinstance(data_type, BooleanType):
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    number = f"try_cast(substring_index({value}, '{NUMBER_TAG}', -1) AS {data_type.simpleString()})"
     if isinstance(data_type, IntegralType):
-        bare = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-        quoted = if_matches(value.try_cast("binary").cast("string"), JSON_INTEGER).try_cast(data_type)
-        return bare.otherwise(quoted) if quoted_integers else bare
+        return f"if({is_number(value, JSON_INTEGER, may_be_quoted=quoted_integers)}, {number}, null)"
     if isinstance(data_type, FractionalType):
-        number = if_matches(value, JSON_NUMBER).try_cast(data_type)
-        return number if isinstance(data_type, DecimalType) else F.when(F.abs(number) < float("inf"), number)
-    return value.cast(data_type)
+        is_finite = "true" if isinstance(data_type, DecimalType) else f"abs({number}) < double('inf')"
+        return f"if({is_number(value)} AND {is_finite}, {number}, null)"
+    string = f"if(startswith({value}, '{STRING_TAG}'), {_untag(value, STRING_TAG)}, null)"
+    return string if isinstance(data_type, StringType) else f"try_cast({string} AS {data_type.simpleString()})"
+
+
+def strict_fields(struct: str, schema: StructType, *, quoted_integers: bool = True) -> str:
+    """Apply ``strict_value`` to each field of a struct of tagged values."""
+    fields = [
+        f"{literal(field.name)}, "
+        + strict_value(f"{struct}.{quoted(field.name)}", field.dataType, quoted_integers=quoted_integers)
+        for field in schema
+    ]
+    return f"if({struct} IS NULL, null, named_struct({', '.join(fields)}))"
+
+
+def _parse_sealed(text: str, element_type: str, is_sealed: str, result: str) -> str:
+    """``result`` over the parse ``p``, if the text stands alone between two seals with its ``digest``."""
+    # A string that is left open swallows this comma, and so stays an error although tagging closes it.
+    tagged = f"regexp_replace(concat({text}, ','), r'{_SCALAR}', r'{_TAGGED}')"
+    seal = f"""'{{"{_SEAL}":"', digest, '"}}'"""
+    document = f"""concat('{{"v":[', {seal}, ',', {tagged}, {seal}, ']}}')"""
+    parse = f"from_json({document}, {literal(f'v array<{element_type}>, {_ERROR} string')}, {_OPTIONS})"
+    checked = f"CASE WHEN p.{_ERROR} IS NULL AND array_size(p.v) = 3 THEN if({is_sealed}, {result}, null) END"
+    return f"transform(array(md5({text})), digest -> transform(array({parse}), p -> {checked})[0])[0]"
+
+
+def _strings(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
+
+
+def _untag(value: str, tag: str) -> str:
+    return f"substr({value}, {len(tag) + 1})"

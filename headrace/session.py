@@ -21,8 +21,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON allows a key to repeat. With this the last value counts; without it the text is invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headrace.functions.json_values import json_document, loose_type, strict_value
+from headrace.functions.json_values import json_object, strict_fields
 from headrace.operators.evaluation import computed_once
 
 
@@ -16,6 +16,6 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str, *, quoted_i
     Each text is parsed once, however its fields are used and filtered afterwards.
     """
     fields = StructType.fromDDL(schema)
-    parsed = computed_once(rows, _loose=json_document(text, loose_type(fields)))
-    typed = strict_value(F.col("_loose"), fields, quoted_integers=quoted_integers)
-    return computed_once(parsed, **{name: typed}).drop("_loose")
+    parsed = computed_once(rows.withColumn("_text", text), _tagged=F.expr(json_object("_text", fields.names)))
+    typed = F.expr(strict_fields("_tagged", fields, quoted_integers=quoted_integers))
+    return computed_once(parsed, **{name: typed}).drop("_text", "_tagged")

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parquet_relation(path: str) -> str:
     """SQL for the Parquet files that are at ``path`` when a query runs."""
     return f"parquet.{quoted(path)}"
