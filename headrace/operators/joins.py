@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.operators.evaluation import estimated_bytes
 from headrace.operators.skew import hot_keys, key_hash
-
-MAX_SALTS = 4096
+from headrace.session import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,12 +18,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def sized(lookup: DataFrame) -> DataFrame:
+    """Store a summary that Spark cannot tell to be small, so that a join can go by its real size."""
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows`` overloads a task.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys are salted, and the lookup's rows
-    for those keys are repeated once per salt. The salt is a hash of the row, so a task that is run
-    again sends its rows the same way. Exact copies share a salt; adaptive execution splits those.
+    A small lookup is broadcast. Otherwise the rows of each hot key are salted as finely as it needs, and
+    the lookup's rows for it are repeated once per salt. The salt is a hash of the row, so a task that is
+    run again sends its rows the same way. Exact copies share a salt; adaptive execution splits those.
     """
     left, right, on = _join_sides(rows, lookup, keys)
     return left.join(right, on, how).drop("_salt")
@@ -37,15 +41,33 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFr
     return found, others
 
 
+def split_repeated(rows: DataFrame, key: str, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` repeats, or of which ``also`` holds, and the others.
+
+    Only the columns that decide this are aggregated, so that bulky rows which come once need no shuffle.
+    """
+    is_special = (F.count("*") > 1) | (F.lit(False) if also is None else F.bool_or(also))
+    return split_by_keys(rows, sized(rows.groupBy(key).agg(is_special.alias("_special")).where("_special").select(key)))
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row of each ``key``. Only rows whose key repeats are shuffled."""
+    repeated, single = split_repeated(rows, key)
+    return single.union(repeated.dropDuplicates([key]))
+
+
 def _join_sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     if fits_broadcast(lookup):
         return rows, F.broadcast(lookup), list(keys)
     hot = hot_keys(rows, keys)
-    if not hot:
+    if hot is None:
         return rows, lookup, list(keys)
     # Equal keys hash alike only if they have the same type.
-    is_hot = key_hash([F.col(name).try_cast(rows.schema[name].dataType) for name in keys]).isin(*hot)
-    salts = F.when(is_hot, min(max(hot.values()), MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted, repeated, [*keys, "_salt"]
+    own_hash = key_hash([F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_hash", own_hash).join(hot, "_hash", "left").select(*side.columns, salt.alias("_salt"))
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, F.pmod(F.hash(*rows.columns), salts)), salted(lookup, every_salt), [*keys, "_salt"]

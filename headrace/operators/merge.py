@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from headrace.operators.evaluation import spread
-from headrace.operators.joins import lookup_join, split_by_keys
+from headrace.operators.joins import lookup_join, sized, split_by_keys
 from headrace.operators.latest import latest_per_key
 from headrace.operators.sequences import in_order
-from headrace.operators.skew import hot_keys
+from headrace.operators.skew import hot_keys, key_hash
 from headrace.session import materialize
 
 # Steps that are chained in one plan before its lineage is cut.
@@ -134,8 +134,8 @@ def merge_literal(
 
     A target row that several source rows match takes the latest of them. With ``step``, the steps
     are merged one after another in ascending order. Only target rows whose key is in the source take
-    part. They are shuffled once and pass through a window per step; if a key is too hot for a
-    window, each step is instead a join that can split it.
+    part. They are shuffled once and pass through a window per step. Only for the keys that are
+    too hot for a window is each step instead a join that can split them.
     """
     source = source.withColumn("_step", F.col(step) if step else F.lit(0))
     steps = sorted(row[0] for row in source.select("_step").distinct().collect()) if step else [0]
@@ -147,13 +147,16 @@ def merge_literal(
     rows = touched.unionByName(waiting.where(spec.has_key()), allowMissingColumns=True)
     rows = rows.withColumn("_winners", F.array().cast(ArrayType(source.select(*spec.order).schema)))
     step_merge = _StepMerge(target, shortlists, spec, now)
-    if len(steps) > 1 and not hot_keys(rows, spec.key):
-        for start in range(0, len(steps), STEPS_PER_PLAN):
-            chained = reduce(step_merge.by_window, steps[start : start + STEPS_PER_PLAN], spread(rows, *spec.key))
-            rows = materialize(chained, "merge-steps")
+    if len(steps) <= 1:
+        rows = step_merge.all_by_join(rows, steps)
+    elif (hot := hot_keys(rows, spec.key)) is None:
+        rows = step_merge.all_by_window(rows, steps)
     else:
-        for value in steps:
-            rows = materialize(step_merge.by_join(rows, value), "merge-step")
+        is_hot = key_hash(spec.key) == F.col("_hash")
+        hot_rows = materialize(rows.join(hot, is_hot, "left_semi"), "hot-keys")
+        hot_lists = lookup_join(shortlists, sized(hot_rows.select(*spec.key).distinct()), spec.key, "left_semi")
+        hot_rows = _StepMerge(target, materialize(hot_lists, "shortlists"), spec, now).all_by_join(hot_rows, steps)
+        rows = step_merge.all_by_window(rows.join(hot, is_hot, "left_anti"), steps).unionByName(hot_rows)
 
     keyless = waiting.where(~spec.has_key()).drop("_step")
     merged = rows.select(*target.columns).unionByName(untouched).unionByName(keyless)
@@ -177,6 +180,17 @@ class _StepMerge:
             F.when(F.array_size("_matches") > 1, with_winner).otherwise(winners).alias("_winners"),
         ]
 
+    def all_by_window(self, rows: DataFrame, steps: Sequence[object]) -> DataFrame:
+        for start in range(0, len(steps), STEPS_PER_PLAN):
+            chained = reduce(self.by_window, steps[start : start + STEPS_PER_PLAN], spread(rows, *self._key))
+            rows = materialize(chained, "merge-steps")
+        return rows
+
+    def all_by_join(self, rows: DataFrame, steps: Sequence[object]) -> DataFrame:
+        for step in steps:
+            rows = materialize(self.by_join(rows, step), "merge-step")
+        return rows
+
     def by_window(self, rows: DataFrame, step: object) -> DataFrame:
         informed = rows.select("*", *self._window_extremes).join(self._shortlists_of(step), self._key, "left")
         return self._apply(informed, step)
@@ -226,7 +240,7 @@ def _shortlists(source: DataFrame, spec: MergeSpec, by: Sequence[str], carried:
     """
     rows = source.where(spec.has_key()).select(*by, F.struct(*spec.order, *carried).alias("_row"))
     crowded = rows.groupBy(*by).count().where(F.col("count") > 4 * len(spec.compared)).drop("count")
-    many, few = split_by_keys(rows, crowded)
+    many, few = split_by_keys(rows, materialize(crowded, "crowded"))
     values = F.array(*[F.col("_row")[name].cast("string") for name in spec.compared])
     cells = many.select("*", F.posexplode(values).alias("_column", "_value")).where(F.isnotnull("_value"))
     for group, count in (([*by, "_column", "_value"], 2), ([*by, "_column"], 4)):

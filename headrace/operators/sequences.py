@@ -24,7 +24,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     ``order`` must not have ties within a key. The rows are searched for hot keys first, so
     materialize them if they are costly to compute.
     """
-    if not hot_keys(rows, keys):
+    if hot_keys(rows, keys) is None:
         return Sequences(rows, keys, Window.partitionBy(*keys).orderBy(*order))
     window = Window.partitionBy("_slice", *keys).orderBy("_place")
     return SlicedSequences(_sorted_slices(rows, [*keys, *order]), keys, window)

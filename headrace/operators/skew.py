@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.headrace.hotKeyRows"
 HOT_KEY_ROWS = 20_000
-# A key outside the largest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A key with a smaller share of all rows cannot outweigh a task's other keys on any cluster.
+MIN_SHARE = 1e-6
 # A key at the limit shows this often in the sample, which sizes it to within about 7%.
 SIGHTINGS_AT_LIMIT = 200
 
@@ -20,13 +20,18 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with over ``spark.headrace.hotKeyRows`` rows, and the tasks that each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``_hash`` of each key with over ``spark.headrace.hotKeyRows`` rows and the ``_salts`` it needs; None if none.
 
-    The sizes are estimates from one scan of the key columns. They choose a plan and never change a result.
+    Each holds over a millionth of the rows, so they are always few enough to broadcast. The sizes are
+    estimates from one scan of the key columns. They choose a plan and never change a result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    sightings = min(limit, SIGHTINGS_AT_LIMIT)
-    counts = rows.select(key_hash(keys).alias("key")).sample(sightings / limit, seed=0).groupBy("key").count()
-    largest = counts.where(F.col("count") > sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: count // sightings + 1 for key, count in largest}
+    sightings, seen = min(limit, SIGHTINGS_AT_LIMIT), F.col("count")
+    sample = rows.select(key_hash(keys).alias("_hash")).sample(sightings / limit, seed=0)
+    large = sample.groupBy("_hash").count().where(seen > sightings)
+    salts, most = (F.floor(seen / sightings) + 1).cast("int").alias("_salts"), round(1 / MIN_SHARE)
+    hot = large.select("_hash", salts).limit(most).toArrow()
+    if len(hot) == most:
+        hot = large.where(seen > MIN_SHARE * sample.count()).select("_hash", salts).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None

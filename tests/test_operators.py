@@ -13,7 +13,7 @@ from headrace.operators.joins import lookup_join
 from headrace.operators.latest import latest_per_key
 from headrace.operators.python_rows import expand_rows
 from headrace.operators.sequences import SlicedSequences, in_order
-from headrace.operators.skew import HOT_KEY_SETTING
+from headrace.operators.skew import HOT_KEY_SETTING, hot_keys
 from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
 
 # Makes a few rows behave like many: nothing is broadcast, and small partitions are not merged.
@@ -40,11 +40,17 @@ def test_salted_join_gives_the_rows_of_a_plain_one_without_a_hot_task(spark, how
     lookup = spark.range(0, 6000, 7).selectExpr("int(id) AS k", "-id AS found")
     with settings(spark, AS_IF_LARGE):
         joined = lookup_join(skewed(spark), lookup, ["k"], how)
-        assert "Broadcast" not in final_plan(joined)
+        assert "SortMergeJoin" in final_plan(joined)
         assert largest_share(joined) < 0.15
         assert_same_rows(joined, skewed(spark).join(lookup, "k", how))
 
 
+def test_every_hot_key_gets_the_salts_that_it_needs(spark):
+    rows = spark.range(135_000).selectExpr("if(id < 90000, -1, id % 1500) AS k")
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(hot_keys(rows, ["k"]).groupBy("_salts").count(), [(2, 1500), (4501, 1)])
+
+
 def test_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in final_plan(lookup_join(skewed(spark), spark.range(9).toDF("k"), ["k"]))
 
