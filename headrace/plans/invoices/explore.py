@@ -10,7 +10,7 @@ from headrace.functions.text import nth_match, split_on
 from headrace.plans.inputs import INVOICE_TEXTS
 from headrace.plans.invoices.reports import invoice_headers
 
-DOLLARS = r"\$-?[0-9][0-9,.]*"
+DOLLARS = r"\$-?[0-9](?:[0-9,.]*[0-9])?"
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def text_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all that follows each invoice's title line, and the text's length in characters."""
-    body = F.substr("parsed_text", F.instr("parsed_text", "\n") + 1).alias("body")
+    body = F.substr("parsed_text", F.length(F.substring_index("parsed_text", "\n", 1)) + 2).alias("body")
     return INVOICE_TEXTS.read(spark, data_dir).select("text_id", body, F.length("parsed_text").alias("characters"))
 
 

@@ -100,13 +100,13 @@ TEXT_OUTLINES = """
 """
 
 TEXT_BODIES = r"""
-    SELECT text_id, regexp_replace(parsed_text, '^[^\n]*\n', '') AS body, length(parsed_text)::INTEGER AS characters
+    SELECT text_id, regexp_replace(parsed_text, '^[^\n]*\n?', '') AS body, length(parsed_text)::INTEGER AS characters
     FROM invoice_texts
 """
 
 PRINTED_AMOUNTS = r"""
     SELECT text_id, amounts[1] AS first_amount, amounts[2] AS second_amount
-    FROM (SELECT text_id, regexp_extract_all(parsed_text, '\$-?[0-9][0-9,.]*') AS amounts FROM invoice_texts)
+    FROM (SELECT text_id, regexp_extract_all(parsed_text, '\$-?[0-9]([,.]*[0-9])*') AS amounts FROM invoice_texts)
 """
 
 FIRST_AMOUNTS = f"""
@@ -121,7 +121,7 @@ NUMBER_LABELS = r"""
 """
 
 TEXTS_WITHOUT_PRICES = r"""
-    SELECT text_id, regexp_replace(parsed_text, '\$-?[0-9][0-9,.]*', '<amount>', 'g') AS text FROM invoice_texts
+    SELECT text_id, regexp_replace(parsed_text, '\$-?[0-9]([,.]*[0-9])*', '<amount>', 'g') AS text FROM invoice_texts
 """
 
 LARGE_SENDERS = f"""

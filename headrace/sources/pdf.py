@@ -82,7 +82,7 @@ class _Document:
     """The numbered objects of a file. Names are ``str`` and strings are ``bytes``."""
 
     def __init__(self, content: bytes) -> None:
-        ending = re.search(rb"startxref\s+(\d+)\s+%%EOF[\0\s]*\Z", content[-2048:])
+        ending = re.fullmatch(rb"startxref\s+(\d+)\s+%%EOF[\0\s]*", content[content.rfind(b"startxref") :])
         if not content.startswith(b"%PDF-") or not ending:
             raise PdfError(UNREADABLE)
         self._content, self._offsets, self._objects, self._trailer = content, {}, {}, {}

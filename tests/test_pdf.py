@@ -35,6 +35,10 @@ def test_lines_follow_baselines_in_drawing_order(commands, text):
     assert pdf_to_text(pdf_file(b"/F1 9 Tf " + commands)) == text
 
 
+def test_any_amount_of_padding_may_follow_the_end():
+    assert pdf_to_text(pdf_file(text_page(["hello"])) + b"\0\n " * 50_000) == "hello\n"
+
+
 def test_bad_files_get_a_reason_and_no_text(spark):
     # The damaged files are made up for the test.
     page = text_page(["hello"] * 9)
