@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from headrace import plans
-from headrace.session import build_session
+from headrace.session import build_session, scratch_space
 
 
 def find_jobs(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
@@ -54,11 +54,12 @@ def main(arguments: Sequence[str] | None = None, package: ModuleType = plans) ->
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("headrace").setLevel(logging.INFO)
-    result = job(build_session(), request.data, **values)
-    if request.output:
-        result.write.parquet(request.output)
-    else:
-        result.show(truncate=60)
+    with scratch_space():
+        result = job(build_session(), request.data, **values)
+        if request.output:
+            result.write.parquet(request.output)
+        else:
+            result.show(truncate=60)
 
 
 def parse_option(text: str, annotation: str) -> Any:

@@ -1,10 +1,11 @@
-"""Small bookkeeping files, on whichever file system the Spark session is set up to reach."""
+"""Folders on whichever file system the Spark session is set up to reach."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from contextlib import closing
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -18,43 +19,26 @@ class Folder:
         self._files = self._new_path(self.path).getFileSystem(settings)
 
     def qualified_path(self) -> str:
-        """The folder's path with its scheme and host, as Spark reports it for files in it."""
+        """The folder's path with its scheme and host."""
         return self._files.makeQualified(self._new_path(self.path)).toString()
 
     def uri(self) -> str:
         """The qualified path, escaped as a URI."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._resolve(name))
 
-    def children(self, name: str) -> list[str]:
-        """The names in a subfolder; none if it is missing."""
-        if not self.exists(name):
+    def children(self) -> list[str]:
+        """The names in the folder; none if it is missing."""
+        if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._resolve(name))]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The base name of the last file, in name order, that matches a glob."""
-        matches = self._files.globStatus(self._resolve(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a UTF-8 file."""
-        with closing(self._files.open(self._resolve(name))) as stream:
-            return stream.readAllBytes().decode()
-
-    def publish_text(self, name: str, text: str) -> OwnPath:
-        """Create a file that appears whole or not at all, and never replaces another."""
-        draft = self._resolve(f".draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        target = self._resolve(name)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
-        return OwnPath(self, name)
+        return [status.getPath().getName() for status in self._files.listStatus(self._resolve(""))]
+
+    def create(self, name: str = "") -> None:
+        """Make sure that the folder, or a subfolder, exists."""
+        self._files.mkdirs(self._resolve(name))
 
     def new_child(self, parent: str) -> OwnPath:
         """Reserve an unused subfolder of ``parent``."""
@@ -65,11 +49,26 @@ class Folder:
 
 
 class OwnPath:
-    """A file that this process created, or a subfolder whose name it invented. Nothing else can be deleted."""
+    """A subfolder that this process made. Nothing else can be deleted."""
 
     def __init__(self, home: Folder, name: str) -> None:
         self._home, self.name, self.path = home, name, f"{home.path}/{name}"
 
+    def child(self, name: str) -> OwnPath:
+        return OwnPath(self._home, f"{self.name}/{name}")
+
+    def publish(self, name: str) -> OwnPath:
+        """Give the finished folder its final name, which must be free."""
+        home = self._home
+        if home.exists(name) or not home._files.rename(home._resolve(self.name), home._resolve(name)):
+            raise FileExistsError(f"Another writer has created {home.path}/{name}.")
+        return OwnPath(home, name)
+
     def delete(self) -> None:
         """Delete it, with whatever was written to it."""
         self._home._files.delete(self._home._resolve(self.name), True)
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """How a Python task reaches ``Folder.uri()``: a PyArrow file system, and the path on it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -2,78 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from headrace.functions.times import clock
 from headrace.operators.joins import lookup_join
+from headrace.session import materialize, scratch_space
 from headrace.sources.delimited import CsvLayout, accepted_rows, file_outcomes, read_csv, rejected_rows
-from headrace.sources.tables import Position, StoredTable
+from headrace.sources.tables import LoadTable
 
-LOADS = "loads"
 LOAD_COLUMNS = "load_id bigint, loaded_at timestamp_ntz"
+HISTORY_SCHEMA = "file_id bigint, file_name string, run_no int, outcome string, rows_loaded bigint, rows_rejected bigint"
 
 
 class CsvLoader:
-    """Appends new files' rows to ``raw``, their rejects to ``quarantine`` and the files to ``history``.
+    """Appends new files to ``history``, their rejects to ``quarantine`` and their rows to ``raw``.
 
-    The history decides what is new, so it outlives any emptying of the raw table. A run first
-    commits all its parsed lines to a journal, and fills the three tables from there. A run that
-    stops midway is completed by the next one, whatever files that one is given.
+    The history decides what is new, so it outlives any emptying of the raw table. Each run adds a
+    partition to the three tables, in that order. One that stops midway is finished by the next, which
+    must be given its files again.
     """
 
     def __init__(self, spark: SparkSession, store: str, layout: CsvLayout, now: datetime | None = None) -> None:
         self._layout, self._now = layout, now
         line = "file_id bigint, line_no bigint"
-        self.raw = StoredTable(spark, f"{store}/raw", f"{line}, {layout.schema}, {LOAD_COLUMNS}")
-        self.quarantine = StoredTable(
+        self.raw = LoadTable(spark, f"{store}/raw", f"{line}, {layout.schema}, {LOAD_COLUMNS}")
+        self.quarantine = LoadTable(
             spark, f"{store}/rejects", f"{line}, file_name string, reason string, raw_line string, {LOAD_COLUMNS}"
         )
-        self.history = StoredTable(
-            spark,
-            f"{store}/load_history",
-            "file_id bigint, file_name string, run_no int, outcome string, rows_loaded bigint, rows_rejected bigint",
-        )
-        journal = StructType.fromDDL(f"{line}, file_name string, status string, raw_line string, {LOAD_COLUMNS}")
-        self._journal = StoredTable(
-            spark, f"{store}/load_journal", journal.add("fields", StructType.fromDDL(layout.schema))
-        )
+        self.history = LoadTable(spark, f"{store}/load_history", HISTORY_SCHEMA, "run_no")
 
-    def unseen(self, files: DataFrame) -> DataFrame:
-        """The rows of ``files`` whose ``file_id`` has not been loaded."""
-        self._complete_run()
-        return lookup_join(files, self.history.read().select("file_id"), ["file_id"], "left_anti")
+    def last_run(self) -> int:
+        """The number of the last finished run; 0 if there was none."""
+        return max(self.raw.last(), 0)
 
-    def load(self, files: DataFrame, read: Callable[[DataFrame], DataFrame] | None = None) -> int:
-        """Load the unseen ones among ``files``. Returns the run's number, which is its ``load_id``.
+    def unseen(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` whose ``file_id`` no finished run has loaded."""
+        return lookup_join(files, self.history.read(through=self.last_run()).select("file_id"), ["file_id"], "left_anti")
 
-        ``read`` adds ``file_bytes`` to a listing that lacks them, so only new files are read.
-        """
-        new = self.unseen(files)
-        run = Position(LOADS, max(self._journal.position(LOADS), 0) + 1)
-        if self.history.parts() and new.isEmpty():
-            self._journal.advance(run)
-        else:
-            stamps = {"load_id": F.lit(run.number), "loaded_at": clock(self._now)}
-            self._journal.replace(read_csv(read(new) if read else new, self._layout).withColumns(stamps), run)
-            self._complete_run()
-        return run.number
+    def load(self, files: DataFrame) -> int:
+        """Load the unseen ones among ``files``. Returns the run's number, which is its ``load_id``."""
+        if self.history.last() > self.last_run():
+            begun = self.history.read(after=self.last_run()).select("file_id")
+            if not begun.join(files, "file_id", "left_anti").isEmpty():
+                raise FileNotFoundError(f"Run {self.history.last()} of {self.history.path} needs its files to finish.")
+            self._run(lookup_join(files, begun, ["file_id"], "left_semi"))
+            if self.unseen(files).isEmpty():
+                return self.last_run()
+        return self._run(self.unseen(files))
 
-    def files_loaded_by(self, raw_version: int) -> DataFrame:
-        """The history of the readable files all of whose rows were in ``raw`` by one of its versions."""
-        complete = (F.col("run_no") <= self.raw.position(LOADS)) & (F.col("outcome") == "loaded")
-        later = self.raw.read_written(raw_version, self.raw.version()).select("file_id").distinct()
-        return self.history.read().where(complete).join(later, "file_id", "left_anti")
+    def files_loaded_by(self, run_no: int) -> DataFrame:
+        """The history of the readable files of the finished runs up to ``run_no``."""
+        return self.history.read(through=min(run_no, self.last_run())).where(F.col("outcome") == "loaded")
 
-    def _complete_run(self) -> None:
-        if not self._journal.parts():
-            return
-        run, lines = Position(LOADS, self._journal.position(LOADS)), self._journal.read()
-        self.quarantine.append(rejected_rows(lines, "load_id", "loaded_at"), run)
-        self.history.append(file_outcomes(lines).withColumn("run_no", F.lit(run.number)), run)
-        self.raw.append(accepted_rows(lines, "load_id", "loaded_at"), run)
-        self._journal.truncate()
+    def _run(self, files: DataFrame) -> int:
+        run_no, rows = self.last_run() + 1, self.raw.read(through=-1)
+        with scratch_space():
+            if not files.isEmpty():
+                lines = materialize(read_csv(files, self._layout).withColumn("loaded_at", clock(self._now)), "csv-lines")
+                self.history.append(file_outcomes(lines), run_no)
+                self.quarantine.append(rejected_rows(lines, "loaded_at"), run_no)
+                rows = accepted_rows(lines, "loaded_at")
+            self.raw.append(rows, run_no, keep_empty=True)
+        return run_no

@@ -1,291 +1,222 @@
-"""Parquet output tables that change all at once or not at all.
+"""Output tables: plain Parquet folders, and tables over them in Spark's catalog.
 
-Spark's ``overwrite`` deletes a folder before it writes, so a failed job leaves nothing, and a merge
-cannot read what it replaces. Here Spark writes each change to a new folder. A small numbered file
-then lists the folders that make up the table, and records how far each stream has been applied.
+A table that is appended to has a partition per load, ``load_id=7``. A table that is replaced has a folder
+per version, ``version=7``, and its catalog entry points at the newest. Spark writes such a folder under a
+hidden name and it is renamed when complete, so a failed job changes nothing and a repeated batch is
+recognised by its number. A table takes one writing process at a time.
 
-A table takes one writing process at a time. That process deletes only what it wrote itself. The
-folders of earlier runs are merely no longer listed (see ``unlisted_folders``).
+A process deletes only folders that it wrote itself. Those of earlier runs are left to the storage's
+retention rules.
 """
 
 from __future__ import annotations
 
-import json
-import threading
+import hashlib
+import logging
+import re
 import time
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headrace.operators.evaluation import estimated_bytes
+from headrace.session import new_folder
+from headrace.sources.datasets import ANY_FILE_AGE
 from headrace.sources.filesystem import Folder, OwnPath
+from headrace.sources.routines import literal, quoted
 
-WHOLE_TABLE = "all"
-COMMIT_FILES = "commits/*.json"
+log = logging.getLogger(__name__)
+
+DRAFTS, PURGED = "_drafts", "_purged_through"
 READER_GRACE_SECONDS = 3600
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 8192
 
 
-class Position(NamedTuple):
-    """How far a writer has got in a source. A table takes each position at most once."""
+def table_name(path: str) -> str:
+    """The name by which ``spark.table`` and SQL know the table at ``path``."""
+    path = str(path).rstrip("/")
+    label = re.sub("[^a-z0-9]+", "_", path.rpartition("/")[2].lower())[:60]
+    return f"{label}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
+def declare_table(spark: SparkSession, path: str, columns: str, *, location: str | None = None) -> str:
+    """Declare the external table for ``path`` with the DDL ``columns``, defaults included, and return its name."""
+    name, folder = table_name(path), Folder(spark, location or path)
+    folder.create()
+    # Dropping an external table leaves its files alone.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(folder.qualified_path())}")
+    return name
+
 
-    source: str
-    number: int
+def create_work_table(rows: DataFrame, label: str) -> str:
+    """Store ``rows`` as a managed table in a new database in the shared folder, and return its name.
 
+    All its files are this run's, so ``INSERT OVERWRITE``, ``TRUNCATE TABLE`` and ``DROP TABLE`` may delete them.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, label))
+    database = table_name(folder.path)
+    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(folder.qualified_path())}")
+    rows.write.saveAsTable(f"{database}.{quoted(label)}", "parquet")
+    return f"{database}.{quoted(label)}"
 
-class _Entry(NamedTuple):
-    """A folder of Parquet files, the part whose rows it holds, and the version that added it."""
 
-    folder: str
-    part: str
-    version: int
+def insert(rows: DataFrame, table: str, columns: Sequence[str] = (), *, overwrite: bool = False) -> None:
+    """Insert by position into the named ``columns`` of a catalog table, or all. Others take their defaults."""
+    listed = f"({', '.join(map(quoted, columns))})" if columns else ""
+    verb = "OVERWRITE" if overwrite else "INTO"
+    rows.sparkSession.sql(f"INSERT {verb} {table} {listed} SELECT * FROM {{rows}}", rows=rows)
 
-    @property
-    def write_folder(self) -> str:
-        return self.folder.partition("/_part=")[0]
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Create or replace the table at ``path``, schema included, and return the stored rows."""
+    return ReplacedTable(rows.sparkSession, path, rows.schema).replace(rows)
 
-@dataclass(frozen=True)
-class _Listing:
-    version: int = 0
-    schema: dict | None = None
-    entries: Sequence[_Entry] = ()
-    positions: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest version of the table at ``path``, whichever session wrote it."""
+    versions = _numbers(Folder(spark, path).children(), "version")
+    if not versions:
+        raise FileNotFoundError(f"There is no table at {path}.")
+    return spark.read.parquet(f"{path}/version={versions[-1]}")
 
-class StoredTable:
-    """A table under ``path``. It reads as empty until something is written.
 
-    Args:
-        schema: The declared columns. Leave it out to read a table that exists.
-        part: Sorts rows into a bounded number of parts, such as months or hash buckets, that can
-            be read and replaced on their own.
-        defaults: Values for columns that a write leaves out.
-    """
+class ReplacedTable:
+    """A table that is written anew each time, possibly from its own rows. It is empty until then."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        *,
-        part: Column | None = None,
-        defaults: Mapping[str, Column] | None = None,
-    ) -> None:
-        self.spark = spark
-        self._home = Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self.spark, self.schema, self._home = spark, _as_schema(schema), Folder(spark, path)
         self.path = self._home.path
-        self.commit_files = f"{self.path}/{COMMIT_FILES}"
-        self._part = part
-        self._defaults = dict(defaults or {})
-        self._first_notes: dict[str, Any] = {"identity": uuid.uuid4().hex}
-        self._lock = threading.RLock()
-        self._seen = _Listing()
-        # What this object wrote, and when each may be deleted.
-        self._own_paths: dict[OwnPath, float] = {}
-        if schema is None and not self.version():
-            raise FileNotFoundError(f"There is no table at {path}.")
-        if schema is None:
-            schema = StructType.fromJson(self._listing().schema)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its parts."""
-        return self._read(lambda entry: parts is None or entry.part in parts)
-
-    def read_written(self, after: int, through: int) -> DataFrame:
-        """The remaining rows that were written between two versions."""
-        return self._read(lambda entry: after < entry.version <= through)
+        self._newest: OwnPath | None = None
+        self._superseded: deque[tuple[float, OwnPath]] = deque()
 
     def version(self) -> int:
-        """The number of changes so far."""
-        return self._listing().version
-
-    def identity(self) -> str:
-        """Tells this table from any other, even a later one at its path. Empty before a write."""
-        return self.note("identity") or ""
-
-    def parts(self, written_after: int = 0) -> set[str]:
-        """The stored parts, or those that changed after a version."""
-        return {entry.part for entry in self._listing().entries if entry.version > written_after}
-
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The stored parts in which ``rows`` would fall."""
-        stored = self.parts()
-        if self._part is None or not stored:
-            return stored
-        labels = rows.to(self.schema.toNullable()).select(self._part_label().alias("part")).distinct()
-        return stored & {row.part for row in labels.collect()}
-
-    def position(self, source: str) -> int:
-        """The last position of ``source`` that was written; -1 if none."""
-        return self._listing().positions.get(source, -1)
-
-    def has(self, position: Position | None) -> bool:
-        """Whether a write at ``position`` has been committed."""
-        return position is not None and self.position(position.source) >= position.number
-
-    def note(self, name: str) -> Any:
-        """A value that was committed along with the rows, or None."""
-        return self._listing().notes.get(name)
-
-    def append(self, rows: DataFrame, position: Position | None = None) -> None:
-        """Add rows, bound by name. Repeating a ``position`` adds nothing."""
-        if not self.has(position):
-            self._commit(lambda entry: True, self._write(rows), position)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        position: Position | None = None,
-        *,
-        parts: Collection[str] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Replace all rows, or those of some ``parts``. ``rows`` may be computed from this table."""
-        if not self.has(position):
-            written = self._write(rows)
-            self._commit(lambda entry: parts is not None and entry.part not in parts, written, position, notes)
-
-    def advance(self, position: Position) -> None:
-        """Record a position that brought no rows."""
-        self._commit(lambda entry: True, position=position)
-
-    def insert(
-        self,
-        rows: DataFrame,
-        values: Sequence[Column | str],
-        columns: Sequence[str] | None = None,
-        *,
-        overwrite: bool = False,
-    ) -> None:
-        """Like ``INSERT [OVERWRITE] (columns) SELECT values FROM rows``: values bind by position."""
-        pairs = zip(columns or self.schema.names, values, strict=True)
-        bound = {name: F.col(value) if isinstance(value, str) else value for name, value in pairs}
-        unknown = set(bound) - set(self.schema.names)
-        if unknown:
-            raise ValueError(f"The table at {self.path} has no columns {sorted(unknown)}.")
-        filled = {name: F.lit(None) for name in self.schema.names} | self._defaults | bound
-        write = self.replace if overwrite else self.append
-        write(rows.select(*[value.alias(name) for name, value in filled.items()]))
-
-    def truncate(self, through: int | None = None) -> None:
-        """Remove all rows, or those written up to a version. The schema and positions stay."""
-        with self._lock:
-            last = self.version() if through is None else through
-            if any(entry.version <= last for entry in self._listing().entries):
-                self._commit(lambda entry: entry.version > last, purge=True)
-
-    def unlisted_folders(self) -> list[str]:
-        """Folders that hold no current rows, for the storage's retention rules to expire."""
-        listed = {entry.write_folder for entry in self._listing().entries}
-        present = {f"data/{name}" for name in self._home.children("data")}
-        return sorted(f"{self.path}/{name}" for name in present - listed)
-
-    def _read(self, wanted: Callable[[_Entry], bool]) -> DataFrame:
-        folders = [f"{self.path}/{entry.folder}" for entry in self._listing().entries if wanted(entry)]
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
-
-    def _part_label(self) -> Column:
-        return F.coalesce(self._part.cast("string"), F.lit("none"))
-
-    def _write(self, rows: DataFrame) -> tuple[OwnPath, dict[str, str]]:
-        """Write to a new folder. Returns it, and the place of each part in it."""
-        omitted = {name: value for name, value in self._defaults.items() if name not in rows.columns}
-        rows = rows.withColumns(omitted).to(self.schema.toNullable())
-        folder = self._home.new_child("data")
-        if self._part is None:
-            rows.write.parquet(folder.path)
-            return folder, {WHOLE_TABLE: folder.name}
-        # Rebalancing gives a small part one file and splits a large one over many tasks.
-        labelled = rows.withColumn("_part", self._part_label()).hint("rebalance", "_part")
-        labelled.write.partitionBy("_part").parquet(folder.path)
-        names = [name for name in self._home.children(folder.name) if name.startswith("_part=")]
-        return folder, {unquote(name.removeprefix("_part=")): f"{folder.name}/{name}" for name in names}
-
-    def _commit(
-        self,
-        stays: Callable[[_Entry], bool],
-        written: tuple[OwnPath, dict[str, str]] | None = None,
-        position: Position | None = None,
-        notes: Mapping[str, Any] | None = None,
-        purge: bool = False,
-    ) -> None:
-        """Publish the next listing: the entries that stay, and those of a folder just ``written``."""
-        folder, places = written or (None, {})
-        with self._lock:
-            if self.has(position):
-                return
-            old = self._listing()
-            version = old.version + 1
-            new = _Listing(
-                version,
-                self.schema.jsonValue(),
-                [*filter(stays, old.entries), *[_Entry(place, part, version) for part, place in places.items()]],
-                {**old.positions, **dict([position] if position else [])},
-                {**self._first_notes, **old.notes, **(notes or {})},
-            )
-            commit_file = self._home.publish_text(_commit_name(version), json.dumps(vars(new)))
-            self._seen = new
-            self._own_paths |= {path: float("inf") for path in (folder, commit_file) if path}
-            self._free_space({entry.write_folder for entry in old.entries} if purge else ())
-
-    def _free_space(self, at_once: Collection[str]) -> None:
-        """Delete what this object wrote and the table no longer needs, once readers have had time to finish."""
+        """The number of the newest version; -1 if there is none."""
+        return max(_numbers(self._home.children(), "version"), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version, or an earlier one. Version 0 is never deleted."""
+        version = self.version() if version is None else version
+        if version < 0:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace all rows, bound by name, and return the stored ones."""
+        return self._add_version(rows.to(self.schema).write.parquet, version)
+
+    def insert_overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows, bound by position and cast to the table's types, and return the stored ones."""
+
+        def write(folder: str) -> None:
+            draft = declare_table(self.spark, folder, self.schema.toDDL())
+            try:
+                insert(rows, draft, overwrite=True)
+            finally:
+                self.spark.sql(f"DROP TABLE {draft}")
+
+        return self._add_version(write, None)
+
+    def expire(self, folders: Iterable[OwnPath]) -> None:
+        """Delete superseded folders at a later write, once readers have had time to finish with them."""
         now = time.monotonic()
-        needed = {_commit_name(self._seen.version), *[entry.write_folder for entry in self._seen.entries]}
-        for path in [path for path in self._own_paths if path.name not in needed]:
-            wait = 0 if path.name in at_once else READER_GRACE_SECONDS
-            self._own_paths[path] = min(self._own_paths[path], now + wait)
-            if self._own_paths[path] <= now:
-                path.delete()
-                del self._own_paths[path]
-
-    def _listing(self) -> _Listing:
-        with self._lock:
-            newest = self._home.last_match(COMMIT_FILES)
-            if newest and int(newest.removesuffix(".json")) > self._seen.version:
-                fields = json.loads(self._home.read_text(f"commits/{newest}"))
-                self._seen = _Listing(**fields | {"entries": [_Entry(*entry) for entry in fields["entries"]]})
-            return self._seen
-
-
-class BucketedTable(StoredTable):
-    """A table in hash buckets of ``keys``, so that an upsert rewrites only the buckets it touches.
-
-    The first write fixes the number of buckets; ``buckets`` is ignored after that.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], buckets: int
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._first_notes["buckets"] = buckets = self.note("buckets") or buckets
-        self._part = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if buckets > 1 else None
+        self._superseded.extend((now + READER_GRACE_SECONDS, folder) for folder in folders)
+        while self._superseded and self._superseded[0][0] <= now:
+            self._superseded.popleft()[1].delete()
 
+    def _add_version(self, write: Callable[[str], None], version: int | None) -> DataFrame:
+        draft = self._home.new_child(DRAFTS)
+        write(draft.path)
+        version = self.version() + 1 if version is None else version
+        folder = draft.publish(f"version={version}")
+        name = declare_table(self.spark, self.path, self.schema.toDDL(), location=folder.path)
+        self.expire([self._newest] if self._newest else [])
+        self._newest = folder if version else None
+        return self.spark.table(name)
 
-def buckets_for(rows: DataFrame) -> int:
-    """A number of buckets that suits a table about as large as ``rows``."""
-    return min(MAX_BUCKETS, estimated_bytes(rows) // BUCKET_BYTES + 1)
 
+class LoadTable:
+    """An append-only table, partitioned by the number of the load that brought each row.
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace the table at ``path``, schema included, and return the stored rows."""
-    table = StoredTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
-
+    ``schema`` includes that column, ``by``. Loads are added in ascending order.
+    """
 
-def _commit_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by: str = "load_id") -> None:
+        self.spark, self.schema, self.by, self._home = spark, _as_schema(schema), by, Folder(spark, path)
+        self.path = self._home.path
+        self._own: dict[int, OwnPath] = {}
+        self._own_mark: OwnPath | None = None
+        self._home.create()
+
+    def loads(self, after: int = -1, through: int | None = None) -> list[int]:
+        """The numbers of the loads in the table, or in a range."""
+        names = self._home.children()
+        after = max([after, *_numbers(names, PURGED)])
+        return [load for load in _numbers(names, self.by) if after < load and (through is None or load <= through)]
+
+    def last(self) -> int:
+        """The highest number that a load has had, purged or not; -1 if none."""
+        names = self._home.children()
+        return max([-1, *_numbers(names, self.by), *_numbers(names, PURGED)])
+
+    def read(self, after: int = -1, through: int | None = None) -> DataFrame:
+        """The table as it is now, or a range of its loads."""
+        folders = [f"{self.path}/{self.by}={load}" for load in self.loads(after, through)]
+        if not folders:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).to(self.schema)
+
+    def stream(self) -> DataFrame:
+        """The loads so far and then each new one, without their numbers. Such a table must not be truncated."""
+        columns = StructType([column for column in self.schema if column.name != self.by])
+        return self.spark.readStream.schema(columns).options(**ANY_FILE_AGE, recursiveFileLookup=True).parquet(self.path)
+
+    def append(self, rows: DataFrame, load: int, *, keep_empty: bool = False) -> None:
+        """Add a load, bound by name, unless the table has had it. Without rows it gets no partition by default."""
+        if load <= self.last():
+            return
+        draft, name = self._home.new_child(DRAFTS), f"{self.by}={load}"
+        rows.withColumn(self.by, F.lit(load)).to(self.schema).write.partitionBy(self.by).parquet(draft.path)
+        if keep_empty:
+            self._home.create(draft.child(name).name)
+        if self._home.exists(draft.child(name).name):
+            self._own[load] = draft.child(name).publish(name)
+        draft.delete()
+
+    def truncate(self, through: int | None = None) -> list[str]:
+        """Take all loads, or those up to a number, out of the table. They will not be added again.
+
+        Returns:
+            The partitions that are retained on disk because an earlier run wrote them. The rest are deleted.
+        """
+        loads = self.loads(through=through)
+        if not loads:
+            return []
+        retained = [f"{self.path}/{self.by}={load}" for load in loads if load not in self._own]
+        mark = self._home.new_child(DRAFTS)
+        self._home.create(mark.name)
+        older_mark, self._own_mark = self._own_mark, mark.publish(f"{PURGED}={loads[-1]}")
+        for folder in filter(None, [older_mark, *self.release(loads[-1])]):
+            folder.delete()
+        if retained:
+            log.warning("These purged partitions of earlier runs are retained on disk: %s", ", ".join(retained))
+        return retained
+
+    def release(self, through: int) -> list[OwnPath]:
+        """Hand over the partitions up to a number that this object wrote, for deletion."""
+        return [self._own.pop(load) for load in sorted(self._own) if load <= through]
+
+
+def _numbers(names: Iterable[str], column: str) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+
+
+def _as_schema(schema: StructType | str) -> StructType:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).where(F.lit(False))

@@ -1,49 +1,70 @@
-"""Removal of redelivered records from a stream."""
+"""Removal of redelivered records from a stream, however late they come.
 
-from __future__ import annotations
+Copies are thinned out by a partial aggregate in each task, so a storm of them does not land on one.
+"""
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from headrace.operators.python_rows import map_batches
+from headrace.operators.joins import lookup_join, sized
+from headrace.sources.tables import LoadTable
+from headrace.streaming.flows import Step
+from headrace.streaming.sinks import each_batch
+from headrace.streaming.upserts import KeyedTable
 
+BLOCK = ["partition_id", "block"]
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass one row per key. There is no watermark, so a copy is removed however late it comes.
 
-    Spark's streaming de-duplication shuffles every copy to the task that holds the key's state.
-    Copies that lie close together are dropped before that, so that a storm of redeliveries does
-    not land on one task.
-    """
-    keys = list(keys)
+class SeenOffsets:
+    """The offsets of a topic that have been delivered: one bit each, in blocks of 64."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, path, "partition_id bigint, block bigint, bits bigint", BLOCK)
+
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """One row for each ``partition_id`` and ``record_offset`` of a batch that has not been added."""
+        once = records.dropDuplicates(["partition_id", "record_offset"])
+        if self.table.last() < 0:
+            return once
+        seen = sized(self.table.matching(self.table.read(), _as_bits(records))).withColumnRenamed("bits", "seen")
+        marked = lookup_join(_as_bits(once), seen, BLOCK)
+        return marked.where(F.col("bits").bitwiseAND(F.coalesce("seen", F.lit(0))) == 0).select(*records.columns)
+
+    def add(self, records: DataFrame, batch: int) -> None:
+        """Remember the offsets of a batch."""
+        self.table.accumulate(_merged_bits(_as_bits(records)), _merged_bits, batch)
+
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+def _as_bits(records: DataFrame) -> DataFrame:
+    bit = F.expr("shiftleft(1L, int(record_offset & 63))")
+    return records.withColumns({"block": F.shiftright("record_offset", 6), "bits": bit})
 
-    return map_batches(stream, drop_nearby_copies, stream.schema).dropDuplicates(keys)
+
+def _merged_bits(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(*BLOCK).agg(F.bit_or("bits").alias("bits"))
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once. The state holds a SHA-256 digest of a row, not the row."""
-    return first_deliveries(stream.withColumn("_digest", _digest(stream)), ["_digest"]).drop("_digest")
-
-
-def _digest(rows: DataFrame) -> Column:
-    # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
-    values = [
-        (F.col(field.name) + 0).alias(field.name)
-        if isinstance(field.dataType, DoubleType | FloatType)
-        else F.col(field.name)
-        for field in rows.schema
-    ]
-    microseconds = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    formats = {"timestampFormat": f"{microseconds}XXX", "timestampNTZFormat": microseconds}
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), formats), 256))
+    """Pass each distinct row of a stream once, to a sink that takes updates.
+
+    Spark's own streaming de-duplication would shuffle every copy. This aggregate keeps the time of the
+    batch that first had the row instead. A batch has one time, and keeps it if it is run again.
+    """
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    first = stamped.groupBy(*stream.columns).agg(F.min("_seen").alias("_seen"))
+    return first.where(F.col("_seen") == F.current_timestamp()).drop("_seen")
+
+
+def append_distinct(stream: DataFrame, table: LoadTable, checkpoint: str) -> Step:
+    """Append each distinct row of a stream to ``table``, one load per batch."""
+
+    def append(rows: DataFrame, batch: int) -> None:
+        if batch > table.last():
+            table.append(rows, batch)
+        else:
+            # A batch that is offered again must still be read, or its state would not be saved.
+            rows.write.format("noop").mode("append").save()
+
+    return each_batch(distinct_records(stream), append, checkpoint)

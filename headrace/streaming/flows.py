@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from headrace.session import new_folder, scratch_space
+
 DEFAULT_INTERVAL = "15 seconds"
 MIN_CLUSTER_PARTITIONS = 200
 
@@ -40,6 +43,10 @@ class Step:
         """Process what has arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def catch_up(self, running: StreamingQuery) -> None:
+        """Wait until the running query has processed what has arrived."""
+        running.processAllAvailable()
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.sink(self.stream.writeStream).option("checkpointLocation", self.checkpoint)
         spark = self.stream.sparkSession
@@ -47,17 +54,43 @@ class Step:
             return writer.trigger(**trigger).start()
 
 
+class Poll:
+    """A step that finds its own work, such as new remote files. It runs every ``interval``, busy or idle.
+
+    ``action`` must be safe to stop and to repeat. What it materializes lasts until it returns.
+    """
+
+    def __init__(self, spark: SparkSession, action: Callable[[], object], interval: str = DEFAULT_INTERVAL) -> None:
+        self._spark, self._action, self._interval, self._lock = spark, action, interval, threading.Lock()
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Keep running, on the triggers of a stream that always has a row."""
+        ticks = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.run_once())
+        writer = writer.option("checkpointLocation", new_folder(self._spark, "ticks"))
+        return writer.trigger(processingTime=interval or self._interval).start()
+
+    def run_once(self) -> None:
+        """Do the work that there is now."""
+        with self._lock, scratch_space():
+            self._action()
+
+    def catch_up(self, running: StreamingQuery) -> None:
+        """Do the work that there is now, between two triggers of the running query."""
+        self.run_once()
+
+
 class Flow:
     """Steps that feed one another, upstream first, and start and stop together."""
 
-    def __init__(self, *steps: Step) -> None:
-        self._steps = steps
+    def __init__(self, *steps: Step | Poll) -> None:
+        self.steps = list(steps)
         self._queries: list[StreamingQuery] = []
 
     def start(self, interval: str | None = None) -> None:
         """Start or resume all steps. ``interval`` overrides their own intervals."""
         self.stop()
-        for step in self._steps:
+        for step in self.steps:
             self._queries.append(step.start(interval))
 
     def stop(self) -> None:
@@ -67,10 +100,10 @@ class Flow:
 
     def refresh(self) -> None:
         """Carry all that has arrived through every step, whether or not the flow is running."""
-        for query in self._queries:
-            query.processAllAvailable()
+        for step, query in zip(self.steps, self._queries):
+            step.catch_up(query)
         if not self._queries:
-            for step in self._steps:
+            for step in self.steps:
                 step.run_once()
 
     def run(self, *, continuous: bool = False) -> None:

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal
-from headrace.sources.tables import BucketedTable, Position, StoredTable, buckets_for
-from headrace.streaming.flows import Step
-from headrace.streaming.sinks import consumed_version, on_change, take_appended, upsert
+from headrace.session import materialize
+from headrace.sources.tables import LoadTable
+from headrace.streaming.flows import Poll
+from headrace.streaming.upserts import KeyedTable
+
+log = logging.getLogger(__name__)
 
 
 class MergedTable:
     """The merge target ``table``, which starts as ``initial`` unless ``store`` already has one.
 
-    A batch rewrites only the hash buckets that its keys fall in. The values of the column ``step``
-    take effect one after another, so the result does not depend on how they are batched.
+    The values of the column ``step`` take effect one after another, and ``steps`` records those that
+    have. A batch writes only the rows of its own keys.
+
+    A source row whose step is not after all of those is listed in ``late``. With ``replay``, merged source
+    rows are kept in ``history``: a row that is sent again is then ignored, and a late row's key is merged
+    anew in the right order. So the result does not depend on batching or arrival at all. Without
+    ``replay``, late rows do not reach the target.
 
-    A keyed merge sets source rows without a key aside in ``keyless``. A literal merge records
-    in ``ambiguous`` the target rows that several rows of one step matched.
+    A keyed merge sets source rows without a key aside in ``keyless``. A literal merge records in
+    ``ambiguous`` the target rows that several rows of one step matched, and again if it replays them.
     """
 
     def __init__(
@@ -34,62 +44,101 @@ class MergedTable:
         step: str,
         *,
         literal: bool = False,
+        replay: bool = True,
         now: datetime | None = None,
-        buckets: int | None = None,
+        **folding: float,
     ) -> None:
         spark = initial.sparkSession
-        self._spec, self._step, self._literal, self._now = spec, step, literal, now
-        self.table = BucketedTable(
-            spark, f"{store}/merged", initial.schema, spec.key, buckets or buckets_for(initial)
-        )
-        self.keyless = StoredTable(spark, f"{store}/keyless", source_schema)
-        report = initial.select(*spec.fixed_columns(initial)).schema.fields + [source_schema[n] for n in spec.order]
-        self.ambiguous = StoredTable(spark, f"{store}/ambiguous", StructType(report))
-        if not self.table.version():
-            self.table.replace(initial)
-
-    def merge(self, source: DataFrame, position: Position | None = None) -> None:
-        """Merge a batch, all or nothing. Repeating a ``position`` changes nothing."""
-        spec, now = self._spec, clock(self._now)
-
-        def keyed(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            self.keyless.append(batch.where(~spec.has_key()), position)
-            return merge_keyed(stored, batch, spec, now, step=self._step)
-
-        def literal(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            result = merge_literal(stored, batch, spec, now, step=self._step)
-            self.ambiguous.append(result.ambiguous, position)
-            return result.rows
+        self._spec, self._step, self._literal, self._replay, self._now = spec, step, literal, replay, now
+        self.table = KeyedTable(spark, f"{store}/merged", initial.schema, spec.key, **folding)
 
-        upsert(self.table, source, literal if self._literal else keyed, position)
+        def by_merge(name: str, columns: list[StructField]) -> LoadTable:
+            return LoadTable(spark, f"{store}/{name}", StructType(columns[:]).add("merge_no", "long"), "merge_no")
 
-    def merge_appended(self, raw: StoredTable) -> None:
-        """Merge the rows that have been appended to ``raw`` since the last such merge."""
-        take_appended(raw, self.table, self.merge)
-
-    def purge_merged(self, raw: StoredTable) -> None:
-        """Remove the merged rows from ``raw``.
-
-        Which ones they are is read from this table's own commit. So a failed merge purges nothing,
-        rows that arrived meanwhile stay, and purging again changes nothing.
+        self.keyless, self.late, self.history = (
+            by_merge(name, source_schema.fields) for name in ("keyless", "late", "merge_history")
+        )
+        fixed = initial.select(*spec.fixed_columns(initial)).schema.fields
+        self.ambiguous = by_merge("ambiguous", fixed + [source_schema[name] for name in spec.order])
+        self.steps = by_merge("merged_steps", [source_schema[step]])
+        if self.table.last() < 0:
+            self.table.put(initial, 0)
+
+    def last(self) -> int:
+        """The number of the last batch that was merged. The initial rows are batch 0."""
+        return max(self.steps.last(), 0)
+
+    def merge(self, source: DataFrame, batch: int | None = None) -> None:
+        """Merge a batch, all or nothing. Batches count from 1, and repeating one changes nothing."""
+        batch = self.last() + 1 if batch is None else batch
+        if batch <= self.last():
+            return
+        if batch > self.table.last():
+            self._apply(source, batch)
+        self.steps.append(source.select(self._step).distinct(), batch, keep_empty=True)
+
+    def merge_appended(self, raw: LoadTable, max_loads: int = 64) -> None:
+        """Merge the loads of ``raw`` that are not merged yet, up to ``max_loads`` at a time."""
+        while waiting := raw.loads(after=self.last()):
+            # A batch that was stopped midway has left its number behind, and is finished with the same loads.
+            begun = max(table.last() for table in (self.table, self.late, self.history, self.keyless, self.ambiguous))
+            through = begun if begun > self.last() else waiting[:max_loads][-1]
+            self.merge(raw.read(self.last(), through), through)
+
+    def purge_merged(self, raw: LoadTable) -> list[str]:
+        """Remove the merged loads from ``raw``, and return the partitions that are retained on disk.
+
+        A failed merge purges nothing, loads that arrived meanwhile stay, and purging again changes nothing.
         """
-        raw.truncate(through=consumed_version(raw, self.table))
-
-
-def merge_then_purge(
-    raw: StoredTable, target: MergedTable, checkpoint: str, purge_more: Callable[[int], object] | None = None
-) -> Step:
-    """Whenever ``raw`` grows, merge its new rows and then purge them.
-
-    A restart between the two purges without merging again. ``purge_more`` is called with the merged
-    version of ``raw``, to clear the files that those rows came from.
+        return raw.truncate(through=self.last())
+
+    def _apply(self, source: DataFrame, batch: int) -> None:
+        spec, table, now = self._spec, self.table, clock(self._now)
+        stored, earlier = table.read(), source.limit(0)
+        newest = self.steps.read().agg(F.max(self._step)).first()[0] if self.last() else None
+        is_late = F.col(self._step) <= F.lit(newest)
+        if newest is not None and not source.where(is_late).isEmpty():
+            late, source = source.where(is_late), source.where(~is_late)
+            late = materialize(late.join(self.history.read(through=batch - 1), list(spec.order), "left_anti"), "late")
+            self.late.append(late, batch)
+            log.warning("Batch %d has rows of steps that were merged before. New ones are in %s.", batch, self.late.path)
+            if self._replay:
+                since = self._replay_start(late)
+                source, stored = source.unionByName(late), table.matching(stored, late, "left_anti")
+                stored = stored.union(table.matching(table.base.read(since), late))
+                earlier = table.matching(self.history.read(since, batch - 1), late).select(*source.columns)
+        if self._replay:
+            self.history.append(source, batch)
+
+        touched, steps = table.matching(stored, source), source.union(earlier)
+        if self._literal:
+            rows, ambiguous = merge_literal(touched, steps, spec, now, step=self._step)
+            self.ambiguous.append(ambiguous, batch)
+        else:
+            self.keyless.append(source.where(~spec.has_key()), batch)
+            rows = merge_keyed(touched.where(spec.has_key()), steps, spec, now, step=self._step)
+        table.put(rows, batch)
+
+    def _replay_start(self, late: DataFrame) -> int:
+        """The newest folded version if all its steps are before those to replay, or else the initial one."""
+        folded = self.table.base.version()
+        later = self.steps.read(after=folded).select(self._step).union(late.select(self._step))
+        first = later.agg(F.min(self._step)).scalar()
+        return folded if folded and self.steps.read(through=folded).where(F.col(self._step) >= first).isEmpty() else 0
+
+
+def merge_then_purge(raw: LoadTable, target: MergedTable, purge_more: Callable[[int], object] | None = None) -> Poll:
+    """Whenever ``raw`` has loads, merge the new ones and then purge them.
+
+    A restart between the two purges without merging again. ``purge_more`` is called with the last merged
+    load, to clear the files that those rows came from.
     """
 
     def run() -> None:
-        if raw.parts():
+        if raw.loads():
             target.merge_appended(raw)
             if purge_more:
-                purge_more(consumed_version(raw, target.table))
+                purge_more(target.last())
             target.purge_merged(raw)
 
-    return on_change(raw, run, checkpoint)
+    return Poll(raw.spark, run)

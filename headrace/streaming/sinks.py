@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from headrace.session import cached, scratch_space
-from headrace.sources.tables import Position, StoredTable
+from headrace.session import scratch_space
 from headrace.streaming.flows import DEFAULT_INTERVAL, Flow, Step
-
-BatchHandler = Callable[[DataFrame, Position], None]
+from headrace.streaming.upserts import KeyedTable
 
 
 class AppendedTable(Flow):
@@ -28,16 +26,16 @@ class AppendedTable(Flow):
 
 
 class MaintainedTable(Flow):
-    """Keeps ``table`` equal to ``reduce`` over all rows of a stream, however late they come.
+    """Keeps the table at ``path`` equal to ``reduce`` over all rows of a stream, however late they come.
 
-    ``reduce`` groups rows and must accept its own output, as sums, maxima and latest rows do.
+    ``reduce`` groups rows by ``keys`` and must accept its own output, as sums, maxima and latest rows do.
     """
 
     def __init__(
-        self, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: StoredTable, checkpoint: str
+        self, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str, checkpoint: str
     ) -> None:
-        super().__init__(each_batch(stream, lambda rows, at: accumulate(table, reduce(rows), reduce, at), checkpoint))
-        self.table = table
+        self.table = table = KeyedTable(stream.sparkSession, path, reduce(stream).schema, keys)
+        super().__init__(each_batch(stream, lambda rows, at: table.accumulate(reduce(rows), reduce, at), checkpoint))
 
     def read(self) -> DataFrame:
         """The aggregate so far."""
@@ -45,71 +43,17 @@ class MaintainedTable(Flow):
 
 
 def each_batch(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> Step:
-    """Call ``handle`` with each micro-batch and its position.
+    """Call ``handle`` with the new or updated rows of each micro-batch, and its number.
 
     After a failure Spark offers the same batch again. A handler is safe against that if it passes
-    the position to every write, and writes a table that it also reads last. Positions are named
-    by the query's id, which lives in the checkpoint and so survives restarts and moves. What a
-    handler materializes lasts until it returns.
+    the number to every write, and writes a table that it also reads last. The numbers live in the
+    checkpoint, which must therefore stay with the tables. What a handler materializes lasts until it returns.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_space():
-            handle(rows, Position(query_id, number))
-
-    return Step(stream, lambda writer: writer.foreachBatch(on_batch), checkpoint, interval)
-
-
-def on_change(
-    table: StoredTable, action: Callable[[], object], checkpoint: str, interval: str = DEFAULT_INTERVAL
-) -> Step:
-    """Call ``action`` after new commits to ``table``, and again if it is stopped midway."""
-    return each_batch(table.spark.readStream.text(table.commit_files), lambda *_: action(), checkpoint, interval)
+            handle(rows, number)
 
-
-def take_appended(source: StoredTable, target: StoredTable, handle: BatchHandler) -> None:
-    """Call ``handle`` with the rows appended to ``source`` that ``target`` has not taken yet, if any.
-
-    Appends arrive whole. The handler must write to ``target`` with the position that it is given.
-    """
-    consumed, newest = consumed_version(source, target), source.version()
-    if newest > consumed and source.parts(written_after=consumed):
-        handle(source.read_written(consumed, newest), Position(source.identity(), newest))
-
-
-def consumed_version(source: StoredTable, target: StoredTable) -> int:
-    """The version of ``source`` up to which its rows are committed to ``target``."""
-    return max(target.position(source.identity()), 0)
-
-
-def upsert(
-    table: StoredTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    position: Position | None = None,
-) -> None:
-    """Replace the parts of ``table`` that ``changes`` fall in with ``combine(stored, changes)``."""
-    if not table.has(position):
-        parts = table.parts_of(changes)
-        table.replace(combine(table.read(parts), changes), position, parts=parts)
-
-
-def accumulate(
-    table: StoredTable,
-    summary: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    position: Position | None = None,
-) -> None:
-    """Fold the ``summary`` of a batch into a stored aggregate; ``reduce`` merges rows of equal key.
-
-    The table is the only state. Nothing is evicted, so no row is too late, and the work depends
-    on the batch and the parts it touches rather than on all rows so far.
-    """
-    if not table.parts():
-        table.append(summary, position)
-        return
-    with cached(summary):
-        upsert(table, summary, lambda stored, new: reduce(stored.unionByName(new)), position)
+    return Step(stream, lambda writer: writer.outputMode("update").foreachBatch(on_batch), checkpoint, interval)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal, preview_literal
 from headrace.operators.skew import HOT_KEY_SETTING
-from headrace.sources.tables import Position, StoredTable
+from headrace.sources.tables import LoadTable
 from headrace.streaming.merging import MergedTable, merge_then_purge
 from tests import brute_force
 from tests.support import assert_same_rows, failing, final_plan, frame_of, rows_of, settings
@@ -103,47 +103,67 @@ def merged_table(spark, target, store, **options):
 
 
 @pytest.mark.parametrize("literal", [False, True])
-def test_bucketed_table_takes_each_batch_once_across_restarts(spark, store, literal):
+def test_split_late_and_resent_loads_give_the_result_of_one_batch(spark, store, literal):
     target, source = random_tables(7)
-    for load in (1, 1, 2, 3, 2):
-        table = merged_table(spark, target, store, literal=literal, buckets=3 + load)
-        table.merge(frame_of(spark, source, SOURCE).where(F.col("load") == load), Position("loads", load))
-    expected, ambiguous = brute_force.merge(target, source, SPEC, NOW, literal=literal, step="load")
+    first, second, third = ([row for row in source if row["load"] == load] for load in (1, 2, 3))
+    arrivals = {1: first[5:], 2: second, 3: third[::2], 4: third[1::2], 5: first + second[:9]}
+    for batch in (1, 1, 2, 3, 2, 4, 5):
+        table = merged_table(spark, target, store, literal=literal, fold_batches=2)
+        table.merge(frame_of(spark, arrivals[batch], SOURCE), batch)
+    expected, _ = brute_force.merge(target, source, SPEC, NOW, literal=literal, step="load")
     assert_same_rows(table.table.read(), brute_force.project(expected, list(target[0])))
-    assert_same_rows(table.ambiguous.read(), brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
+    assert_same_rows(table.late.read().select("seq"), brute_force.project(third[1::2] + first[:5], ["seq"]))
     assert table.keyless.read().count() == (0 if literal else sum(row["k"] is None for row in source))
 
 
-def test_small_batch_rewrites_one_bucket(spark, store):
-    table = merged_table(spark, random_tables(8)[0], store, buckets=4)
-    table.merge(frame_of(spark, [{"k": 999, "load": 1, "seq": 1}], SOURCE))
-    assert (len(table.table.parts()), len(table.table.parts(written_after=1))) == (4, 1)
+def test_late_rows_are_set_aside_when_they_cannot_be_replayed(spark, store):
+    target, source = random_tables(8, loads=2)
+    table = merged_table(spark, target, store, literal=True, replay=False)
+    first, second = ([row for row in source if row["load"] == load] for load in (1, 2))
+    for rows in (second, first):
+        table.merge(frame_of(spark, rows, SOURCE))
+    expected, ambiguous = brute_force.merge(target, second, SPEC, NOW, literal=True, step="load")
+    assert_same_rows(table.table.read(), brute_force.project(expected, list(target[0])))
+    assert_same_rows(table.ambiguous.read().drop("merge_no"), brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
+    assert table.late.read().count() == len(first)
+
+
+def test_small_batch_writes_only_the_rows_of_its_keys(spark, store):
+    source = frame_of(spark, [{"k": 97 * n, "a": 1, "load": 1, "seq": n} for n in range(1000)], SOURCE)
+    target = spark.range(100_000).selectExpr("int(id) AS k").to(frame_of(spark, [], TARGET).schema)
+    table = MergedTable(target, source.schema, store, SPEC, "load")
+    table.merge(source)
+    assert (table.table.base.version(), table.table.changes.read().count()) == (0, 1000)
+    assert_same_rows(table.table.read().groupBy("a").count(), [(1, 1000), (None, 99_000)])
 
 
 def test_purge_follows_only_a_committed_merge(spark, store):
-    raw, target = StoredTable(spark, f"{store}/raw", SOURCE), merged_table(spark, [], store, literal=True)
-    step = merge_then_purge(raw, target, f"{store}/checkpoint")
-    raw.append(frame_of(spark, [{"k": 1, "load": 1, "seq": 1}], SOURCE))
+    raw, target = LoadTable(spark, f"{store}/raw", SOURCE, "load"), merged_table(spark, [], store, literal=True)
+    step = merge_then_purge(raw, target)
+    raw.append(frame_of(spark, [{"k": 1, "seq": 1}], SOURCE), 1)
 
-    with failing(target.table, "replace"):
+    with failing(target.table, "put"):
         step.run_once()
     assert (raw.read().count(), target.table.read().count()) == (1, 0)
 
+    with failing(target.steps, "append"):
+        step.run_once()
+    raw.append(frame_of(spark, [{"k": 2, "seq": 2}], SOURCE), 2)
     with failing(raw, "truncate"):
         step.run_once()
-    assert (raw.read().count(), target.table.read().count()) == (1, 1)
+    assert (raw.read().count(), target.table.read().count()) == (2, 2)
 
     for _ in range(2):
         step.run_once()
-    assert (raw.read().count(), target.table.read().count(), target.table.version()) == (0, 1, 2)
+    assert (raw.read().count(), target.table.read().count(), target.history.read().count()) == (0, 2, 2)
     assert raw.read().schema == raw.schema
 
 
 def test_load_that_arrives_during_a_merge_is_not_purged(spark, store):
-    raw, target = StoredTable(spark, f"{store}/raw", SOURCE), merged_table(spark, [], store)
-    raw.append(frame_of(spark, [{"k": 1, "load": 1, "seq": 1}], SOURCE))
-    late = frame_of(spark, [{"k": 2, "load": 2, "seq": 2}], SOURCE)
-    merge_then_purge(raw, target, f"{store}/checkpoint", lambda _: raw.append(late)).run_once()
+    raw, target = LoadTable(spark, f"{store}/raw", SOURCE, "load"), merged_table(spark, [], store)
+    raw.append(frame_of(spark, [{"k": 1, "seq": 1}], SOURCE), 1)
+    late = frame_of(spark, [{"k": 2, "seq": 2}], SOURCE)
+    merge_then_purge(raw, target, lambda _: raw.append(late, 2)).run_once()
     assert rows_of(raw.read().select("load")) == [(2,)]
-    merge_then_purge(raw, target, f"{store}/checkpoint").run_once()
+    merge_then_purge(raw, target).run_once()
     assert_same_rows(target.table.read().select("k"), [(1,), (2,)])

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,103 +8,96 @@ from pyspark.sql import functions as F
 
 from headrace.session import materialize, scratch_space, shared_folder
 from headrace.sources import tables
-from headrace.sources.filesystem import Folder
-from headrace.sources.tables import BucketedTable, Position, StoredTable, save_table
+from headrace.sources.tables import LoadTable, ReplacedTable, declare_table, insert, open_table, save_table, table_name
+from headrace.streaming.upserts import KeyedTable
 from tests.support import assert_same_rows, frame_of, rows_of
 
+LOADS = "id bigint, load_id bigint"
 
-def data_folders(store):
-    return set(Path(store, "data").iterdir())
 
+def partitions(path):
+    return sorted(folder.name for folder in Path(path).glob("[a-z]*=*"))
 
-def test_failed_write_leaves_the_table_as_it_was(spark, store):
-    table = StoredTable(spark, store, "id bigint")
-    table.append(spark.range(3))
-    failing = F.when(F.col("id") == 5, F.raise_error("lost")).otherwise(F.col("id"))
-    with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(8).withColumn("id", failing))
-    assert_same_rows(StoredTable(spark, store).read(), [(0,), (1,), (2,)])
 
+def test_failed_write_leaves_a_table_as_it_was(spark, store):
+    failing = spark.range(8).withColumn("id", F.when(F.col("id") == 5, F.raise_error("lost")).otherwise(F.col("id")))
+    loads = LoadTable(spark, f"{store}/loads", LOADS)
+    loads.append(save_table(spark.range(2), f"{store}/whole"), 1)
+    for write in (lambda: save_table(failing, f"{store}/whole"), lambda: loads.append(failing, 2)):
+        with pytest.raises(Exception, match="lost"):
+            write()
+    assert_same_rows(open_table(spark, f"{store}/whole"), [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(loads.path), [(0, 1), (1, 1)])
 
-def test_table_can_be_replaced_from_itself_while_it_is_read(spark, store):
-    before = save_table(spark.range(2), store)
-    after = save_table(before.selectExpr("string(id + 10) AS label"), store)
+
+def test_table_can_be_replaced_from_itself_while_it_is_read(spark, tmp_path):
+    path = str(tmp_path / "o'clock table")
+    before = save_table(spark.range(2), path)
+    after = save_table(before.selectExpr("string(id + 10) AS label"), path)
     assert_same_rows(before, [(0,), (1,)])
-    assert_same_rows(after, [("10",), ("11",)])
-    assert StoredTable(spark, store).schema.names == ["label"]
+    for stored in (after, spark.table(table_name(path)), open_table(spark, path)):
+        assert (stored.columns, sorted(rows_of(stored))) == (["label"], [("10",), ("11",)])
 
 
-def test_position_is_taken_once_even_after_reopening_and_truncating(spark, store):
-    for number in (0, 0, 1, 0):
-        StoredTable(spark, store, "id bigint").append(spark.range(1), Position("feed", number))
-    table = StoredTable(spark, store)
-    assert table.read().count() == 2
+def test_load_is_taken_once_even_after_reopening_and_truncating(spark, store):
+    for load in (0, 0, 1, 0):
+        LoadTable(spark, store, LOADS).append(spark.range(1), load)
+    table = LoadTable(spark, store, LOADS)
+    table.append(spark.range(0), 2)
+    assert partitions(store) == ["load_id=0", "load_id=1"] and table.read().count() == 2
     table.truncate()
-    table.append(spark.range(1), Position("feed", 1))
-    table.append(spark.range(7, 8), Position("other feed", 1))
-    assert rows_of(table.read()) == [(7,)]
+    table.append(spark.range(1), 1)
+    table.append(spark.range(7, 8), 2)
+    assert rows_of(table.read()) == [(7, 2)]
 
 
 def test_insert_binds_by_position_and_fills_defaults(spark, store):
-    table = StoredTable(spark, store, "a bigint, b bigint, note string, rest int", defaults={"note": F.lit("new")})
-    table.insert(spark.range(1, 2), [F.col("id") * 2, "id"], ["b", "a"])
-    assert rows_of(table.read()) == [(1, 2, "new", None)]
-    with pytest.raises(ValueError, match="no columns"):
-        table.insert(spark.range(1), ["id"], ["c"])
-    with pytest.raises(ValueError, match="shorter"):
-        table.insert(spark.range(1), ["id"])
-
-
-def test_parts_are_replaced_on_their_own(spark, store):
-    def days(*values):
-        return frame_of(spark, [(value,) for value in values], "day date")
-
-    table = StoredTable(spark, store, "day date", part=F.trunc("day", "month"))
-    table.append(days(date(2024, 1, 5), date(2024, 2, 5), None))
-    new = days(date(2024, 2, 9), date(2024, 3, 9))
-    assert table.parts_of(new) == {"2024-02-01"}
-    table.replace(new, parts=table.parts_of(new))
-    assert_same_rows(table.read(), days(date(2024, 1, 5), date(2024, 2, 9), date(2024, 3, 9), None))
-
+    table = declare_table(spark, store, "a bigint, b bigint, note string DEFAULT 'new', rest int")
+    insert(spark.range(1, 2).selectExpr("id * 2", "id"), table, ["b", "a"])
+    assert rows_of(spark.read.parquet(store)) == [(1, 2, "new", None)]
 
-def test_key_finds_its_bucket_whatever_its_integer_type(spark, store):
-    table = BucketedTable(spark, store, "id bigint", ["id"], buckets=8)
-    table.append(spark.range(200))
-    for key in range(4):
-        assert (key,) in rows_of(table.read(table.parts_of(frame_of(spark, [(key,)], "id int"))))
 
-
-def test_only_folders_written_in_this_run_are_deleted(spark, store):
-    save_table(spark.range(1), store)
-    earlier, table = data_folders(store), StoredTable(spark, store)
-    table.append(spark.range(1))
-    table.truncate()
-    assert table.read().isEmpty()
-    assert data_folders(store) == earlier == set(map(Path, table.unlisted_folders()))
+def test_only_partitions_written_in_this_run_are_deleted(spark, store):
+    LoadTable(spark, store, LOADS).append(spark.range(1), 1)
+    table = LoadTable(spark, store, LOADS)
+    table.append(spark.range(1), 2)
+    assert table.truncate() == [f"{store}/load_id=1"]
+    assert table.read().isEmpty() and partitions(store) == ["load_id=1"]
 
 
-def test_long_run_frees_what_it_has_replaced_and_readers_keep_up(spark, store, monkeypatch):
+def test_long_run_frees_the_versions_that_it_has_replaced(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    save_table(spark.range(1), store)
-    writer, readers = StoredTable(spark, store), []
-    for rows in range(2, 7):
-        readers.append(StoredTable(spark, store))
-        writer.replace(spark.range(rows))
-    assert [reader.read().count() for reader in readers] == [6] * 5
-    assert len(data_folders(store)) == 2
-    assert sorted(int(file.stem) for file in Path(store, "commits").glob("*.json")) == [1, 6]
+    for _ in range(2):
+        save_table(spark.range(1), store)
+    table = ReplacedTable(spark, store, "id bigint")
+    for rows in range(2, 5):
+        table.replace(spark.range(rows))
+    assert open_table(spark, store).count() == 4 and partitions(store) == ["version=0", "version=1", "version=4"]
 
 
-def test_second_writer_cannot_take_the_same_commit(spark, store):
-    Folder(spark, store).publish_text("commit", "first")
+def test_second_writer_cannot_take_the_same_version(spark, store):
+    save_table(spark.range(1), store)
     with pytest.raises(FileExistsError):
-        Folder(spark, store).publish_text("commit", "second")
-    assert Folder(spark, store).read_text("commit") == "first"
+        ReplacedTable(spark, store, "id bigint").replace(spark.range(2), version=0)
+    assert open_table(spark, store).count() == 1
 
 
 def test_opening_a_missing_table_fails(spark, store):
     with pytest.raises(FileNotFoundError):
-        StoredTable(spark, store)
+        open_table(spark, store)
+
+
+def test_upserts_replace_the_rows_of_their_keys_before_and_after_folding(spark, store):
+    batches = [[(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (3, "f")], [], [(None, "g"), (3, "h")], [(4, "i")]]
+    expected = []
+    for number, rows in enumerate(batches):
+        table = KeyedTable(spark, store, "k bigint, v string", ["k"], fold_batches=3, fold_share=99)
+        table.put(frame_of(spark, rows, "k int, v string"), number)
+        expected = [row for row in expected if row[0] not in dict(rows)] + rows
+        assert_same_rows(spark.table(table_name(store)), expected)
+    table.put(frame_of(spark, batches[1], "k int, v string"), 1)
+    assert_same_rows(spark.read.parquet(f"{store}/base/version=4"), expected)
+    assert_same_rows(table.matching(table.read(), frame_of(spark, [(None,), (3,)], "k int")), batches[3])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
