@@ -1,8 +1,9 @@
 """Strict reading of CSV files that are held as bytes, with a verdict for every line.
 
 Spark's CSV source picks a codec by file extension, numbers no lines and cannot say why it refused
-one. Here Python only unpacks a file and cuts it into blocks of whole lines. The blocks are shuffled,
-which spreads a huge file over the cluster, and Spark expressions split and type them.
+one. Here Python only unpacks a file and cuts it into blocks of whole lines, and Spark expressions split
+and type them. Only the blocks of large or repeatedly listed files are shuffled, which spreads the former
+over the cluster and drops the copies of the latter.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import io
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +22,20 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 from headrace.functions.numbers import to_decimal
 from headrace.functions.times import parse_date
 from headrace.operators.evaluation import computed_once, spread
+from headrace.operators.joins import split_repeated
 from headrace.operators.python_rows import expand_rows
 
 GZIP_MAGIC = b"\x1f\x8b"
-BLOCK_BYTES = 256 * 1024
+BLOCK_BYTES, HELD_BLOCKS = 256 * 1024, 256
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 ACCEPTED, HEADER = "accepted", "header"
 BAD_FILE, BAD_FIELDS, BAD_NUMBER, BAD_DATE = "file", "fields", "number", "date"
 
-# A field and its comma, directly after the field before. A quote is special only at a field's start.
-FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|),'
-
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns of a file that has one header line. They bind by position.
+    """The columns of a file, which bind by position, and the lines to skip above them.
 
     Types can be string, date, decimal and the integers. Numbers are plain decimals, fitted to their
     column's scale. An empty field is null, nothing is trimmed and no field spans lines.
@@ -42,13 +43,19 @@ class CsvLayout:
 
     schema: str
     date_formats: Sequence[str] = ("yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy")
+    delimiter: str = ","
+    header_lines: int = 1
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n' or self.header_lines < 0:
+            raise ValueError("A delimiter is one character but a quote or line end, and header lines are 0 or more.")
 
 
 def read_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Read each ``file_id`` once from its ``file_bytes``, which may be gzipped.
+    """Read each ``file_id`` once from its ``size_bytes`` of ``file_bytes``, which may be gzipped.
 
     Returns ``file_id``, ``file_name``, ``line_no``, ``status``, the ``raw_line`` of a rejected line
-    and the struct ``fields`` of an accepted one. Every file gives at least one row: its header, or
+    and the struct ``fields`` of an accepted one. Every file gives at least one row: its first line, or
     line 0 with status ``file`` if it cannot be wholly unpacked and decoded.
     """
     columns = StructType.fromDDL(layout.schema)
@@ -56,9 +63,9 @@ def read_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
         _typed(F.get("texts", place), column.dataType, layout).alias(column.name)
         for place, column in enumerate(columns)
     ]
-    split = computed_once(_numbered_lines(files), texts=_split_fields(F.col("line")))
+    split = computed_once(_numbered_lines(files), texts=_split_fields(F.col("line"), layout.delimiter))
     typed = computed_once(split, fields=F.struct(*fields))
-    return computed_once(typed, status=_status(columns)).select(
+    return computed_once(typed, status=_status(columns, layout.header_lines)).select(
         "file_id",
         "file_name",
         "line_no",
@@ -92,10 +99,14 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """Each file's first line and its other lines that are not empty, or line 0 for a bad file."""
     names, block = ["file_id", "file_name"], "start bigint, text string"
-    blocks = expand_rows(files, text_blocks, ["file_bytes"], block, keep=names, batch_rows=500)
+    shuffled, others = (
+        expand_rows(some, text_blocks, ["file_bytes"], block, keep=names, batch_rows=500)
+        for some in split_repeated(files, "file_id", also=F.col("size_bytes") > LARGE_FILE_BYTES)
+    )
     lines = F.posexplode_outer(F.split("text", "\r?\n")).alias("place", "line")
     return (
-        spread(blocks.dropDuplicates(["file_id", "start"]))
+        spread(others)
+        .union(shuffled.dropDuplicates(["file_id", "start"]))
         .select(*names, "start", lines)
         .select(*names, (F.col("start") + F.coalesce("place", F.lit(0))).alias("line_no"), "line")
         .where((F.col("line") != "") | (F.col("line_no") <= 1))
@@ -105,15 +116,15 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
 def text_blocks(content: bytes) -> Iterable[tuple[int, str | None]]:
     """Blocks of whole lines, each with its first line's number; ``(0, None)`` for a bad file.
 
-    A long file is read through once to check it, so that no more than a block is ever held.
+    A file of over 64 MiB of text is read through once to check it, so that no more is ever held.
     """
     try:
         blocks = _read_blocks(content)
-        first = next(blocks, (1, ""))
+        held = list(islice(blocks, HELD_BLOCKS))
         further = sum(1 for _ in blocks)
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
         return [(0, None)]
-    return _read_blocks(content) if further else [first]
+    return _read_blocks(content) if further else held or [(1, "")]
 
 
 def _read_blocks(content: bytes) -> Iterator[tuple[int, str]]:
@@ -122,20 +133,24 @@ def _read_blocks(content: bytes) -> Iterator[tuple[int, str]]:
         stream = gzip.GzipFile(fileobj=stream)
     line_no = 1
     while block := stream.read(BLOCK_BYTES) + stream.readline():
-        yield line_no, block.decode()
+        yield line_no, block.decode("utf-8-sig" if line_no == 1 else "utf-8")
         line_no += block.count(b"\n")
 
 
-def _split_fields(line: Column) -> Column:
+def _split_fields(line: Column, delimiter: str) -> Column:
     """The unquoted fields of a line; null if a quote is left open."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(F.array_join(fields, ",") == line, F.transform(fields, unquote))
+    # A field and its delimiter, directly after the field before. A quote is special only at a field's start.
+    end = rf"\x{{{ord(delimiter):x}}}"
+    field = rf'\G("[^"]*+(?:""[^"]*+)*+"|[^{end}"][^{end}]*+|){end}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), 1)
+    # Java splits much faster at a pattern that is plainly one character.
+    plain = F.when(~line.contains('"'), F.split(line, delimiter if delimiter.isalnum() else f"\\{delimiter}"))
+    return plain.when(F.array_join(fields, delimiter) == line, F.transform(fields, unquote))
 
 
 def _typed(text: Column, data_type: DataType, layout: CsvLayout) -> Column:
@@ -150,7 +165,7 @@ def _typed(text: Column, data_type: DataType, layout: CsvLayout) -> Column:
     raise ValueError(f"A CSV column cannot have the type {data_type.simpleString()}.")
 
 
-def _status(columns: StructType) -> Column:
+def _status(columns: StructType, header_lines: int) -> Column:
     unfit = {BAD_NUMBER: F.lit(False), BAD_DATE: F.lit(False)}
     for place, column in enumerate(columns):
         if not isinstance(column.dataType, StringType):
@@ -158,7 +173,7 @@ def _status(columns: StructType) -> Column:
             unfit[reason] |= (F.get("texts", place) != "") & F.col("fields")[column.name].isNull()
     return (
         F.when(F.col("line_no") == 0, BAD_FILE)
-        .when(F.col("line_no") == 1, HEADER)
+        .when((F.col("line_no") <= header_lines) | (F.col("line") == ""), HEADER)
         .when(~F.array_size("texts").eqNullSafe(len(columns)), BAD_FIELDS)
         .when(unfit[BAD_NUMBER], BAD_NUMBER)
         .when(unfit[BAD_DATE], BAD_DATE)

@@ -1,33 +1,90 @@
-"""Folders of files on storage that Spark can reach, as tables.
+"""Folders of files as tables, listed and read by the executors.
 
-Rows have ``relative_path``, ``size_bytes``, ``modified_at`` and ``file_bytes``. The bytes are read
-only if they are selected. As always in Spark, empty files and names that start with ``.`` or ``_``
-are passed over.
+Rows have ``relative_path``, ``size_bytes``, ``modified_at`` and ``file_bytes``. The bytes are read only
+if they are selected. Unlike Spark's own file sources, these list empty files and hidden names too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import nullcontext
+from datetime import timezone
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.text import base_name, join_path, matches_whole
-from headrace.functions.times import utc_wall_clock
-from headrace.sources.datasets import ANY_FILE_AGE
-from headrace.sources.filesystem import Folder
+from headrace.operators.python_rows import expand_rows
+from headrace.session import materialize
+from headrace.sources.datasets import literal_rows
+from headrace.sources.filesystem import Folder, task_file_system
+from headrace.sources.tables import LoadTable
+
+LISTING_SCHEMA = "relative_path string, size_bytes bigint, modified_at timestamp_ntz"
+TASK_BYTES = 64 * 1024 * 1024
+
+
+def list_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
+    """The files now under ``root``, at any depth, whose whole relative path matches ``pattern``.
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+    The tree is walked level by level, with each level's folders dealt out to all cores.
+    """
+    uri, cores = Folder(spark, root).uri(), spark.sparkContext.defaultParallelism
+    folders, files = literal_rows(spark, [("",)], "folder string"), None
+    while files is None or not folders.isEmpty():
+        entries = expand_rows(
+            folders if files is None else folders.repartition(cores, "folder"),
+            _list_entries,
+            ["folder"],
+            f"{LISTING_SCHEMA}, is_folder boolean",
+            connect=lambda: nullcontext(task_file_system(uri)),
+        )
+        entries = materialize(entries, "listing")
+        folders = entries.where("is_folder").select(F.concat("relative_path", F.lit("/")).alias("folder"))
+        found = entries.where(~F.col("is_folder")).drop("is_folder")
+        files = found if files is None else files.union(found)
+    return files.where(matches_whole(F.col("relative_path"), pattern))
 
 
 def read_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
-    """The files now under ``root``, at any depth, whose whole relative path matches ``pattern``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _describe(files, root, pattern)
+    """``list_folder`` with each file's bytes."""
+    return with_bytes(list_folder(spark, root, pattern), root, "relative_path")
+
+
+def with_bytes(files: DataFrame, root: str, path: str) -> DataFrame:
+    """Add the ``file_bytes`` at each ``path`` under ``root``. The files are dealt out to tasks by their total size."""
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, (files.agg(F.sum("size_bytes")).first()[0] or 0) // TASK_BYTES)
+    return files.repartition(tasks, path).withColumn("file_bytes", _content(Folder(spark, root).uri(), F.col(path)))
+
+
+class FolderWatch:
+    """A directory table of ``root`` in ``table``, to which each ``poll`` adds the files under new paths."""
 
+    def __init__(self, spark: SparkSession, root: str, path: str, pattern: str = ".*") -> None:
+        self._spark, self._root, self._pattern = spark, root, pattern
+        self.table = LoadTable(spark, path, f"{LISTING_SCHEMA}, poll_no bigint", "poll_no")
 
-def stream_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
-    """Like ``read_folder``, followed by each file that arrives under a new path."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_FILE_AGE)
-    return _describe(reader.option("recursiveFileLookup", True).load(root), root, pattern)
+    def poll(self) -> None:
+        """List the folder once."""
+        listing = list_folder(self._spark, self._root, self._pattern)
+        self.table.append(listing.join(self.table.read(), "relative_path", "left_anti"), self.table.last() + 1)
+
+    def stream(self) -> DataFrame:
+        """The files of all polls so far with their bytes, followed by those of each later poll."""
+        uri, cores = Folder(self._spark, self._root).uri(), self._spark.sparkContext.defaultParallelism
+        listed = self.table.stream().repartition(cores, "relative_path")
+        return expand_rows(
+            listed,
+            lambda place, path: [(_read(place, path),)],
+            ["relative_path"],
+            "file_bytes binary",
+            keep=listed.columns,
+            connect=lambda: nullcontext(task_file_system(uri)),
+            batch_rows=100,
+        )
 
 
 def with_urls(files: DataFrame, root_url: str) -> DataFrame:
@@ -42,11 +99,25 @@ def with_version_ids(files: DataFrame) -> DataFrame:
     return files.withColumns({"file_id": version, "file_name": base_name(F.col("relative_path"))})
 
 
-def _describe(files: DataFrame, root: str, pattern: str) -> DataFrame:
-    prefix = Folder(files.sparkSession, root).qualified_path().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("relative_path"),
-        F.col("length").alias("size_bytes"),
-        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    ).where(matches_whole(F.col("relative_path"), pattern))
+def _list_entries(place: tuple[FileSystem, str], folder: str) -> Iterator[tuple]:
+    files, root = place
+    for entry in files.get_file_info(FileSelector(f"{root}/{folder}")):
+        if entry.type in (FileType.File, FileType.Directory):
+            modified_at = entry.mtime and entry.mtime.astimezone(timezone.utc).replace(tzinfo=None)
+            yield folder + entry.base_name, entry.size, modified_at, not entry.is_file
+
+
+def _read(place: tuple[FileSystem, str], path: str) -> bytes:
+    files, root = place
+    with files.open_input_file(f"{root}/{path}") as stream:
+        return stream.read()
+
+
+def _content(uri: str, path: Column) -> Column:
+    """Being a column, this is pruned when it is not selected, and filters are pushed below it."""
+
+    def read(paths: pa.Array) -> pa.Array:
+        place = task_file_system(uri)
+        return pa.array([_read(place, name) for name in paths.to_pylist()], pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import hashlib
-import re
+import logging
 import threading
 import uuid
 from contextlib import nullcontext, suppress
 from functools import partial
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.text import matches_whole
+from headrace.operators.joins import lookup_join, sized, without_copies
 from headrace.operators.latest import latest_per_key
 from headrace.operators.python_rows import expand_rows
-from headrace.sources.filesystem import Folder
-from headrace.sources.tables import StoredTable
+from headrace.sources.filesystem import Folder, task_file_system
+from headrace.sources.folders import with_bytes
+from headrace.sources.tables import LoadTable
 
-ADDED, REPLACED, UNCHANGED, REMOVED = "added", "replaced", "unchanged", "removed"
+log = logging.getLogger(__name__)
+
+ADDED, REPLACED, UNCHANGED, REMOVED, RETAINED = "added", "replaced", "unchanged", "removed", "retained"
 COPY_SCHEMA = "location string, byte_count bigint, content_md5 string"
 LOG_SCHEMA = f"""staged_path string, file_id bigint, file_name string, modified_at timestamp_ntz,
     {COPY_SCHEMA}, outcome string, change_no bigint"""
@@ -30,83 +33,91 @@ MAX_NAME_LENGTH = 200
 class Stage:
     """Staged files under ``path``, and a ``log`` of what happened to each.
 
-    The log says which files are staged and at which ``location``, so the stage is never listed and
-    empty files are not overlooked. Each task attempt writes to a folder of its own, and its files
-    count only once the log is committed, so lost or repeated tasks do no harm.
+    The log says which files are staged and at which ``location``. Each task attempt writes to a folder
+    of its own, and its files count only once they are logged, so lost or repeated tasks do no harm.
 
-    Replacing or purging a file deletes its bytes if this object wrote them. A copy from an earlier
-    run leaves the stage just the same, but stays on disk for the storage's retention rules; the
-    log has its location.
+    Replacing or purging a file deletes its bytes if this object wrote them, and only then is it logged
+    as ``removed``. A copy from an earlier run is logged as ``retained`` instead: it has left the stage,
+    but stays at its location for the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         home = Folder(spark, path)
-        self.log = StoredTable(spark, f"{path}/log", LOG_SCHEMA)
-        self._connect = partial(_StageFiles.open, home.uri(), home.new_child("files").name)
+        own_folder = home.new_child("files").name
+        self.path, self.log = home.path, LoadTable(spark, f"{path}/log", LOG_SCHEMA, "change_no")
+        self._connect = partial(_StageFiles.open, home.uri(), own_folder)
+        self._is_own = F.col("location").startswith(f"{own_folder}/")
         self._lock = threading.Lock()
 
     def files(self) -> DataFrame:
         """The latest log row of every file that is staged now."""
-        latest = latest_per_key(self.log.read(), ["staged_path"], ["change_no"])
-        return latest.where(F.col("outcome") != REMOVED)
+        is_staged = ~F.col("outcome").isin(REMOVED, RETAINED)
+        return latest_per_key(self.log.read(), ["staged_path"], ["change_no", is_staged]).where(is_staged)
+
+    def retained(self) -> DataFrame:
+        """The log rows of the copies that have left the stage but not the disk."""
+        return self.log.read().where(F.col("outcome") == RETAINED)
 
     def put(self, files: DataFrame, folder: str, *, keep_versions: bool = False) -> DataFrame:
         """Stage ``files`` as ``folder/file_name`` and return their log rows.
 
         The highest ``file_id`` of a name replaces what is staged under it. With ``keep_versions``,
-        every version is staged, as ``folder/file_name@file_id``.
+        every version is staged, as ``folder/file_name@file_id``. Versions are chosen without their bytes.
         """
         name = F.concat_ws("@", "file_name", "file_id") if keep_versions else F.col("file_name")
-        path = F.concat(F.lit(f"{folder}/"), name).alias("staged_path")
-        versions = files.select(path, "file_id", "file_name", "modified_at", "file_bytes")
+        versions = files.groupBy(F.concat(F.lit(f"{folder}/"), name).alias("staged_path"))
         same = F.col("old.file_id") == F.col("file_id")
-        outcome = F.when(same, UNCHANGED).when(~same, REPLACED).otherwise(ADDED)
-        write_to = {"folder": F.lit(folder), "name": name, "existing": F.when(same, F.col("old.location"))}
+        outcome = F.when(same, UNCHANGED).when(~same, REPLACED).otherwise(ADDED).alias("outcome")
         with self._lock:
-            before, had_files = self.files(), bool(self.log.parts())
-            planned = (
-                latest_per_key(versions, ["staged_path"], ["file_id"])
-                .join(before.select("staged_path", F.struct("file_id", "location").alias("old")), "staged_path", "left")
-                .withColumns({"outcome": outcome, **write_to})
-                .drop("old")
-            )
-            inputs = [*write_to, "file_bytes"]
-            logged = self._record(expand_rows(planned, _StageFiles.write, inputs, COPY_SCHEMA, connect=self._connect))
-            if had_files:
-                self._delete(before.join(logged.where(F.col("outcome") == REPLACED), "staged_path", "left_semi"))
-            return logged
+            before, had_files = self.files(), bool(self.log.loads())
+            chosen = versions.agg(F.max("file_id").alias("file_id"))
+            chosen = sized(chosen.join(before.select("staged_path", F.struct("*").alias("old")), "staged_path", "left"))
+            plans = chosen.select("staged_path", "file_id", outcome, F.when(same, F.col("old.location")).alias("existing"))
+            contents = without_copies(files.select("file_id", "file_name", "modified_at", "file_bytes"), "file_id")
+            planned = lookup_join(contents, plans, ["file_id"], "inner").withColumns({"folder": F.lit(folder), "name": name})
+            inputs = ["folder", "name", "existing", "file_bytes"]
+            copies = expand_rows(planned, _StageFiles.write, inputs, COPY_SCHEMA, connect=self._connect)
+            if not had_files:
+                return self._record(copies)
+            logged = self._record(copies.unionByName(self._leaving(chosen.where(~same).select("old.*"))))
+            self._free(logged)
+            return logged.where(~F.col("outcome").isin(REMOVED, RETAINED))
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add the staged ``file_bytes`` to log rows, which are first dealt out to all cores."""
-        spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "staged_path")
-        return expand_rows(
-            spread, _StageFiles.read, ["location"], "file_bytes binary", connect=self._connect, batch_rows=100
-        )
+        """Add the staged ``file_bytes`` and their ``size_bytes`` to log rows."""
+        return with_bytes(files.withColumn("size_bytes", F.col("byte_count")), self.path, "location")
 
     def purge(self, loaded: DataFrame, pattern: str = ".*") -> DataFrame:
-        """Remove the files whose ``file_id`` is in ``loaded`` and whose whole path matches ``pattern``."""
+        """Take out the files whose ``file_id`` is in ``loaded`` and whose whole path matches ``pattern``.
+
+        Returns their log rows, whose outcome is ``removed`` or ``retained``.
+        """
         with self._lock:
             matching = self.files().where(matches_whole(F.col("staged_path"), pattern))
-            chosen = matching.join(loaded.select("file_id").distinct(), "file_id", "left_semi")
-            removed = self._record(chosen.withColumn("outcome", F.lit(REMOVED)))
-            self._delete(removed)
-            return removed
+            logged = self._record(self._leaving(matching.join(loaded.select("file_id"), "file_id", "left_semi")))
+            self._free(logged)
+            return logged
+
+    def _leaving(self, files: DataFrame) -> DataFrame:
+        return files.drop("change_no").withColumn("outcome", F.when(self._is_own, REMOVED).otherwise(RETAINED))
 
     def _record(self, rows: DataFrame) -> DataFrame:
-        version = self.log.version()
-        self.log.append(rows.withColumn("change_no", F.lit(version + 1)))
-        return self.log.read_written(version, version + 1)
+        change_no = self.log.last() + 1
+        self.log.append(rows, change_no)
+        return self.log.read(change_no - 1, change_no)
 
-    def _delete(self, files: DataFrame) -> None:
-        done = expand_rows(files, _StageFiles.delete, ["location"], "done boolean", keep=[], connect=self._connect)
-        done.write.format("noop").mode("append").save()
+    def _free(self, logged: DataFrame) -> None:
+        leaving = logged.where(F.col("outcome").isin(REMOVED, RETAINED))
+        stay = expand_rows(leaving, _StageFiles.delete, ["location"], "stays boolean", keep=[], connect=self._connect)
+        if retained := stay.count():
+            log.warning("%d copies of earlier runs are retained on disk; %s has their locations.", retained, self.log.path)
 
 
 class _StageFiles:
     """One task's access to the stage."""
 
     def __init__(self, uri: str, own_folder: str) -> None:
-        self._files, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        self._files, self._root = task_file_system(uri)
         self._own_folder = own_folder
         self._task_folder = f"{own_folder}/{uuid.uuid4().hex}"
         self._created: set[str] = set()
@@ -126,15 +137,13 @@ class _StageFiles:
                 stream.write(content)
         return [(location, len(content), hashlib.md5(content, usedforsecurity=False).hexdigest())]
 
-    def read(self, location: str) -> list[tuple]:
-        with self._files.open_input_file(f"{self._root}/{location}") as stream:
-            return [(stream.read(),)]
-
     def delete(self, location: str) -> list[tuple]:
-        if location.startswith(f"{self._own_folder}/") and ".." not in location.split("/"):
-            # An earlier attempt of this task may have got here first.
-            with suppress(FileNotFoundError):
-                self._files.delete_file(f"{self._root}/{location}")
+        """Delete a copy of this run. Gives a row for any other."""
+        if not location.startswith(f"{self._own_folder}/") or ".." in location.split("/"):
+            return [(True,)]
+        # An earlier attempt of this task may have got here first.
+        with suppress(FileNotFoundError):
+            self._files.delete_file(f"{self._root}/{location}")
         return []
 
 

@@ -2,10 +2,8 @@ from __future__ import annotations
 
 import os
 import sys
-from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
-from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
@@ -13,8 +11,8 @@ from pyspark import TaskContext
 
 from headrace.plans.files import listings, sql
 from headrace.plans.inputs import SFTP_FILES
-from headrace.sources.folders import read_folder, stream_folder, with_urls
-from headrace.sources.sftp import SftpServer, mirror_folder
+from headrace.sources.folders import FolderWatch, read_folder, with_urls
+from headrace.sources.sftp import SftpServer, mirror_folder, sightings_table
 from headrace.sources.stage import Stage, _StageFiles
 from headrace.streaming.sinks import AppendedTable
 from tests.support import (
@@ -23,8 +21,10 @@ from tests.support import (
     each_job,
     final_plan,
     frame_of,
+    local_server,
     rows_of,
     settings,
+    shuffled_bytes,
     sql_rows,
 )
 
@@ -118,38 +118,35 @@ def test_purge_deletes_only_loaded_matching_files(spark, store):
     assert on_disk(store) == [b"2", b"3"]
 
 
-def test_files_of_an_earlier_run_leave_the_stage_but_not_the_disk(spark, store):
-    staged = Stage(spark, store).put(remote(spark, (1, "a", b"1")), "in")
+def test_files_of_an_earlier_run_are_logged_as_retained(spark, store):
+    staged = Stage(spark, store).put(remote(spark, (1, "a", b"1"), (2, "b", b"2")), "in")
     later = Stage(spark, store)
-    (removed,) = later.purge(staged).collect()
-    assert later.files().isEmpty()
-    assert Path(store, removed.location).read_bytes() == b"1"
+    later.put(remote(spark, (3, "b", b"3")), "in")
+    assert rows_of(later.purge(staged).select("file_id", "outcome")) == [(1, "retained")]
+    assert rows_of(later.files().select("file_id")) == [(3,)]
+    assert sorted(Path(store, row.location).read_bytes() for row in later.retained().collect()) == [b"1", b"2"]
 
 
-def test_mirror_downloads_each_version_once(spark, tmp_path, store):
-    def entries(folder):
-        for entry in os.scandir(folder):
-            info = entry.stat()
-            yield SimpleNamespace(
-                filename=entry.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=info.st_mtime
-            )
+def test_files_that_are_listed_once_are_staged_without_a_shuffle(spark, inbox, store):
+    inbox.add(SFTP_FILES, [{"file_id": n, "file_name": str(n % 4), "file_bytes": os.urandom(100_000)} for n in range(8)])
+    assert shuffled_bytes(spark, lambda: Stage(spark, store).put(SFTP_FILES.read(spark, inbox.path), "in")) < 20_000
+    assert len(on_disk(store)) == 4
 
-    def connect():
-        return nullcontext(SimpleNamespace(listdir_iter=entries, open=open))
 
+def test_mirror_downloads_each_version_once(spark, tmp_path, store):
     server = tmp_path / "server"
     (server / "opp_folder").mkdir(parents=True)
     for changes in ({"opp_a": b"1", "my_opp": b"", "notes": b"n"}, {}, {"opp_a": b"22"}):
         for name, content in changes.items():
             (server / name).write_bytes(content)
             os.utime(server / name, (60, 60))
-        mirror_folder(spark, connect, str(server), "opp", store, connections=2)
+        mirror_folder(local_server(spark, server), "/", "opp", sightings_table(spark, store))
     assert_same_rows(
-        spark.read.schema(SFTP_FILES.schema).parquet(store).select("file_id", "file_name", "file_bytes"),
+        spark.read.parquet(store).select("file_id", "file_name", "file_bytes"),
         [(1, "my_opp", b""), (2, "opp_a", b"1"), (3, "opp_a", b"22")],
     )
     with pytest.raises(Exception, match="nowhere' does not exist"):
-        mirror_folder(spark, connect, str(tmp_path / "nowhere"), "opp", store)
+        mirror_folder(local_server(spark, server), "/nowhere", "opp", sightings_table(spark, store))
 
 
 def test_server_checks_the_host_and_keeps_its_key_in_memory(monkeypatch):
@@ -167,12 +164,16 @@ def test_server_checks_the_host_and_keeps_its_key_in_memory(monkeypatch):
 def test_folder_is_read_and_streamed(spark, tmp_path, store):
     root = tmp_path / "my files"
     (root / "x=1").mkdir(parents=True)
-    arrivals = AppendedTable(stream_folder(spark, str(root), r".*\.pdf"), f"{store}/files", f"{store}/checkpoint")
-    for name in ("a b.pdf", "x=1/é.pdf", "a.pdf.bak"):
-        (root / name).write_bytes(b"12")
-        os.utime(root / name, (1710037800, 1710037800))
+    watch = FolderWatch(spark, str(root), f"{store}/directory", r".*\.pdf")
+    arrivals = AppendedTable(watch.stream(), f"{store}/files", f"{store}/checkpoint")
+    files = {"a b.pdf": b"12", "empty.pdf": b"", "x=1/é.pdf": b"3", "_a.pdf": b"4", ".a.pdf": b"5", "a.pdf.bak": b"6"}
+    for names in (list(files)[:2], list(files)[2:]):
+        for name in names:
+            (root / name).write_bytes(files[name])
+            os.utime(root / name, (1710037800, 1710037800))
+        watch.poll()
         arrivals.refresh()
-    expected = [(name, 2, datetime(2024, 3, 10, 2, 30), b"12") for name in ("a b.pdf", "x=1/é.pdf")]
+    expected = [(name, len(content), datetime(2024, 3, 10, 2, 30), content) for name, content in files.items()][:-1]
     assert_same_rows(arrivals.read(), expected)
     assert_same_rows(read_folder(spark, str(root), r".*\.pdf"), expected)
     named = with_urls(read_folder(spark, str(root), "x.*"), "https://files.example")
@@ -181,12 +182,9 @@ def test_folder_is_read_and_streamed(spark, tmp_path, store):
 
 def test_streams_take_new_files_however_old_they_are_dated(spark, inbox, store):
     inbox.add(SFTP_FILES, [{"file_id": 1}])
-    streams = [SFTP_FILES.stream(spark, inbox.path), stream_folder(spark, inbox.path)]
-    tables = [AppendedTable(stream, f"{store}/{n}", f"{store}/checkpoint{n}") for n, stream in enumerate(streams)]
-    for table in tables:
-        table.refresh()
+    table = AppendedTable(SFTP_FILES.stream(spark, inbox.path), f"{store}/files", f"{store}/checkpoint")
+    table.refresh()
     inbox.add(SFTP_FILES, [{"file_id": 2}])
     os.utime(max(Path(SFTP_FILES.path(inbox.path)).iterdir()), (60, 60))
-    for table in tables:
-        table.refresh()
-        assert table.read().count() == 2
+    table.refresh()
+    assert table.read().count() == 2
