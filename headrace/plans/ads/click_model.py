@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from headrace.functions.times import clock
 from headrace.plans.inputs import AD_LANDING
 from headrace.session import materialize, output_folder
-from headrace.sources.tables import StoredTable, save_table
+from headrace.sources.tables import open_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +50,17 @@ class ClickModel:
     def train(cls, traffic: DataFrame, path: str) -> ClickModel:
         """Fit the model to the output of ``count_traffic`` and store it under ``path``."""
         rows, clicked = F.sum("rows"), F.sum("clicked")
-        overall = traffic.agg((clicked + 1) / (rows + 2)).first()[0] or 0.5
+        overall = traffic.agg(F.coalesce((clicked + 1) / (rows + 2), F.lit(0.5)).alias("rate"))
+        overall = save_table(overall, f"{path}/overall").first().rate
         rate = (clicked + CHANNEL_PRIOR_ROWS * overall) / (rows + CHANNEL_PRIOR_ROWS)
-        channels = StoredTable(traffic.sparkSession, f"{path}/channels", "channel string, rate double")
-        channels.replace(traffic.groupBy("channel").agg(rate.alias("rate")), notes={"overall_rate": overall})
-        ads = save_table(_fit_lifts(_look_up(traffic, channels.read(), "channel")), f"{path}/ads")
-        return cls(overall, channels.read(), ads)
+        channels = save_table(traffic.groupBy("channel").agg(rate.alias("rate")), f"{path}/channels")
+        return cls(overall, channels, save_table(_fit_lifts(_look_up(traffic, channels, "channel")), f"{path}/ads"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClickModel:
         """Open a stored model."""
-        channels = StoredTable(spark, f"{path}/channels")
-        return cls(channels.note("overall_rate"), channels.read(), StoredTable(spark, f"{path}/ads").read())
+        overall, channels, ads = (open_table(spark, f"{path}/{name}") for name in ("overall", "channels", "ads"))
+        return cls(overall.first().rate, channels, ads)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_click`` to rows with an ``ad_id`` and a ``channel``, seen before or not."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from headrace.functions.times import add_hours, from_epoch, parse_epoch
 from headrace.plans.inputs import AD_LANDING
 from headrace.session import output_folder
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import ReplacedTable
 from headrace.streaming.sinks import AppendedTable
 
 REPORTING_OFFSET_HOURS = -8
@@ -34,15 +34,13 @@ def to_clicks(landing: DataFrame, offset_hours: int = REPORTING_OFFSET_HOURS) ->
 
 def backfill_clicks(
     landing: DataFrame, path: str, load_time: Column, offset_hours: int = REPORTING_OFFSET_HOURS
-) -> StoredTable:
+) -> DataFrame:
     """Create the click table anew from ``landing``.
 
     ``load_time`` is the UTC clock that ``last_ts`` defaults to: a landing column, or ``clock()``.
     """
-    defaults = {"last_ts": add_hours(load_time, offset_hours)}
-    table = StoredTable(landing.sparkSession, path, CLICK_SCHEMA, defaults=defaults)
-    table.insert(landing, [*COPIED, event_time(offset_hours)], [*COPIED, "orig_ts"], overwrite=True)
-    return table
+    values = landing.select(*COPIED, event_time(offset_hours), add_hours(load_time, offset_hours))
+    return ReplacedTable(landing.sparkSession, path, CLICK_SCHEMA).insert_overwrite(values)
 
 
 def adclick_normalize(
@@ -55,7 +53,7 @@ def adclick_normalize(
 ) -> DataFrame:
     """Backfill the click table from all landed records. ``load_time`` is a SQL expression."""
     path = f"{output_folder(spark, store)}/clicks"
-    return backfill_clicks(AD_LANDING.read(spark, data_dir), path, F.expr(load_time), offset_hours).read()
+    return backfill_clicks(AD_LANDING.read(spark, data_dir), path, F.expr(load_time), offset_hours)
 
 
 def adclick_stream_append(

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_document
-from headrace.functions.times import clock, from_epoch, parse_epoch
+from headrace.functions.json_values import json_value, member_keys
+from headrace.functions.times import from_epoch, parse_epoch
 from headrace.operators.evaluation import spread
 from headrace.operators.joins import lookup_join
 from headrace.plans.ads.landing import with_metadata
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_TIME
 from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import declare_table, insert
 
 CHANNEL_GROUPS = (
     ("search", "intent"),
@@ -71,7 +71,7 @@ def ads_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records per set of metadata keys, which shows when a producer changes its format."""
-    keys = F.map_keys(json_document(F.col("record_metadata"), "map<string,variant>"))
+    keys = F.expr(member_keys(json_value("record_metadata")))
     shape = F.array_join(F.sort_array(keys), ",").alias("metadata_keys")
     return spread(AD_LANDING.read(spark, data_dir)).groupBy(shape).agg(F.count("*").alias("row_count"))
 
@@ -94,8 +94,9 @@ def stamped_campaign_map(
     spark: SparkSession, data_dir: str, *, store: str | None = None, now: datetime | None = EXPORT_TIME
 ) -> DataFrame:
     """Add today's campaign map to an archive, whose ``archived_at`` defaults to the time of the insert."""
-    schema = f"{AD_CAMPAIGN_MAP.schema}, archived_at timestamp_ntz"
-    path = f"{output_folder(spark, store)}/campaign_map_archive"
-    archive = StoredTable(spark, path, schema, defaults={"archived_at": clock(now)})
-    archive.append(AD_CAMPAIGN_MAP.read(spark, data_dir))
-    return archive.read()
+    moment = now or datetime.now(timezone.utc)
+    moment = moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    columns = f"{AD_CAMPAIGN_MAP.schema}, archived_at timestamp_ntz DEFAULT TIMESTAMP_NTZ '{moment.isoformat()}'"
+    archive = declare_table(spark, f"{output_folder(spark, store)}/campaign_map_archive", columns)
+    insert(AD_CAMPAIGN_MAP.read(spark, data_dir), archive, ["ad_id", "campaign"])
+    return spark.table(archive)

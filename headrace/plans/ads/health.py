@@ -14,7 +14,6 @@ from headrace.operators.gaps import find_gaps
 from headrace.plans.ads.landing import with_metadata
 from headrace.plans.inputs import AD_LANDING, EXPORT_TIME
 from headrace.session import output_folder
-from headrace.sources.tables import StoredTable
 from headrace.streaming.backlog import landed_by, past_sizes
 from headrace.streaming.sinks import MaintainedTable
 
@@ -145,9 +144,8 @@ def throughput_table(landing: DataFrame, store: str) -> MaintainedTable:
         F.col("latency").alias("latency_sum"),
         F.col("latency").alias("max_latency_s"),
     )
-    month = F.trunc(F.col("minute_start").cast("date"), "month")
-    table = StoredTable(landing.sparkSession, f"{store}/throughput", _per_minute(single_rows).schema, part=month)
-    return MaintainedTable(single_rows, _per_minute, table, f"{store}/checkpoints/throughput")
+    path, checkpoint = f"{store}/throughput", f"{store}/checkpoints/throughput"
+    return MaintainedTable(single_rows, _per_minute, ["minute_start"], path, checkpoint)
 
 
 def ingest_throughput_stream(

@@ -12,11 +12,11 @@ from headrace.operators.evaluation import spread
 from headrace.plans.inputs import AD_LANDING, AD_TOPIC, EXPORT_TIME, run_clock
 from headrace.session import cached, output_folder
 from headrace.sources.json_text import with_json
-from headrace.sources.tables import Position, StoredTable
+from headrace.sources.tables import LoadTable
 from headrace.sources.topics import LANDED, decode_records
-from headrace.streaming.deduplicate import distinct_records, first_deliveries
+from headrace.streaming.deduplicate import SeenOffsets, append_distinct
 from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import AppendedTable, each_batch
+from headrace.streaming.sinks import each_batch
 
 AD_PAYLOAD = "ad_id bigint, cost double, channel string, click bigint, timestamp string"
 RECORD_ID = ["partition_id", "record_offset"]
@@ -37,13 +37,12 @@ class TopicLanding:
     def __init__(
         self, records: DataFrame, store: str, payload_schema: str = AD_PAYLOAD, now: datetime | None = None
     ) -> None:
-        spark, self._now = records.sparkSession, now
-        decoded = decode_records(first_deliveries(records, RECORD_ID), payload_schema)
-        decoded = decoded.withColumn("payload", F.when(F.col("outcome") != LANDED, F.col("payload")))
-        landed, set_aside = self._split(decoded, 0)
-        self.table = StoredTable(spark, f"{store}/landing", landed.schema)
-        self.quarantine = StoredTable(spark, f"{store}/quarantine", set_aside.schema)
-        self.step = each_batch(decoded, self._land, f"{store}/checkpoints/landing")
+        spark, self._payload_schema, self._now = records.sparkSession, payload_schema, now
+        landed, set_aside = self._split(self._decode(records), 0)
+        self.table = LoadTable(spark, f"{store}/landing", landed.schema)
+        self.quarantine = LoadTable(spark, f"{store}/quarantine", set_aside.schema)
+        self.offsets = SeenOffsets(spark, f"{store}/seen_offsets")
+        self.step = each_batch(records, self._land, f"{store}/checkpoints/landing")
 
     def outcomes(self) -> DataFrame:
         """Every stored record with its outcome. Payload columns are null unless it landed."""
@@ -54,6 +53,10 @@ class TopicLanding:
             set_aside, allowMissingColumns=True
         )
 
+    def _decode(self, records: DataFrame) -> DataFrame:
+        decoded = decode_records(records, self._payload_schema)
+        return decoded.withColumn("payload", F.when(F.col("outcome") != LANDED, F.col("payload")))
+
     def _split(self, decoded: DataFrame, load_id: int) -> tuple[DataFrame, DataFrame]:
         load = [F.lit(load_id).cast("bigint").alias("load_id"), clock(self._now).alias("ingested_at")]
         good = F.col("outcome") == LANDED
@@ -61,11 +64,12 @@ class TopicLanding:
         set_aside = decoded.where(~good).select(*RECORD_ID, "outcome", "record_metadata", "payload", *load)
         return landed.withColumnRenamed("timestamp", "event_epoch"), set_aside
 
-    def _land(self, decoded: DataFrame, position: Position) -> None:
-        with cached(decoded):
-            landed, set_aside = self._split(decoded, position.number)
-            self.quarantine.append(set_aside, position)
-            self.table.append(landed, position)
+    def _land(self, records: DataFrame, load_id: int) -> None:
+        with cached(self._decode(self.offsets.unseen(records))) as decoded:
+            landed, set_aside = self._split(decoded, load_id)
+            self.quarantine.append(set_aside, load_id)
+            self.table.append(landed, load_id)
+            self.offsets.add(decoded.select(*RECORD_ID), load_id)
 
 
 def topic_landing(
@@ -90,9 +94,9 @@ def adclick_stream_deduplicate(
     """Keep each landed record once, whichever loads delivered it, so that spend is not counted twice."""
     store = output_folder(spark, store)
     deliveries = AD_LANDING.stream(spark, data_dir, all_cores=True).drop("load_id", "ingested_at")
-    records = AppendedTable(distinct_records(deliveries), f"{store}/records", f"{store}/checkpoints/records")
-    records.run(continuous=continuous)
-    return records.read()
+    records = LoadTable(spark, f"{store}/records", f"{deliveries.schema.toDDL()}, load_id bigint")
+    Flow(append_distinct(deliveries, records, f"{store}/checkpoints/records")).run(continuous=continuous)
+    return records.read().drop("load_id")
 
 
 def landing_preview(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:

@@ -18,10 +18,11 @@ from headrace.plans.ads.landing import TopicLanding
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC, EXPORT_TIME, run_clock
 from headrace.session import output_folder
 from headrace.sources.datasets import literal_rows
-from headrace.sources.tables import Position, StoredTable, save_table
+from headrace.sources.tables import LoadTable, ReplacedTable, save_table
 from headrace.streaming.backlog import backlog
-from headrace.streaming.flows import Flow
-from headrace.streaming.sinks import accumulate, consumed_version, each_batch, on_change, take_appended
+from headrace.streaming.flows import Flow, Poll
+from headrace.streaming.sinks import each_batch
+from headrace.streaming.upserts import KeyedTable
 
 DAY = ("channel", "ad_date")
 MEASURES = ("total_clicks", "total_cost", "ads_served")
@@ -61,32 +62,30 @@ def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
 class SpendTable:
     """The stored daily spend, kept in step with both the clicks and the campaign map.
 
-    Per-ad totals are stored beside it. Both are kept by month, and new clicks rewrite only the
-    months they fall in.
+    Per-ad ``totals`` are stored beside it. New clicks rewrite only the totals that they fall in, and the
+    spend follows from the totals, however many clicks there were.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        month = F.trunc("ad_date", "month")
-        self.totals = StoredTable(spark, f"{store}/ad_totals", f"ad_id bigint, {DAY_SCHEMA}", part=month)
-        self._spend = StoredTable(spark, f"{store}/daily_spend", f"campaign string, {DAY_SCHEMA}", part=month)
+        self.totals = KeyedTable(spark, f"{store}/ad_totals", f"ad_id bigint, {DAY_SCHEMA}", ["ad_id", *DAY])
+        self._spend = ReplacedTable(spark, f"{store}/daily_spend", f"campaign string, {DAY_SCHEMA}")
+        self._reflects: tuple[int, str] | None = None
 
     def read(self) -> DataFrame:
         """The daily spend as of the last refresh."""
         return self._spend.read()
 
-    def add(self, clicks: DataFrame, position: Position | None = None) -> None:
+    def add(self, clicks: DataFrame, batch: int | None = None) -> None:
         """Count new click rows in, however old their day is. They show after the next refresh."""
-        accumulate(self.totals, ad_totals(clicks), lambda rows: _add_up(rows, "ad_id", *DAY), position)
+        self.totals.accumulate(ad_totals(clicks), lambda rows: _add_up(rows, "ad_id", *DAY), batch)
 
     def refresh(self, campaign_map: DataFrame) -> bool:
-        """Revise the months with new clicks, or all if the map has changed. False if none needed it."""
-        state = {"map": _fingerprint(campaign_map), "totals": self.totals.version()}
-        months = None
-        if state["map"] == self._spend.note("map"):
-            months = self.totals.parts(written_after=self._spend.note("totals"))
-            if not months:
-                return False
-        self._spend.replace(campaign_totals(self.totals.read(months), campaign_map), parts=months, notes=state)
+        """Revise the spend. False if neither the totals nor the map changed since this object last did."""
+        state = self.totals.last(), _fingerprint(campaign_map)
+        if state == self._reflects:
+            return False
+        self._spend.replace(campaign_totals(self.totals.read(), campaign_map))
+        self._reflects = state
         return True
 
 
@@ -97,49 +96,44 @@ def _fingerprint(campaign_map: DataFrame) -> str:
 
 
 class MaintainedSpend(Flow):
-    """Keeps ``spend`` fresh from a stream of landing rows. ``read_map`` is called for each batch."""
+    """Keeps ``spend`` fresh from a stream of landing rows, and from ``read_map``, which is called at every trigger."""
 
     def __init__(self, landing: DataFrame, read_map: Callable[[], DataFrame], store: str) -> None:
         self.spend = SpendTable(landing.sparkSession, store)
-        self._read_map = read_map
         clicks = to_clicks(landing).drop("record_metadata", "last_ts")
-        super().__init__(each_batch(clicks, self._update_spend, f"{store}/checkpoints/spend"))
-
-    def _update_spend(self, clicks: DataFrame, position: Position) -> None:
-        self.spend.add(clicks, position)
-        self.spend.refresh(self._read_map())
+        super().__init__(
+            each_batch(clicks, lambda rows, batch: self.spend.add(rows, batch), f"{store}/checkpoints/spend"),
+            Poll(landing.sparkSession, lambda: self.spend.refresh(read_map())),
+        )
 
 
 class AdSpendFlow(Flow):
     """Carries topic records to ``landing``, on to ``clicks``, and into ``spend``.
 
-    Each of the three steps runs at most 15 seconds after the one before has written, which keeps
-    the spend within a minute of the topic.
+    Records land within 15 seconds. Every 15 seconds, new loads are carried on and ``read_map`` is called,
+    which keeps the spend within a minute of both the topic and the map.
     """
 
     def __init__(
         self, records: DataFrame, read_map: Callable[[], DataFrame], store: str, now: datetime | None = None
     ) -> None:
         self.landing = TopicLanding(records, store, now=now)
-        self.clicks = StoredTable(records.sparkSession, f"{store}/clicks", CLICK_SCHEMA)
+        self.clicks = LoadTable(records.sparkSession, f"{store}/clicks", f"{CLICK_SCHEMA}, load_id bigint")
         self.spend = SpendTable(records.sparkSession, store)
         self._read_map = read_map
-        super().__init__(
-            self.landing.step,
-            on_change(self.landing.table, self._append_clicks, f"{store}/checkpoints/clicks"),
-            on_change(self.clicks, self._update_spend, f"{store}/checkpoints/spend"),
-        )
+        super().__init__(self.landing.step, Poll(records.sparkSession, self._carry_on))
 
     def backlog(self) -> DataFrame:
         """How much of the landing table has yet to reach the click table. Nothing is consumed."""
-        landing = self.landing.table
-        return backlog(landing.read(), landing.read_written(0, consumed_version(landing, self.clicks)))
-
-    def _append_clicks(self) -> None:
-        take_appended(self.landing.table, self.clicks, lambda rows, at: self.clicks.append(to_clicks(rows), at))
-
-    def _update_spend(self) -> None:
-        take_appended(self.clicks, self.spend.totals, self.spend.add)
+        return backlog(self.landing.table.read(), self.landing.table.read(through=self.clicks.last()))
+
+    def _carry_on(self) -> None:
+        """Each table takes the waiting loads of the one before it, under the number of the last of them."""
+        landing, totals = self.landing.table, self.spend.totals
+        if loads := landing.loads(after=self.clicks.last()):
+            self.clicks.append(to_clicks(landing.read(loads[0] - 1, loads[-1])), loads[-1])
+        if loads := self.clicks.loads(after=totals.last()):
+            self.spend.add(self.clicks.read(loads[0] - 1, loads[-1]), loads[-1])
         self.spend.refresh(self._read_map())
 
 
@@ -157,7 +151,6 @@ def campaign_spend_maintained(
     landing = AD_LANDING.stream(spark, data_dir)
     flow = MaintainedSpend(landing, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), output_folder(spark, store))
     flow.run(continuous=continuous)
-    flow.spend.refresh(AD_CAMPAIGN_MAP.read(spark, data_dir))
     return flow.spend.read()
 
 
@@ -173,13 +166,11 @@ def ad_spend_end_to_end(
     records, store = AD_TOPIC.stream(spark, data_dir), output_folder(spark, store)
     flow = AdSpendFlow(records, lambda: AD_CAMPAIGN_MAP.read(spark, data_dir), store, run_clock(now, continuous))
     flow.run(continuous=continuous)
-    flow.spend.refresh(AD_CAMPAIGN_MAP.read(spark, data_dir))
     return flow.spend.read()
 
 
 def campaign_map_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Rebuild the campaign map from its export and the hand-booked ads, in one commit."""
-    table = StoredTable(spark, f"{output_folder(spark, store)}/campaign_map", AD_CAMPAIGN_MAP.schema)
+    """Rebuild the campaign map from its export and the hand-booked ads, all at once."""
     hand_booked = literal_rows(spark, HAND_BOOKED_ADS, AD_CAMPAIGN_MAP.schema)
-    table.replace(AD_CAMPAIGN_MAP.read(spark, data_dir).unionByName(hand_booked))
-    return table.read()
+    rows = AD_CAMPAIGN_MAP.read(spark, data_dir).unionByName(hand_booked)
+    return save_table(rows, f"{output_folder(spark, store)}/campaign_map")

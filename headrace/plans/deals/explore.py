@@ -14,7 +14,7 @@ from headrace.plans.deals.merging import DEAL_MERGE, TRACKED, opportunity_merge_
 from headrace.plans.inputs import OPPORTUNITY, OPPS_RAWDATA
 from headrace.session import output_folder
 from headrace.sources.routines import create_view, parquet_relation
-from headrace.sources.tables import StoredTable, save_table
+from headrace.sources.tables import ReplacedTable, declare_table, insert, save_table
 
 
 def all_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,20 +120,19 @@ def stage_totals_table(spark: SparkSession, data_dir: str, *, store: str | None
 def won_deals_table(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Overwrite the bookings table, which has names and types of its own, with the deals that are won."""
     schema = "booking_id bigint, customer string, booked_on date, revenue decimal(38,2)"
-    bookings = StoredTable(spark, f"{output_folder(spark, store)}/bookings", schema)
+    bookings = ReplacedTable(spark, f"{output_folder(spark, store)}/bookings", schema)
     won = all_deals(spark, data_dir).where(F.col("opp_stage") == "Won")
-    bookings.insert(won, ["opp_id", "company_name", "close_date", "opp_amount"], overwrite=True)
-    return bookings.read()
+    return bookings.insert_overwrite(won.select("opp_id", "company_name", "close_date", "opp_amount"))
 
 
 def amount_ledger(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Append every stored and exported amount to a ledger. Exports leave ``noted_by`` empty."""
     schema = "deal bigint, amount decimal(38,0), noted_at timestamp_ntz, noted_by string"
-    ledger = StoredTable(spark, f"{output_folder(spark, store)}/amount_ledger", schema)
-    ledger.insert(all_deals(spark, data_dir), ["opp_id", "opp_amount", "last_updated", "last_updated_by"])
-    raw = OPPS_RAWDATA.read(spark, data_dir)
-    ledger.insert(raw, ["loaded_at", "opp_id", "opp_amount"], ["noted_at", "deal", "amount"])
-    return ledger.read()
+    ledger = declare_table(spark, f"{output_folder(spark, store)}/amount_ledger", schema)
+    all_deals(spark, data_dir).select("opp_id", "opp_amount", "last_updated", "last_updated_by").write.insertInto(ledger)
+    exported = OPPS_RAWDATA.read(spark, data_dir).select("loaded_at", "opp_id", "opp_amount")
+    insert(exported, ledger, ["noted_at", "deal", "amount"])
+    return spark.table(ledger)
 
 
 def company_totals_view(spark: SparkSession, data_dir: str, *, view: str = "company_totals") -> DataFrame:

@@ -14,10 +14,10 @@ from headrace.plans.inputs import DEAL_SCHEMA, EXPORT_TIME, OPPORTUNITY, SFTP_FI
 from headrace.session import materialize, output_folder
 from headrace.sources.delimited import CsvLayout, accepted_rows, read_csv, rejected_rows
 from headrace.sources.loader import CsvLoader
-from headrace.sources.sftp import ROOT, matching_files
-from headrace.sources.stage import Stage
-from headrace.sources.tables import Position, save_table
-from headrace.streaming.flows import Flow
+from headrace.sources.sftp import ROOT, Server, matching_files, mirror_folder, sightings_table
+from headrace.sources.stage import RETAINED, Stage
+from headrace.sources.tables import save_table
+from headrace.streaming.flows import Flow, Poll
 from headrace.streaming.merging import MergedTable, merge_then_purge
 from headrace.streaming.sinks import each_batch
 
@@ -47,26 +47,39 @@ class ExportIngest:
         exports = matching_files(sightings, ROOT, FETCH_PATTERN, LOAD_PATTERN)
         self.step = each_batch(exports, self._ingest, f"{store}/checkpoints/ingest", POLL_INTERVAL)
 
-    def purge_stage(self, raw_version: int, pattern: str = PURGE_PATTERN) -> DataFrame:
-        """Remove the staged files that match ``pattern`` and were loaded by a version of the raw table."""
-        return self.stage.purge(self.loader.files_loaded_by(raw_version), pattern)
+    def purge_stage(self, load_id: int, pattern: str = PURGE_PATTERN) -> DataFrame:
+        """Take out the staged files that match ``pattern`` and were read by the loads up to ``load_id``."""
+        return self.stage.purge(self.loader.files_loaded_by(load_id), pattern)
 
-    def _ingest(self, files: DataFrame, _: Position) -> None:
+    def _ingest(self, files: DataFrame, batch: int) -> None:
         staged = self.stage.put(self.loader.unseen(files), STAGE_FOLDER, keep_versions=True)
-        run_no = self.loader.load(staged, self.stage.read)
+        run_no = self.loader.load(self.stage.read(staged))
         log.info("Load %d is done; its files are listed in %s", run_no, self.loader.history.path)
 
 
 class OpportunitySync(Flow):
-    """Ingests exports, merges them file by file into ``deals``, and purges what has been merged."""
+    """Ingests exports, merges them file by file into ``deals``, and purges what has been merged.
+
+    Merged rows are not kept, so a file that turns up after one with a higher id cannot take its turn. Its
+    rows are set aside in ``deals.late``.
+    """
 
     def __init__(self, sightings: DataFrame, initial: DataFrame, store: str, now: datetime | None = None) -> None:
         self.ingest = ExportIngest(sightings, store, now)
         raw = self.ingest.loader.raw
         spec = replace(DEAL_MERGE, order=("file_id", "line_no"))
-        self.deals = MergedTable(initial, raw.schema, store, spec, "file_id", now=now)
-        merge = merge_then_purge(raw, self.deals, f"{store}/checkpoints/merge", self.ingest.purge_stage)
-        super().__init__(self.ingest.step, merge)
+        self.deals = MergedTable(initial, raw.schema, store, spec, "file_id", replay=False, now=now)
+        super().__init__(self.ingest.step, merge_then_purge(raw, self.deals, self.ingest.purge_stage))
+
+
+def _sightings(
+    spark: SparkSession, data_dir: str, server: Server | None, store: str, ordered: bool = False
+) -> tuple[DataFrame, list[Poll]]:
+    """The stream of recorded sightings, or else of those of ``server``, with the step that polls it."""
+    if server is None:
+        return SFTP_FILES.stream(spark, data_dir, ordered=ordered), []
+    mirror = sightings_table(spark, f"{store}/sightings")
+    return mirror.stream(), [Poll(spark, lambda: mirror_folder(server, ROOT, FETCH_PATTERN, mirror), POLL_INTERVAL)]
 
 
 def opps_csv_read(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -95,16 +108,20 @@ def opps_stream_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
+    server: Server | None = None,
     store: str | None = None,
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
     """Poll the remote folder, and stage and append each new export to the raw table.
 
-    Bad lines and files go to the table ``rejects``, and every file is recorded in ``load_history``.
+    Bad lines and files go to the table ``rejects``, and every file is recorded in ``load_history``. The
+    recorded sightings stand for the remote folder unless a ``server`` is given.
     """
-    ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), run_clock(now, continuous))
-    Flow(ingest.step).run(continuous=continuous)
+    store = output_folder(spark, store)
+    sightings, polls = _sightings(spark, data_dir, server, store)
+    ingest = ExportIngest(sightings, store, run_clock(now, continuous))
+    Flow(*polls, ingest.step).run(continuous=continuous)
     return ingest.loader.raw.read().drop("load_id", "loaded_at")
 
 
@@ -116,25 +133,33 @@ def purge_loaded_exports(
     store: str | None = None,
     now: datetime | None = EXPORT_TIME,
 ) -> DataFrame:
-    """Catch up with the remote folder, then remove and list the loaded files that match ``pattern``."""
+    """Catch up with the remote folder, then purge and list the loaded files that match ``pattern``.
+
+    A file is ``removed`` if its bytes are gone. One that an earlier run staged is ``retained`` at its location.
+    """
     ingest = ExportIngest(SFTP_FILES.stream(spark, data_dir), output_folder(spark, store), now)
     ingest.step.run_once()
-    return ingest.purge_stage(ingest.loader.raw.version(), pattern).select("staged_path", "file_id", "byte_count")
+    purged = ingest.purge_stage(ingest.loader.last_run(), pattern)
+    location = F.when(F.col("outcome") == RETAINED, F.concat(F.lit(f"{ingest.stage.path}/"), "location"))
+    return purged.select("staged_path", "file_id", "byte_count", "outcome", location.alias("retained_at"))
 
 
 def opportunity_sync_end_to_end(
     spark: SparkSession,
     data_dir: str,
     *,
+    server: Server | None = None,
     store: str | None = None,
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
     """Fetch and load remote exports, merge changed deals, and clear what was merged.
 
-    Bad lines and files go to the table ``rejects``, and rows without an id to ``keyless``.
+    Bad lines and files go to the table ``rejects``, and rows without an id to ``keyless``. The recorded
+    sightings stand for the remote folder unless a ``server`` is given, which is then polled each minute.
     """
-    sightings, initial = SFTP_FILES.stream(spark, data_dir, ordered=True), OPPORTUNITY.read(spark, data_dir)
-    sync = OpportunitySync(sightings, initial, output_folder(spark, store), run_clock(now, continuous))
-    sync.run(continuous=continuous)
+    store = output_folder(spark, store)
+    sightings, polls = _sightings(spark, data_dir, server, store, ordered=True)
+    sync = OpportunitySync(sightings, OPPORTUNITY.read(spark, data_dir), store, run_clock(now, continuous))
+    Flow(*polls, *sync.steps).run(continuous=continuous)
     return sync.deals.table.read()

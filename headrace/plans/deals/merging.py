@@ -75,11 +75,16 @@ def opportunity_stream_merge(
     now: datetime | None = EXPORT_TIME,
     continuous: bool = False,
 ) -> DataFrame:
-    """Merge each new load of raw deals as it arrives. Loads must arrive whole and in order."""
+    """Merge each new load of raw deals as it arrives.
+
+    A load may arrive in parts, late or again. Rows of a load that was merged before are listed in ``late``,
+    and their deals are merged anew in the order of the loads.
+    """
     store, now = output_folder(spark, store), run_clock(now, continuous)
-    initial, loads = OPPORTUNITY.read(spark, data_dir), OPPS_RAWDATA.stream(spark, data_dir, ordered=True)
+    initial, loads = OPPORTUNITY.read(spark, data_dir), OPPS_RAWDATA.stream(spark, data_dir)
     deals = MergedTable(initial, loads.schema, store, DEAL_MERGE, "load_id", literal=literal, now=now)
-    Flow(each_batch(loads, deals.merge, f"{store}/checkpoints/merge")).run(continuous=continuous)
+    merge = each_batch(loads, lambda rows, batch: deals.merge(rows, batch + 1), f"{store}/checkpoints/merge")
+    Flow(merge).run(continuous=continuous)
     return deals.table.read()
 
 

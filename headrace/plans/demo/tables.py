@@ -11,7 +11,7 @@ from headrace.functions.invented import DEFAULT_SEED, invented
 from headrace.plans.inputs import CUSTOMER, PART
 from headrace.session import output_folder
 from headrace.sources.routines import call, create_table_function, parquet_relation
-from headrace.sources.tables import StoredTable, save_table
+from headrace.sources.tables import open_table, save_table
 
 DEFAULT_ROWS = 1000
 
@@ -53,7 +53,7 @@ def create_products(spark: SparkSession, store: str, rows: int = DEFAULT_ROWS, s
 
 def stored_customers(spark: SparkSession, store: str) -> DataFrame:
     """The customers table as it is now."""
-    return StoredTable(spark, f"{store}/customers").read()
+    return open_table(spark, f"{store}/customers")
 
 
 def count_by_state(spark: SparkSession, store: str) -> DataFrame:

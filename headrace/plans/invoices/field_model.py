@@ -25,7 +25,7 @@ from headrace.plans.inputs import LABELLED_INVOICE_TEXTS
 from headrace.plans.invoices.fields import amount
 from headrace.session import materialize, output_folder
 from headrace.sources.datasets import literal_rows
-from headrace.sources.tables import StoredTable, save_table
+from headrace.sources.tables import open_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,7 @@ class FieldModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FieldModel:
         """Open a stored model."""
-        return cls(StoredTable(spark, path).read())
+        return cls(open_table(spark, path))
 
     def predict(self, texts: DataFrame, key: str) -> DataFrame:
         """Give the four fields for each unique ``key``, from its ``parsed_text`` alone."""

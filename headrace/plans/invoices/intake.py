@@ -11,10 +11,11 @@ from headrace.plans.inputs import INVOICE_FILES, INVOICE_ROOT_URL
 from headrace.plans.invoices.fields import line_items_query
 from headrace.plans.invoices.reports import quantities_by_item, spend_by_month, top_items_by_spend
 from headrace.session import output_folder
-from headrace.sources.folders import with_urls
+from headrace.sources.folders import FolderWatch, with_urls
 from headrace.sources.pdf import extract_text
 from headrace.sources.routines import create_view, parquet_relation
 from headrace.sources.tables import save_table
+from headrace.streaming.flows import Poll
 from headrace.streaming.sinks import AppendedTable
 
 INTAKE_VIEW = "intake_line_items"
@@ -38,6 +39,14 @@ class InvoiceIntake(AppendedTable):
         parsed = parse_invoices(files, root_url, extract)
         super().__init__(parsed, f"{store}/invoice_stream", f"{store}/checkpoints/invoice_stream")
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, root: str, store: str, **options) -> InvoiceIntake:
+        """An intake that also polls a real folder for files under new paths."""
+        watch = FolderWatch(spark, root, f"{store}/directory")
+        intake = cls(watch.stream(), store, **options)
+        intake.steps.insert(0, Poll(spark, watch.poll))
+        return intake
+
     def line_items(self, view: str = INTAKE_VIEW) -> DataFrame:
         """Offer the line items as a view that shows new text as soon as it is stored, and read it.
 

@@ -11,7 +11,6 @@ from headrace.functions.times import add_hours, clock, millis_between, seconds_b
 from headrace.plans.inputs import EVENT_LOGS, TASK_HISTORY
 from headrace.plans.monitoring.runs import FAILED, SCHEDULED
 from headrace.session import output_folder
-from headrace.sources.tables import StoredTable
 from headrace.streaming.sinks import AppendedTable, MaintainedTable
 
 
@@ -78,7 +77,8 @@ def log_volume_daily(
     volume = MaintainedTable(
         EVENT_LOGS.stream(spark, data_dir).select(day, "severity", one),
         lambda rows: rows.groupBy("log_date", "severity").agg(F.sum("records").alias("records")),
-        StoredTable(spark, f"{store}/log_volume", "log_date date, severity string, records bigint"),
+        ["log_date", "severity"],
+        f"{store}/log_volume",
         f"{store}/checkpoints/log_volume",
     )
     volume.run(continuous=continuous)

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.json_values import json_document
 from headrace.operators.evaluation import spread
 from headrace.operators.latest import latest_per_key
 from headrace.plans.inputs import REMOTE_REPLIES
 from headrace.session import output_folder
 from headrace.sources.statements import (
     COMPLETE,
-    ROWSET_TYPE,
     Accounts,
     RecordedAccounts,
     bind_cells,
     check_replies,
     rowset_rows,
     run_statements,
+    with_data_text,
 )
 from headrace.sources.tables import save_table
 
 # The cells of a customer row, in order. Give the balance a scale to keep its cents.
 CUSTOMER_CELLS = """c_custkey bigint, c_name string, c_address string, c_nationkey string, c_phone string,
     c_acctbal decimal(38,0), c_mktsegment string, c_comment string"""
+REPORTED = ("statement_id", "account_name", "wh_name", "role_name", "request_body", "outcome", "rows_received")
 
 
 def _complete_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -32,13 +32,16 @@ def _complete_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return rowset_rows(replies, F.col("rowset"), "statement_id", *keep)
 
 
+def _results(spark: SparkSession, data_dir: str, accounts: Accounts | None, store: str | None) -> DataFrame:
+    path = f"{output_folder(spark, store)}/statement_results"
+    return run_statements(spread(REMOTE_REPLIES.read(spark, data_dir)), accounts or RecordedAccounts(), path)
+
+
 def remote_statement_results(
     spark: SparkSession, data_dir: str, *, accounts: Accounts | None = None, store: str | None = None
 ) -> DataFrame:
-    """Send each statement once and store its row set or its failure. By default the recording answers."""
-    recording = REMOTE_REPLIES.read(spark, data_dir)
-    path = f"{output_folder(spark, store)}/statement_results"
-    return run_statements(spread(recording), accounts or RecordedAccounts(recording), path)
+    """Send each statement that has not succeeded, and store its row set or failure. By default the recording answers."""
+    return with_data_text(_results(spark, data_dir, accounts, store)).select(*REPORTED, "data")
 
 
 def remote_customers_import(
@@ -51,9 +54,9 @@ def remote_customers_import(
 ) -> DataFrame:
     """Run the statements and type the customers in complete replies. Others go to ``statement_failures``."""
     store = output_folder(spark, store)
-    results = remote_statement_results(spark, data_dir, accounts=accounts, store=store)
-    save_table(results.where(F.col("outcome") != COMPLETE).drop("data"), f"{store}/statement_failures")
-    return bind_cells(rowset_rows(results, json_document(F.col("data"), ROWSET_TYPE), "statement_id"), cells)
+    results = _results(spark, data_dir, accounts, store)
+    save_table(results.where(F.col("outcome") != COMPLETE).select(*REPORTED), f"{store}/statement_failures")
+    return bind_cells(rowset_rows(results, F.col("rowset"), "statement_id"), cells)
 
 
 def remote_rowset_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def remote_customer_snapshot(
 
 def account_outcomes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Run the statements, and count them per account and outcome."""
-    outcomes = remote_statement_results(spark, data_dir, store=store).groupBy("account_name", "outcome")
+    outcomes = _results(spark, data_dir, None, store).groupBy("account_name", "outcome")
     return outcomes.agg(F.count("*").alias("statements"))
 
 

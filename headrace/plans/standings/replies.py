@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
-from headrace.functions.json_values import json_document, loose_type, strict_value
+from headrace.functions.json_values import as_json, elements, json_object, json_value, members, strict_value
 from headrace.functions.times import parse_date
 from headrace.operators.evaluation import computed_once
 from headrace.operators.latest import latest_per_key
-from headrace.sources.web import OK, REPLY_ORDER
+from headrace.sources.web import OK, REPLY_ORDER, Web
 
 LEAGUE = "NHL"
 STANDINGS_PATH = "/standings/"
+USABLE = "ok"
 
 # Each column, and where its value is in an element of the standings array.
 TEXT_FIELDS = {
@@ -34,9 +36,7 @@ NUMBER_FIELDS = {
     "pts_pct": "pointPctg",
     "rank": "leagueSequence",
 }
-ELEMENT_SCHEMA = """conferenceName string, divisionName string, teamName struct<default:string>,
-    teamAbbrev struct<default:string>, gamesPlayed decimal, wins decimal, losses decimal, otLosses decimal,
-    points decimal, pointPctg decimal, leagueSequence decimal"""
+ELEMENT_KEYS = [path.partition(".")[0] for path in (TEXT_FIELDS | NUMBER_FIELDS).values()]
 
 TEAM_COLUMNS = ["league", *TEXT_FIELDS, *NUMBER_FIELDS]
 TEAM_SCHEMA = """league string, conference string, division string, team string, team_abbv string,
@@ -48,6 +48,17 @@ def standings_url(site: Column, day: Column) -> Column:
     return F.concat(F.lit("https://"), site, F.lit(f"/v1{STANDINGS_PATH}"), F.date_format(day, "yyyy-MM-dd"))
 
 
+def standings_sites(replies: DataFrame) -> DataFrame:
+    """The sites that have been asked for standings."""
+    return replies.where(F.col("url").contains(STANDINGS_PATH)).select("site").distinct()
+
+
+def ask_sites(wanted: DataFrame, web: Web) -> DataFrame:
+    """Make one request for each distinct ``site`` and ``as_of``, and add its reply."""
+    requests = wanted.select(F.col("site").alias("asked"), "as_of", standings_url(F.col("site"), F.col("as_of")).alias("url"))
+    return web.get(requests).drop("site").withColumnRenamed("asked", "site")
+
+
 def dated_replies(replies: DataFrame) -> DataFrame:
     """The successful standings replies, batch or streaming, with the date in their URL as ``as_of``."""
     day = F.regexp_extract("url", rf"{STANDINGS_PATH}([^/]*)\z", 1)
@@ -63,14 +74,24 @@ def answers(replies: DataFrame, days: Sequence[date] | None = None) -> DataFrame
     return latest_per_key(dated, ["site", "as_of"], REPLY_ORDER)
 
 
-def standings_array(body: Column) -> Column:
-    """The elements of a reply's standings; null if it is not JSON or has no such array."""
-    return json_document(body, "struct<standings:array<variant>>")["standings"]
+def with_elements(replies: DataFrame) -> DataFrame:
+    """Add the tagged ``elements`` of each reply's standings; null if it is not JSON or has no such array."""
+    return _select(replies, _element_steps(replies.columns))
 
 
-def element_type() -> str:
-    """The type in which an element is read before its values are checked."""
-    return loose_type(StructType.fromDDL(ELEMENT_SCHEMA))
+def with_outcomes(replies: DataFrame) -> DataFrame:
+    """Add each reply's ``outcome``, and the ``elements`` of its standings if it was answered."""
+    answered = F.col("http_status").eqNullSafe(OK)
+    is_json = F.expr(json_value("reply_body")).isNotNull()
+    outcome = (
+        F.when(~answered, "failed")
+        .when(F.array_size("elements") > 0, USABLE)
+        .when(F.array_size("elements") == 0, "empty")
+        .when(is_json, "no_array")
+        .otherwise("invalid_json")
+    )
+    parsed = with_elements(replies.withColumn("reply_body", F.when(answered, F.col("reply_body"))))
+    return computed_once(parsed, outcome=outcome)
 
 
 def team_rows(replies: DataFrame, *, percentage_scale: int = 0, with_data: bool = False) -> DataFrame:
@@ -79,19 +100,66 @@ def team_rows(replies: DataFrame, *, percentage_scale: int = 0, with_data: bool
     Numbers become whole numbers, and so does the points percentage unless it is given a scale. The
     rank is the one in the reply. ``with_data`` adds ``data``, the element as JSON text.
     """
+    kept = [name for name in replies.columns if name != "reply_body"]
+    return _select(replies, [*_element_steps(kept), *_entry_steps(kept), _team_step(kept, percentage_scale, with_data)])
+
+
+def entry_rows(replies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """Replace ``elements`` with one row for each, with its ``entry_no`` and its tagged members in ``entry``."""
+    return _select(replies, _entry_steps([name for name in replies.columns if name != "elements"], keep_empty))
+
+
+def team_rows_of_elements(replies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """Like ``team_rows``, from ``elements``. With ``keep_empty``, a reply without any gives a row of nulls."""
+    kept = [name for name in replies.columns if name != "elements"]
+    return _select(entry_rows(replies, keep_empty=keep_empty), [_team_step(kept)])
+
+
+def standings_query(replies: str) -> str:
+    """SQL for the team rows of each site's latest successful reply per date in the relation ``replies``."""
+    day = rf"try_to_date(regexp_extract(url, r'{STANDINGS_PATH}(\d{{4}}-\d\d-\d\d)\z', 1), 'yyyy-MM-dd')"
+    query = f"""SELECT site, {day} AS as_of, max_by(reply_body, struct({", ".join(REPLY_ORDER)})) AS reply_body
+        FROM {replies} WHERE http_status = {OK} GROUP BY site, as_of"""
+    kept = ["site", "as_of"]
+    for step in [*_element_steps(kept), *_entry_steps(kept), _team_step(kept)]:
+        query = f"SELECT {', '.join(step)} FROM ({query})"
+    return query
+
+
+def entry_text(name: str) -> str:
+    """SQL for the string that an ``entry`` has for a column of ``TEXT_FIELDS``."""
+    key, _, inner = TEXT_FIELDS[name].partition(".")
+    if inner:
+        return f"{strict_value(f'entry.{key}', StructType().add(inner, StringType()))}.`{inner}`"
+    return strict_value(f"entry.{key}", StringType())
+
+
+def _select(rows: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
+    return reduce(lambda selected, step: selected.selectExpr(*step), steps, rows)
+
+
+def _once(value: str, name: str) -> str:
+    """A column that, coming from a generator, is not computed again wherever it is used."""
+    return f"explode(array({value})) AS {name}"
+
+
+def _element_steps(kept: Sequence[str]) -> list[list[str]]:
+    standings = f"{json_object('reply_body', ['standings'])}.standings"
+    return [[*kept, _once(standings, "standings")], [*kept, _once(elements("standings"), "elements")]]
+
+
+def _entry_steps(kept: Sequence[str], keep_empty: bool = False) -> list[list[str]]:
+    each = f"posexplode{'_outer' * keep_empty}(elements) AS (entry_no, element)"
+    return [[*kept, each], ["*", _once(members("element", ELEMENT_KEYS), "entry")]]
+
 
-    def number(name: str, scale: int = 0) -> Column:
-        return strict_value(F.col(f"entry.{NUMBER_FIELDS[name]}"), DecimalType(38, scale))
+def _team_step(kept: Sequence[str], percentage_scale: int = 0, with_data: bool = False) -> list[str]:
+    def number(name: str, scale: int = 0) -> str:
+        return strict_value(f"entry.{NUMBER_FIELDS[name]}", DecimalType(38, scale))
 
-    values = {"league": F.lit(LEAGUE)}
-    values |= {name: F.col(f"entry.{path}").cast("string") for name, path in TEXT_FIELDS.items()}
-    values |= {name: number(name).try_cast("bigint") for name in NUMBER_FIELDS}
+    values = {"league": f"if(entry_no IS NULL, null, '{LEAGUE}')"} | {name: entry_text(name) for name in TEXT_FIELDS}
+    values |= {name: f"try_cast({number(name)} AS bigint)" for name in NUMBER_FIELDS}
     values["pts_pct"] = number("pts_pct", percentage_scale)
-    arrays = [standings_array(F.col("reply_body")).alias("value")]
     if with_data:
-        # A variant would sort an object's keys and turn 1.0 into 1, so its text comes from the reply.
-        arrays.append(F.from_json("reply_body", "standings array<string>")["standings"].alias("text"))
-        values["data"] = F.when(F.isnull("entry"), F.to_json("element.value")).otherwise(F.col("element.text"))
-    elements = replies.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("entry_no", "element"))
-    entries = computed_once(elements, entry=F.try_variant_get("element.value", "$", element_type()))
-    return entries.withColumns(values).drop("reply_body", "element", "entry")
+        values["data"] = as_json("element")
+    return [*kept, "entry_no", *[f"{value} AS {name}" for name, value in values.items()]]

@@ -95,6 +95,19 @@ REPLY_AUDIT = f"""
     GROUP BY reply_id, outcome
 """
 
+SEASON_HISTORY = f"""
+    WITH requests AS (
+        SELECT site, unnest(generate_series(DATE '2023-10-01', DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS as_of
+        FROM (SELECT DISTINCT site FROM web_replies WHERE contains(url, '/standings/'))),
+    latest AS (
+        SELECT url, reply_id FROM web_replies
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, reply_id DESC) = 1)
+    SELECT site, as_of, coalesce(entry_no, -1) AS entry_no, coalesce(outcome, 'failed') AS outcome, {_TEAM}
+    FROM requests LEFT JOIN latest ON url = 'https://' || site || '/v1/standings/' || as_of
+        LEFT JOIN ({REPLY_AUDIT}) USING (reply_id)
+        LEFT JOIN (SELECT * EXCLUDE (site, as_of) FROM ({ALL_TEAM_ROWS})) USING (reply_id)
+"""
+
 STANDINGS_REQUESTS = """
     SELECT DISTINCT site, 'https://' || site || '/v1/standings/2024-03-31' AS url FROM web_replies
     WHERE contains(web_replies.url, '/standings/')

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headrace.functions.json_values import JSON_NUMBER, json_document
-from headrace.functions.text import matches_whole
+from headrace.functions.json_values import is_number, member_keys
 from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.latest import latest_per_key
 from headrace.plans.inputs import EXPORT_DATE, WEB_REPLIES
@@ -24,16 +21,21 @@ from headrace.plans.standings.replies import (
     TEAM_SCHEMA,
     TEXT_FIELDS,
     answers,
+    ask_sites,
     dated_replies,
-    element_type,
-    standings_array,
+    entry_rows,
+    entry_text,
+    standings_query,
+    standings_sites,
     standings_url,
     team_rows,
+    with_elements,
+    with_outcomes,
 )
 from headrace.session import materialize, output_folder
-from headrace.sources.routines import call, create_table_function, quoted
-from headrace.sources.tables import BucketedTable, StoredTable, buckets_for, save_table
-from headrace.sources.web import OK, REPLY_ORDER, Web
+from headrace.sources.routines import call, create_table_function, create_view, parquet_relation, quoted
+from headrace.sources.tables import ReplacedTable, save_table
+from headrace.sources.web import REPLY_ORDER, Web
 from headrace.streaming.sinks import MaintainedTable
 
 REPORT_DATES = (date(2024, 1, 15), date(2024, 2, 29), date(2024, 3, 15))
@@ -67,29 +69,39 @@ def standings_on(replies: DataFrame, days: Sequence[date]) -> DataFrame:
     return team_rows(answers(replies, days)).to(declared)
 
 
-def standings_as_of(spark: SparkSession, data_dir: str, *, days: Sequence[date] = REPORT_DATES) -> DataFrame:
-    """Return the standings for the requested dates, from one scan."""
-    return standings_on(WEB_REPLIES.read(spark, data_dir), days)
+def _replies(spark: SparkSession, data_dir: str, days: Sequence[date], web: Web | None) -> DataFrame:
+    """The recorded replies, or else what ``web`` answers to one request per known site and day."""
+    recording = WEB_REPLIES.read(spark, data_dir)
+    if web is None:
+        return recording
+    wanted = standings_sites(recording).withColumn("as_of", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
+    return materialize(ask_sites(wanted, web), "replies")
 
 
-def create_standings_function(replies: DataFrame, name: str = "standings") -> None:
-    """Let SQL users write ``SELECT * FROM standings(DATE '2024-03-31')``."""
-    view = quoted(f"{name}_by_date")
-    team_rows(answers(replies)).createOrReplaceTempView(view)
-    query = f"SELECT site, {', '.join(TEAM_COLUMNS)} FROM {view} WHERE as_of = day"
-    create_table_function(replies.sparkSession, name, "day date", f"site string, {TEAM_SCHEMA}", query)
+def standings_as_of(
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] = REPORT_DATES, web: Web | None = None
+) -> DataFrame:
+    """Return the standings for the requested dates. The recorded replies answer unless ``web`` is given."""
+    return standings_on(_replies(spark, data_dir, days, web), days)
+
+
+def create_standings_function(spark: SparkSession, replies_path: str, name: str = "standings") -> None:
+    """Let SQL users write ``SELECT * FROM standings(DATE '2024-03-31')`` over the replies of the moment."""
+    view = f"{name}_by_date"
+    create_view(spark, view, standings_query(parquet_relation(replies_path)))
+    query = f"SELECT site, {', '.join(TEAM_COLUMNS)} FROM {quoted(view)} WHERE as_of = day"
+    create_table_function(spark, name, "day date", f"site string, {TEAM_SCHEMA}", query)
 
 
 def standings_by_function(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
     """Define the SQL function ``standings`` and call it for a date."""
-    create_standings_function(WEB_REPLIES.read(spark, data_dir))
+    create_standings_function(spark, WEB_REPLIES.path(data_dir))
     return call(spark, "standings", day)
 
 
 def standings_requests(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
     """Give the URL for ``day`` of each site that has been asked for standings before."""
-    asked = WEB_REPLIES.read(spark, data_dir).where(F.col("url").contains(STANDINGS_PATH))
-    return asked.select("site").distinct().withColumn("url", standings_url(F.col("site"), F.lit(day)))
+    return standings_sites(WEB_REPLIES.read(spark, data_dir)).withColumn("url", standings_url(F.col("site"), F.lit(day)))
 
 
 def standings_table_refresh(
@@ -99,32 +111,30 @@ def standings_table_refresh(
 
     The recorded replies answer unless ``web`` is given. Sites that gave no rows go to ``silent_sites``.
     """
-    store, replies = output_folder(spark, store), WEB_REPLIES.read(spark, data_dir)
-    requests = standings_requests(spark, data_dir, day=day)
-    if web:
-        replies = web.get(requests.select("url"))
-    table = StoredTable(spark, f"{store}/standings", f"site string, entry_no int, {TEAM_SCHEMA}, data string")
-    table.replace(team_rows(answers(replies, [day]), with_data=True))
-    answered = table.read().select("site").distinct()
-    save_table(requests.select("site").join(answered, "site", "left_anti"), f"{store}/silent_sites")
-    return table.read()
+    store, replies = output_folder(spark, store), _replies(spark, data_dir, [day], web)
+    table = ReplacedTable(spark, f"{store}/standings", f"site string, entry_no int, {TEAM_SCHEMA}, data string")
+    stored = table.replace(team_rows(answers(replies, [day]), with_data=True))
+    silent = standings_sites(WEB_REPLIES.read(spark, data_dir)).join(stored.select("site").distinct(), "site", "left_anti")
+    save_table(silent, f"{store}/silent_sites")
+    return stored
 
 
-def standings_dashboard_feed(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
-    """Serve a day's standings as the league, conference and division lists of a dashboard.
+def standings_dashboard_feed(
+    spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE, web: Web | None = None
+) -> DataFrame:
+    """Serve a day's standings as the lists of a dashboard. The recorded replies answer unless ``web`` is given."""
+    return dashboard_lists(standings_as_of(spark, data_dir, days=[day], web=web))
 
-    Each team row is fanned out to its lists, so all lists of a site come from the same answer.
-    """
+
+def dashboard_lists(standings: DataFrame) -> DataFrame:
+    """Fan each team row out to its league, conference and division lists, which so come from the same answer."""
     lists = [
         F.when(F.col(scope).isin(*names), F.struct(F.lit(scope).alias("scope"), F.col(scope).alias("scope_name")))
         for scope, names in DASHBOARD_LISTS.items()
     ]
     shown = [name for name in TEAM_COLUMNS if name not in ("league", "rank")]
-    return (
-        standings_on(WEB_REPLIES.read(spark, data_dir), [day])
-        .select("*", F.inline(F.array_compact(F.array(*lists))))
-        .select("site", "scope", "entry_no", "scope_name", *shown)
-    )
+    fanned_out = standings.select("*", F.inline(F.array_compact(F.array(*lists))))
+    return fanned_out.select("site", "scope", "entry_no", "scope_name", *shown)
 
 
 def wins_chart(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
@@ -156,49 +166,38 @@ def standings_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each standings reply, so that a bad one is noticed before it overwrites a table."""
     replies = spread(WEB_REPLIES.read(spark, data_dir).where(F.col("url").contains(STANDINGS_PATH)))
-    answered = F.col("http_status").eqNullSafe(OK)
-    parsed = computed_once(replies, document=json_document(F.when(answered, F.col("reply_body"))))
-    parsed = computed_once(parsed, elements=F.try_variant_get("document", "$.standings", f"array<{element_type()}>"))
-    outcome = (
-        F.when(~answered, "failed")
-        .when(F.isnull("document"), "invalid_json")
-        .when(F.isnull("elements"), "no_array")
-        .when(F.array_size("elements") == 0, "empty")
-        .otherwise("ok")
-    )
-    present = [F.isnotnull(f"entry.{path}") for path in TEXT_FIELDS.values()]
-    present += [matches_whole(F.col(f"entry.{path}"), JSON_NUMBER) for path in NUMBER_FIELDS.values()]
-    team = F.col(f"entry.{TEXT_FIELDS['team_abbv']}").cast("string")
+    entries = entry_rows(with_outcomes(replies).select("reply_id", "outcome", "elements"), keep_empty=True)
+    present = [f"{entry_text(name)} IS NOT NULL" for name in TEXT_FIELDS if name != "team_abbv"]
+    present += ["team IS NOT NULL", *[is_number(f"entry.{key}") for key in NUMBER_FIELDS.values()]]
     return (
-        parsed.select("reply_id", outcome.alias("outcome"), "elements")
-        .select("reply_id", "outcome", F.posexplode_outer("elements").alias("entry_no", "entry"))
+        computed_once(entries, team=F.expr(entry_text("team_abbv")))
         .groupBy("reply_id", "outcome")
         .agg(
             F.count("entry_no").cast("int").alias("entries"),
-            (F.count("entry_no") - F.count_if(reduce(operator.and_, present))).cast("int").alias("incomplete_entries"),
-            (F.count(team) - F.size(F.collect_set(team))).cast("int").alias("repeated_teams"),
+            (F.count("entry_no") - F.count_if(F.expr(" AND ".join(present)))).cast("int").alias("incomplete_entries"),
+            (F.count("team") - F.size(F.collect_set("team"))).cast("int").alias("repeated_teams"),
         )
     )
 
 
 def standings_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each key occurs in the elements of the replies, to spot changes to the format."""
-    replies = spread(dated_replies(WEB_REPLIES.read(spark, data_dir)))
-    entries = replies.select(F.explode(standings_array(F.col("reply_body"))).alias("entry"))
-    members = entries.lateralJoin(spark.tvf.variant_explode(F.col("entry").outer())).where(F.isnotnull("key"))
-    return members.groupBy(F.col("key").alias("element_key")).agg(F.count("*").alias("elements"))
+    replies = with_elements(spread(dated_replies(WEB_REPLIES.read(spark, data_dir))))
+    entries = replies.select(F.explode("elements").alias("element"))
+    keys = entries.select(F.explode(F.expr(member_keys("element"))).alias("element_key"))
+    return keys.groupBy("element_key").agg(F.count("*").alias("elements"))
 
 
 def _newest_per_team(teams: DataFrame) -> DataFrame:
     return latest_per_key(teams, ["site", "team_abbv"], ["as_of", *REPLY_ORDER, -F.col("entry_no")])
 
 
-def current_standings(replies: DataFrame, store: str, buckets: int = 1) -> MaintainedTable:
+def current_standings(replies: DataFrame, store: str) -> MaintainedTable:
     """A table of each team's newest standing, kept from a stream of replies that arrive in any order."""
     teams = team_rows(dated_replies(replies)).where(F.col("team_abbv").isNotNull())
     teams = teams.select(*CURRENT_COLUMNS, "fetched_at", "entry_no")
-    table = BucketedTable(replies.sparkSession, f"{store}/current_standings", teams.schema, ["site"], buckets)
-    return MaintainedTable(teams, _newest_per_team, table, f"{store}/checkpoints/current_standings")
+    path, checkpoint = f"{store}/current_standings", f"{store}/checkpoints/current_standings"
+    return MaintainedTable(teams, _newest_per_team, ["site", "team_abbv"], path, checkpoint)
 
 
 def standings_stream_latest(
@@ -206,7 +205,6 @@ def standings_stream_latest(
 ) -> DataFrame:
     """Upsert each team's newest standing as replies arrive."""
     replies = WEB_REPLIES.stream(spark, data_dir, all_cores=True)
-    buckets = buckets_for(WEB_REPLIES.read(spark, data_dir).select("site"))
-    current = current_standings(replies, output_folder(spark, store), buckets)
+    current = current_standings(replies, output_folder(spark, store))
     current.run(continuous=continuous)
     return current.read().select(*CURRENT_COLUMNS)

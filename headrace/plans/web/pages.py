@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from headrace.operators.merge import changed_from
 from headrace.operators.sequences import in_order
 from headrace.plans.inputs import WEB_REPLIES
 from headrace.session import materialize, output_folder
+from headrace.sources.datasets import literal_rows
 from headrace.sources.html_tables import table_grid, table_records
+from headrace.sources.statements import COMPLETE
 from headrace.sources.tables import save_table
-from headrace.sources.web import OK, REPLY_ORDER, RecordedWeb, Web, fetch_once
+from headrace.sources.web import OK, REPLY_ORDER, RecordedWeb, Web, fetch_missing
+from headrace.streaming.upserts import KeyedTable
 
 # The columns of the client version table, from left to right.
 VERSION_COLUMNS = ("type", "client", "ver", "minver", "endver", "rel", "download")
@@ -26,12 +31,23 @@ def html_pages(replies: DataFrame) -> DataFrame:
 
 
 def http_fetch(spark: SparkSession, data_dir: str, *, web: Web | None = None, store: str | None = None) -> DataFrame:
-    """Request each known URL once and store status, body and error. By default the recording answers."""
+    """Request each known URL that has not succeeded, and store the reply. By default the recording answers."""
     recording = WEB_REPLIES.read(spark, data_dir)
-    replies = fetch_once(recording, web or RecordedWeb(recording), f"{output_folder(spark, store)}/replies")
+    replies = fetch_missing(recording, web or RecordedWeb(recording), f"{output_folder(spark, store)}/replies")
     return replies.select("url", "http_status", "reply_body", "error")
 
 
+def request_states(replies: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per stored web request and remote statement, with its attempts and how the last one went."""
+
+    def states(rows: DataFrame, kind: str, key: str, succeeded: str) -> DataFrame:
+        named = [f"'{kind}' AS kind", f"string({key}) AS request_key", "attempts", f"{succeeded} AS succeeded"]
+        return rows.selectExpr(*named, "http_status", "reply_body")
+
+    gets = states(replies, "get", "url", f"http_status <=> {OK}")
+    return gets.union(states(results, "statement", "statement_id", f"outcome = '{COMPLETE}'"))
+
+
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every table of every fetched page as a grid of text cells."""
     pages = html_pages(WEB_REPLIES.read(spark, data_dir)).select("reply_id", "reply_body")
@@ -46,22 +62,75 @@ def scrape_latest(replies: DataFrame, columns: tuple[str, ...], table_index: int
 
 
 def scrape_problems(replies: DataFrame, scraped: DataFrame) -> DataFrame:
-    """The URLs that gave no rows, with ``no_page`` or ``no_table``. Those of JSON APIs are passed over."""
-    is_page = F.when(F.col("http_status") == OK, F.col("content_type").startswith("text/html"))
-    urls = replies.groupBy("url").agg(F.bool_or(is_page).alias("has_page"))
-    problem = F.when(F.col("has_page"), "no_table").when(F.col("has_page").isNull(), "no_page")
-    unscraped = urls.join(scraped.select("url").distinct(), "url", "left_anti")
-    return unscraped.select("url", problem.alias("problem")).dropna()
+    """Every URL that gave no rows, with ``no_page`` or ``no_table``."""
+    is_page = (F.col("http_status") == OK) & F.col("content_type").startswith("text/html")
+    urls = replies.groupBy("url").agg(F.when(F.bool_or(is_page), "no_table").otherwise("no_page").alias("problem"))
+    return urls.join(scraped.select("url").distinct(), "url", "left_anti")
+
+
+class VersionTable:
+    """The client ``versions`` of each URL's last usable page, and the ``outcomes`` of its last scrape."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        cells = ", ".join(f"{name} string" for name in VERSION_COLUMNS)
+        schema = f"url string, row_no int, reply_id bigint, {cells}"
+        self.versions = KeyedTable(spark, f"{store}/current_versions", schema, ["url"])
+        self.outcomes = KeyedTable(spark, f"{store}/scrape_outcomes", "url string, outcome string", ["url"])
+
+    def refresh(self, urls: DataFrame, web: Web) -> None:
+        """Request each URL anew. A page with table rows replaces its URL's rows; any other reply leaves them."""
+        replies = materialize(web.get(urls.select("url").distinct()), "replies")
+        pages = spread(html_pages(replies).select("url", "reply_id", "reply_body"))
+        rows = materialize(table_records(pages, "reply_body", VERSION_COLUMNS), "versions")
+        self.versions.put(rows)
+        outcome = (
+            F.when(~F.col("http_status").eqNullSafe(OK), "failed")
+            .when(~F.col("content_type").startswith("text/html").eqNullSafe(True), "not_html")
+            .when(F.col("row_no").isNull(), "no_rows")
+            .otherwise("ok")
+        )
+        firsts = rows.where(F.col("row_no") == 1).select("url", "row_no")
+        self.outcomes.put(replies.join(firsts, "url", "left").withColumn("outcome", outcome))
+
+    def account(self) -> DataFrame:
+        """The stored rows with their URL's outcome. A URL without any has one empty row, numbered 0."""
+        rows = self.outcomes.read().join(self.versions.read(), "url", "left").fillna(0, ["row_no"])
+        return rows.select("url", "row_no", "outcome", "reply_id", *VERSION_COLUMNS)
+
+
+def refresh_versions(
+    spark: SparkSession, data_dir: str, *, urls: Sequence[str] = (), web: Web | None = None, store: str | None = None
+) -> DataFrame:
+    """Request ``urls`` or all known ones again, keep their stored client versions current, and account for each."""
+    recording, versions = WEB_REPLIES.read(spark, data_dir), VersionTable(spark, output_folder(spark, store))
+    versions.refresh(_listed_or_known(urls, recording), web or RecordedWeb(recording))
+    return versions.account()
+
+
+def _listed_or_known(urls: Sequence[str], recording: DataFrame) -> DataFrame:
+    listed = literal_rows(recording.sparkSession, [(url,) for url in urls], "url string") if urls else recording
+    return listed.select("url").distinct()
 
 
 def version_table_scrape(
-    spark: SparkSession, data_dir: str, *, view: str = VERSION_VIEW, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    urls: Sequence[str] = (),
+    web: Web | None = None,
+    view: str = VERSION_VIEW,
+    store: str | None = None,
 ) -> DataFrame:
     """Store each page's first table as client versions, and offer it to SQL as a view.
 
-    URLs without a page or without table rows go to ``scrape_problems``.
+    The pages are those of ``urls``, or all known ones, as recorded or as ``web`` serves them now. URLs
+    without a page or without table rows go to ``scrape_problems``.
     """
     store, replies = output_folder(spark, store), WEB_REPLIES.read(spark, data_dir)
+    if web:
+        replies = materialize(web.get(_listed_or_known(urls, replies)), "replies")
+    elif urls:
+        replies = _listed_or_known(urls, replies).join(replies, "url", "left")
     versions = save_table(scrape_latest(replies, VERSION_COLUMNS), f"{store}/client_versions")
     save_table(scrape_problems(replies, versions), f"{store}/scrape_problems")
     versions.createOrReplaceTempView(view)

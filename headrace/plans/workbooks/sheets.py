@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.operators.evaluation import spread
+from headrace.operators.joins import without_copies
 from headrace.operators.sheet_tables import (
     Stacking,
     check_table_number,
@@ -34,7 +35,7 @@ BOAT_COLUMNS = "boat_id bigint, boat_name string, hull string, length_m double,
 
 def _workbooks(spark: SparkSession, data_dir: str, sheet: str | None = None) -> Workbooks:
     files = SFTP_FILES.read(spark, data_dir).where(F.col("file_name").contains(WORKBOOK_PATTERN))
-    return read_workbooks(spread(files.select("file_id", "file_bytes").dropDuplicates(["file_id"])), sheet)
+    return read_workbooks(spread(without_copies(files.select("file_id", "file_bytes"), "file_id")), sheet)
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Jobs see a server as a table of sightings: ``file_id`` (one version of one file, rising in the order
 first seen), ``remote_dir``, ``file_name``, ``size_bytes``, ``modified_at`` and ``file_bytes``.
-``mirror_folder`` fills such a table from a live SFTP server.
+``mirror_folder`` fills such a table from a ``Server``, live or recorded.
 """
 
 from __future__ import annotations
@@ -14,21 +14,25 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.text import join_path, matches_whole
 from headrace.functions.times import format_http_date
+from headrace.operators.joins import lookup_join
 from headrace.operators.latest import latest_per_key
 from headrace.operators.python_rows import expand_rows
 from headrace.operators.sequences import numbered
 from headrace.session import materialize
 from headrace.sources.datasets import literal_rows
-from headrace.sources.filesystem import Folder
+from headrace.sources.tables import LoadTable
 
 ROOT = "/"
 VERSION = ["remote_dir", "file_name", "size_bytes", "modified_at"]
+LISTED_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
+SIGHTING_SCHEMA = f"file_id bigint, remote_dir string, {LISTED_SCHEMA}, file_bytes binary"
 
 
 def matching_files(sightings: DataFrame, remote_dir: str, *patterns: str) -> DataFrame:
@@ -86,43 +90,77 @@ class SftpServer:
                 yield client
 
 
-def mirror_folder(
-    spark: SparkSession,
-    connect: Callable[[], AbstractContextManager],
-    remote_dir: str,
-    pattern: str,
-    path: str,
-    *,
-    connections: int = 16,
-) -> None:
-    """Poll a remote folder once, and append its new file versions to the sightings at ``path``.
-
-    A file is new if its name, size or modification time is. One task reads the names, since the
-    protocol offers no other way, and up to ``connections`` tasks download. A missing folder fails
-    the job.
+class Server(Protocol):
+    """A remote server that can be polled."""
+
+    def listing(self, remote_dir: str, pattern: str) -> DataFrame:
+        """The columns ``VERSION`` of each file now in a folder whose name holds ``pattern``."""
+
+    def download(self, listed: DataFrame, known: DataFrame) -> DataFrame:
+        """Add ``file_bytes``, whether they were ``transferred``, and a ``file_id`` that no other in ``known`` has."""
+
+
+@dataclass(frozen=True)
+class RecordedServer:
+    """A server that holds the highest ``file_id`` of each name in a table of ``sightings``."""
+
+    sightings: DataFrame
+
+    def listing(self, remote_dir: str, pattern: str) -> DataFrame:
+        versions = matching_files(self.sightings, remote_dir, pattern).select("file_id", *VERSION)
+        return latest_per_key(versions, ["file_name"], ["file_id"])
+
+    def download(self, listed: DataFrame, known: DataFrame) -> DataFrame:
+        contents = self.sightings.select("file_id", "file_bytes", F.lit(True).alias("transferred"))
+        return lookup_join(contents, listed, ["file_id"], "inner")
+
+
+@dataclass(frozen=True)
+class LiveServer:
+    """A server behind ``connect``, such as ``SftpServer(...).connect``.
+
+    One task reads a folder's names, since the protocol offers no other way, and up to ``connections``
+    tasks download. A missing folder fails the job; a file that has gone or is still being written does not.
+    """
+
+    spark: SparkSession
+    connect: Callable[[], AbstractContextManager]
+    connections: int = 16
+
+    def listing(self, remote_dir: str, pattern: str) -> DataFrame:
+        folder, names = literal_rows(self.spark, [(remote_dir,)], "remote_dir string"), ["remote_dir"]
+        listed = expand_rows(folder, _list_folder, names, LISTED_SCHEMA, keep=names, connect=self.connect)
+        return listed.where(F.col("file_name").rlike(pattern))
+
+    def download(self, listed: DataFrame, known: DataFrame) -> DataFrame:
+        last_id = known.agg(F.max("file_id")).first()[0] or 0
+        wanted = numbered(listed, ["modified_at", "file_name"], "file_id").withColumn("file_id", F.col("file_id") + last_id)
+        files = expand_rows(
+            wanted.repartition(self.connections, "file_id"),
+            _download,
+            ["remote_dir", "file_name", "size_bytes"],
+            "file_bytes binary, transferred boolean",
+            keep=wanted.columns,
+            connect=self.connect,
+            batch_rows=100,
+        )
+        return materialize(files, "downloads")
+
+
+def sightings_table(spark: SparkSession, path: str) -> LoadTable:
+    """The table that ``mirror_folder`` fills, with a partition for each poll that found something."""
+    return LoadTable(spark, path, f"{SIGHTING_SCHEMA}, poll_no bigint", "poll_no")
+
+
+def mirror_folder(server: Server, remote_dir: str, pattern: str, sightings: LoadTable) -> None:
+    """Poll a remote folder once, and append its new file versions to ``sightings``.
+
+    A file is new if its name, size or modification time is. One that cannot be transferred is left to the next poll.
     """
-    folder = literal_rows(spark, [(remote_dir,)], "remote_dir string")
-    columns = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
-    listing = expand_rows(folder, _list_folder, ["remote_dir"], columns, keep=["remote_dir"], connect=connect)
-    new, last_id = listing.where(F.col("file_name").rlike(pattern)), 0
-    if Folder(spark, path).exists(""):
-        known = spark.read.schema(f"file_id bigint, remote_dir string, {columns}").parquet(path)
-        new, last_id = new.join(known, VERSION, "left_anti"), known.agg(F.max("file_id")).first()[0] or 0
-    new = materialize(new, "remote-listing")
-    if last_id and new.isEmpty():
-        return
-    new = numbered(new, ["modified_at", "file_name"], "number")
-    wanted = new.select((F.col("number") + last_id).alias("file_id"), *VERSION)
-    files = expand_rows(
-        wanted.repartition(connections, "file_id"),
-        _download,
-        ["remote_dir", "file_name", "size_bytes"],
-        "file_bytes binary",
-        keep=wanted.columns,
-        connect=connect,
-        batch_rows=100,
-    )
-    files.write.mode("append").parquet(path)
+    known = sightings.read()
+    new = materialize(server.listing(remote_dir, pattern).join(known, VERSION, "left_anti"), "remote-listing")
+    if not new.isEmpty():
+        sightings.append(server.download(new, known).where("transferred"), sightings.last() + 1)
 
 
 def _list_folder(client, remote_dir: str) -> Iterator[tuple]:
@@ -134,9 +172,9 @@ def _list_folder(client, remote_dir: str) -> Iterator[tuple]:
         raise FileNotFoundError(f"The remote folder {remote_dir!r} does not exist.") from error
 
 
-def _download(client, remote_dir: str, file_name: str, size: int) -> Iterator[tuple]:
-    # A file that has gone, or is still being written, is left to the next poll.
-    with suppress(FileNotFoundError), client.open(posixpath.join(remote_dir, file_name), "rb") as remote:
+def _download(client, remote_dir: str, file_name: str, size: int) -> list[tuple]:
+    with suppress(OSError), client.open(posixpath.join(remote_dir, file_name), "rb") as remote:
         content = remote.read()
         if len(content) == size:
-            yield (content,)
+            return [(content, True)]
+    return [(None, False)]

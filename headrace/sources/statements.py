@@ -13,21 +13,20 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, NumericType, StructType
 
-from headrace.functions.json_values import JSON_NUMBER
+from headrace.functions.json_values import JSON_NUMBER, as_json, as_text, elements, json_object, strict_value
 from headrace.functions.text import if_matches, upper_invariant
+from headrace.operators.evaluation import computed_once
 from headrace.operators.python_rows import expand_rows
-from headrace.sources.json_text import with_json
-from headrace.sources.tables import StoredTable
-from headrace.sources.web import OK, http_session
+from headrace.sources.web import MAX_ATTEMPTS, OK, http_session, next_attempts
+from headrace.streaming.upserts import KeyedTable
 
 FAILED, MALFORMED, PARTIAL, COMPLETE = "failed", "malformed", "partial", "complete"
 STATEMENT_TIMEOUT_SECONDS = 60
 # A cell is a string's content, or the JSON text of another value. A row that is no array is null.
-ROWSET_TYPE = "array<array<string>>"
-RESULT_SCHEMA = """statement_id bigint, account_name string, wh_name string, role_name string,
-    request_body string, outcome string, rows_received bigint, data string"""
+RESULT_SCHEMA = """statement_id bigint, account_name string, wh_name string, role_name string, request_body string,
+    attempts int, http_status int, reply_body string, outcome string, rows_received bigint, rowset array<array<string>>"""
 
 
 class Accounts(Protocol):
@@ -39,13 +38,10 @@ class Accounts(Protocol):
 
 @dataclass(frozen=True)
 class RecordedAccounts:
-    """Answers a request with the row of ``replies`` that has its ``statement_id``."""
-
-    replies: DataFrame
+    """Answers each request with the ``http_status`` and ``reply_body`` that were recorded in its own row."""
 
     def send(self, requests: DataFrame) -> DataFrame:
-        answers = self.replies.select("statement_id", "http_status", "reply_body")
-        return requests.join(answers, "statement_id", "left")
+        return requests
 
 
 @dataclass(frozen=True)
@@ -63,6 +59,7 @@ class LiveAccounts:
     timeout_seconds: float = STATEMENT_TIMEOUT_SECONDS + 30
 
     def send(self, requests: DataFrame) -> DataFrame:
+        requests = requests.drop("http_status", "reply_body")
         return expand_rows(
             requests.repartition(self.connections, "statement_id"),
             self._post,
@@ -96,34 +93,41 @@ def build_requests(statements: DataFrame, timeout_seconds: int = STATEMENT_TIMEO
         F.col("wh_name").alias("warehouse"),
         F.col("role_name").alias("role"),
     )
-    return named.select("statement_id", "account_name", "wh_name", "role_name", F.to_json(body).alias("request_body"))
+    return named.withColumn("request_body", F.to_json(body))
 
 
 def check_replies(replies: DataFrame) -> DataFrame:
     """Add each reply's ``outcome``, its ``rows_received`` and, only if it is complete, its ``rowset``."""
     answered = F.col("http_status").eqNullSafe(OK)
-    body = F.when(answered, F.col("reply_body"))
-    parsed = with_json(replies, "_reply", body, f"numRows bigint, data {ROWSET_TYPE}", quoted_integers=False)
-    received = F.array_size("_reply.data")
-    complete = F.col("_reply.numRows") == received
+    reply = F.when(answered, F.expr(json_object("reply_body", ["numRows", "data"])))
+    parsed = computed_once(computed_once(replies, _reply=reply), _rows=F.expr(elements("_reply.data")))
+    received = F.array_size("_rows")
+    complete = F.expr(strict_value("_reply.numRows", LongType(), quoted_integers=False)) == received
     outcome = F.when(~answered, FAILED).when(received.isNull(), MALFORMED).when(complete, COMPLETE)
-    rowset = F.when(complete, F.col("_reply.data"))
-    checked = {"outcome": outcome.otherwise(PARTIAL), "rows_received": received, "rowset": rowset}
-    return parsed.withColumns(checked).drop("_reply")
+    rowset = F.expr(f"transform(_rows, cells -> transform({elements('cells')}, cell -> {as_text('cell')}))")
+    checked = {"outcome": outcome.otherwise(PARTIAL), "rows_received": received, "rowset": F.when(complete, rowset)}
+    return parsed.withColumns(checked).drop("_reply", "_rows")
 
 
-def run_statements(statements: DataFrame, accounts: Accounts, path: str) -> DataFrame:
-    """Send the statements that have no result in the table at ``path`` yet, and return that table.
+def run_statements(statements: DataFrame, accounts: Accounts, path: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Send each statement that has no complete result in the table at ``path``, and return that table.
 
-    A failure is a row like any other. ``data``, the row set as JSON, is null unless it is complete.
+    It has each statement's last reply and its number of ``attempts``, which stop at ``max_attempts``. A
+    failure is a row like any other, with a null ``rowset``.
     """
-    results = StoredTable(statements.sparkSession, path, RESULT_SCHEMA)
-    unsent = statements.join(results.read().select("statement_id"), "statement_id", "left_anti")
-    data = F.when(F.col("outcome") == COMPLETE, F.get_json_object("reply_body", "$.data"))
-    results.append(check_replies(accounts.send(build_requests(unsent))).withColumn("data", data))
+    results = KeyedTable(statements.sparkSession, path, RESULT_SCHEMA, ["statement_id"])
+    due = next_attempts(statements, results, F.col("outcome") == COMPLETE, max_attempts)
+    results.put(check_replies(accounts.send(build_requests(due))))
     return results.read()
 
 
+def with_data_text(results: DataFrame) -> DataFrame:
+    """Add ``data``, the row set of a complete result as JSON text."""
+    complete = F.col("outcome") == COMPLETE
+    parsed = computed_once(results, _reply=F.when(complete, F.expr(json_object("reply_body", ["data"]))))
+    return parsed.withColumn("data", F.when(complete, F.expr(as_json("_reply.data")))).drop("_reply")
+
+
 def rowset_rows(results: DataFrame, rowset: Column, *keep: str) -> DataFrame:
     """One row per element of a row set, with ``row_no`` from 0 and its ``cells``."""
     return results.select(*keep, F.posexplode(rowset).alias("row_no", "cells"))

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.operators.latest import latest_per_key
 from headrace.operators.python_rows import expand_rows
-from headrace.sources.tables import StoredTable
+from headrace.streaming.upserts import KeyedTable
 
 OK = 200
+MAX_ATTEMPTS = 10
 REPLY_ORDER = ("fetched_at", "reply_id")
 ANSWER_SCHEMA = "fetched_at timestamp_ntz, http_status int, content_type string, reply_body string"
 REPLY_SCHEMA = f"reply_id bigint, site string, url string, {ANSWER_SCHEMA}"
@@ -25,7 +26,7 @@ class Web(Protocol):
     """A source of replies."""
 
     def get(self, urls: DataFrame) -> DataFrame:
-        """Give a row of ``REPLY_SCHEMA`` for each distinct ``url``; its status is null without an answer."""
+        """Add the columns of ``REPLY_SCHEMA`` to each distinct ``url``; its status is null without an answer."""
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class LiveWeb:
     def get(self, urls: DataFrame) -> DataFrame:
         spread = urls.repartition(self.connections, "url")
         answers = expand_rows(
-            spread, self._request, ["url"], ANSWER_SCHEMA, keep=["url"], connect=self.connect, batch_rows=100
+            spread, self._request, ["url"], ANSWER_SCHEMA, keep=urls.columns, connect=self.connect, batch_rows=100
         )
         site = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
         return answers.select(F.xxhash64("url", "fetched_at").alias("reply_id"), site.alias("site"), "*")
@@ -76,13 +77,20 @@ class LiveWeb:
         return [(now, reply.status_code, content_type, reply.text)]
 
 
-def fetch_once(urls: DataFrame, web: Web, path: str) -> DataFrame:
-    """Request the URLs that have no reply in the table at ``path`` yet, and return that table.
+def fetch_missing(urls: DataFrame, web: Web, path: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Make one attempt at each URL that has no success in the table at ``path``, and return that table.
 
-    A failed request is a row like any other, with ``no_answer`` or ``http_<status>`` as its ``error``.
+    It has each URL's last reply and its number of ``attempts``, which stop at ``max_attempts``. A failed
+    request is a row like any other, with ``no_answer`` or ``http_<status>`` as its ``error``.
     """
-    replies = StoredTable(urls.sparkSession, path, REPLY_SCHEMA)
-    replies.append(web.get(urls.select("url").distinct().join(replies.read(), "url", "left_anti")))
-    status = F.col("http_status")
+    replies, status = KeyedTable(urls.sparkSession, path, f"{REPLY_SCHEMA}, attempts int", ["url"]), F.col("http_status")
+    replies.put(web.get(next_attempts(urls.select("url").distinct(), replies, status == OK, max_attempts)))
     error = F.when(status.isNull(), "no_answer").when(status != OK, F.concat(F.lit("http_"), status))
     return replies.read().withColumn("error", error)
+
+
+def next_attempts(requests: DataFrame, results: KeyedTable, succeeded: Column, max_attempts: int) -> DataFrame:
+    """The requests that have neither succeeded nor run out of attempts, with the count of ``attempts`` after this one."""
+    earlier = results.read().select(*results.keys, "attempts", succeeded.alias("_succeeded"))
+    due = requests.join(earlier, results.keys, "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)) + 1)
+    return due.where(~F.col("_succeeded").eqNullSafe(True) & (F.col("attempts") <= max_attempts)).drop("_succeeded")

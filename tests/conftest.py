@@ -8,6 +8,9 @@ import pytest
 from headrace.session import build_session
 from tests.support import Inbox
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +20,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "headrace-tests",
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={derby_home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={derby_home} {QUICK_COMPILER}",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,15 +35,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request) -> str:
     """The sample tables, and a copy of them with extra nulls and repeats where there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"], request.param)
+    folder = data_folder(request.param)
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("There is no copy of the tables with odd rows.")
     return str(folder)

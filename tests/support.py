@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from headrace.plans.inputs import Input
+from headrace.sources.sftp import LiveServer
+from headrace.sources.web import LiveWeb
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
 
@@ -114,6 +117,47 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the jobs of an action write to shuffles."""
+
+    def total() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
+def local_server(spark: SparkSession, root: Path, refuse: str | None = None) -> LiveServer:
+    """A stand-in for a remote server, which serves a local folder and fails to send the file ``refuse``."""
+
+    def entries(folder):
+        for entry in Path(f"{root}{folder}").iterdir():
+            info = entry.stat()
+            yield SimpleNamespace(filename=entry.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=info.st_mtime)
+
+    def open_file(path, mode):
+        if Path(path).name == refuse:
+            raise ConnectionResetError
+        return open(f"{root}{path}", mode)
+
+    return LiveServer(spark, lambda: nullcontext(SimpleNamespace(listdir_iter=entries, open=open_file)), connections=2)
+
+
+def local_web(pages: dict[str, str], calls: Path) -> LiveWeb:
+    """A stand-in for the network, which serves ``pages`` by URL and notes each request in the file ``calls``."""
+
+    def get(url, timeout):
+        with calls.open("a") as log:
+            log.write(f"{url}\n")
+        headers = {"Content-Type": "text/html"}
+        return SimpleNamespace(status_code=200 if url in pages else 503, headers=headers, text=pages.get(url))
+
+    return LiveWeb(lambda: nullcontext(SimpleNamespace(get=get)), connections=2)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -16,6 +16,7 @@ from headrace.plans.ads import campaigns, click_model, clicks, health, landing,
 from headrace.plans.inputs import AD_CAMPAIGN_MAP, AD_LANDING, AD_TOPIC
 from headrace.sources.topics import stream_kafka
 from headrace.streaming.backlog import backlog
+from headrace.streaming.deduplicate import SeenOffsets, distinct_records
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -102,7 +103,7 @@ def test_backfill_takes_its_clock_as_an_argument(spark, inbox, store):
     inbox.add(AD_LANDING, [landed(event_epoch="0.000001")])
     for _ in range(2):
         table = clicks.backfill_clicks(AD_LANDING.read(spark, inbox.path), store, clock(datetime(2025, 1, 1)))
-    times = table.read().select("orig_ts", "last_ts")
+    times = table.select("orig_ts", "last_ts")
     assert rows_of(times) == [(datetime(1969, 12, 31, 16, 0, 0, 1), datetime(2024, 12, 31, 16))]
 
 
@@ -191,6 +192,36 @@ def test_running_flow_can_be_refreshed_suspended_and_resumed(spark, inbox, store
         assert rows_of(flow.spend.read().select("ads_served")) == [(served,)]
 
 
+def test_idle_flow_applies_a_changed_map(spark, inbox, store):
+    inbox.add(AD_CAMPAIGN_MAP, [])
+    inbox.add(AD_TOPIC, [record(1, b'{"ad_id":1}')])
+    flow = spend.AdSpendFlow(
+        AD_TOPIC.stream(spark, inbox.path), lambda: AD_CAMPAIGN_MAP.read(spark, inbox.path), store
+    )
+    flow.start("1 second")
+    try:
+        flow.refresh()
+        inbox.add(AD_CAMPAIGN_MAP, [{"ad_id": 1, "campaign": "a"}])
+        deadline = time.monotonic() + 60
+        while flow.spend.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        flow.stop()
+    assert rows_of(flow.spend.read().select("campaign", "ads_served")) == [("a", 1)]
+
+
+def test_storm_of_copies_is_thinned_in_the_jvm_before_the_shuffle(spark, inbox, store):
+    inbox.add(AD_TOPIC, [record(offset, b"{}") for offset in (-1, 63, 64, 2**40)] * 500)
+    offsets, records = SeenOffsets(spark, f"{store}/seen"), AD_TOPIC.read(spark, inbox.path)
+    stream = distinct_records(AD_TOPIC.stream(spark, inbox.path)).writeStream.outputMode("update").format("noop")
+    query = stream.option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    for plan in (final_plan(offsets.unseen(records)), query._jsq.explainInternal(False)):
+        assert "Arrow" not in plan and "Aggregate" in plan.rpartition("Exchange hashpartitioning")[2]
+    offsets.add(records.where("record_offset != 64"), 0)
+    assert rows_of(offsets.unseen(records).select("record_offset")) == [(64,)]
+
+
 def test_continuous_run_lasts_until_it_is_stopped_or_fails(spark, inbox, store):
     inbox.add(AD_CAMPAIGN_MAP, [{"ad_id": 1, "campaign": "a"}])
     inbox.add(AD_LANDING, [landed()])
@@ -294,7 +325,8 @@ def test_percentiles_lie_at_the_right_ranks(spark, data_dir):
             assert min(abs(rank - share * row.row_count) for rank in ranks) <= 0.001 * row.row_count + 1
 
 
-def test_click_model_beats_channel_rates_on_held_out_traffic(spark, data_dir, store):
+def test_click_model_beats_channel_rates_on_held_out_traffic(spark, data_dir, store, caplog):
+    caplog.set_level("INFO", "headrace")
     seen = defaultdict(list)
     for row in input_rows(data_dir, AD_LANDING):
         if row["click"] is not None and row["ingested_at"] < click_model.TEST_FROM:
@@ -309,6 +341,8 @@ def test_click_model_beats_channel_rates_on_held_out_traffic(spark, data_dir, st
         )
 
     assert loss(lambda row: row.p_click) < 0.97 * loss(lambda row: channel_rate[row.channel])
+    rows = sum(row.test_rows for row in scored.collect())
+    assert caplog.records[-1].args == (rows, pytest.approx(loss(lambda row: row.p_click) / rows))
     stored = click_model.ClickModel.load(spark, f"{store}/click_model")
     assert_same_rows(stored.score(scored.drop("p_click")), scored)
 

@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import gzip
+import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from headrace.operators.skew import HOT_KEY_SETTING
-from headrace.plans.deals import exports, merging, reports, sql
+from headrace.plans.deals import exports, merging, polling, reports, sql
 from headrace.plans.inputs import EXPORT_TIME, OPPORTUNITY, OPPS_RAWDATA, SFTP_FILES
-from headrace.sources.delimited import BLOCK_BYTES, text_blocks
+from headrace.sources.delimited import BLOCK_BYTES, CsvLayout, accepted_rows, read_csv, text_blocks
 from headrace.sources.loader import CsvLoader
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import open_table
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -20,8 +22,10 @@ from tests.support import (
     failing,
     frame_of,
     input_rows,
+    local_server,
     rows_of,
     settings,
+    shuffled_bytes,
     sql_rows,
 )
 
@@ -92,7 +96,7 @@ def test_history_of_a_hot_deal_is_computed_in_slices(spark, sample_dir):
 
 def test_repair_accounts_for_every_row(spark, data_dir, store):
     repaired = rows_of(reports.opportunity_duplicate_repair(spark, data_dir, store=store).drop("copies"))
-    removed = [row[:-1] for row in rows_of(StoredTable(spark, f"{store}/removed").read()) for _ in range(row[-1])]
+    removed = [row[:-1] for row in rows_of(open_table(spark, f"{store}/removed")) for _ in range(row[-1])]
     assert_same_rows(repaired + removed, sql_rows("SELECT * FROM opportunity", data_dir))
 
 
@@ -114,8 +118,9 @@ def test_stream_merges_apply_loads_one_after_another(spark, data_dir):
 @pytest.mark.parametrize("literal", [False, True])
 def test_stream_merge_does_not_depend_on_batching(spark, sample_dir, inbox, store, literal):
     inbox.add(OPPORTUNITY, input_rows(sample_dir, OPPORTUNITY))
-    for loads in ([1, 2, 3], [], [4], [5, 6, 7, 8]):
-        inbox.add(OPPS_RAWDATA, [row for row in input_rows(sample_dir, OPPS_RAWDATA) if row["load_id"] in loads])
+    rows = sorted(input_rows(sample_dir, OPPS_RAWDATA), key=lambda row: row["raw_id"])
+    for arrivals in (rows[:700] + rows[800:900], [], rows[700:800] + rows[900:]):
+        inbox.add(OPPS_RAWDATA, arrivals)
         merged = merging.opportunity_stream_merge(spark, inbox.path, literal=literal, store=store)
     assert_rows(merged, merged_by_load(sample_dir, literal))
 
@@ -124,7 +129,7 @@ def test_csv_exports_are_read_like_a_plain_parser_reads_them(spark, data_dir, st
     files = [file for file in input_rows(data_dir, SFTP_FILES) if "csv" in file["file_name"]]
     accepted, rejected = brute_force.read_exports(files)
     assert_rows(exports.opps_csv_read(spark, data_dir, store=store), accepted)
-    assert_rows(StoredTable(spark, f"{store}/csv_rejects").read(), rejected)
+    assert_rows(open_table(spark, f"{store}/csv_rejects"), rejected)
     assert_rows(exports.opps_csv_rejects(spark, data_dir), rejected)
 
 
@@ -148,6 +153,23 @@ def test_large_file_is_cut_into_blocks_and_keeps_its_line_numbers(spark, inbox):
     assert rows_of(rows.groupBy("file_id", F.col("line_no") - F.col("opp_id")).count()) == [(1, 0, 59_999)]
 
 
+@pytest.mark.parametrize(("delimiter", "header_lines"), [("|", 0), ("\t", 2)])
+def test_delimiter_and_header_count(spark, delimiter, header_lines):
+    content = '\ufeff1|a,b\n2|"c|d"\n3|"e"'.replace("|", delimiter).encode()
+    layout = CsvLayout("n int, text string", delimiter=delimiter, header_lines=header_lines)
+    lines = read_csv(frame_of(spark, [export(1, content), export(2, b"")], SFTP_FILES.schema), layout)
+    assert_same_rows(accepted_rows(lines).select("n", "text"), [(1, "a,b"), (2, f"c{delimiter}d"), (3, "e")][header_lines:])
+    assert {row.status for row in lines.collect()} == {"accepted", "header"}
+
+
+def test_text_of_ordinary_files_is_not_shuffled(spark, inbox):
+    for file_id in range(8):
+        inbox.add(SFTP_FILES, [export(file_id, b"header\n1,,,,,%s,," % random.randbytes(100_000).hex().encode())])
+    inbox.add(SFTP_FILES, [export(8, b"header\n1,,,,,,,")] * 2)
+    rows = accepted_rows(read_csv(SFTP_FILES.read(spark, inbox.path), exports.DEAL_CSV))
+    assert shuffled_bytes(spark, rows.collect) < 20_000 and len(rows.collect()) == 9
+
+
 def test_loading_again_adds_nothing(spark, sample_dir, store):
     files = [file for file in input_rows(sample_dir, SFTP_FILES) if "csv" in file["file_name"]]
     for _ in range(2):
@@ -156,17 +178,18 @@ def test_loading_again_adds_nothing(spark, sample_dir, store):
     assert_rows(raw, [row | stamp for row in brute_force.read_exports(files)[0]])
 
 
-@pytest.mark.parametrize("table", ["quarantine", "history", "raw"])
-def test_load_stopped_midway_is_completed_by_the_next(spark, store, table):
+@pytest.mark.parametrize(("table", "second_run"), [("history", 1), ("quarantine", 2), ("raw", 2)])
+def test_load_stopped_midway_is_completed_by_the_next(spark, store, table, second_run):
     files = [export(file_id, b"header\n1,,,,,,,\nbad") for file_id in (1, 2)]
     loader = CsvLoader(spark, store, exports.DEAL_CSV)
     with failing(getattr(loader, table), "append"):
         loader.load(frame_of(spark, files[:1], SFTP_FILES.schema))
     loader = CsvLoader(spark, store, exports.DEAL_CSV)
     loader.load(frame_of(spark, files, SFTP_FILES.schema))
-    assert_same_rows(loader.raw.read().select("file_id", "load_id"), [(1, 1), (2, 2)])
-    assert_same_rows(loader.quarantine.read().select("file_id", "load_id"), [(1, 1), (2, 2)])
-    assert_same_rows(loader.history.read(), [(run, "opp.csv", run, "loaded", 1, 1) for run in (1, 2)])
+    runs = [(1, 1), (2, second_run)]
+    assert_same_rows(loader.raw.read().select("file_id", "load_id"), runs)
+    assert_same_rows(loader.quarantine.read().select("file_id", "load_id"), runs)
+    assert_same_rows(loader.history.read(), [(file_id, "opp.csv", run, "loaded", 1, 1) for file_id, run in runs])
 
 
 def test_files_of_a_later_load_do_not_count_as_loaded_earlier(spark, store):
@@ -187,10 +210,41 @@ def test_ingest_loads_each_version_once_in_any_order(spark, data_dir, inbox, sto
 def test_purge_removes_loaded_exports_once_and_keeps_unreadable_ones(spark, inbox, store):
     inbox.add(SFTP_FILES, [export(1, b"h"), export(2, b"\xff"), export(3, b"h", "old_opp.csv"), export(4, b"")])
     removed = exports.purge_loaded_exports(spark, inbox.path, store=store)
-    assert_same_rows(removed, [("sftpdir/opp.csv@1", 1, 1), ("sftpdir/opp.csv@4", 4, 0)])
+    assert_same_rows(removed, [("sftpdir/opp.csv@1", 1, 1, "removed", None), ("sftpdir/opp.csv@4", 4, 0, "removed", None)])
     assert exports.purge_loaded_exports(spark, inbox.path, store=store).isEmpty()
 
 
+def test_purge_says_which_files_of_an_earlier_run_are_retained(spark, inbox, store):
+    inbox.add(SFTP_FILES, [export(1, b"old")])
+    exports.opps_stream_ingest(spark, inbox.path, store=store)
+    inbox.add(SFTP_FILES, [export(2, b"new")])
+    old, new = exports.purge_loaded_exports(spark, inbox.path, store=store).orderBy("file_id").collect()
+    assert (old.outcome, new.outcome) == ("retained", "removed")
+    assert list(Path(store).rglob("opp.csv@*")) == [Path(old.retained_at)]
+
+
+def test_sync_polls_a_live_server(spark, inbox, tmp_path, store):
+    inbox.add(OPPORTUNITY, [])
+    for stage in ("Open", "Closed"):
+        (tmp_path / "opp.csv").write_text(f"header\n1,,,{stage},,,,")
+        deals = exports.opportunity_sync_end_to_end(spark, inbox.path, server=local_server(spark, tmp_path), store=store)
+    assert rows_of(deals.select("opp_id", "opp_stage")) == [(1, "Closed")]
+
+
+def test_poll_reports_a_failed_transfer_and_survives_a_stop(spark, tmp_path, store):
+    for name in ("opp_a.csv", "opp_b.csv"):
+        (tmp_path / name).write_text("header\n1,,,,,,,")
+    poller = polling.ExportPoller(spark, local_server(spark, tmp_path, refuse="opp_b.csv"), store)
+    with failing(poller.loader.raw, "append"):
+        poller.refresh()
+    for _ in range(2):
+        copies = polling.poll_exports(spark, "", server=local_server(spark, tmp_path), store=store)
+    expected = [(1, "sftpdir/opp_a.csv", 1), (2, "sftpdir/opp_b.csv", 1)]
+    assert_same_rows(copies.select("poll_no", "staged_path", "rows_loaded"), expected)
+    assert rows_of(poller.transfers.read().where("staged_path IS NULL").select("file_name")) == [("opp_b.csv",)]
+    assert_same_rows(poller.loader.raw.read().select("load_id"), [(1,), (2,)])
+
+
 def test_sync_merges_file_by_file(spark, data_dir):
     assert_rows(exports.opportunity_sync_end_to_end(spark, data_dir), synced(data_dir))
 
@@ -200,7 +254,7 @@ def test_sync_survives_a_stop_after_each_stage(spark, sample_dir, inbox, store):
     inbox.add(OPPORTUNITY, input_rows(sample_dir, OPPORTUNITY))
     stops = [
         lambda sync: (sync.ingest.loader, "load"),
-        lambda sync: (sync.deals.table, "replace"),
+        lambda sync: (sync.deals.table, "put"),
         lambda sync: (sync.ingest.stage, "purge"),
     ]
     size = len(files) // len(stops) + 1

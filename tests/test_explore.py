@@ -1,5 +1,11 @@
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
+
+from headrace.plans import inputs
 from headrace.plans.ads import explore as ads
 from headrace.plans.ads import sql as ads_sql
 from headrace.plans.deals import explore as deals
@@ -10,7 +16,7 @@ from headrace.plans.invoices import explore as invoices
 from headrace.plans.invoices import sql as invoices_sql
 from headrace.plans.monitoring import explore as monitoring
 from headrace.plans.monitoring import sql as monitoring_sql
-from tests.support import assert_matches_sql, each_job, final_plan, rows_of, sql_rows
+from tests.support import Inbox, assert_matches_sql, assert_same_rows, each_job, final_plan, rows_of, sql_rows
 
 JOBS = [
     (ads.table_sizes, ads_sql.TABLE_SIZES),
@@ -64,6 +70,70 @@ JOBS = [
 ]
 
 
+def at(hour, minute=0, second=0, microsecond=0):
+    return datetime(2024, 3, 31, hour, minute, second, microsecond)
+
+
+SMALL_TABLES = {
+    inputs.INVOICE_TEXTS: ("text_id parsed_text", [(1, "Pay $12.50."), (2, "BILL\n# 7 \n$1,200, or $-3.5")]),
+    inputs.AD_LANDING: (
+        "ad_id channel click cost event_epoch record_metadata",
+        [(1, "email", 1, 0.25, "60.5", '{"topic":"t","offset":3}'), (1, "radio", 0, None, "soon", "[]")],
+    ),
+    inputs.AD_CAMPAIGN_MAP: ("ad_id campaign", [(1, "a"), (1, "b"), (2, "c")]),
+    inputs.OPPORTUNITY: (
+        "opp_id opp_stage close_date opp_amount prob",
+        [(1, "Won", date(2024, 3, 31), Decimal(200), Decimal(25)), (2, "Open", date(2024, 3, 1), None, Decimal(24))],
+    ),
+    inputs.TASK_HISTORY: (
+        "run_id run_state scheduled_time started_time completed_time",
+        [(1, "FAILED", at(9), at(9, 0, 0, 900_000), at(9, 0, 1, 100_000)), (2, "SCHEDULED", at(11), None, None)],
+    ),
+}
+BY_HAND = [
+    (invoices.text_lines, [(1, 1, "Pay $12.50."), (2, 1, "BILL"), (2, 2, "# 7 "), (2, 3, "$1,200, or $-3.5")]),
+    (invoices.text_outlines, [(1, "Pay $12.50.", 1), (2, "BILL", 3)]),
+    (invoices.text_bodies, [(1, "", 11), (2, "# 7 \n$1,200, or $-3.5", 26)]),
+    (invoices.printed_amounts, [(1, "$12.50", None), (2, "$1,200", "$-3.5")]),
+    (invoices.first_amounts, [(1, Decimal("12.50"), 13), (2, Decimal("1200.00"), 1200)]),
+    (invoices.number_labels, [(1, None), (2, "7")]),
+    (invoices.texts_without_prices, [(1, "Pay <amount>."), (2, "BILL\n# 7 \n<amount>, or <amount>")]),
+    (ads.cost_totals, [(1, 0.25, 0.25)]),
+    (ads.channel_totals, [("email", 1, 0.25, 1), ("radio", 0, None, 1)]),
+    (ads.channel_group_totals, [("retention", 1), (None, 1)]),
+    (ads.cost_per_thousand, [(1, 125, 25)]),
+    (ads.ads_with_campaign, [(1, name, *ad) for name in "ab" for ad in [("email", 1, 0.25), ("radio", 0, None)]]),
+    (ads.metadata_shapes, [("offset,topic", 1), (None, 1)]),
+    (ads.record_origins, [("t", 3, None, None), (None, None, None, None)]),
+    (ads.event_times, [(None, "60.5", datetime(1970, 1, 1, 0, 1, 0, 500_000)), (None, "soon", None)]),
+    (ads.stamped_campaign_map, [(1, "a", at(12)), (1, "b", at(12)), (2, "c", at(12))]),
+    (deals.deal_count, [(2,)]),
+    (deals.deals_per_month, [(date(2024, 3, 1), 2)]),
+    (deals.stage_totals_table, [("Won", 1, 200), ("Open", 1, None)]),
+    (deals.won_deals_table, [(1, None, date(2024, 3, 31), 200)]),
+    (deals.company_totals_view, [(None, 200)]),
+    (monitoring.run_durations, [(1, None, 900, 1), (2, None, None, None)]),
+]
+
+
+@pytest.fixture(scope="module")
+def small_dir(spark, tmp_path_factory):
+    inbox = Inbox(tmp_path_factory.mktemp("small"))
+    for table, (names, rows) in SMALL_TABLES.items():
+        inbox.add(table, [dict(zip(names.split(), row)) for row in rows])
+    return inbox.path
+
+
+@pytest.mark.parametrize(("job", "expected"), BY_HAND, ids=[job.__name__ for job, _ in BY_HAND])
+def test_job_gives_the_rows_worked_out_by_hand(spark, small_dir, job, expected):
+    assert_same_rows(job(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize(("job", "key"), [(deals.long_shots, 2), (monitoring.failed_runs, 1), (monitoring.overdue_runs, 2)])
+def test_filter_keeps_the_row_picked_by_hand(spark, small_dir, job, key):
+    assert [row[0] for row in job(spark, small_dir).collect()] == [key]
+
+
 @each_job(JOBS)
 def test_job_matches_sql(spark, data_dir, job, statement):
     assert sql_rows(statement, data_dir)

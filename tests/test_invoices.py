@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from headrace.plans.inputs import INVOICE_FILES, INVOICE_ROOT_URL, INVOICE_TEXTS, LABELLED_INVOICE_TEXTS
 from headrace.plans.invoices import field_model, intake, reports, sql
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import open_table
 from tests import brute_force
 from tests.documents import pdf_file, text_page
 from tests.support import assert_matches_sql, assert_same_rows, each_job, frame_of, input_rows, rows_of, sql_rows
@@ -82,7 +82,7 @@ def test_reports_come_in_order(spark, sample_dir):
 
 def test_failed_checks_are_stored(spark, sample_dir, store):
     verdicts = reports.invoice_balance_check(spark, sample_dir, store=store)
-    assert_same_rows(StoredTable(spark, f"{store}/invoice_review").read(), verdicts.where("verdict != 'ok'"))
+    assert_same_rows(open_table(spark, f"{store}/invoice_review"), verdicts.where("verdict != 'ok'"))
 
 
 def test_sample_files_give_text_or_the_right_error(spark, data_dir):
@@ -120,7 +120,8 @@ def test_intake_view_shows_new_files_at_once(spark, inbox, store):
     assert spark.table("arrived").count() == 6
 
 
-def test_field_model_is_accurate_on_held_out_invoices(spark, data_dir):
+def test_field_model_is_accurate_on_held_out_invoices(spark, data_dir, caplog):
+    caplog.set_level("INFO", "headrace")
     predicted = {row.text_id: row for row in field_model.invoice_field_model(spark, data_dir).collect()}
     invoices = input_rows(data_dir, LABELLED_INVOICE_TEXTS)
     assert len(predicted) == len(invoices)
@@ -129,6 +130,9 @@ def test_field_model_is_accurate_on_held_out_invoices(spark, data_dir):
     for field in field_model.FIELDS:
         right = sum(predicted[row["text_id"]][field] == row["reviewed"][field] for row in held_out)
         assert right >= 0.97 * len(held_out), field
+    logged, reviewed = caplog.records[-1].args, [row for row in invoices if (row["reviewed"] or {}).get("fold") == 0]
+    right = sum(predicted[row["text_id"]].invoice_date == row["reviewed"]["invoice_date"] for row in reviewed)
+    assert (logged["invoices"], logged["invoice_date"]) == (len(reviewed), pytest.approx(right / len(reviewed)))
 
 
 def test_held_out_labels_do_not_move_predictions(spark, sample_dir, inbox):

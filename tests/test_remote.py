@@ -10,7 +10,7 @@ from headrace.plans.inputs import REMOTE_REPLIES
 from headrace.plans.remote import rowsets, sql
 from headrace.sources.databases import read_query
 from headrace.sources.statements import LiveAccounts
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import open_table
 from tests.support import assert_matches_sql, assert_same_rows, each_job, frame_of, rows_of
 
 JOBS = [
@@ -68,11 +68,11 @@ def test_import_types_complete_replies_and_reports_the_rest(spark, inbox, store)
     customers = rowsets.remote_customers_import(spark, inbox.path, store=store)
     typed = customers.where("row_no < 3").select("c_custkey", "c_nationkey", "c_acctbal")
     assert rows_of(typed) == [(7, "007", 712), (7, "[2]", -1), (None, None, None)]
-    failures = StoredTable(spark, f"{store}/statement_failures").read().orderBy("statement_id")
+    failures = open_table(spark, f"{store}/statement_failures").orderBy("statement_id")
     assert [row.outcome for row in failures.collect()] == ["partial"] * 2 + ["malformed"] * 2 + ["failed"] * 2
 
 
-def test_live_statements_are_sent_once_and_keep_the_token_to_themselves(spark, inbox, tmp_path, store):
+def test_live_statements_are_sent_until_they_succeed_and_keep_the_token_to_themselves(spark, inbox, tmp_path, store):
     # The token is made up for the test.
     token, calls = "made-up-token", tmp_path / "calls"
 
@@ -91,7 +91,7 @@ def test_live_statements_are_sent_once_and_keep_the_token_to_themselves(spark, i
     for _ in range(2):
         results = rowsets.remote_statement_results(spark, inbox.path, accounts=accounts, store=store)
     assert_same_rows(results.select("statement_id", "outcome"), [(0, "complete"), (1, "failed"), (2, "failed")])
-    sent = [f"https://{name}.sql.example/run Bearer {token} MINI_WH" for name in ("north", "south")]
+    sent = [f"https://{name}.sql.example/run Bearer {token} MINI_WH" for name in ("north", "south", "south")]
     assert sorted(calls.read_text().splitlines()) == sent
     assert token not in repr(accounts) + str(rows_of(results))
 

@@ -10,11 +10,11 @@ from types import SimpleNamespace
 import pytest
 
 from headrace.plans.inputs import WEB_REPLIES
-from headrace.plans.standings import sql, tables
+from headrace.plans.standings import history, sql, tables
 from headrace.sources.routines import call
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import open_table
 from headrace.sources.web import LiveWeb
-from tests.support import assert_matches_sql, assert_same_rows, each_job, input_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, each_job, input_rows, local_web, rows_of
 
 JOBS = [
     (tables.standings_flatten, sql.ALL_TEAM_ROWS),
@@ -28,6 +28,7 @@ JOBS = [
     (tables.standings_requests, sql.STANDINGS_REQUESTS),
     (tables.standings_keys, sql.STANDINGS_KEYS),
     (tables.wins_chart, sql.WINS_CHART),
+    (history.standings_backfill, sql.SEASON_HISTORY),
 ]
 
 
@@ -95,11 +96,32 @@ def test_rows_of_a_reply_come_together_in_table_order(spark, sample_dir):
 
 
 def test_date_is_a_value_and_never_query_text(spark, sample_dir):
-    tables.create_standings_function(WEB_REPLIES.read(spark, sample_dir))
+    tables.create_standings_function(spark, WEB_REPLIES.path(sample_dir))
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         call(spark, "standings", "2024-03-31') OR ('a' = 'a").collect()
 
 
+def test_function_sees_a_reply_that_was_added_later(spark, inbox):
+    inbox.add(WEB_REPLIES, [reply(1, "a", "2024-03-31", body(team("OLD")))])
+    tables.create_standings_function(spark, WEB_REPLIES.path(inbox.path))
+    inbox.add(WEB_REPLIES, [reply(2, "a", "2024-03-31", body(team("NEW")))])
+    assert rows_of(call(spark, "standings", date(2024, 3, 31)).select("team_abbv")) == [("NEW",)]
+
+
+def test_days_that_are_not_recorded_are_requested_until_they_are_stored(spark, inbox, tmp_path, store):
+    inbox.add(WEB_REPLIES, ODD_REPLIES[:1])
+    days, calls = [date(2024, 4, day) for day in (1, 2, 3)], tmp_path / "calls"
+    pages = {f"https://a/v1/standings/{day}": body(team(f"T{day.day}")) for day in days}
+    early, late = local_web(dict(list(pages.items())[:1]), calls), local_web(pages, calls)
+    for web, outcome in ((early, "failed"), (late, "ok")):
+        stored = history.standings_backfill(spark, inbox.path, first_day=days[0], last_day=days[1], web=web, store=store)
+        assert_same_rows(stored.select("as_of", "outcome"), [(days[0], "ok"), (days[1], outcome)])
+    on_demand = history.StandingsHistory(stored, late, f"{store}/standings_history").dashboard(days[2])
+    assert sorted(url[-1] for url in calls.read_text().split()) == ["1", "2", "2", "3"]
+    assert {row.team_abbv for row in on_demand.collect()} == {"T3"}
+    assert_same_rows(tables.standings_dashboard_feed(spark, inbox.path, day=days[2], web=late), on_demand)
+
+
 def test_refresh_asks_each_site_overwrites_and_reports_the_silent(spark, inbox, store):
     answer = body(team("NEW"))
 
@@ -113,13 +135,13 @@ def test_refresh_asks_each_site_overwrites_and_reports_the_silent(spark, inbox,
     live = tables.standings_table_refresh(spark, inbox.path, day=date(2024, 4, 1), web=web, store=store)
     assert (recorded.count(), live.schema) == (5, recorded.schema)
     assert rows_of(live.select("site", "team_abbv")) == [("a", "NEW")]
-    assert_same_rows(StoredTable(spark, f"{store}/silent_sites").read(), [("b",), ("c",)])
+    assert_same_rows(open_table(spark, f"{store}/silent_sites"), [("b",), ("c",)])
 
 
 def test_current_standings_do_not_depend_on_arrival_order(spark, sample_dir, inbox, store):
     replies = sorted(input_rows(sample_dir, WEB_REPLIES), key=lambda row: row["url"][-10:])
     for arrivals in (replies[2::3], replies[::3], replies[1::3], replies[:30]):
         inbox.add(WEB_REPLIES, arrivals)
-        current = tables.current_standings(WEB_REPLIES.stream(spark, inbox.path), store, buckets=3)
+        current = tables.current_standings(WEB_REPLIES.stream(spark, inbox.path), store)
         current.refresh()
     assert_matches_sql(current.read().select(*tables.CURRENT_COLUMNS), sql.CURRENT_STANDINGS, sample_dir)

@@ -14,10 +14,10 @@ from headrace.operators.skew import HOT_KEY_SETTING
 from headrace.plans.inputs import WEB_REPLIES
 from headrace.plans.web import pages, sql
 from headrace.sources.html_tables import parse_tables
-from headrace.sources.tables import StoredTable
-from headrace.sources.web import LiveWeb, fetch_once
+from headrace.sources.tables import open_table
+from headrace.sources.web import LiveWeb, fetch_missing
 from tests.brute_force import PageGrid
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, input_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, input_rows, local_web, settings
 
 
 def grid(page):
@@ -80,7 +80,7 @@ def test_fetch_matches_sql(spark, data_dir):
     assert_matches_sql(pages.http_fetch(spark, data_dir), sql.FETCHED_URLS, data_dir)
 
 
-def test_live_fetch_requests_each_url_once_and_survives_failures(spark, tmp_path, store):
+def test_live_fetch_asks_again_only_after_a_failure(spark, tmp_path, store):
     calls = tmp_path / "calls"
 
     def get(url, timeout):
@@ -92,13 +92,13 @@ def test_live_fetch_requests_each_url_once_and_survives_failures(spark, tmp_path
 
     web = LiveWeb(lambda: nullcontext(SimpleNamespace(get=get)), connections=2)
     urls = ["https://a.example/200", "https://a.example/404", "https://down.example/"]
-    for known in (urls[:1] * 2, urls):
-        replies = fetch_once(frame_of(spark, [(url,) for url in known], "url string"), web, store)
+    for known in (urls[:2] * 2, urls, urls):
+        replies = fetch_missing(frame_of(spark, [(url,) for url in known], "url string"), web, store, max_attempts=2)
     assert_same_rows(
         replies.select("site", "reply_body", "error"),
         [("a.example", "body", None), ("a.example", "body", "http_404"), ("down.example", None, "no_answer")],
     )
-    assert sorted(calls.read_text().split()) == urls
+    assert sorted(calls.read_text().split()) == sorted(urls + urls[1:])
 
 
 def test_cells_of_sample_pages_equal_those_of_a_plain_reader(spark, data_dir):
@@ -124,14 +124,32 @@ def test_scrape_offers_a_view_and_reports_problems(spark, inbox, store):
         ("good", 200, "text/html", "<table><td>a"),
         ("bare", 200, "text/html", "<p>"),
         ("gone", 404, "text/html", "<table><td>a"),
-        ("api", 200, "application/json", "{}"),
+        ("plain", 200, "text/plain", "<table><td>a"),
     ]
     names = ["reply_id", "fetched_at", "url", "http_status", "content_type", "reply_body"]
     inbox.add(WEB_REPLIES, [dict(zip(names, (n, datetime(2024, 1, 1), *reply))) for n, reply in enumerate(replies)])
     pages.version_table_scrape(spark, inbox.path, store=store)
     assert_same_rows(spark.sql(f"SELECT url, type, client FROM {pages.VERSION_VIEW}"), [("good", "a", None)])
-    problems = StoredTable(spark, f"{store}/scrape_problems").read()
-    assert_same_rows(problems, [("bare", "no_table"), ("gone", "no_page")])
+    problems = open_table(spark, f"{store}/scrape_problems")
+    assert_same_rows(problems, [("bare", "no_table"), ("gone", "no_page"), ("plain", "no_page")])
+
+
+def test_scrapes_fetch_their_pages_and_a_refresh_keeps_what_it_cannot_replace(spark, inbox, tmp_path, store):
+    inbox.add(WEB_REPLIES, [])
+    urls = [f"https://{name}.example/" for name in "abc"]
+    first = local_web({urls[0]: "<table><td>1<tr><td>2", urls[1]: "<table><td>3"}, tmp_path / "calls")
+    second = local_web({urls[0]: "<table><td>4", urls[2]: "<p>"}, tmp_path / "calls")
+    assert_same_rows(pages.version_table_scrape(spark, inbox.path, urls=urls, web=first).select("type"), "123")
+    for web in (first, second):
+        versions = pages.refresh_versions(spark, inbox.path, urls=urls, web=web, store=store)
+    expected = [(urls[0], 1, "ok", "4"), (urls[1], 1, "failed", "3"), (urls[2], 0, "no_rows", None)]
+    assert_same_rows(versions.select("url", "row_no", "outcome", "type"), expected)
+    assert sorted((tmp_path / "calls").read_text().split()) == sorted(urls * 3)
+
+
+def test_spans_have_the_limits_that_browsers_set():
+    assert [len(cells) for cells in grid("<table><td colspan=5000>a")] == [1000]
+    assert grid("<table><td rowspan=70000>a" + "<tr>" * 66_000).count(["a"]) == 65_534
 
 
 @pytest.mark.parametrize("task_rows", ["1", "100000"])

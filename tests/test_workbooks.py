@@ -9,7 +9,7 @@ import pytest
 
 from headrace.plans.inputs import EXPORT_TIME, SFTP_FILES
 from headrace.plans.workbooks import sheets
-from headrace.sources.tables import StoredTable
+from headrace.sources.tables import open_table
 from tests import brute_force
 from tests.documents import RawCell, xlsx_file
 from tests.support import assert_same_rows, input_rows, rows_of
@@ -70,7 +70,7 @@ def test_cells_survive_a_trip_through_a_file(spark, inbox, store, shared):
             (0, "two", 1, 28, "boolean", "false", None),
         ],
     )
-    assert_same_rows(StoredTable(spark, f"{store}/workbook_problems").read(), [(1, "unreadable"), (2, "unreadable")])
+    assert_same_rows(open_table(spark, f"{store}/workbook_problems"), [(1, "unreadable"), (2, "unreadable")])
 
 
 def test_sample_cells_equal_those_of_a_plain_reader(spark, data_dir):
@@ -154,7 +154,8 @@ def test_column_types_look_at_the_data_rows_only(spark, inbox):
     )
 
 
-def test_load_binds_by_header_and_reports_problems(spark, inbox, store):
+def test_load_binds_by_header_and_reports_problems(spark, inbox, store, caplog):
+    caplog.set_level("INFO", "headrace")
     old = [["boat_id"], [99]]
     new = [["price", "boat_id", "price", "hull", "listed_on"], [5, 1, 6, None, DAY], ["n/a", 1.5, 6, None, 3]]
     other = [["boat_name", "Boat_id"], [" Ark ", 2], [None, 3], [], ["below"]]
@@ -169,9 +170,10 @@ def test_load_binds_by_header_and_reports_problems(spark, inbox, store):
             (2, 3, None, None, None, None, None, None),
         ],
     )
-    assert StoredTable(spark, f"{store}/boats").schema.names[2:] == ["boat_id", "boat_name", "price", "listed_on"]
-    problems = StoredTable(spark, f"{store}/workbook_problems").read()
+    assert open_table(spark, f"{store}/boats").columns[2:] == ["boat_id", "boat_name", "price", "listed_on"]
+    problems = open_table(spark, f"{store}/workbook_problems")
     assert_same_rows(problems, [(3, "missing_sheet"), (4, "unreadable")])
+    assert f"Wrote {store}/boats from table 1 of sheet 'boats'" in caplog.text
 
 
 def test_load_infers_types_over_all_files(spark, inbox):
