@@ -21,10 +21,12 @@ from headrace.llm.words import WHITE_SPACE, Texts, plain_words
 from headrace.operators.evaluation import spread
 
 SCORES = "score double, offending array<struct<sentence: int, score: double, text: string>>"
-STEM_BYTES = 5
+STEM_BYTES = range(4, 9)
 # A cue must be this much commoner in toxic texts, by a margin of this many standard errors.
 MIN_LIFT, MIN_Z_SCORE, MAX_CUES = 3.0, 3.3, 20_000
 STEPS, STEP_SIZE = 300, 0.2
+# A low bias keeps a cue with little weight from counting just by being there.
+MAX_BIAS = -6.0
 
 
 class ToxicityModel(NamedTuple):
@@ -43,7 +45,7 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    penalty: float = 0.5,
+    penalty: float = 0.15,
     max_rows: int = 12_000,
     max_bytes: int = 24_000_000,
 ) -> ToxicityModel:
@@ -99,9 +101,9 @@ def _sentence_starts(texts: Texts) -> np.ndarray:
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Texts]:
     """The hash and first byte of each word and stem, in the texts as they are in lower case."""
     words = plain_words(column)
-    long = words.starts[words.ends - words.starts > STEM_BYTES]
-    stems = mix(words.texts.load(long, STEM_BYTES))
-    return np.concatenate([words.hashes(), stems]), np.concatenate([words.starts, long]), words.texts
+    places = [words.starts[words.ends - words.starts > size] for size in STEM_BYTES]
+    stems = [mix(words.texts.load(starts, size)) for starts, size in zip(places, STEM_BYTES)]
+    return np.concatenate([words.hashes(), *stems]), np.concatenate([words.starts, *places]), words.texts
 
 
 class _Sightings(NamedTuple):
@@ -158,7 +160,7 @@ def _maximise_likelihood(
     penalty: float,
 ) -> np.ndarray:
     """The bias, the leak and the cues' weights, by projected Adam."""
-    values = np.concatenate([[-4.0, -4.0], np.ones(n_cues)])
+    values = np.concatenate([[MAX_BIAS, MAX_BIAS], np.ones(n_cues)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     # The penalty is measured in toxic documents, however many of them the sample holds.
     penalty *= importance[toxic].max(initial=0)
@@ -175,8 +177,7 @@ def _maximise_likelihood(
         square += 0.01 * (gradient**2 - square)
         pace = STEP_SIZE * min(1, 2 * (1 - step / STEPS))
         values -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-        # A low bias keeps a cue whose weight has gone from counting just by being there.
-        values[0], values[2:] = min(values[0], -4.0), np.maximum(values[2:], 0)
+        values[0], values[2:] = min(values[0], MAX_BIAS), np.maximum(values[2:], 0)
     return values
 
 
