@@ -13,12 +13,14 @@ Spans and windows count as equal if two 64-bit hashes agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headrace.llm.arrays import (
     Ragged,
@@ -33,7 +35,7 @@ from headrace.llm.arrays import (
     run_heads,
     run_offsets,
 )
-from headrace.llm.frames import Columns, annotate, one_per_id, text_of, unused_name
+from headrace.llm.frames import Columns, map_slices, one_per_id, text_of
 from headrace.llm.recompression import anchors
 from headrace.llm.records import MARKER, OPEN, new_records, reduce_records
 from headrace.llm.words import spaced_words
@@ -62,27 +64,26 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     if not 1 <= window < 2**16:
         raise ValueError("A window has 1 to 65,535 words.")
-    docs = one_per_id(docs, id_col, text_col)
-    doc = F.col(id_col).cast("long")
-    # Both joins below read the same columns of these rows, so Spark shuffles the texts only once.
-    rows = docs.where(doc.isNotNull()).select(
-        doc.alias("doc"), text_of(text_col).alias("text"), F.struct("*").withField(text_col, F.lit("")).alias("row")
-    )
-    expected = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_SPAN
+    whole_row = F.struct("*").withField(text_col, F.lit("")).alias("row")
+    rows = one_per_id(docs, id_col, text_col)
+    rows = rows.select(F.col(id_col).cast("long").alias("doc"), text_of(text_col).alias("text"), whole_row)
+    named = rows.where(F.col("doc").isNotNull())
+    expected = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_SPAN
 
-    def judged(texts: DataFrame, emit) -> DataFrame:
+    def judged(texts: DataFrame, emit: Callable[[int, pa.RecordBatch], np.ndarray]) -> DataFrame:
         verdicts = reduce_records(texts, partial(emit, window), _verdicts, SPAN, expected, VERDICTS)
         return verdicts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "state")).alias("spans"))
 
-    by_anchor = judged(spread(rows.drop("row")), _anchored_spans)
-    by_window = judged(rows.join(by_anchor, "doc"), _doubtful_windows)
+    # Both joins hand all columns of the same rows to Python, so Spark shuffles the texts once for the two.
+    by_anchor = judged(spread(named.drop("row")), _anchored_spans)
+    by_window = judged(named.join(by_anchor, "doc"), _doubtful_windows)
+    everything = named.join(by_window, "doc", "left").unionByName(rows.where("doc IS NULL"), allowMissingColumns=True)
+    cut = map_slices(everything, "text", partial(_cut, window), f"{rows.drop('doc').schema.toDDL()}, {REMOVALS}")
 
-    spans = unused_name(docs)
-    found = rows.join(by_window, "doc", "left").withColumn("row", F.col("row").withField(text_col, F.col("text")))
-    found = found.select("row.*", F.col("spans").alias(spans))
-    everything = found.union(docs.where(doc.isNull()).withColumn(spans, F.lit(None)))
-    added = f"`{text_col}` string, {REMOVALS}"
-    return annotate(everything, [text_of(text_col), F.col(spans)], partial(_cut, window, text_col), added).drop(spans)
+    result = F.col("row").withField(text_col, F.col("text"))
+    for name in StructType.fromDDL(REMOVALS).names:
+        result = result.withField(name, F.col(name))
+    return cut.select(result.alias("row")).select("row.*")
 
 
 def _settle(spans: np.ndarray) -> np.ndarray:
@@ -150,9 +151,9 @@ def _doubtful_windows(window: int, batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([repeats, _settle(singles)])
 
 
-def _cut(window: int, text_col: str, texts: pa.Array, spans: pa.Array) -> Columns:
-    words = spaced_words(texts)
-    row, start, windows, state = _unpack(spans)
+def _cut(window: int, batch: pa.RecordBatch) -> Columns:
+    words = spaced_words(batch["text"])
+    row, start, windows, state = _unpack(batch["spans"])
     first = (words.offsets[row] + start)[state == REPEAT]
     gone = np.flatnonzero(covered(first, first + windows[state == REPEAT] + window - 1, len(words.starts)))
 
@@ -160,13 +161,14 @@ def _cut(window: int, text_col: str, texts: pa.Array, spans: pa.Array) -> Column
     bounds = run_offsets(gone - np.arange(len(gone)), text)
     begin, end, text = gone[bounds[:-1]], gone[bounds[1:] - 1] + 1, text[bounds[:-1]]
     removed = pa.StructArray.from_arrays([begin - words.offsets[text], end - words.offsets[text]], ["start", "end"])
-    first_range = text.searchsorted(np.arange(len(texts) + 1))
+    first_range = text.searchsorted(np.arange(len(batch) + 1))
 
     data, offsets = words.texts.data, words.texts.offsets
     sizes = np.minimum(np.append(words.starts, len(data))[end], offsets[text + 1]) - words.starts[begin]
     kept = Ragged(np.delete(data, ranges(words.starts[begin], sizes)), offsets - offsets_of(sizes)[first_range])
     return {
-        text_col: kept.to_bytes().view(pa.string()),
+        "row": batch["row"],
+        "text": kept.to_bytes().view(pa.string()),
         "n_words": words.counts,
         "n_removed": np.diff(offsets_of(end - begin)[first_range]),
         "removed": Ragged(removed, first_range).to_arrow(),
