@@ -58,9 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.stack(F.lit(2), "node", F.lit(1), "parent", F.lit(0)).alias("id", "is_child"))
-    return ends.groupBy("id").agg(F.max("is_child").alias("child"), F.count("*").alias("edges")).where(
-        "child = 1 AND edges > 1"
-    ).isEmpty()
+    roles = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
+    return roles.where("is_child = 1 AND edges > 1").isEmpty()
 
 
 def with_classes(members: DataFrame, summary: DataFrame) -> DataFrame:

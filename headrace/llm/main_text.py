@@ -44,10 +44,9 @@ WANTED = frozenset("article body content entry main post story".split())
 # A class that starts with one of these tells a state or a topic, not what the element is.
 QUALIFIERS = frozenset("category has is no tag with without".split())
 
-MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
-)
+TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)>?"""
+COMMENT, DECLARATION = r"!--(?:-?>|.*?(?:-->|\Z))", r"[!?/][^>]*+>?"
+MARKUP = re.compile(f"<(?:{TAG}|{COMMENT}|{DECLARATION})", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

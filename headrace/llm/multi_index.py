@@ -113,7 +113,7 @@ def embedding_duplicates(
     groups = originals.groupBy("group").agg(F.count("*").alias("vectors"), F.max(F.size(vector)).alias("width"))
     total, largest, width = groups.agg(F.sum("vectors"), F.max("vectors"), F.max("width")).first()
 
-    result = rows.where(~can_link).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    result = rows.where(~can_link).selectExpr("id", "0L AS n_links", "id AS component_id")
     if total:
         sample = _sample(originals, total, max(1, sample_values // width))
         index = _fit(unit_vectors(sample["vector"], width), largest)

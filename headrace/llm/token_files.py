@@ -72,7 +72,8 @@ def write_token_files(
     root, encode, make = home.uri(), Encoder(spark, tokenizer, end_id), batch_maker(SHARDS)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((batch["doc"][part], encode(batch["text"][part])) for batch in batches for part in slices(batch["text"]))
+        sliced = (batch[part] for batch in batches for part in slices(batch["text"]))
+        parts = ((some["doc"], encode(some["text"])) for some in sliced)
         sequences = _sequence_batches(parts, encode.dtype, sequence_tokens, batch_sequences)
         if (first := next(sequences, None)) is None:
             return
@@ -92,7 +93,8 @@ def write_token_files(
     written = map_batches(ranged.sortWithinPartitions("doc", "text"), write, StructType.fromDDL(SHARDS))
     # One row per shard goes through this window.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    starts = {f"first_{unit}": F.sum(f"n_{unit}s").over(earlier) - F.col(f"n_{unit}s") for unit in ("token", "sequence")}
+    totals = {"first_token": "n_tokens", "first_sequence": "n_sequences"}
+    starts = {first: F.sum(total).over(earlier) - F.col(total) for first, total in totals.items()}
     written.withColumns(starts).write.parquet(f"{home.path}/manifest")
     return read_manifest(spark, folder)
 
@@ -103,7 +105,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the documents back: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids`` (little-endian, 32-bit)."""
+    """Read back each ``doc_id`` with its ``start`` among all ids, ``n_tokens`` and little-endian 32-bit ``ids``."""
     root, make = Folder(spark, folder).uri(), batch_maker(DOCUMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

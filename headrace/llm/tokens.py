@@ -123,7 +123,8 @@ class _Memo:
             some = words[start : start + WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
-            entries["size"][start : start + len(some)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
+            word = np.array(encoded.word_ids, int)
+            entries["size"][start : start + len(some)] = np.bincount(word, minlength=len(some))
         entries["hash"], entries["start"] = hashes, self._used + offsets_of(entries["size"])[:-1]
         end = self._used + len(ids)
         if end > len(self._ids):

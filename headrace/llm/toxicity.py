@@ -70,7 +70,8 @@ def fit_toxicity(
         document.append(found.text + documents)
         sentences, documents = sentences + len(found.text), documents + len(texts)
     importance = sample.weights * len(toxic) / max(sample.weights.sum(), 1)
-    values = _maximise_likelihood(*map(np.concatenate, (cue, sentence, document)), toxic, importance, len(cues), penalty)
+    cue, sentence, document = map(np.concatenate, (cue, sentence, document))
+    values = _maximise_likelihood(cue, sentence, document, toxic, importance, len(cues), penalty)
     useful = values[2:] > 0.01
     return ToxicityModel(cues[useful], values[2:][useful], float(values[0]), float(values[1]))
 
