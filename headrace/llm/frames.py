@@ -71,13 +71,15 @@ def unused_name(rows: DataFrame, *taken: str) -> str:
     return "result".rjust(max(map(len, [*rows.columns, *taken, "result"])) + 1, "_")
 
 
-def map_slices(rows: DataFrame, by: str, convert: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, by: str, convert: Callable[[pa.RecordBatch], Columns], ddl: str, limit: int = SLICE_BYTES
+) -> DataFrame:
     """Replace each slice of rows, sized by its column ``by``, with what ``convert`` makes of it."""
     make = batch_maker(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[by]):
+            for part in slices(batch[by], limit):
                 yield make(convert(batch[part]))
 
     return map_batches(rows, apply, StructType.fromDDL(ddl))

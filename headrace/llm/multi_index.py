@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from headrace.llm.arrays import Ragged, find, offsets_of, owners, ranges
 from headrace.llm.components import LINK_SUMMARY, summarize_links, tile_of, with_classes
-from headrace.llm.frames import Columns, map_groups, map_slices, one_per_id
+from headrace.llm.frames import SLICE_BYTES, Columns, map_groups, map_slices, one_per_id
 from headrace.operators.joins import lookup_join
 from headrace.session import materialize
 
@@ -40,6 +40,11 @@ class MultiIndex(NamedTuple):
     def width(self) -> int:
         return self.front.shape[1] + self.back.shape[1]
 
+    @property
+    def slice_bytes(self) -> int:
+        """The bytes of vectors to take at a time, so that their distances to all centroids stay small too."""
+        return SLICE_BYTES * self.width // max(self.width, len(self.front))
+
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per half, how much farther each centroid is from each vector than the nearest, in squared distance."""
         halves = np.split(vectors, [self.front.shape[1]], axis=1)
@@ -188,14 +193,17 @@ def _calibrate(
         pairs = np.nonzero(comparable & (queries @ others.T >= threshold))
         return dict(zip(["detour", "pairs"], np.unique(_detours(index, queries, others, *pairs), return_counts=True)))
 
-    tally = map_slices(originals.select("node", "group", "vector"), "vector", brute_force, "detour long, pairs long")
+    everyone = originals.select("node", "group", "vector")
+    tally = map_slices(everyone, "vector", brute_force, "detour long, pairs long", index.slice_bytes)
     tally = np.array(sorted(tally.groupBy("detour").sum("pairs").collect()) or [(0, 0)])
     detours, found = tally[:, 0], tally[:, 1].cumsum()
 
     noise = np.random.default_rng(0).standard_normal(vectors.shape)
     sideways = _normalized(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
-    neighbours, each = threshold * vectors + math.sqrt(1 - threshold**2) * sideways, np.arange(len(vectors))
-    hardest = np.quantile(_detours(index, vectors, neighbours, each, each), target, method="higher")
+    neighbours = threshold * vectors + math.sqrt(1 - threshold**2) * sideways
+    blocks = np.array_split(np.arange(len(vectors)), math.ceil(len(vectors) / n_queries))
+    made_up = [_detours(index, vectors[rows], neighbours[rows], rows - rows[0], rows - rows[0]) for rows in blocks]
+    hardest = np.quantile(np.concatenate(made_up), target, method="higher")
 
     steps = max(hardest, detours[found.searchsorted(target * found[-1])])
     log.info("The index finds %d of the %d pairs of the recall queries.", tally[detours <= steps, 1].sum(), found[-1])
@@ -209,7 +217,7 @@ def _tiles(originals: DataFrame, index: MultiIndex, reach: float, block_vectors:
         cells = index.traverse(unit_vectors(batch["vector"], index.width), reach)
         return dict(zip(batch.column_names, batch.columns), cells=cells.to_arrow())
 
-    visits = map_slices(originals, "vector", visit, f"{originals.schema.toDDL()}, cells array<long>")
+    visits = map_slices(originals, "vector", visit, f"{originals.schema.toDDL()}, cells array<long>", index.slice_bytes)
     visits = materialize(visits, "visits").withColumn("cell", F.explode("cells"))
     cells = visits.groupBy("group", "cell").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
     visits = lookup_join(visits, materialize(cells.where("blocks > 1"), "crowded"), ["group", "cell"])
