@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
 
 
 class _Element:
-    """An element, and ``block``: itself or else the nearest block around it."""
+    """An element. ``block`` is itself or the nearest block around it, and ``dropped_as`` any furniture's tag."""
 
     chars = link_chars = points = 0
 
@@ -81,7 +81,12 @@ class _Element:
         self.block = self if tag in BLOCKS or not parent else parent.block
         hint = _hint(attributes) if attributes else 0
         self.is_article = hint > 0 or tag in ARTICLES
-        self.dropped = hint < 0 or tag in FURNITURE or tag in WIDGETS or bool(parent and parent.dropped)
+        # Some sites wrap the whole page in a form, or in a layout that is named for its sidebar.
+        self.dropped_as = "" if not parent or tag == "main" else parent.dropped_as
+        if self.dropped_as == "form" and tag == "article":
+            self.dropped_as = ""
+        if self.dropped_as in ("", "form") and (hint < 0 or tag in FURNITURE or tag in WIDGETS):
+            self.dropped_as = tag
         self.in_link = tag == "a" and "href" in attributes.lower() or bool(parent and parent.in_link)
 
     @property
@@ -143,7 +148,7 @@ def _parse(page: str) -> tuple[list[_Element], list[_Paragraph]]:
     while place < len(page):
         found = MARKUP.search(page, place)
         text_end, after = found.span() if found else (len(page), len(page))
-        if place < text_end and not stack[-1].dropped:
+        if place < text_end and not stack[-1].dropped_as:
             pending.append((html.unescape(page[place:text_end]), stack[-1].in_link))
         place = after
         if not found or not found[2] or (tag := found[2].lower()) in ("html", "head", "body"):
@@ -161,7 +166,7 @@ def _parse(page: str) -> tuple[list[_Element], list[_Paragraph]]:
             while tag in BLOCKS and ((around := stack[-1].block.tag) == "p" or around in ENDED_BY.get(tag, ())):
                 close(around)
             if tag not in VOID and not (tag in WIDGETS and found[3].endswith("/")):
-                stack.append(_Element(tag, stack[-1], "" if stack[-1].dropped else found[3]))
+                stack.append(_Element(tag, stack[-1], found[3]))
                 open_tags[tag] += 1
                 if tag in BLOCKS:
                     blocks.append(stack[-1])

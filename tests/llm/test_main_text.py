@@ -31,13 +31,15 @@ LINKS = "".join(f'<p><a href="/{n}">{STORY}</a></p>' for n in range(9))
         (f"<h1>Top</h1><div>{PROSE * 9}</div><div>Print</div><div>{PROSE * 3}</div>", ["Top"] + [STORY] * 12),
         (f"<article><section>{PROSE * 30}</section><section><p>End.</section></article>", [STORY] * 30 + ["End."]),
         (f"<nav>{STORY}</nav><article><p>Hi.</article><div>Small print</div>", ["Hi."]),
+        ("<form>Search<article><p>Kept</article></form>", ["Kept"]),
+        ('<div class="sidebar-layout">Links<main><p>Kept</main></div>', ["Kept"]),
         ("Just 1 < 2 text", ["Just 1 < 2 text"]),
         ("<P>Stray</div> ends<svg/> and a cut-off <a href='", ["Stray", "ends and a cut-off"]),
         ("<div>" * 20_000 + "Deep", ["Deep"]),
         ("<p>Open<script>never closed", ["Open"]),
         ("<nav>Only a menu</nav>", []),
     ],
-    ids="furnished links siblings sections short bare broken deep script none".split(),
+    ids="furnished links siblings sections short form layout bare broken deep script none".split(),
 )
 def test_article_is_told_from_its_surroundings(page, expected):
     assert main_text._extract(pa.array([page]))["blocks"] == [expected]
