@@ -129,7 +129,8 @@ def amount_ledger(spark: SparkSession, data_dir: str, *, store: str | None = Non
     """Append every stored and exported amount to a ledger. Exports leave ``noted_by`` empty."""
     schema = "deal bigint, amount decimal(38,0), noted_at timestamp_ntz, noted_by string"
     ledger = declare_table(spark, f"{output_folder(spark, store)}/amount_ledger", schema)
-    all_deals(spark, data_dir).select("opp_id", "opp_amount", "last_updated", "last_updated_by").write.insertInto(ledger)
+    stored = all_deals(spark, data_dir).select("opp_id", "opp_amount", "last_updated", "last_updated_by")
+    stored.write.insertInto(ledger)
     exported = OPPS_RAWDATA.read(spark, data_dir).select("loaded_at", "opp_id", "opp_amount")
     insert(exported, ledger, ["noted_at", "deal", "amount"])
     return spark.table(ledger)

@@ -66,7 +66,8 @@ class ExportPoller(Flow):
 
     def _transfer(self, poll_no: int) -> None:
         state = F.struct("size_bytes", "modified_at")
-        last = latest_per_key(self._copied().select("file_name", "poll_no", state.alias("was")), ["file_name"], ["poll_no"])
+        copied = self._copied().select("file_name", "poll_no", state.alias("was"))
+        last = latest_per_key(copied, ["file_name"], ["poll_no"])
         listed = self.server.listing(self._remote_dir, self._pattern).join(last.drop("poll_no"), "file_name", "left")
         reason = F.when(F.col("was").isNull(), "new").otherwise("rewritten")
         changed = materialize(listed.where(~state.eqNullSafe(F.col("was"))).withColumn("reason", reason), "changed")

@@ -40,7 +40,7 @@ def _results(spark: SparkSession, data_dir: str, accounts: Accounts | None, stor
 def remote_statement_results(
     spark: SparkSession, data_dir: str, *, accounts: Accounts | None = None, store: str | None = None
 ) -> DataFrame:
-    """Send each statement that has not succeeded, and store its row set or failure. By default the recording answers."""
+    """Send each statement that has not succeeded, and store the result. By default the recording answers."""
     return with_data_text(_results(spark, data_dir, accounts, store)).select(*REPORTED, "data")
 
 

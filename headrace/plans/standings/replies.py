@@ -55,7 +55,8 @@ def standings_sites(replies: DataFrame) -> DataFrame:
 
 def ask_sites(wanted: DataFrame, web: Web) -> DataFrame:
     """Make one request for each distinct ``site`` and ``as_of``, and add its reply."""
-    requests = wanted.select(F.col("site").alias("asked"), "as_of", standings_url(F.col("site"), F.col("as_of")).alias("url"))
+    url = standings_url(F.col("site"), F.col("as_of"))
+    requests = wanted.select(F.col("site").alias("asked"), "as_of", url.alias("url"))
     return web.get(requests).drop("site").withColumnRenamed("asked", "site")
 
 

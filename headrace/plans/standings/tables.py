@@ -101,7 +101,8 @@ def standings_by_function(spark: SparkSession, data_dir: str, *, day: date = EXP
 
 def standings_requests(spark: SparkSession, data_dir: str, *, day: date = EXPORT_DATE) -> DataFrame:
     """Give the URL for ``day`` of each site that has been asked for standings before."""
-    return standings_sites(WEB_REPLIES.read(spark, data_dir)).withColumn("url", standings_url(F.col("site"), F.lit(day)))
+    sites = standings_sites(WEB_REPLIES.read(spark, data_dir))
+    return sites.withColumn("url", standings_url(F.col("site"), F.lit(day)))
 
 
 def standings_table_refresh(
@@ -114,7 +115,8 @@ def standings_table_refresh(
     store, replies = output_folder(spark, store), _replies(spark, data_dir, [day], web)
     table = ReplacedTable(spark, f"{store}/standings", f"site string, entry_no int, {TEAM_SCHEMA}, data string")
     stored = table.replace(team_rows(answers(replies, [day]), with_data=True))
-    silent = standings_sites(WEB_REPLIES.read(spark, data_dir)).join(stored.select("site").distinct(), "site", "left_anti")
+    sites = standings_sites(WEB_REPLIES.read(spark, data_dir))
+    silent = sites.join(stored.select("site").distinct(), "site", "left_anti")
     save_table(silent, f"{store}/silent_sites")
     return stored
 

@@ -14,7 +14,8 @@ from headrace.sources.delimited import CsvLayout, accepted_rows, file_outcomes,
 from headrace.sources.tables import LoadTable
 
 LOAD_COLUMNS = "load_id bigint, loaded_at timestamp_ntz"
-HISTORY_SCHEMA = "file_id bigint, file_name string, run_no int, outcome string, rows_loaded bigint, rows_rejected bigint"
+HISTORY_SCHEMA = """file_id bigint, file_name string, run_no int, outcome string, rows_loaded bigint,
+    rows_rejected bigint"""
 
 
 class CsvLoader:
@@ -40,7 +41,8 @@ class CsvLoader:
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``file_id`` no finished run has loaded."""
-        return lookup_join(files, self.history.read(through=self.last_run()).select("file_id"), ["file_id"], "left_anti")
+        loaded = self.history.read(through=self.last_run()).select("file_id")
+        return lookup_join(files, loaded, ["file_id"], "left_anti")
 
     def load(self, files: DataFrame) -> int:
         """Load the unseen ones among ``files``. Returns the run's number, which is its ``load_id``."""
@@ -61,7 +63,8 @@ class CsvLoader:
         run_no, rows = self.last_run() + 1, self.raw.read(through=-1)
         with scratch_space():
             if not files.isEmpty():
-                lines = materialize(read_csv(files, self._layout).withColumn("loaded_at", clock(self._now)), "csv-lines")
+                stamped = read_csv(files, self._layout).withColumn("loaded_at", clock(self._now))
+                lines = materialize(stamped, "csv-lines")
                 self.history.append(file_outcomes(lines), run_no)
                 self.quarantine.append(rejected_rows(lines, "loaded_at"), run_no)
                 rows = accepted_rows(lines, "loaded_at")

@@ -134,7 +134,8 @@ class LiveServer:
 
     def download(self, listed: DataFrame, known: DataFrame) -> DataFrame:
         last_id = known.agg(F.max("file_id")).first()[0] or 0
-        wanted = numbered(listed, ["modified_at", "file_name"], "file_id").withColumn("file_id", F.col("file_id") + last_id)
+        in_order = numbered(listed, ["modified_at", "file_name"], "file_id")
+        wanted = in_order.withColumn("file_id", F.col("file_id") + last_id)
         files = expand_rows(
             wanted.repartition(self.connections, "file_id"),
             _download,

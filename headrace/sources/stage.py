@@ -36,8 +36,8 @@ class Stage:
     The log says which files are staged and at which ``location``. Each task attempt writes to a folder
     of its own, and its files count only once they are logged, so lost or repeated tasks do no harm.
 
-    Replacing or purging a file deletes its bytes if this object wrote them, and only then is it logged
-    as ``removed``. A copy from an earlier run is logged as ``retained`` instead: it has left the stage,
+    Replacing or purging a file deletes its bytes if this object wrote them, and logs it as
+    ``removed``. A copy from an earlier run is logged as ``retained`` instead: it has left the stage,
     but stays at its location for the storage's retention rules.
     """
 
@@ -68,13 +68,14 @@ class Stage:
         versions = files.groupBy(F.concat(F.lit(f"{folder}/"), name).alias("staged_path"))
         same = F.col("old.file_id") == F.col("file_id")
         outcome = F.when(same, UNCHANGED).when(~same, REPLACED).otherwise(ADDED).alias("outcome")
+        existing = F.when(same, F.col("old.location")).alias("existing")
         with self._lock:
             before, had_files = self.files(), bool(self.log.loads())
             chosen = versions.agg(F.max("file_id").alias("file_id"))
             chosen = sized(chosen.join(before.select("staged_path", F.struct("*").alias("old")), "staged_path", "left"))
-            plans = chosen.select("staged_path", "file_id", outcome, F.when(same, F.col("old.location")).alias("existing"))
+            plans = chosen.select("staged_path", "file_id", outcome, existing, F.lit(folder).alias("folder"))
             contents = without_copies(files.select("file_id", "file_name", "modified_at", "file_bytes"), "file_id")
-            planned = lookup_join(contents, plans, ["file_id"], "inner").withColumns({"folder": F.lit(folder), "name": name})
+            planned = lookup_join(contents, plans, ["file_id"], "inner").withColumn("name", name)
             inputs = ["folder", "name", "existing", "file_bytes"]
             copies = expand_rows(planned, _StageFiles.write, inputs, COPY_SCHEMA, connect=self._connect)
             if not had_files:
@@ -94,9 +95,9 @@ class Stage:
         """
         with self._lock:
             matching = self.files().where(matches_whole(F.col("staged_path"), pattern))
-            logged = self._record(self._leaving(matching.join(loaded.select("file_id"), "file_id", "left_semi")))
-            self._free(logged)
-            return logged
+            leaving = self._leaving(matching.join(loaded.select("file_id"), "file_id", "left_semi"))
+            self._free(leaving)
+            return self._record(leaving)
 
     def _leaving(self, files: DataFrame) -> DataFrame:
         return files.drop("change_no").withColumn("outcome", F.when(self._is_own, REMOVED).otherwise(RETAINED))
@@ -110,7 +111,7 @@ class Stage:
         leaving = logged.where(F.col("outcome").isin(REMOVED, RETAINED))
         stay = expand_rows(leaving, _StageFiles.delete, ["location"], "stays boolean", keep=[], connect=self._connect)
         if retained := stay.count():
-            log.warning("%d copies of earlier runs are retained on disk; %s has their locations.", retained, self.log.path)
+            log.warning("%d copies of earlier runs are retained at the locations in %s.", retained, self.log.path)
 
 
 class _StageFiles:

@@ -26,7 +26,8 @@ FAILED, MALFORMED, PARTIAL, COMPLETE = "failed", "malformed", "partial", "comple
 STATEMENT_TIMEOUT_SECONDS = 60
 # A cell is a string's content, or the JSON text of another value. A row that is no array is null.
 RESULT_SCHEMA = """statement_id bigint, account_name string, wh_name string, role_name string, request_body string,
-    attempts int, http_status int, reply_body string, outcome string, rows_received bigint, rowset array<array<string>>"""
+    attempts int, http_status int, reply_body string, outcome string, rows_received bigint,
+    rowset array<array<string>>"""
 
 
 class Accounts(Protocol):

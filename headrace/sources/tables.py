@@ -171,7 +171,8 @@ class LoadTable:
     def stream(self) -> DataFrame:
         """The loads so far and then each new one, without their numbers. Such a table must not be truncated."""
         columns = StructType([column for column in self.schema if column.name != self.by])
-        return self.spark.readStream.schema(columns).options(**ANY_FILE_AGE, recursiveFileLookup=True).parquet(self.path)
+        reader = self.spark.readStream.schema(columns).options(**ANY_FILE_AGE, recursiveFileLookup=True)
+        return reader.parquet(self.path)
 
     def append(self, rows: DataFrame, load: int, *, keep_empty: bool = False) -> None:
         """Add a load, bound by name, unless the table has had it. Without rows it gets no partition by default."""

@@ -83,14 +83,15 @@ def fetch_missing(urls: DataFrame, web: Web, path: str, max_attempts: int = MAX_
     It has each URL's last reply and its number of ``attempts``, which stop at ``max_attempts``. A failed
     request is a row like any other, with ``no_answer`` or ``http_<status>`` as its ``error``.
     """
-    replies, status = KeyedTable(urls.sparkSession, path, f"{REPLY_SCHEMA}, attempts int", ["url"]), F.col("http_status")
+    replies = KeyedTable(urls.sparkSession, path, f"{REPLY_SCHEMA}, attempts int", ["url"])
+    status = F.col("http_status")
     replies.put(web.get(next_attempts(urls.select("url").distinct(), replies, status == OK, max_attempts)))
     error = F.when(status.isNull(), "no_answer").when(status != OK, F.concat(F.lit("http_"), status))
     return replies.read().withColumn("error", error)
 
 
 def next_attempts(requests: DataFrame, results: KeyedTable, succeeded: Column, max_attempts: int) -> DataFrame:
-    """The requests that have neither succeeded nor run out of attempts, with the count of ``attempts`` after this one."""
+    """The requests that have neither succeeded nor run out of attempts, with their ``attempts`` after this one."""
     earlier = results.read().select(*results.keys, "attempts", succeeded.alias("_succeeded"))
     due = requests.join(earlier, results.keys, "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)) + 1)
     return due.where(~F.col("_succeeded").eqNullSafe(True) & (F.col("attempts") <= max_attempts)).drop("_succeeded")

@@ -101,7 +101,7 @@ class MergedTable:
             late, source = source.where(is_late), source.where(~is_late)
             late = materialize(late.join(self.history.read(through=batch - 1), list(spec.order), "left_anti"), "late")
             self.late.append(late, batch)
-            log.warning("Batch %d has rows of steps that were merged before. New ones are in %s.", batch, self.late.path)
+            log.warning("Batch %d has rows of steps that were merged before; see %s.", batch, self.late.path)
             if self._replay:
                 since = self._replay_start(late)
                 source, stored = source.unionByName(late), table.matching(stored, late, "left_anti")

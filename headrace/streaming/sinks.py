@@ -32,7 +32,12 @@ class MaintainedTable(Flow):
     """
 
     def __init__(
-        self, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str, checkpoint: str
+        self,
+        stream: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        path: str,
+        checkpoint: str,
     ) -> None:
         self.table = table = KeyedTable(stream.sparkSession, path, reduce(stream).schema, keys)
         super().__init__(each_batch(stream, lambda rows, at: table.accumulate(reduce(rows), reduce, at), checkpoint))

@@ -36,7 +36,7 @@ class KeyedTable:
         self.path, self.keys, self._fold_batches, self._fold_share = path, list(keys), fold_batches, fold_share
         self.base = ReplacedTable(spark, f"{path}/base", schema)
         self.schema = self.base.schema
-        self.changes = LoadTable(spark, f"{path}/changes", StructType(self.schema[:].fields).add("batch", "long"), "batch")
+        self.changes = LoadTable(spark, f"{path}/changes", self.schema[:].add("batch", "long"), "batch")
 
     def last(self) -> int:
         """The number of the last batch that brought rows; -1 if there was none."""

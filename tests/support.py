@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext, suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -120,14 +120,15 @@ def final_plan(frame: DataFrame) -> str:
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """The bytes that the jobs of an action write to shuffles."""
 
-    def total() -> int:
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    def files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
 
-    before = total()
+    before, total = files(), 0
     action()
-    return total() - before
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
 
 
 def local_server(spark: SparkSession, root: Path, refuse: str | None = None) -> LiveServer:
@@ -136,7 +137,9 @@ def local_server(spark: SparkSession, root: Path, refuse: str | None = None) ->
     def entries(folder):
         for entry in Path(f"{root}{folder}").iterdir():
             info = entry.stat()
-            yield SimpleNamespace(filename=entry.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=info.st_mtime)
+            yield SimpleNamespace(
+                filename=entry.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=info.st_mtime
+            )
 
     def open_file(path, mode):
         if Path(path).name == refuse:

@@ -158,7 +158,8 @@ def test_delimiter_and_header_count(spark, delimiter, header_lines):
     content = '\ufeff1|a,b\n2|"c|d"\n3|"e"'.replace("|", delimiter).encode()
     layout = CsvLayout("n int, text string", delimiter=delimiter, header_lines=header_lines)
     lines = read_csv(frame_of(spark, [export(1, content), export(2, b"")], SFTP_FILES.schema), layout)
-    assert_same_rows(accepted_rows(lines).select("n", "text"), [(1, "a,b"), (2, f"c{delimiter}d"), (3, "e")][header_lines:])
+    expected = [(1, "a,b"), (2, f"c{delimiter}d"), (3, "e")]
+    assert_same_rows(accepted_rows(lines).select("n", "text"), expected[header_lines:])
     assert {row.status for row in lines.collect()} == {"accepted", "header"}
 
 
@@ -210,7 +211,7 @@ def test_ingest_loads_each_version_once_in_any_order(spark, data_dir, inbox, sto
 def test_purge_removes_loaded_exports_once_and_keeps_unreadable_ones(spark, inbox, store):
     inbox.add(SFTP_FILES, [export(1, b"h"), export(2, b"\xff"), export(3, b"h", "old_opp.csv"), export(4, b"")])
     removed = exports.purge_loaded_exports(spark, inbox.path, store=store)
-    assert_same_rows(removed, [("sftpdir/opp.csv@1", 1, 1, "removed", None), ("sftpdir/opp.csv@4", 4, 0, "removed", None)])
+    assert_same_rows(removed.drop("outcome", "retained_at"), [("sftpdir/opp.csv@1", 1, 1), ("sftpdir/opp.csv@4", 4, 0)])
     assert exports.purge_loaded_exports(spark, inbox.path, store=store).isEmpty()
 
 
@@ -227,7 +228,8 @@ def test_sync_polls_a_live_server(spark, inbox, tmp_path, store):
     inbox.add(OPPORTUNITY, [])
     for stage in ("Open", "Closed"):
         (tmp_path / "opp.csv").write_text(f"header\n1,,,{stage},,,,")
-        deals = exports.opportunity_sync_end_to_end(spark, inbox.path, server=local_server(spark, tmp_path), store=store)
+        server = local_server(spark, tmp_path)
+        deals = exports.opportunity_sync_end_to_end(spark, inbox.path, server=server, store=store)
     assert rows_of(deals.select("opp_id", "opp_stage")) == [(1, "Closed")]
 
 

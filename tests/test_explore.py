@@ -129,7 +129,9 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, small_dir, job, expected):
     assert_same_rows(job(spark, small_dir), expected)
 
 
-@pytest.mark.parametrize(("job", "key"), [(deals.long_shots, 2), (monitoring.failed_runs, 1), (monitoring.overdue_runs, 2)])
+@pytest.mark.parametrize(
+    ("job", "key"), [(deals.long_shots, 2), (monitoring.failed_runs, 1), (monitoring.overdue_runs, 2)]
+)
 def test_filter_keeps_the_row_picked_by_hand(spark, small_dir, job, key):
     assert [row[0] for row in job(spark, small_dir).collect()] == [key]
 

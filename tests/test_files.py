@@ -128,7 +128,8 @@ def test_files_of_an_earlier_run_are_logged_as_retained(spark, store):
 
 
 def test_files_that_are_listed_once_are_staged_without_a_shuffle(spark, inbox, store):
-    inbox.add(SFTP_FILES, [{"file_id": n, "file_name": str(n % 4), "file_bytes": os.urandom(100_000)} for n in range(8)])
+    files = [{"file_id": n, "file_name": str(n % 4), "file_bytes": os.urandom(100_000)} for n in range(8)]
+    inbox.add(SFTP_FILES, files)
     assert shuffled_bytes(spark, lambda: Stage(spark, store).put(SFTP_FILES.read(spark, inbox.path), "in")) < 20_000
     assert len(on_disk(store)) == 4
 

@@ -42,7 +42,8 @@ def test_validity_and_content_agree_with_a_plain_parser_on_mutated_documents(spa
         texts.add("".join(text))
     rows = frame_of(spark, [(text,) for text in texts], "text string")
     values = rows.selectExpr("text", f"explode(array({json_value('text')})) AS v", f"{json_object('text', 'ad')} AS o")
-    for text, spelled, is_object in rows_of(values.selectExpr("text", f"if(v IS NULL, v, {as_json('v')})", "o IS NOT NULL")):
+    verdicts = values.selectExpr("text", f"if(v IS NULL, v, {as_json('v')})", "o IS NOT NULL")
+    for text, spelled, is_object in rows_of(verdicts):
         assert (spelled and parsed(spelled)) == parsed(text), text
         assert is_object == isinstance((parsed(text) or [None])[0], dict), text
 
@@ -72,7 +73,8 @@ def test_standings_take_all_valid_replies_and_nothing_else(spark, inbox):
 def test_row_sets_keep_the_spelling_of_their_cells(spark, inbox):
     cells = ["711.50", "12.0", "1e3", "-0", '{"b":1.0,"a":["/",true]}', "1" * 1200]
     texts = variants(f'"numRows":1,"data":[[{",".join(cells)},"/5"]]')
-    inbox.add(REMOTE_REPLIES, [{"statement_id": n, "http_status": 200, "reply_body": text} for n, text in enumerate(texts)])
+    replies = [{"statement_id": n, "http_status": 200, "reply_body": text} for n, text in enumerate(texts)]
+    inbox.add(REMOTE_REPLIES, replies)
     expected = [(n, 0, place, cell) for n in range(3) for place, cell in enumerate([*cells, "/5"])]
     assert_same_rows(rowsets.remote_rowset_cells(spark, inbox.path), expected)
     imported = rowsets.remote_customers_import(spark, inbox.path).select("c_custkey", "c_name", "c_address")

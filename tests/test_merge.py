@@ -124,7 +124,8 @@ def test_late_rows_are_set_aside_when_they_cannot_be_replayed(spark, store):
         table.merge(frame_of(spark, rows, SOURCE))
     expected, ambiguous = brute_force.merge(target, second, SPEC, NOW, literal=True, step="load")
     assert_same_rows(table.table.read(), brute_force.project(expected, list(target[0])))
-    assert_same_rows(table.ambiguous.read().drop("merge_no"), brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
+    reported = table.ambiguous.read().drop("merge_no")
+    assert_same_rows(reported, brute_force.project(ambiguous, ["name", "k", "load", "seq"]))
     assert table.late.read().count() == len(first)
 
 

@@ -114,7 +114,9 @@ def test_days_that_are_not_recorded_are_requested_until_they_are_stored(spark, i
     pages = {f"https://a/v1/standings/{day}": body(team(f"T{day.day}")) for day in days}
     early, late = local_web(dict(list(pages.items())[:1]), calls), local_web(pages, calls)
     for web, outcome in ((early, "failed"), (late, "ok")):
-        stored = history.standings_backfill(spark, inbox.path, first_day=days[0], last_day=days[1], web=web, store=store)
+        stored = history.standings_backfill(
+            spark, inbox.path, first_day=days[0], last_day=days[1], web=web, store=store
+        )
         assert_same_rows(stored.select("as_of", "outcome"), [(days[0], "ok"), (days[1], outcome)])
     on_demand = history.StandingsHistory(stored, late, f"{store}/standings_history").dashboard(days[2])
     assert sorted(url[-1] for url in calls.read_text().split()) == ["1", "2", "2", "3"]

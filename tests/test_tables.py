@@ -88,7 +88,8 @@ def test_opening_a_missing_table_fails(spark, store):
 
 
 def test_upserts_replace_the_rows_of_their_keys_before_and_after_folding(spark, store):
-    batches = [[(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (3, "f")], [], [(None, "g"), (3, "h")], [(4, "i")]]
+    batches = [[(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (3, "f")], []]
+    batches += [[(None, "g"), (3, "h")], [(4, "i")]]
     expected = []
     for number, rows in enumerate(batches):
         table = KeyedTable(spark, store, "k bigint, v string", ["k"], fold_batches=3, fold_share=99)
