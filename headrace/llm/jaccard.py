@@ -34,7 +34,8 @@ from headrace.operators.evaluation import spread
 from headrace.session import materialize
 
 BLOCK_SHINGLES = 250_000
-MIN_BITS_PER_SHINGLE = 3
+# The least bits per shingle in the bitmaps that are shuffled, and in those that are made beside the whole sets.
+SCREENING_BITS, VERIFYING_BITS = 1.5, 4
 TILE = ["leader", "low", "high"]
 # The commonest shingles are ranked last by a table of fixed size. Any ranking gives the same result.
 RANKED_SHINGLES, RANK_SLOTS = 500_000, 2**23
@@ -89,7 +90,7 @@ def jaccard_join(
     summary = map_groups(whole, TILE, "text", partial(_verify_tiles, shingle_words, share), LINK_SUMMARY)
 
     columns = ["doc", "n_shingles", "n_links", "component_id"]
-    linked = with_classes(sets.where(can_link).join(originals, ["digest", "n_shingles"]), summary).select(columns)
+    linked = sets.where(can_link).join(with_classes(originals, summary), ["digest", "n_shingles"]).select(columns)
     alone = sets.where(~can_link).select("doc", "n_shingles", F.lit(0), "doc")
     kept = F.col("doc").eqNullSafe(F.col("component_id"))
     return linked.union(alone).withColumn("kept", kept).withColumnRenamed("doc", id_col)
@@ -136,7 +137,7 @@ def _describe(shingle_words: int, batch: pa.RecordBatch) -> Columns:
         "doc": batch["doc"],
         "n_shingles": sets.sizes,
         "digest": Ragged(digests.ravel(), 2 * np.arange(len(batch) + 1)).to_bytes(),
-        "bitmap": _bitmaps(sets).to_arrow(),
+        "bitmap": _bitmaps(sets, SCREENING_BITS).to_arrow(),
         "common": Ragged(unique.values[common].view(np.int64), offsets_of(counts)).to_arrow(),
     }
 
@@ -204,9 +205,9 @@ def _tiles(led: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
     return placed.select(*led.columns, "leader", "block", *tile_of(F.col("block"), F.col("partner")))
 
 
-def _bitmaps(sets: Ragged) -> Ragged:
+def _bitmaps(sets: Ragged, bits_per_shingle: float) -> Ragged:
     """Each set as 64-bit words. Their number is a power of two, so a wider bitmap folds onto a narrower one."""
-    widths = 2 ** np.ceil(np.log2(np.maximum(MIN_BITS_PER_SHINGLE * sets.sizes, 64))).astype(np.int64)
+    widths = 2 ** np.ceil(np.log2(np.maximum(bits_per_shingle * sets.sizes, 64))).astype(np.int64)
     firsts = offsets_of(widths)
     bits = np.zeros(firsts[-1], bool)
     bits[np.repeat(firsts[:-1], sets.sizes) + (sets.values.view(np.int64) & np.repeat(widths - 1, sets.sizes))] = True
@@ -227,7 +228,8 @@ def _candidates(
         rows = np.arange(start, end)
         own = bitmaps.take(rows)
         folded = np.zeros((len(rows), own.sizes.min()), np.uint64)
-        np.bitwise_or.at(folded, (owners(own.sizes), ranges(0, own.sizes) % folded.shape[1]), own.values.view(np.uint64))
+        places = owners(own.sizes), ranges(0, own.sizes) % folded.shape[1]
+        np.bitwise_or.at(folded, places, own.values.view(np.uint64))
         across = rows[block[rows] == high[start]]
         for row in rows[block[rows] == low[start]].tolist():
             others = across[across > row] if low[row] == high[row] else across
@@ -251,7 +253,7 @@ def _screen_tiles(share: Fraction, batch: pa.RecordBatch, bounds: list[int]) ->
 def _verify_tiles(shingle_words: int, share: Fraction, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
     sets, left, right = shingle_sets(batch["text"], shingle_words), [np.zeros(0, int)], [np.zeros(0, int)]
     sizes = sets.sizes
-    for row, others in _candidates(share, _bitmaps(sets), batch, bounds):
+    for row, others in _candidates(share, _bitmaps(sets, VERIFYING_BITS), batch, bounds):
         others = others[_is_enough(share, _overlaps(sets.row(row), sets.take(others)), sizes[row] + sizes[others])]
         left.append(np.full(len(others), row))
         right.append(others)
