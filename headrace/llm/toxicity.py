@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from headrace.llm.arrays import Ragged, distinct, find, mix, offsets_of, owners, run_heads, run_offsets, sigmoid
+from headrace.llm.arrays import Ragged, distinct, find, mix, offsets_of, run_heads, run_offsets, sigmoid
 from headrace.llm.frames import Columns, annotate, text_of
 from headrace.llm.sampling import Sample, binary_labels, labelled_sample
 from headrace.llm.words import WHITE_SPACE, Texts, plain_words
