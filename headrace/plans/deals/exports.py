@@ -84,14 +84,14 @@ def _sightings(
 
 def opps_csv_read(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Read plain and compressed exports into typed rows. What cannot be read goes to ``csv_rejects``."""
-    lines = materialize(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV), "csv-lines")
+    lines = materialize(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV, all_cores=True), "csv-lines")
     save_table(rejected_rows(lines), f"{output_folder(spark, store)}/csv_rejects")
     return accepted_rows(lines)
 
 
 def opps_csv_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """List the lines and files that cannot be loaded, with reasons, and store them in ``csv_rejects``."""
-    rejects = rejected_rows(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV))
+    rejects = rejected_rows(read_csv(csv_files(SFTP_FILES.read(spark, data_dir)), DEAL_CSV, all_cores=True))
     return save_table(rejects, f"{output_folder(spark, store)}/csv_rejects")
 
 

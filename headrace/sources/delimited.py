@@ -51,19 +51,22 @@ class CsvLayout:
             raise ValueError("A delimiter is one character but a quote or line end, and header lines are 0 or more.")
 
 
-def read_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
+def read_csv(files: DataFrame, layout: CsvLayout, *, all_cores: bool = False) -> DataFrame:
     """Read each ``file_id`` once from its ``size_bytes`` of ``file_bytes``, which may be gzipped.
 
     Returns ``file_id``, ``file_name``, ``line_no``, ``status``, the ``raw_line`` of a rejected line
     and the struct ``fields`` of an accepted one. Every file gives at least one row: its first line, or
     line 0 with status ``file`` if it cannot be wholly unpacked and decoded.
+
+    Args:
+        all_cores: Deals the text out to all cores if ``files`` is a table of few and small Parquet files.
     """
     columns = StructType.fromDDL(layout.schema)
     fields = [
         _typed(F.get("texts", place), column.dataType, layout).alias(column.name)
         for place, column in enumerate(columns)
     ]
-    split = computed_once(_numbered_lines(files), texts=_split_fields(F.col("line"), layout.delimiter))
+    split = computed_once(_numbered_lines(files, all_cores), texts=_split_fields(F.col("line"), layout.delimiter))
     typed = computed_once(split, fields=F.struct(*fields))
     return computed_once(typed, status=_status(columns, layout.header_lines)).select(
         "file_id",
@@ -96,7 +99,7 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
+def _numbered_lines(files: DataFrame, all_cores: bool) -> DataFrame:
     """Each file's first line and its other lines that are not empty, or line 0 for a bad file."""
     names, block = ["file_id", "file_name"], "start bigint, text string"
     shuffled, others = (
@@ -105,7 +108,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     )
     lines = F.posexplode_outer(F.split("text", "\r?\n")).alias("place", "line")
     return (
-        spread(others)
+        (spread(others) if all_cores else others)
         .union(shuffled.dropDuplicates(["file_id", "start"]))
         .select(*names, "start", lines)
         .select(*names, (F.col("start") + F.coalesce("place", F.lit(0))).alias("line_no"), "line")

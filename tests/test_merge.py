@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from headrace.functions.times import clock
 from headrace.operators.merge import MergeSpec, merge_keyed, merge_literal, preview_literal
