@@ -14,7 +14,7 @@ from headrace.plans.deals.merging import DEAL_MERGE, TRACKED, opportunity_merge_
 from headrace.plans.inputs import OPPORTUNITY, OPPS_RAWDATA
 from headrace.session import output_folder
 from headrace.sources.routines import create_view, parquet_relation
-from headrace.sources.tables import ReplacedTable, declare_table, insert, save_table
+from headrace.sources.tables import ReplacedTable, create_work_table, declare_table, insert, save_table
 
 
 def all_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +136,15 @@ def amount_ledger(spark: SparkSession, data_dir: str, *, store: str | None = Non
     return spark.table(ledger)
 
 
+def reloaded_work_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored deals to a work table, empty it with its schema kept, and fill it with the raw ones."""
+    deals = all_deals(spark, data_dir).drop("last_updated", "last_updated_by")
+    table = create_work_table(deals, "deals")
+    spark.sql(f"TRUNCATE TABLE {table}")
+    OPPS_RAWDATA.read(spark, data_dir).select(*deals.columns).write.insertInto(table)
+    return spark.table(table)
+
+
 def company_totals_view(spark: SparkSession, data_dir: str, *, view: str = "company_totals") -> DataFrame:
     """Offer each company's total amount as a view that follows the opportunity table, and read it."""
     deals = parquet_relation(OPPORTUNITY.path(data_dir))

@@ -146,4 +146,6 @@ AMOUNT_LEDGER = """
     UNION ALL SELECT opp_id, opp_amount, loaded_at, NULL FROM opps_rawdata
 """
 
+RAW_DEALS = "SELECT * EXCLUDE (raw_id, load_id, loaded_at) FROM opps_rawdata"
+
 COMPANY_TOTALS = "SELECT company_name, sum(opp_amount) AS total_amount FROM opportunity GROUP BY ALL"

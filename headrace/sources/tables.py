@@ -63,11 +63,9 @@ def create_work_table(rows: DataFrame, label: str) -> str:
     return f"{database}.{quoted(label)}"
 
 
-def insert(rows: DataFrame, table: str, columns: Sequence[str] = (), *, overwrite: bool = False) -> None:
-    """Insert by position into the named ``columns`` of a catalog table, or all. Others take their defaults."""
-    listed = f"({', '.join(map(quoted, columns))})" if columns else ""
-    verb = "OVERWRITE" if overwrite else "INTO"
-    rows.sparkSession.sql(f"INSERT {verb} {table} {listed} SELECT * FROM {{rows}}", rows=rows)
+def insert(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
+    """Append rows by position to some ``columns`` of a catalog table. The others take their defaults."""
+    rows.sparkSession.sql(f"INSERT INTO {table} ({', '.join(map(quoted, columns))}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -113,7 +111,7 @@ class ReplacedTable:
         def write(folder: str) -> None:
             draft = declare_table(self.spark, folder, self.schema.toDDL())
             try:
-                insert(rows, draft, overwrite=True)
+                rows.write.insertInto(draft, overwrite=True)
             finally:
                 self.spark.sql(f"DROP TABLE {draft}")
 

@@ -45,6 +45,7 @@ JOBS = [
     (deals.stage_totals_table, deals_sql.STAGE_TOTALS),
     (deals.won_deals_table, deals_sql.WON_DEALS),
     (deals.amount_ledger, deals_sql.AMOUNT_LEDGER),
+    (deals.reloaded_work_table, deals_sql.RAW_DEALS),
     (deals.company_totals_view, deals_sql.COMPANY_TOTALS),
     (files.pattern_check, files_sql.PATTERN_CHECK),
     (files.remote_file_urls, files_sql.REMOTE_FILE_URLS),
