@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from headrace.llm.arrays import Ragged, mix, run_offsets
 from headrace.llm.frames import Columns, batch_maker, map_slices
 
-BUCKET_RECORDS = 400_000
+MIN_BUCKET_RECORDS, MAX_BUCKET_RECORDS = 50_000, 400_000
+# Spark deals buckets out by hash, so a partition needs several of them to get about its share.
+BUCKETS_PER_PARTITION = 8
 
 # An open record still has to meet the others of its key. A marker stands in for all records of a key
 # that were settled within one slice. Any later state is settled.
@@ -43,7 +45,9 @@ def reduce_records(
     Args:
         expected: About how many records there will be. The number of buckets grows with it.
     """
-    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), expected // BUCKET_RECORDS)
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_balance = min(BUCKETS_PER_PARTITION * partitions, expected // MIN_BUCKET_RECORDS)
+    buckets = max(partitions, for_balance, expected // MAX_BUCKET_RECORDS)
     make = batch_maker(ddl)
 
     def pack(batch: pa.RecordBatch) -> Columns:
