@@ -9,6 +9,10 @@
    shingle that only one set has, which bounds the overlap from above.
 5. Sets with a partner that can still reach the threshold are sent whole, and intersected as sorted arrays.
 
+Thousands of near copies of one text would make many tiles. Jaccard distance obeys the triangle inequality,
+so all those within half the allowed distance of their consensus link with each other. Such a *core* is
+counted instead of compared, and meets only the sets outside it.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 """
 
@@ -31,9 +35,13 @@ from headrace.llm.frames import Columns, map_groups, map_slices, one_per_id, tex
 from headrace.llm.records import MARKER, OPEN, new_records, reduce_records
 from headrace.llm.words import spaced_words
 from headrace.operators.evaluation import spread
+from headrace.operators.joins import lookup_join
 from headrace.session import materialize
 
 BLOCK_SHINGLES = 250_000
+# Looking for a core takes a pass over the texts, which pays from this many blocks on. Its consensus is that
+# of about this many sets. Neither changes the result.
+CROWDED_BLOCKS, CONSENSUS_SETS = 8, 32
 # The least bits per shingle in the bitmaps that are shuffled, and in those that are made beside the whole sets.
 SCREENING_BITS, VERIFYING_BITS = 1.5, 4
 TILE = ["leader", "low", "high"]
@@ -83,11 +91,13 @@ def jaccard_join(
     named = texts.where(F.col("doc").isNotNull())
     shared = reduce_records(spread(named), emit, _shared_postings, POSTING, int(expected), "key long, node long")
 
-    tiles = _tiles(_with_leaders(originals.drop("digest"), shared), share, block_sets)
+    led, named = _with_leaders(originals.drop("digest"), shared), named.withColumnRenamed("doc", "node")
+    cores = _cores(led, named, shingle_words, share, CROWDED_BLOCKS * block_sets)
+    tiles = _tiles(led, cores, share, block_sets)
     signed = tiles.join(sets.select(F.col("doc").alias("node"), "bitmap"), "node")
     tiles = map_groups(signed, TILE, "bitmap", partial(_screen_tiles, share), tiles.schema.toNullable().toDDL())
-    whole = tiles.join(named.withColumnRenamed("doc", "node"), "node")
-    summary = map_groups(whole, TILE, "text", partial(_verify_tiles, shingle_words, share), LINK_SUMMARY)
+    verify = partial(_verify_tiles, shingle_words, share)
+    summary = map_groups(tiles.join(named, "node"), TILE, "text", verify, LINK_SUMMARY).union(cores)
 
     columns = ["doc", "n_shingles", "n_links", "component_id"]
     linked = sets.where(can_link).join(with_classes(originals, summary), ["digest", "n_shingles"]).select(columns)
@@ -181,26 +191,59 @@ def _with_leaders(originals: DataFrame, shared: DataFrame) -> DataFrame:
     return materialize(leaders.join(originals, "node"), "leaders")
 
 
-def _tiles(led: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
-    """A row for each set in each tile that its block is part of."""
+def _cores(led: DataFrame, texts: DataFrame, shingle_words: int, share: Fraction, crowded_sets: int) -> DataFrame:
+    """The links within the core of each crowded first leader, summarized with its smallest id as ``parent``."""
+    members = led.select("node", "copies", F.col("leaders")[0].alias("leader"))
+    crowds = members.groupBy("leader").count().where(F.col("count") > crowded_sets)
+    if crowds.isEmpty():
+        return members.toDF("node", "parent", "links").limit(0)
+    members = lookup_join(members, materialize(crowds, "crowds"), ["leader"], "inner")
+    members = materialize(members.join(texts, "node"), "crowded")
+    voters = members.where(F.pmod(F.xxhash64("node"), F.col("count")) < CONSENSUS_SETS)
+    vote = partial(_consensus, shingle_words)
+    centres = materialize(map_groups(voters, ["leader"], "text", vote, "leader long, centre array<long>"), "centres")
+
+    compared, select = lookup_join(members, centres, ["leader"], "inner"), partial(_near_centre, shingle_words, share)
+    inside = materialize(map_slices(compared, "text", select, "node long, copies long, leader long"), "cores")
+    totals = inside.groupBy("leader").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
+    return lookup_join(inside, totals, ["leader"], "inner").selectExpr("node", "parent", "total - copies AS links")
+
+
+def _consensus(shingle_words: int, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
+    sets, centres = shingle_sets(batch["text"], shingle_words), []
+    for start, end in zip(bounds, bounds[1:]):
+        shingles, votes = np.unique(sets.take(np.arange(start, end)).values, return_counts=True)
+        centres.append(shingles[2 * votes > end - start].view(np.int64))
+    return {"leader": batch["leader"].take(bounds[:-1]), "centre": centres}
+
+
+def _near_centre(shingle_words: int, share: Fraction, batch: pa.RecordBatch) -> Columns:
+    sets, centres = shingle_sets(batch["text"], shingle_words), Ragged.from_arrow(batch["centre"])
+    overlaps = [(find(centres.row(row).view(np.uint64), sets.row(row)) >= 0).sum() for row in range(len(batch))]
+    inside = _is_enough((1 + share) / 2, np.array(overlaps), sets.sizes + centres.sizes)
+    return dict(zip(batch.column_names, batch.filter(inside).columns))
+
+
+def _tiles(led: DataFrame, cores: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
+    """A row for each set in each tile that its block is part of. A band has blocks of its own for each core."""
     # Similar sets differ in size by less than one band.
     band = F.floor(F.log("n_shingles") / (0.001 - math.log(share)))
-    members = led.select("*", F.explode("leaders").alias("leader"), band.alias("band"))
+    members = led.join(cores.selectExpr("node", "parent AS core"), "node", "left")
+    members = members.withColumn("kind", F.struct(band.alias("band"), "core"))
+    members = members.withColumn("leader", F.explode("leaders"))
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
-    bands = members.groupBy("leader", "band").agg(
-        F.count("*").alias("sets"), F.least(F.ceil(load), F.count("*")).alias("blocks")
-    )
-    in_order = Window.partitionBy("leader").orderBy("band")
-
-    def blocks_of(step: int, wanted: Column) -> Column:
-        first = F.shiftleft(F.col("band") + step, 32)
-        is_next = F.lead("band", step).over(in_order) == F.col("band") + step
-        listed = F.sequence(first, first + F.lead("blocks", step).over(in_order) - 1)
-        return F.when(is_next & wanted, listed).otherwise(F.array())
-
-    partners = F.concat(blocks_of(-1, F.lit(True)), blocks_of(0, F.col("sets") > 1), blocks_of(1, F.lit(True)))
-    placed = members.join(materialize(bands.withColumn("partners", partners), "bands"), ["leader", "band"])
-    block = F.shiftleft("band", 32) + F.pmod(F.xxhash64("node"), F.col("blocks"))
+    blocks, own = F.least(F.ceil(load), F.count("*")), Window.partitionBy("leader")
+    kinds = members.groupBy("leader", "kind").agg(F.count("*").alias("sets"), blocks.alias("blocks"))
+    kinds = kinds.withColumn("first", F.sum("blocks").over(own.orderBy("kind")) - F.col("blocks"))
+    near = F.collect_list(F.struct("kind.core", "first", "blocks")).over(own.orderBy("kind.band").rangeBetween(-1, 1))
+
+    def partner_blocks(other: Column) -> Column:
+        is_settled = (other["core"] == F.col("kind.core")) | (other["first"] == F.col("first")) & (F.col("sets") == 1)
+        return F.when(is_settled, F.array()).otherwise(F.sequence(other["first"], other["first"] + other["blocks"] - 1))
+
+    kinds = kinds.withColumn("near", near).withColumn("partners", F.flatten(F.transform("near", partner_blocks)))
+    placed = members.join(materialize(kinds.drop("near"), "bands"), ["leader", "kind"])
+    block = F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = placed.select("*", block.alias("block"), F.explode("partners").alias("partner"))
     return placed.select(*led.columns, "leader", "block", *tile_of(F.col("block"), F.col("partner")))
 

@@ -32,6 +32,7 @@ def test_every_link_is_found_once_in_crowded_tiles_and_among_odd_rows(spark, siz
     crowd, line, long, drifting = words(rng, 90), words(rng, 12), words(rng, 30_000), words(rng, 120)
     lists = [edited(rng, crowd[: rng.randint(60, 90)], rng.randint(0, 3)) for _ in range(120)] + [crowd] * 30
     lists += [line + words(rng, rng.randint(0, 30)) for _ in range(60)] + [long, edited(rng, long, 50)]
+    lists += [edited(rng, crowd, rng.randint(1, 3)) for _ in range(200)]
     lists += [drifting[start : start + 60] for start in range(0, 60, 4)]
     texts = [" ".join(found) for found in lists] + [None, None, "", " \n", "One two", "one\tTWO ", "É", "é", "a " * 50]
     texts += ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g"]
@@ -43,6 +44,12 @@ def test_every_link_is_found_once_in_crowded_tiles_and_among_odd_rows(spark, siz
     assert_same_rows(found, [*brute_force(texts, size, percent), (None, 1, 0, None, True)])
 
 
+def test_huge_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    text = " ".join(words(random.Random(1), 100))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
+    assert_same_rows(jaccard_join(docs).groupBy("n_links", "component_id").count(), [(39_999, 0, 40_000)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
