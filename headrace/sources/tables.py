@@ -74,11 +74,12 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest version of the table at ``path``, whichever session wrote it."""
+    """Enter the newest version of the table at ``path`` in this session's catalog, and read it."""
     versions = _numbers(Folder(spark, path).children(), "version")
     if not versions:
         raise FileNotFoundError(f"There is no table at {path}.")
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    newest = f"{path}/version={versions[-1]}"
+    return spark.table(declare_table(spark, path, spark.read.parquet(newest).schema.toDDL(), location=newest))
 
 
 class ReplacedTable:

@@ -37,6 +37,8 @@ class KeyedTable:
         self.base = ReplacedTable(spark, f"{path}/base", schema)
         self.schema = self.base.schema
         self.changes = LoadTable(spark, f"{path}/changes", self.schema[:].add("batch", "long"), "batch")
+        if self.last() >= 0:
+            self.read().createOrReplaceTempView(table_name(path))
 
     def last(self) -> int:
         """The number of the last batch that brought rows; -1 if there was none."""
