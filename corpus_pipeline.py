@@ -50,14 +50,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. One that loses none, such as a null or empty one or one
     without an id, stays as it is. Of rows that share an id, the one with the greatest text stays.
     """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    texts = docs.select("doc_id", "text", F.col("text").isNull().alias("is_null"), F.struct(*others).alias("others"))
-    cut = remove_repeats(texts).where("n_removed = 0 OR n_removed < n_words")
-    columns = {name: F.col("others")[name] for name in others}
-    columns |= {"doc_id": F.col("doc_id"), "text": F.when(~F.col("is_null"), F.col("text"))}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(columns["n_chars"])
-    return cut.select(*[columns[name].alias(name) for name in docs.columns])
+    blanked = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), F.lit(""))).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", blanked)).where("n_removed = 0 OR n_removed < n_words")
+    row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("text")))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
