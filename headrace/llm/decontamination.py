@@ -1,27 +1,30 @@
 """Finding the training documents that hold benchmark items.
 
-The items form a BM25 index, which goes to the documents; no document is shuffled. Every passage of
-every document is a query, and each item that it retrieves is verified by the word n-grams that its
-question and its answer share with the passage.
+The items form a BM25 index, which goes to the documents. Every passage of every document is a query,
+and each item that it retrieves is verified by the word n-grams that its question and its answer share
+with the passage. Documents are shuffled only if the items fill several shards and the leaks are too
+many to broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.llm.arrays import Ragged, find, offsets_of, owners, ranges
-from headrace.llm.frames import Columns, annotate, text_of, unused_name
+from headrace.llm.frames import Columns, annotate, text_of
 from headrace.llm.wand import Bm25Index
 from headrace.llm.words import plain_words
 from headrace.operators.evaluation import spread
+from headrace.operators.joins import lookup_join, sized
+from headrace.session import materialize
 
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 MIN_STRIDE = 96
@@ -66,8 +69,8 @@ def find_leaks(
         min_score: A passage retrieves all items of whose own BM25 score it gets this share. None is cut off.
         min_overlap: A retrieved item has leaked if shared n-grams cover this share of its question or its answer,
         min_words: and this many words in all, or all words of a shorter item.
-        shard_bytes: Items are indexed in shards of about this much text, which bounds each index that is
-            sent to the executors. Every shard is one more look at each text.
+        shard_bytes: Items are indexed in shards of about this much text. Each shard takes a pass over the
+            texts, so no task holds more than one, however large the benchmark is.
 
     A null or blank text is clean. A null question or answer is empty, and an item without words matches
     nothing. Repeated items count once, and one without an id is reported with a null id. Every document
@@ -78,18 +81,36 @@ def find_leaks(
         raise ValueError("The least score must be above 0 and at most 1.")
     answer = text_of(answer_col) if answer_col else F.lit("")
     items = items.select(F.col(item_col).cast("long"), text_of(question_col), answer).toDF("id", "question", "answer")
-    rule, found = _Rule(ngram_words, min_overlap, min_words), unused_name(docs)
-    docs = spread(docs).withColumn(found, F.array().cast(LEAKS))
-    for shard in _shards(items.distinct(), min_score, shard_bytes):
-        more = unused_name(docs)
-        docs = annotate(docs, [text_of(text_col)], partial(_search, shard, rule, more), f"{more} {LEAKS}")
-        docs = docs.withColumn(found, F.concat(found, more)).drop(more)
-    return docs.withColumns({"leaks": F.sort_array(found), "contaminated": F.size(found) > 0}).drop(found)
-
-
-def _shards(items: DataFrame, min_score: float, shard_bytes: int) -> Iterator[_Shard]:
+    items, text = items.distinct(), text_of(text_col)
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + ITEM_BYTES)).first()[0] or 0
-    count = math.ceil(size / shard_bytes)
+    shards = _shards(items, min_score, math.ceil(size / shard_bytes))
+    add_leaks = _add_in_passes if size > shard_bytes else _add_directly
+    checked = add_leaks(spread(docs), text, shards, _Rule(ngram_words, min_overlap, min_words))
+    leaks = F.coalesce("leaks", F.array().cast(LEAKS))
+    return checked.withColumns({"leaks": F.sort_array(leaks), "contaminated": F.size(leaks) > 0})
+
+
+def _add_directly(docs: DataFrame, text: Column, shards: Iterable[_Shard], rule: _Rule) -> DataFrame:
+    """Add the ``leaks`` of the only shard; null if there is none."""
+    if shard := next(iter(shards), None):
+        return annotate(docs, [text], partial(_search, shard, rule), f"leaks {LEAKS}")
+    return docs.withColumn("leaks", F.lit(None).cast(LEAKS))
+
+
+def _add_in_passes(docs: DataFrame, text: Column, shards: Iterable[_Shard], rule: _Rule) -> DataFrame:
+    """Store the leaks of one shard after another by the digest of their text, then look them up; null if none."""
+    digest, passes = F.sha2(text, 256).alias("digest"), []
+    for shard in shards:
+        leaking = _add_directly(docs, text, [shard], rule).where(F.size("leaks") > 0)
+        passes.append(materialize(leaking.select(digest, "leaks").distinct(), "leaks"))
+    if not passes:
+        return _add_directly(docs, text, [], rule)
+    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    joined = lookup_join(docs.select(F.struct("*").alias("row"), digest), sized(found), ["digest"])
+    return joined.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
+
+
+def _shards(items: DataFrame, min_score: float, count: int) -> Iterator[_Shard]:
     for number in range(count):
         own = items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == number)
         own = own.select("id", "question", F.concat_ws(" ", "question", "answer").alias("text")).toArrow()
@@ -101,7 +122,7 @@ def _shards(items: DataFrame, min_score: float, shard_bytes: int) -> Iterator[_S
             yield _Shard(own["id"].to_pylist(), hashes, question_words, Bm25Index(hashes, min_score))
 
 
-def _search(shard: _Shard, rule: _Rule, name: str, column: pa.Array) -> Columns:
+def _search(shard: _Shard, rule: _Rule, column: pa.Array) -> Columns:
     words = plain_words(column)
     hashes, longest = words.hashes(), int(shard.words.sizes.max())
     stride = max(MIN_STRIDE, longest)
@@ -124,7 +145,7 @@ def _search(shard: _Shard, rule: _Rule, name: str, column: pa.Array) -> Columns:
         if max(overlaps) >= rule.min_overlap and sum(counts) >= min(rule.min_words, len(whole)):
             leaks = best[text[passage]]
             leaks[item] = max(leaks.get(item, ()), (sum(counts), score, *overlaps))
-    return {name: [[(shard.ids[item], *leak[1:]) for item, leak in leaks.items()] for leaks in best]}
+    return {"leaks": [[(shard.ids[item], *leak[1:]) for item, leak in leaks.items()] for leaks in best]}
 
 
 def _covered_words(part: list[int], passage: list[int], ngram_words: int) -> int:

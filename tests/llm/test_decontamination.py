@@ -11,7 +11,7 @@ from headrace.llm import jobs, wand
 from headrace.llm.arrays import Ragged, find, offsets_of, owners
 from headrace.llm.decontamination import find_leaks
 from tests.llm.corpus import documents, prose, words
-from tests.support import assert_same_rows, frame_of, sql_rows
+from tests.support import assert_same_rows, final_plan, frame_of, sql_rows
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -54,6 +54,16 @@ def test_items_are_found_wherever_they_stand_and_lookalikes_are_not(spark, shard
     assert_same_rows(found, [*expected, (None, True, [0], [1.0], [0.0]), (3, True, [None], [1.0], [0.0])])
 
 
+def test_leaks_of_several_shards_are_gathered_without_keeping_an_index(spark):
+    rng = random.Random(7)
+    items = [(n, prose(rng, 3), prose(rng, 1)) for n in range(12)]
+    quoting = " ".join(f"{question} {answer}" for _, question, answer in items)
+    docs = documents(spark, [(1, quoting), (2, quoting), (3, prose(rng, 9))])
+    found = find_leaks(docs, frame_of(spark, items, ITEMS), shard_bytes=1000).select("doc_id", "leaks.item_id")
+    assert_same_rows(found, [(1, list(range(12))), (2, list(range(12))), (3, [])])
+    assert "Python" not in final_plan(found)
+
+
 def test_no_items_or_no_documents(spark):
     items, docs = frame_of(spark, [(1, "ka", "ku")], ITEMS), documents(spark, [(1, "ka ku")])
     assert_same_rows(find_leaks(docs, items.limit(0)).select("contaminated", "result"), [(False, "extra")])
