@@ -86,11 +86,32 @@ SMALL_TABLES = {
         "opp_id opp_stage close_date opp_amount prob",
         [(1, "Won", date(2024, 3, 31), Decimal(200), Decimal(25)), (2, "Open", date(2024, 3, 1), None, Decimal(24))],
     ),
+    inputs.OPPS_RAWDATA: (
+        "opp_id opp_stage close_date opp_amount prob opp_desc raw_id load_id loaded_at",
+        [
+            (1, "Won", date(2024, 3, 31), Decimal(200), Decimal(25), "signed", 1, 1, at(8)),
+            (2, "Open", date(2024, 3, 1), Decimal(50), Decimal(24), None, 2, 1, at(8)),
+            (3, "New", None, None, None, None, 3, 1, at(8)),
+        ],
+    ),
     inputs.TASK_HISTORY: (
-        "run_id run_state scheduled_time started_time completed_time",
-        [(1, "FAILED", at(9), at(9, 0, 0, 900_000), at(9, 0, 1, 100_000)), (2, "SCHEDULED", at(11), None, None)],
+        "run_id run_state scheduled_time started_time completed_time task_name",
+        [(1, "FAILED", at(9), at(9, 0, 0, 900_000), at(9, 0, 1, 100_000), "merge"), (2, "SCHEDULED", at(11))],
+    ),
+    inputs.EVENT_LOGS: ("logged_at severity", [(at(0), "ERROR"), (at(1), "INFO"), (at(23), "INFO"), (None, None)]),
+    inputs.AD_TOPIC: ("partition_id record_offset", [(0, 1)]),
+    inputs.SFTP_FILES: (
+        "file_id remote_dir file_name",
+        [(1, "/in", "opp.csv"), (2, "/in/", "old_opp.csv.gz"), (3, "/", "notes.txt")],
+    ),
+    inputs.INVOICE_FILES: (
+        "relative_path last_modified",
+        [("2024-03-01/a.pdf", "Sun, 31 Mar 2024 23:59:00 GMT"), ("x/02-Mar-2024/b.pdf", "soon"), ("c.pdf", None)],
     ),
 }
+WON, OPEN = (1, None, date(2024, 3, 31), "Won", None), (2, None, date(2024, 3, 1), "Open", None)
+EXPORTED = [(*WON, "signed", 200, 25), (*OPEN, None, 50, 24), (3, None, None, "New", None, None, None, None)]
+STAMPS = [(at(12), f"TASK {action}:update_opp_task ") for action in ("Update", "Update", "Insert")]
 BY_HAND = [
     (invoices.text_lines, [(1, 1, "Pay $12.50."), (2, 1, "BILL"), (2, 2, "# 7 "), (2, 3, "$1,200, or $-3.5")]),
     (invoices.text_outlines, [(1, "Pay $12.50.", 1), (2, "BILL", 3)]),
@@ -99,6 +120,7 @@ BY_HAND = [
     (invoices.first_amounts, [(1, Decimal("12.50"), 13), (2, Decimal("1200.00"), 1200)]),
     (invoices.number_labels, [(1, None), (2, "7")]),
     (invoices.texts_without_prices, [(1, "Pay <amount>."), (2, "BILL\n# 7 \n<amount>, or <amount>")]),
+    (ads.table_sizes, [(1, 2, 3)]),
     (ads.cost_totals, [(1, 0.25, 0.25)]),
     (ads.channel_totals, [("email", 1, 0.25, 1), ("radio", 0, None, 1)]),
     (ads.channel_group_totals, [("retention", 1), (None, 1)]),
@@ -113,7 +135,44 @@ BY_HAND = [
     (deals.stage_totals_table, [("Won", 1, 200), ("Open", 1, None)]),
     (deals.won_deals_table, [(1, None, date(2024, 3, 31), 200)]),
     (deals.company_totals_view, [(None, 200)]),
-    (monitoring.run_durations, [(1, None, 900, 1), (2, None, None, None)]),
+    (deals.all_deals, [(*WON, None, 200, 25, None, None), (*OPEN, None, None, 24, None, None)]),
+    (deals.deal_amounts, [(1, None, 200, "USD"), (2, None, None, "USD")]),
+    (deals.deals_by_stage_and_size, [("Open", None, 2), ("Won", 200, 1)]),
+    (deals.deals_per_chance_band, [(20, 200)]),
+    (deals.follow_up_dates, [(1, date(2024, 3, 31), date(2024, 2, 29)), (2, date(2024, 3, 1), date(2024, 2, 1))]),
+    (deals.expected_amounts, [(1, 50, 150), (2, None, None)]),
+    (deals.deals_for_spreadsheets, [("1", "2024-03-31", 200.0, 25), ("2", "2024-03-01", None, 24)]),
+    (deals.change_tests, [(1, False, False), (2, None, True)]),
+    (deals.merge_actions, [(1, "keep"), (2, "update"), (3, "insert")]),
+    (deals.merge_tracking_descriptions, [deal + stamp for deal, stamp in zip(EXPORTED, STAMPS)]),
+    (deals.reloaded_work_table, EXPORTED),
+    (
+        deals.amount_ledger,
+        [(1, 200, None, None), (2, None, None, None)]
+        + [(1, 200, at(8), None), (2, 50, at(8), None), (3, None, at(8), None)],
+    ),
+    (files.pattern_check, [("opp.csv", True), ("old_opp.csv.gz", False)]),
+    (
+        files.remote_file_urls,
+        [
+            (1, "sftp://files.example/in/opp.csv"),
+            (2, "sftp://files.example/in/old_opp.csv.gz"),
+            (3, "sftp://files.example/notes.txt"),
+        ],
+    ),
+    (files.invoice_arrival_hours, [(23, 1), (None, 2)]),
+    (
+        files.invoice_folder_dates,
+        [
+            ("2024-03-01/a.pdf", date(2024, 3, 1), date(2024, 3, 31)),
+            ("x/02-Mar-2024/b.pdf", date(2024, 3, 2), None),
+            ("c.pdf", None, None),
+        ],
+    ),
+    (monitoring.run_durations, [(1, "merge", 900, 1), (2, None, None, None)]),
+    (monitoring.run_deadlines, [(1, at(10), True), (2, at(12), None)]),
+    (monitoring.error_log_archive, [(at(0), None, None, "ERROR", None, None, None)]),
+    (monitoring.log_volume_daily, [(date(2024, 3, 31), "ERROR", 1), (date(2024, 3, 31), "INFO", 2), (None, None, 1)]),
 ]
 
 
@@ -137,6 +196,12 @@ def test_filter_keeps_the_row_picked_by_hand(spark, small_dir, job, key):
     assert [row[0] for row in job(spark, small_dir).collect()] == [key]
 
 
+def test_options_pick_the_runs(spark, small_dir):
+    assert [row.run_id for row in monitoring.failed_runs_of_tasks(spark, small_dir).collect()] == [1]
+    assert monitoring.failed_runs_of_tasks(spark, small_dir, pattern="load%").collect() == []
+    assert rows_of(monitoring.slowest_runs(spark, small_dir, limit=1)) == [(1, "merge", 900, 1)]
+
+
 @each_job(JOBS)
 def test_job_matches_sql(spark, data_dir, job, statement):
     assert sql_rows(statement, data_dir)
