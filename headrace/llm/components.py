@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.llm.frames import Columns
+from headrace.operators.joins import lookup_join
 from headrace.session import materialize
 
 LINK_SUMMARY = "node long, parent long, links long"
@@ -36,6 +37,13 @@ def summarize_links(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right
     return {"node": nodes[linked], "parent": nodes[parent[linked]], "links": links[linked].astype(np.int64)}
 
 
+def core_links(members: DataFrame) -> DataFrame:
+    """Summarize the links of each ``node`` with all others of its ``core``, by adding up their ``copies``."""
+    members = materialize(members, "cores")
+    totals = members.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
+    return lookup_join(members, totals, ["core"], "inner").selectExpr("node", "parent", "total - copies AS links")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges ``(node, parent)`` with ``parent <= node`` into one per node, to the smallest node it reaches.
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headrace.llm.arrays import Ragged, RangeHashes, find, mix, offsets_of, owners, ranges, repeated, run_heads
-from headrace.llm.components import LINK_SUMMARY, summarize_links, tile_of, with_classes
+from headrace.llm.components import LINK_SUMMARY, core_links, summarize_links, tile_of, with_classes
 from headrace.llm.frames import Columns, map_groups, map_slices, one_per_id, text_of, without_ids
 from headrace.llm.records import MARKER, OPEN, new_records, reduce_records
 from headrace.llm.words import spaced_words
@@ -204,9 +204,8 @@ def _cores(led: DataFrame, texts: DataFrame, shingle_words: int, share: Fraction
     centres = materialize(map_groups(voters, ["leader"], "text", vote, "leader long, centre array<long>"), "centres")
 
     compared, select = lookup_join(members, centres, ["leader"], "inner"), partial(_near_centre, shingle_words, share)
-    inside = materialize(map_slices(compared, "text", select, "node long, copies long, leader long"), "cores")
-    totals = inside.groupBy("leader").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
-    return lookup_join(inside, totals, ["leader"], "inner").selectExpr("node", "parent", "total - copies AS links")
+    inside = map_slices(compared, "text", select, "node long, copies long, leader long")
+    return core_links(inside.withColumnRenamed("leader", "core"))
 
 
 def _consensus(shingle_words: int, batch: pa.RecordBatch, bounds: list[int]) -> Columns:

@@ -3,6 +3,10 @@
 Each half of the unit vectors has a codebook of its own, and a pair of centroids names a cell. A vector
 lives in its nearest cell and visits the next nearest ones, in the order of the multi-sequence
 algorithm, as far as the target recall needs. Whoever meets in a cell is verified by exact cosine.
+
+No grid can part thousands of near copies of one vector. Angles obey the triangle inequality, so all those
+within half the allowed angle of their mean link with each other. Such a *core* is counted instead of
+compared, and meets only the vectors outside it.
 """
 
 from __future__ import annotations
@@ -14,11 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headrace.llm.arrays import Ragged, find, offsets_of, owners, ranges
-from headrace.llm.components import LINK_SUMMARY, summarize_links, tile_of, with_classes
+from headrace.llm.components import LINK_SUMMARY, core_links, summarize_links, tile_of, with_classes
 from headrace.llm.frames import SLICE_BYTES, Columns, map_groups, map_slices, one_per_id
 from headrace.operators.joins import lookup_join
 from headrace.session import materialize
@@ -28,6 +32,11 @@ log = logging.getLogger(__name__)
 CELL_VECTORS, VECTORS_PER_CENTROID, KMEANS_PASSES = 16, 16, 10
 # Squared distances between unit vectors and cells are below 6. Detours are tallied in steps of this size.
 DETOUR_STEP = 0.001
+# Crowds are looked for among about this many residents of a cell, and need this many. Neither loses a link.
+VOTERS, MIN_VOTES = 256, 8
+# Far more than the rounding error of a cosine, so that no pair in a core is below the threshold.
+CORE_MARGIN = 1e-9
+CELL = ["group", "cell"]
 
 
 class MultiIndex(NamedTuple):
@@ -43,7 +52,7 @@ class MultiIndex(NamedTuple):
     @property
     def slice_bytes(self) -> int:
         """The bytes of vectors to take at a time, so that their distances to all centroids stay small too."""
-        return SLICE_BYTES * self.width // max(self.width, len(self.front))
+        return SLICE_BYTES * self.width // max(self.width, len(self.front), len(self.back))
 
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per half, how much farther each centroid is from each vector than the nearest, in squared distance."""
@@ -93,6 +102,7 @@ def embedding_duplicates(
             vectors, found by brute force against all rows, and for made-up pairs right at the threshold.
         sample_values: The codebooks are fitted on a sample with at most this many numbers. Every row is indexed.
         block_vectors: A cell with more vectors is cut into blocks, whose pairs are spread over tasks.
+            One with more residents is also searched for cores.
 
     Returns:
         Per vector, its integer id, ``n_links`` (other vectors linked directly), ``component_id`` (the
@@ -121,11 +131,12 @@ def embedding_duplicates(
     result = rows.where(~can_link).selectExpr("id", "0L AS n_links", "id AS component_id")
     if total:
         sample = _sample(originals, total, max(1, sample_values // width))
-        index = _fit(unit_vectors(sample["vector"], width), largest)
+        index = _fit(unit_vectors(sample["vector"], width), largest, threshold)
         reach = _calibrate(index, originals, sample, recall_queries, threshold, target_recall)
-        tiles = _tiles(originals.drop("digest"), index, reach, block_vectors)
-        verify = partial(_verify_tiles, index, threshold)
-        summary = map_groups(tiles, ["group", "cell", "low", "high"], "vector", verify, LINK_SUMMARY)
+        indexed = _with_cells(originals.drop("digest"), index, reach)
+        cores = _cores(indexed, width, threshold, block_vectors)
+        tiles, verify = _tiles(indexed, cores, block_vectors), partial(_verify_tiles, index, threshold)
+        summary = map_groups(tiles, [*CELL, "low", "high"], "vector", verify, LINK_SUMMARY).union(cores)
         classes = with_classes(originals.select("digest", "node", "copies"), summary)
         result = rows.where(can_link).select("id", digest).join(classes, "digest").select(result.columns).union(result)
     return result.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
@@ -154,22 +165,36 @@ def _sample(originals: DataFrame, total: int, size: int) -> pa.RecordBatch:
     return drawn.select("node", "group", "vector").toArrow().combine_chunks().to_batches()[0]
 
 
-def _fit(sample: np.ndarray, largest_group: int) -> MultiIndex:
+def _fit(sample: np.ndarray, largest_group: int, threshold: float) -> MultiIndex:
     """Run k-means on each half. The grid grows with the largest group, so that cells stay small."""
     size = max(1, min(math.ceil(math.sqrt(largest_group / CELL_VECTORS)), len(sample) // VECTORS_PER_CENTROID))
     codebooks = []
     for half in np.split(sample, [sample.shape[1] // 2], axis=1):
-        centroids = half[:size].copy()
+        centroids = _seeds(half, size, 2 - 2 * threshold)
         blocks = np.array_split(half, 1 + len(half) * size // 2**20)
         for _ in range(KMEANS_PASSES):
             nearest = np.concatenate([_excess_distances(block, centroids).argmin(axis=1) for block in blocks])
-            sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=size)[:, None]
+            sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))[:, None]
             np.add.at(sums, nearest, half)
             np.divide(sums, counts, out=centroids, where=counts > 0)
         codebooks.append(centroids)
     return MultiIndex(*codebooks)
 
 
+def _seeds(points: np.ndarray, most: int, spacing: float) -> np.ndarray:
+    """The first points that are over ``spacing`` apart in squared distance.
+
+    So a crowd of near copies gets one centroid. With many, each of its vectors would visit all their cells.
+    """
+    seeds, count = points[:most].copy(), 1
+    for point in points[1:]:
+        if count == most:
+            break
+        if ((seeds[:count] - point) ** 2).sum(axis=1).min() > spacing:
+            seeds[count], count = point, count + 1
+    return seeds[:count]
+
+
 def _detours(index: MultiIndex, ones: np.ndarray, others: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each pair of rows, the steps of reach with which one of the two gets to the other's cell."""
     there = back = 0
@@ -210,31 +235,95 @@ def _calibrate(
     return float(steps * DETOUR_STEP)
 
 
-def _tiles(originals: DataFrame, index: MultiIndex, reach: float, block_vectors: int) -> DataFrame:
-    """A row for each vector in each tile of each cell that it lives in or visits."""
+def _with_cells(originals: DataFrame, index: MultiIndex, reach: float) -> DataFrame:
+    """Add the ``cells`` of each vector: the one that it lives in, then those that it visits."""
 
     def visit(batch: pa.RecordBatch) -> Columns:
         cells = index.traverse(unit_vectors(batch["vector"], index.width), reach)
         return dict(zip(batch.column_names, batch.columns), cells=cells.to_arrow())
 
-    visits = map_slices(originals, "vector", visit, f"{originals.schema.toDDL()}, cells array<long>", index.slice_bytes)
-    visits = materialize(visits, "visits").withColumn("cell", F.explode("cells"))
-    cells = visits.groupBy("group", "cell").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    visits = lookup_join(visits, materialize(cells.where("blocks > 1"), "crowded"), ["group", "cell"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    block, partner = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    placed = visits.select("*", block.alias("block"), partner.alias("partner"))
-    return placed.select("*", *tile_of(F.col("block"), F.col("partner"))).drop("blocks", "partner")
+    ddl = f"{originals.schema.toDDL()}, cells array<long>"
+    return materialize(map_slices(originals, "vector", visit, ddl, index.slice_bytes), "visits")
+
+
+def _cores(indexed: DataFrame, width: int, threshold: float, crowded_vectors: int) -> DataFrame:
+    """The links within each core. A vector joins the largest crowd of its cells to whose centre it is close enough."""
+    residents = indexed.select("node", "vector", "group", F.col("cells")[0].alias("cell"))
+    crowded = materialize(residents.groupBy(*CELL).count().where(F.col("count") > crowded_vectors), "crowded")
+    if crowded.isEmpty():
+        return indexed.selectExpr("node", "node AS parent", "0L AS links").limit(0)
+    voters = lookup_join(residents, crowded, CELL, "inner").where(F.pmod(F.xxhash64("node"), F.col("count")) < VOTERS)
+    ddl = "group long, cell long, crowd struct<size: long, name: long>, centre array<double>"
+    centres = materialize(map_groups(voters, CELL, "vector", partial(_centres, width, threshold), ddl), "centres")
+
+    def near_centre(batch: pa.RecordBatch) -> Columns:
+        cosines = (unit_vectors(batch["vector"], width) * unit_vectors(batch["centre"], width)).sum(axis=1)
+        inside = cosines >= math.sqrt((1 + threshold) / 2) + CORE_MARGIN
+        return dict(zip(batch.column_names, batch.filter(inside).columns))
+
+    compared = lookup_join(indexed.withColumn("cell", F.explode("cells")).drop("cells"), centres, CELL, "inner")
+    near = map_slices(compared, "vector", near_centre, compared.select("node", "copies", "crowd").schema.toDDL())
+    return core_links(near.groupBy("node", "copies").agg(F.max("crowd")["name"].alias("core")))
+
+
+def _centres(width: int, threshold: float, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
+    """The crowds among each cell's voters, densest first: a voter with its partners, and their mean."""
+    vectors, node, residents = unit_vectors(batch["vector"], width), batch["node"].to_numpy(), batch["count"].to_numpy()
+    rows, crowds, centres = [], [], []
+    for start, end in zip(bounds, bounds[1:]):
+        voters = start + node[start:end].argsort()
+        linked = vectors[voters] @ vectors[voters].T >= threshold
+        while (votes := linked.sum(axis=1)).max() >= MIN_VOTES:
+            members = np.flatnonzero(linked[votes.argmax()])
+            rows.append(voters[votes.argmax()])
+            crowds.append({"size": residents[start] * len(members) // len(voters), "name": node[rows[-1]]})
+            centres.append(vectors[voters[members]].mean(axis=0))
+            linked[members] = linked[:, members] = False
+    cells = {name: batch[name].take(np.array(rows, int)) for name in CELL}
+    return {**cells, "crowd": crowds, "centre": centres}
+
+
+def _tiles(indexed: DataFrame, cores: DataFrame, block_vectors: int) -> DataFrame:
+    """A row for each vector in each tile of each cell that it lives in or visits.
+
+    A small cell is one tile. A large one has separate blocks for its residents and its visitors, and for
+    each core. Two blocks make a tile if either holds residents, unless they are of the same core.
+    """
+    visits = indexed.join(cores.selectExpr("node", "parent AS core"), "node", "left")
+    visits = visits.withColumn("cell", F.explode("cells"))
+    visits = visits.withColumn("kind", F.struct((F.col("cell") == F.col("cells")[0]).alias("resident"), "core"))
+
+    own = Window.partitionBy(*CELL)
+    kinds = visits.groupBy(*CELL, "kind").count().withColumn("total", F.sum("count").over(own))
+    kinds = kinds.where(F.col("total") > block_vectors).withColumn("blocks", F.ceil(F.col("count") / block_vectors))
+    kinds = kinds.withColumn("first", F.sum("blocks").over(own.orderBy("kind")) - F.col("blocks"))
+    kinds = kinds.withColumn("others", F.collect_list(F.struct("kind.*", "first", "blocks")).over(own))
+
+    def must_meet(other: Column) -> Column:
+        is_apart = F.coalesce(other["core"] != F.col("kind.core"), F.lit(True))
+        return (other["resident"] | F.col("kind.resident")) & is_apart
+
+    kinds = kinds.select(*CELL, "kind", "first", "blocks", F.filter("others", must_meet).alias("others"))
+    placed = lookup_join(visits, materialize(kinds, "blocks"), [*CELL, "kind"])
+    block = F.coalesce(F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks")), F.lit(0))
+    partners = F.transform("others", lambda other: F.sequence(other["first"], other["first"] + other["blocks"] - 1))
+    partner = F.explode(F.coalesce(F.flatten(partners), F.array(F.lit(0))))
+    # A vector outside all cores is a core of its own.
+    core = F.coalesce("core", "node").alias("core")
+    placed = placed.select(*indexed.columns, "cell", core, block.alias("block"), partner.alias("partner"))
+    return placed.select("*", *tile_of(F.col("block"), F.col("partner"))).drop("partner")
 
 
 def _verify_tiles(index: MultiIndex, threshold: float, batch: pa.RecordBatch, bounds: list[int]) -> Columns:
     vectors, cells = unit_vectors(batch["vector"], index.width), Ragged.from_arrow(batch["cells"])
-    node, cell, block, low, high = (batch[name].to_numpy() for name in ("node", "cell", "block", "low", "high"))
-    home = cells.values[cells.offsets[:-1]]
+    node, cell, low, high = (batch[name].to_numpy() for name in ("node", "cell", "low", "high"))
+    core, block, home = batch["core"].to_numpy(), batch["block"].to_numpy(), cells.values[cells.offsets[:-1]]
     hosts, guests = [], []
     for start, end in zip(bounds, bounds[1:]):
         residents = start + np.flatnonzero(home[start:end] == cell[start])
-        host, guest = np.nonzero(vectors[residents] @ vectors[start:end].T >= threshold)
+        side = core if low[start] == high[start] else block
+        is_due = side[residents, None] != side[start:end]
+        host, guest = np.nonzero(is_due & (vectors[residents] @ vectors[start:end].T >= threshold))
         hosts.append(residents[host])
         guests.append(start + guest)
     host, guest = np.concatenate(hosts), np.concatenate(guests)
@@ -242,5 +331,5 @@ def _verify_tiles(index: MultiIndex, threshold: float, batch: pa.RecordBatch, bo
     # Two vectors that visit each other's cells are counted in the home of the smaller id.
     grid = len(index.front) * len(index.back)
     mutual = find(np.sort(owners(cells.sizes) * grid + cells.values), host * grid + home[guest]) >= 0
-    counted = (~mutual | (node[host] < node[guest])) & ((low[host] == high[host]) | (block[host] != block[guest]))
+    counted = ~mutual | (node[host] < node[guest])
     return summarize_links(node, batch["copies"].to_numpy(), host[counted], guest[counted])

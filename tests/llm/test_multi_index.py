@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from headrace.llm import multi_index
 from headrace.llm.multi_index import MultiIndex, embedding_duplicates
 from tests.llm.corpus import classes, documents
 from tests.support import assert_same_rows
@@ -41,6 +42,31 @@ def test_recall_against_brute_force_with_a_crowded_cell(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_crowds_of_near_copies_are_counted_instead_of_compared(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    seeds = rng.normal(size=(1500, 32))
+    crowds = [seeds[n] + noise * rng.normal(size=(size, 32)) for n, noise, size in [(0, 0.04, 1200), (1, 0.04, 200)]]
+    fringe = seeds[0] + 0.17 * rng.normal(size=(12, 32))
+    vectors = rng.permutation(np.concatenate([seeds, *crowds, crowds[0][:40], fringe]))
+    labels = rng.random(len(vectors)) < 0.1
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true_links = np.argwhere(np.triu((unit @ unit.T >= 0.98) & (labels[:, None] == labels), 1)).tolist()
+
+    make_tiles, tiles = multi_index._tiles, []
+    monkeypatch.setattr(multi_index, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0])
+    rows = documents(spark, zip(range(len(vectors)), vectors.tolist(), labels.astype(int).tolist()), VECTORS)
+    found = embedding_duplicates(rows, group_col="label", block_vectors=16).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == classes(range(len(vectors)), true_links)
+    # Comparing the large crowd with itself would put each of its vectors into over 60 tiles per cell.
+    assert tiles[0].where("core != node").count() < 1200 * 30
+
+
+def test_a_crowd_gets_one_seed():
+    points = np.array([[0.0], [0.1], [1.0], [0.05], [1.1], [2.0], [3.0]])
+    assert multi_index._seeds(points, 3, 0.04).ravel().tolist() == [0, 1, 2]
+    assert multi_index._seeds(points, 6, 0.04).ravel().tolist() == [0, 1, 2, 3]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unfit = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(unfit * 2)]
