@@ -30,7 +30,7 @@ from headrace.llm.arrays import Ragged
 from headrace.llm.frames import batch_maker, slices, text_of
 from headrace.llm.tokens import Encoder
 from headrace.operators.python_rows import map_batches
-from headrace.sources.filesystem import Folder
+from headrace.sources.filesystem import Folder, task_file_system
 
 SHARDS = "shard long, file string, n_documents long, n_tokens long, n_sequences long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -79,7 +79,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name, totals = f"tokens-{shard:06d}-{uuid.uuid4().hex}.arrow", np.zeros(3, np.int64)
-        files, path = fs.FileSystem.from_uri(root)
+        files, path = task_file_system(root)
         files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_file(sink, first.schema) as writer:
             for batch in chain([first], sequences):
@@ -124,7 +124,7 @@ class TokenShard:
     """Random access to the sequences of one shard. A local file is mapped into memory, and nothing is copied."""
 
     def __init__(self, uri: str) -> None:
-        files, path = fs.FileSystem.from_uri(uri)
+        files, path = task_file_system(uri)
         self._source = pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path)
         self._reader = pa.ipc.open_file(self._source)
         self._batch_sequences = len(self._reader.get_batch(0))
