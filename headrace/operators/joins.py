@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from headrace.operators.evaluation import estimated_bytes
 from headrace.operators.skew import hot_keys, key_hash
 from headrace.session import materialize
+from headrace.sources.routines import quoted
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -67,7 +68,14 @@ def _join_sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tupl
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_hash", own_hash).join(hot, "_hash", "left").select(*side.columns, salt.alias("_salt"))
+        marked = side.withColumn("_hash", own_hash).join(hot, "_hash", "left")
+        return marked.select(*map(quoted, side.columns), salt.alias("_salt"))
 
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(rows, F.pmod(F.hash(*rows.columns), salts)), salted(lookup, every_salt), [*keys, "_salt"]
+    return salted(rows, F.pmod(_row_hash(rows), salts)), salted(lookup, every_salt), [*keys, "_salt"]
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so a column that holds one is hashed as text."""
+    columns = [(F.col(quoted(name)), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes]
+    return F.hash(*[column.cast("string") if as_text else column for column, as_text in columns])

@@ -45,6 +45,14 @@ def test_salted_join_gives_the_rows_of_a_plain_one_without_a_hot_task(spark, how
         assert_same_rows(joined, skewed(spark).join(lookup, "k", how))
 
 
+def test_salted_join_takes_columns_of_any_name_and_type(spark):
+    rows = skewed(spark).selectExpr("k", "struct(map('id', id)) AS `meta.data`")
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup_join(rows, spark.range(9).toDF("k"), ["k"])
+        assert largest_share(joined) < 0.15
+        assert_same_rows(joined, rows)
+
+
 def test_every_hot_key_gets_the_salts_that_it_needs(spark):
     rows = spark.range(135_000).selectExpr("if(id < 90000, -1, id % 1500) AS k")
     with settings(spark, AS_IF_LARGE):
