@@ -89,7 +89,7 @@ def jaccard_join(
     emit = partial(_prefix_postings, shingle_words, share, _commonness(sets))
     expected = originals.agg(F.sum(F.col("n_shingles") * float(1 - share) + 1)).first()[0] or 0
     named = texts.where(F.col("doc").isNotNull())
-    shared = reduce_records(spread(named), emit, _shared_postings, POSTING, int(expected), "key long, node long")
+    shared = reduce_records(spread(named), emit, _settle, _holdings, POSTING, int(expected), "key long, node long")
 
     led, named = _with_leaders(originals.drop("digest"), shared), named.withColumnRenamed("doc", "node")
     cores = _cores(led, named, shingle_words, share, CROWDED_BLOCKS * block_sets)
@@ -171,14 +171,19 @@ def _prefix_postings(shingle_words: int, share: Fraction, levels: np.ndarray, ba
     sizes = sets.sizes[firsts]
     lengths = np.minimum(sizes, sizes * (share.denominator - share.numerator) // share.denominator + 1)
     keys = ranked.values[ranges(sets.offsets[firsts], lengths)]
-    shared = repeated(keys)
-    postings = new_records(POSTING, key=keys, doc=np.repeat(ids[firsts], lengths), state=np.where(shared, SHARED, OPEN))
-    marked = np.unique(keys[shared])
-    return np.concatenate([postings, new_records(POSTING, key=marked, doc=np.zeros_like(marked), state=MARKER)])
+    return _settle(new_records(POSTING, key=keys, doc=np.repeat(ids[firsts], lengths), state=OPEN))
 
 
-def _shared_postings(postings: np.ndarray) -> Columns:
-    shared = postings[(postings["state"] == SHARED) | (postings["state"] == OPEN) & repeated(postings["key"])]
+def _settle(postings: np.ndarray) -> np.ndarray:
+    """Settle the open postings whose key recurs as shared, and leave one marker for each such key."""
+    met, is_open = (postings["state"] <= MARKER) & repeated(postings["key"]), postings["state"] == OPEN
+    marked = np.unique(postings["key"][met])
+    markers = new_records(POSTING, key=marked, doc=np.zeros_like(marked), state=MARKER)
+    postings["state"][met & is_open] = SHARED
+    return np.concatenate([postings[~met | is_open], markers])
+
+
+def _holdings(shared: np.ndarray) -> Columns:
     return {"key": shared["key"].astype(np.int64), "node": shared["doc"].copy()}
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from headrace.llm.frames import Columns, batch_maker, map_slices
 MIN_BUCKET_RECORDS, MAX_BUCKET_RECORDS = 50_000, 400_000
 # Spark deals buckets out by hash, so a partition needs several of them to get about its share.
 BUCKETS_PER_PARTITION = 8
+# A bucket is read in portions of this size, so that a hot key cannot fill a task's memory.
+PORTION_RECORDS = 2 * MAX_BUCKET_RECORDS
 
 # An open record still has to meet the others of its key. A marker stands in for all records of a key
 # that were settled within one slice. Any later state is settled.
@@ -31,18 +33,22 @@ def new_records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 def reduce_records(
     texts: DataFrame,
     emit: Callable[[pa.RecordBatch], np.ndarray],
-    reduce: Callable[[np.ndarray], Columns],
+    settle: Callable[[np.ndarray], np.ndarray],
+    report: Callable[[np.ndarray], Columns],
     dtype: np.dtype,
     expected: int,
     ddl: str,
 ) -> DataFrame:
-    """Bring the records that ``emit`` makes of each slice of ``texts`` to ``reduce``, a bucket of keys at a time.
+    """Settle the records that ``emit`` makes of each slice of ``texts``, a bucket of keys at a time.
 
-    Records have the fields ``key``, ``doc`` and ``state``. ``emit`` is the combiner: it leaves at most
-    one open record or marker per key, and settled records are dealt out by document. So a key that a
-    third of all documents hold sends its bucket one record per slice, and no more.
+    Records have the fields ``key``, ``doc`` and ``state``. Those that are settled within their slice are
+    dealt out by document. So a key that a third of all documents hold sends its bucket one record per
+    slice, and the bucket holds only a portion of those at a time.
 
     Args:
+        emit: Makes a slice's records and applies ``settle`` to them.
+        settle: The combiner. It leaves one open record or marker per key, and may be applied in any grouping.
+        report: Turns settled records into the columns of ``ddl``. Records that stay open are not reported.
         expected: About how many records there will be. The number of buckets grows with it.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -57,8 +63,23 @@ def reduce_records(
         offsets = run_offsets(bucket[order])
         return {"bucket": bucket[order[offsets[:-1]]], "pack": Ragged(records.take(order), offsets).to_bytes()}
 
-    def unpack(packs: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(packs["pack"].to_pylist()), dtype)
-        return pa.table(make(reduce(records)))
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs = (np.frombuffer(b"".join(batch["pack"].to_pylist()), dtype) for batch in batches)
+        waiting = np.zeros(0, dtype)
+        for portion in _portions(packs):
+            records = settle(np.concatenate([waiting, *portion]))
+            waiting = records[records["state"] <= MARKER]
+            yield make(report(records[records["state"] > MARKER]))
 
     return map_slices(texts, "text", pack, "bucket long, pack binary").groupBy("bucket").applyInArrow(unpack, ddl)
+
+
+def _portions(packs: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    portion, size = [], 0
+    for pack in packs:
+        if size >= PORTION_RECORDS:
+            yield portion
+            portion, size = [], 0
+        portion.append(pack)
+        size += len(pack)
+    yield portion

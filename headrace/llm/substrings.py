@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     expected = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_SPAN
 
     def judged(texts: DataFrame, emit: Callable[[int, pa.RecordBatch], np.ndarray]) -> DataFrame:
-        verdicts = reduce_records(texts, partial(emit, window), _verdicts, SPAN, expected, VERDICTS)
+        verdicts = reduce_records(texts, partial(emit, window), _settle, _verdicts, SPAN, expected, VERDICTS)
         return verdicts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "state")).alias("spans"))
 
     # Both joins hand all columns of the same rows to Python, so Spark shuffles the texts once for the two.
@@ -93,8 +93,8 @@ def _settle(spans: np.ndarray) -> np.ndarray:
     met = met[np.lexsort((met["start"], met["doc"], met["words"], met["key"]))]
     new_key, new_words = run_heads(met["key"]), run_heads(met["key"], met["words"])
     key_number = new_key.cumsum() - 1
-    # A marker has no words, so it counts as one more wording of its key.
-    varied = np.bincount(key_number, new_words)[key_number] > 1
+    # A marker stands for at least two wordings of its key.
+    varied = np.bincount(key_number, np.where(met["state"] == MARKER, 2, new_words))[key_number] > 1
     marked = met["key"][new_key & varied]
     markers = new_records(SPAN, key=marked, doc=np.zeros_like(marked), state=MARKER)
     is_span = met["state"] == OPEN
@@ -105,8 +105,6 @@ def _settle(spans: np.ndarray) -> np.ndarray:
 
 
 def _verdicts(spans: np.ndarray) -> Columns:
-    spans = _settle(spans)
-    spans = spans[spans["state"] > MARKER]
     return {name: spans[name].astype(np.int64) for name in ("doc", "start", "windows", "state")}
 
 

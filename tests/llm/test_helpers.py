@@ -10,8 +10,11 @@ from hypothesis import strategies as st
 
 from headrace import llm
 from headrace.cli import find_jobs
+from headrace.llm import records
 from headrace.llm.components import connected_components
 from headrace.llm.frames import map_groups, slices
+from headrace.llm.jaccard import POSTING, _holdings, _settle
+from headrace.llm.records import new_records, reduce_records
 from headrace.llm.sampling import labelled_sample
 from headrace.llm.words import plain_words, spaced_words
 from tests import support
@@ -49,6 +52,23 @@ def test_groups_stay_whole_across_batches(spark):
         assert_same_rows(map_groups(rows, ["key"], "text", sizes, "key long, rows long"), rows.groupBy("key").count())
 
 
+def test_hot_key_of_many_slices_is_settled_a_portion_at_a_time(spark, monkeypatch):
+    def emit(batch):
+        docs = batch["doc"].to_numpy()
+        return new_records(POSTING, key=np.where(docs % 3, docs, 0), doc=docs)
+
+    def settle(postings):
+        if np.count_nonzero(postings["key"] == 0) > 11:
+            raise MemoryError("More than a portion and a marker of the hot key.")
+        return _settle(postings)
+
+    texts = spark.range(300).selectExpr("id AS doc", "'x' AS text")
+    monkeypatch.setattr(records, "PORTION_RECORDS", 10)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        shared = reduce_records(texts, emit, settle, _holdings, POSTING, 300, "key long, node long")
+        assert_same_rows(shared, [(0, doc) for doc in range(0, 300, 3)])
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 400)], (500, 500)]

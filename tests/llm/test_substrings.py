@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from headrace.llm import jobs, sql, substrings
+from headrace.llm import jobs, records, sql, substrings
 from headrace.llm.arrays import RangeHashes, mix
 from headrace.llm.recompression import anchors
 from headrace.llm.records import MARKER
@@ -81,6 +81,24 @@ def test_hot_passage_sends_one_record_per_key_from_a_slice():
     assert len(set(keys)) == len(keys) < len(spans)
 
 
+def test_bucket_that_is_settled_pack_by_pack_loses_no_repeat(spark, monkeypatch):
+    rng = random.Random(2)
+    passage = words(rng, 60)
+    lists = [words(rng, 5) + passage[rng.randrange(20) : rng.randint(40, 60)] + words(rng, 5) for _ in range(12)]
+    texts = {doc_id: " ".join(found) for doc_id, found in enumerate(lists)}
+    monkeypatch.setattr(records, "PORTION_RECORDS", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = [(row.doc_id, row.text.split()) for row in remove_repeats(documents(spark, texts.items())).collect()]
+    assert sorted(found) == [row[:2] for row in brute_force(texts, 20)]
+
+
+def test_markers_that_meet_still_put_a_later_span_in_doubt():
+    markers = records.new_records(substrings.SPAN, key=7, doc=np.zeros(2), state=MARKER)
+    later = records.new_records(substrings.SPAN, key=7, words=1, doc=np.ones(1))
+    states = substrings._settle(np.concatenate([substrings._settle(markers), later]))["state"]
+    assert sorted(states) == [MARKER, substrings.DOUBT]
+
+
 def test_texts_are_shuffled_once(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert re.search(r"ReusedExchange \[doc#\w+, text", final_plan(jobs.repeated_passages(spark, sample_dir)))
