@@ -35,6 +35,8 @@ from headrace.sources.filesystem import Folder, task_file_system
 SHARDS = "shard long, file string, n_documents long, n_tokens long, n_sequences long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 DOCUMENT_STARTS = pa.struct([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
+# How much of a text helps to choose its shard. It affects neither the order nor the content of the files.
+RANGE_BOUND_CHARS = 16
 
 
 def write_token_files(
@@ -89,7 +91,9 @@ def write_token_files(
         yield make({"shard": [shard], "file": [name], **counts})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), text_of(text_col).alias("text"))
-    ranged = texts.repartitionByRange(shards, "doc") if shards else texts.repartitionByRange("doc")
+    # A range may also end among the rows of one id, so that a great many without an id fill several shards.
+    bounds = [F.col("doc"), F.substring("text", 1, RANGE_BOUND_CHARS)]
+    ranged = texts.repartitionByRange(shards, *bounds) if shards else texts.repartitionByRange(*bounds)
     written = map_batches(ranged.sortWithinPartitions("doc", "text"), write, StructType.fromDDL(SHARDS))
     # One row per shard goes through this window.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)

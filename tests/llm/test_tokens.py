@@ -126,3 +126,12 @@ def test_file_job_survives_tasks_that_die_while_writing(spark, sample_dir, store
     expected = plain_ids(jobs.FILE_TOKENIZER, texts.values())
     starts = accumulate(map(len, expected), initial=0)
     assert_same_rows(found, zip(texts, starts, map(len, expected), map(checksum, expected)))
+
+
+def test_many_rows_without_an_id_are_spread_over_shards_in_order(spark, store):
+    texts = [f"{number} ka" for number in range(400)]
+    docs = documents(spark, [(None, text) for text in texts])
+    manifest = write_token_files(docs, store, jobs.FILE_TOKENIZER, end_id=1, shards=4)
+    assert max(shard.n_documents for shard in manifest.collect()) < 200
+    found = [bytes(row.ids) for row in read_token_files(spark, store).orderBy("start").collect()]
+    assert found == [as_bytes(ids) for ids in plain_ids(jobs.FILE_TOKENIZER, sorted(texts))]
