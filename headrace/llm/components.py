@@ -49,14 +49,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node has no row itself. Each pass moves every node up to its grandparent, and ties
     its other parents to the smallest one, so the number of passes is logarithmic in a chain's length.
-    Passes are written to the shared folder. They use only partial aggregates and joins that adaptive
-    execution can split, so a component of any size is spread over tasks.
+    Passes are written to the shared folder. They use partial aggregates, and the children of a hot parent
+    are salted, so a component of any size is spread over tasks.
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     edges = edges.where(parent < node).select(node, parent)
     while True:
-        best = edges.groupBy(node).agg(F.min(parent).alias("lowest"))
-        joined = edges.join(best, "node").join(best.toDF("parent", "above"), "parent", "left")
+        # Adaptive execution cannot split a join with an aggregate on the same key, unless that is stored first.
+        best = materialize(edges.groupBy(node).agg(F.min(parent).alias("lowest")), "parents")
+        joined = lookup_join(edges, best.toDF("parent", "above"), ["parent"]).join(best, "node")
         one, other = F.when(parent == lowest, node).otherwise(lowest), F.coalesce("above", parent)
         moved = joined.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         edges = materialize(moved.where(parent < node).distinct(), "components")

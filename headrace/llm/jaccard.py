@@ -189,9 +189,10 @@ def _holdings(shared: np.ndarray) -> Columns:
 
 def _with_leaders(originals: DataFrame, shared: DataFrame) -> DataFrame:
     """The sets that share a rare shingle with a different set, each with its leaders in order."""
-    shared = shared.join(originals, "node", "left_semi")
+    shared = materialize(shared.join(originals, "node", "left_semi"), "shared")
     holders = shared.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-    led = shared.join(holders.where("holders > 1"), "key").select("node", "leader").distinct()
+    holders = materialize(holders.where("holders > 1").drop("holders"), "holders")
+    led = lookup_join(shared, holders, ["key"], "inner").select("node", "leader").distinct()
     leaders = led.groupBy("node").agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
     return materialize(leaders.join(originals, "node"), "leaders")
 

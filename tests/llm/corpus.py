@@ -20,6 +20,8 @@ SYLLABLES = {
     "south": ["la", "lé", "mio", "ñe", "lu", "ao", "ma"],
     "east": ["да", "но", "ми", "ст", "ва", "ре", "ль"],
 }
+# Settings under which small tables are joined like huge ones: nothing is broadcast, and common keys are hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.headrace.hotKeyRows": "50"}
 # Names that the operators use for their own working and result columns.
 CLASHING = """doc node row result _result __result spans score count id digest label copies vector kept n_words
     n_removed n_shingles component_id leaks contaminated lang_pred segments offending blocks start length ids open

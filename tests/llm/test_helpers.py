@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,7 +19,7 @@ from headrace.llm.records import new_records, reduce_records
 from headrace.llm.sampling import labelled_sample
 from headrace.llm.words import plain_words, spaced_words
 from tests import support
-from tests.llm.corpus import classes
+from tests.llm.corpus import AS_IF_HUGE, classes
 from tests.support import assert_same_rows, frame_of
 
 
@@ -69,12 +70,15 @@ def test_hot_key_of_many_slices_is_settled_a_portion_at_a_time(spark, monkeypatc
         assert_same_rows(shared, [(0, doc) for doc in range(0, 300, 3)])
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("options", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_components_of_a_shuffled_chain_and_a_star(spark, options):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 400)], (500, 500)]
     edges = frame_of(spark, [(max(link), min(link)) for link in links], "node long, parent long")
     expected = classes({node for link in links for node in link}, links)
-    assert_same_rows(connected_components(edges), [(node, top) for node, (_, top) in expected.items() if node != top])
+    with support.settings(spark, options):
+        found = connected_components(edges)
+    assert_same_rows(found, [(node, top) for node, (_, top) in expected.items() if node != top])
 
 
 def test_sample_is_bounded_balanced_and_the_same_under_any_partitioning(spark):

@@ -8,8 +8,8 @@ import pytest
 
 from headrace.llm import jobs, sql
 from headrace.llm.jaccard import jaccard_join
-from tests.llm.corpus import classes, documents, edited, words
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import AS_IF_HUGE, classes, documents, edited, words
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 
 def brute_force(texts, size, percent):
@@ -50,6 +50,14 @@ def test_huge_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark)
     assert_same_rows(jaccard_join(docs).groupBy("n_links", "component_id").count(), [(39_999, 0, 40_000)])
 
 
+def test_salting_a_hot_shingle_loses_no_link(spark):
+    rng = random.Random(3)
+    crowd = words(rng, 100)
+    texts = {n: " ".join(words(rng, 100) if n % 3 else edited(rng, crowd, 2)) for n in range(450)}
+    with settings(spark, AS_IF_HUGE):
+        assert_same_rows(jaccard_join(documents(spark, texts.items())), brute_force(texts, 5, 80))
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
