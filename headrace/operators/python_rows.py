@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 import headrace
 
-BATCH_ROWS = 20_000
+BATCH_ROWS, BATCH_BYTES = 20_000, 2 * 1024 * 1024
 
 # The helpers travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(headrace)
@@ -44,7 +45,7 @@ def expand_rows(
         keep: Columns repeated beside each tuple; by default, all but the inputs. They stay in
             Arrow memory.
         connect: Opens a connection, once per task, that ``expand`` gets as its first argument.
-        batch_rows: Tuples held before they are handed back to Spark. Lower it for large ones.
+        batch_rows: Tuples held before they are handed back to Spark; fewer if they fill ``BATCH_BYTES``.
     """
     kept = [name for name in rows.columns if name not in inputs] if keep is None else list(keep)
     added = StructType.fromDDL(outputs)
@@ -62,14 +63,15 @@ def expand_rows(
             for batch in batches:
                 if call is None:
                     call = partial(expand, resources.enter_context(connect())) if connect else expand
-                origins, tuples = [], []
-                for origin, values in enumerate(zip(*[batch[name].to_pylist() for name in inputs])):
-                    for result in call(*values):
+                origins, tuples, held_bytes = [], [], 0
+                for origin, values in enumerate(zip(*[batch[name] for name in inputs])):
+                    for result in call(*[value.as_py() for value in values]):
                         origins.append(origin)
                         tuples.append(result)
-                        if len(tuples) == batch_rows:
+                        held_bytes += sum(map(sys.getsizeof, result))
+                        if len(tuples) == batch_rows or held_bytes >= BATCH_BYTES:
                             yield assemble(batch, origins, tuples)
-                            origins, tuples = [], []
+                            origins, tuples, held_bytes = [], [], 0
                 if tuples:
                     yield assemble(batch, origins, tuples)
 

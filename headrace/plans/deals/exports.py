@@ -53,7 +53,7 @@ class ExportIngest:
 
     def _ingest(self, files: DataFrame, batch: int) -> None:
         staged = self.stage.put(self.loader.unseen(files), STAGE_FOLDER, keep_versions=True)
-        run_no = self.loader.load(self.stage.read(staged))
+        run_no = self.loader.load(self.stage.read(staged, streamed=True))
         log.info("Load %d is done; its files are listed in %s", run_no, self.loader.history.path)
 
 

@@ -61,7 +61,7 @@ class ExportPoller(Flow):
         poll_no = self.loader.last_run() + 1
         if poll_no > self.transfers.last():
             self._transfer(poll_no)
-        self.loader.load(self.stage.read(csv_files(self._copied(poll_no - 1))))
+        self.loader.load(self.stage.read(csv_files(self._copied(poll_no - 1)), streamed=True))
         log.info("Poll %d is done; its transfers are listed in %s", poll_no, self.transfers.path)
 
     def _transfer(self, poll_no: int) -> None:

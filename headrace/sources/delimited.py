@@ -1,4 +1,4 @@
-"""Strict reading of CSV files that are held as bytes, with a verdict for every line.
+"""Strict reading of CSV files, stored or held as bytes, with a verdict for every line.
 
 Spark's CSV source picks a codec by file extension, numbers no lines and cannot say why it refused
 one. Here Python only unpacks a file and cuts it into blocks of whole lines, and Spark expressions split
@@ -13,7 +13,9 @@ import io
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from headrace.functions.times import parse_date
 from headrace.operators.evaluation import computed_once, spread
 from headrace.operators.joins import split_repeated
 from headrace.operators.python_rows import expand_rows
+from headrace.sources.folders import FileOpener, file_opener
 
 GZIP_MAGIC = b"\x1f\x8b"
-BLOCK_BYTES, HELD_BLOCKS = 256 * 1024, 256
+BLOCK_BYTES, HELD_BLOCKS = 256 * 1024, 16
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 ACCEPTED, HEADER = "accepted", "header"
@@ -54,6 +57,8 @@ class CsvLayout:
 def read_csv(files: DataFrame, layout: CsvLayout, *, all_cores: bool = False) -> DataFrame:
     """Read each ``file_id`` once from its ``size_bytes`` of ``file_bytes``, which may be gzipped.
 
+    Files without that column are streamed from their ``root_uri`` and ``relative_path``.
+
     Returns ``file_id``, ``file_name``, ``line_no``, ``status``, the ``raw_line`` of a rejected line
     and the struct ``fields`` of an accepted one. Every file gives at least one row: its first line, or
     line 0 with status ``file`` if it cannot be wholly unpacked and decoded.
@@ -102,8 +107,12 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
 def _numbered_lines(files: DataFrame, all_cores: bool) -> DataFrame:
     """Each file's first line and its other lines that are not empty, or line 0 for a bad file."""
     names, block = ["file_id", "file_name"], "start bigint, text string"
+    if "file_bytes" in files.columns:
+        cut = partial(expand_rows, expand=text_blocks, inputs=["file_bytes"])
+    else:
+        cut = partial(expand_rows, expand=_stored_blocks, inputs=["root_uri", "relative_path"], connect=file_opener)
     shuffled, others = (
-        expand_rows(some, text_blocks, ["file_bytes"], block, keep=names, batch_rows=500)
+        cut(some, outputs=block, keep=names, batch_rows=500)
         for some in split_repeated(files, "file_id", also=F.col("size_bytes") > LARGE_FILE_BYTES)
     )
     lines = F.posexplode_outer(F.split("text", "\r?\n")).alias("place", "line")
@@ -119,21 +128,33 @@ def _numbered_lines(files: DataFrame, all_cores: bool) -> DataFrame:
 def text_blocks(content: bytes) -> Iterable[tuple[int, str | None]]:
     """Blocks of whole lines, each with its first line's number; ``(0, None)`` for a bad file.
 
-    A file of over 64 MiB of text is read through once to check it, so that no more is ever held.
+    A file of over 4 MiB of text is read through once to check it, so that no more is ever held.
     """
+    return _checked_blocks(io.BytesIO(content))
+
+
+def _stored_blocks(open_file: FileOpener, root_uri: str, relative_path: str) -> Iterator[tuple[int, str | None]]:
+    with open_file(root_uri, relative_path) as stream:
+        yield from _checked_blocks(stream)
+
+
+def _checked_blocks(stream: BinaryIO) -> Iterable[tuple[int, str | None]]:
+    """Only its content makes a file bad. An error of the storage fails the task, so the file is tried again."""
     try:
-        blocks = _read_blocks(content)
+        blocks = _read_blocks(stream)
         held = list(islice(blocks, HELD_BLOCKS))
         further = sum(1 for _ in blocks)
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+    except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return [(0, None)]
-    return _read_blocks(content) if further else held or [(1, "")]
+    return _read_blocks(stream) if further else held or [(1, "")]
 
 
-def _read_blocks(content: bytes) -> Iterator[tuple[int, str]]:
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _read_blocks(stream: BinaryIO) -> Iterator[tuple[int, str]]:
+    stream.seek(0)
+    is_packed = stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+    stream.seek(0)
+    if is_packed:
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
     line_no = 1
     while block := stream.read(BLOCK_BYTES) + stream.readline():
         yield line_no, block.decode("utf-8-sig" if line_no == 1 else "utf-8")

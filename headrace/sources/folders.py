@@ -6,9 +6,12 @@ if they are selected. Unlike Spark's own file sources, these list empty files an
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from datetime import timezone
+from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.text import base_name, join_path, matches_whole
-from headrace.operators.python_rows import expand_rows
+from headrace.operators.python_rows import BATCH_BYTES, expand_rows
 from headrace.session import materialize
 from headrace.sources.datasets import literal_rows
 from headrace.sources.filesystem import Folder, task_file_system
@@ -25,6 +28,8 @@ from headrace.sources.tables import LoadTable
 LISTING_SCHEMA = "relative_path string, size_bytes bigint, modified_at timestamp_ntz"
 TASK_BYTES = 64 * 1024 * 1024
 
+FileOpener = Callable[[str, str], BinaryIO]
+
 
 def list_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
     """The files now under ``root``, at any depth, whose whole relative path matches ``pattern``.
@@ -53,11 +58,30 @@ def read_folder(spark: SparkSession, root: str, pattern: str = ".*") -> DataFram
     return with_bytes(list_folder(spark, root, pattern), root, "relative_path")
 
 
-def with_bytes(files: DataFrame, root: str, path: str) -> DataFrame:
-    """Add the ``file_bytes`` at each ``path`` under ``root``. The files are dealt out to tasks by their total size."""
+def with_bytes(files: DataFrame, root: str, path: str, *, streamed: bool = False) -> DataFrame:
+    """Add the ``file_bytes`` at each ``path`` under ``root``. The files are dealt out to tasks by their total size.
+
+    Args:
+        streamed: Gives ``root_uri`` and ``relative_path`` in place of the bytes, for a reader that works
+            through each file with ``file_opener`` and so never holds it whole.
+    """
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, (files.agg(F.sum("size_bytes")).first()[0] or 0) // TASK_BYTES)
-    return files.repartition(tasks, path).withColumn("file_bytes", _content(Folder(spark, root).uri(), F.col(path)))
+    dealt, uri = files.repartition(tasks, path), Folder(spark, root).uri()
+    if streamed:
+        return dealt.withColumns({"root_uri": F.lit(uri), "relative_path": F.col(path)})
+    return dealt.withColumn("file_bytes", _content(uri, F.col(path)))
+
+
+def file_opener() -> nullcontext[FileOpener]:
+    """How a task opens files by ``root_uri`` and ``relative_path``. It connects once to each root."""
+    reach = cache(task_file_system)
+
+    def open_file(root_uri: str, relative_path: str) -> BinaryIO:
+        files, root = reach(root_uri)
+        return io.BufferedReader(files.open_input_file(f"{root}/{relative_path}"))
+
+    return nullcontext(open_file)
 
 
 class FolderWatch:
@@ -116,8 +140,18 @@ def _read(place: tuple[FileSystem, str], path: str) -> bytes:
 def _content(uri: str, path: Column) -> Column:
     """Being a column, this is pruned when it is not selected, and filters are pushed below it."""
 
-    def read(paths: pa.Array) -> pa.Array:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         place = task_file_system(uri)
-        return pa.array([_read(place, name) for name in paths.to_pylist()], pa.binary())
+        # Spark sizes a batch by its paths, which says nothing of the files behind them.
+        for paths in batches:
+            contents, held_bytes = [], 0
+            for name in paths.to_pylist():
+                contents.append(_read(place, name))
+                held_bytes += len(contents[-1])
+                if held_bytes >= BATCH_BYTES:
+                    yield pa.array(contents, pa.binary())
+                    contents, held_bytes = [], 0
+            if contents:
+                yield pa.array(contents, pa.binary())
 
     return F.arrow_udf(read, "binary")(path)

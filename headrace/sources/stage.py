@@ -84,9 +84,9 @@ class Stage:
             self._free(logged)
             return logged.where(~F.col("outcome").isin(REMOVED, RETAINED))
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """Add the staged ``file_bytes`` and their ``size_bytes`` to log rows."""
-        return with_bytes(files.withColumn("size_bytes", F.col("byte_count")), self.path, "location")
+    def read(self, files: DataFrame, *, streamed: bool = False) -> DataFrame:
+        """Add the staged ``file_bytes`` and their ``size_bytes`` to log rows; see ``with_bytes``."""
+        return with_bytes(files.withColumn("size_bytes", F.col("byte_count")), self.path, "location", streamed=streamed)
 
     def purge(self, loaded: DataFrame, pattern: str = ".*") -> DataFrame:
         """Take out the files whose ``file_id`` is in ``loaded`` and whose whole path matches ``pattern``.

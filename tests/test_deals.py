@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import gzip
+import io
 import random
+import tracemalloc
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -153,6 +156,17 @@ def test_large_file_is_cut_into_blocks_and_keeps_its_line_numbers(spark, inbox):
     assert rows_of(rows.groupBy("file_id", F.col("line_no") - F.col("opp_id")).count()) == [(1, 0, 59_999)]
 
 
+def test_text_of_a_large_file_is_not_held_whole():
+    lines = 320_000
+    packed = gzip.compress((b"x" * 99 + b"\n") * lines)
+    tracemalloc.start()
+    try:
+        assert sum(text.count("\n") for _, text in text_blocks(packed)) == lines
+        assert tracemalloc.get_traced_memory()[1] < 8_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("delimiter", "header_lines"), [("|", 0), ("\t", 2)])
 def test_delimiter_and_header_count(spark, delimiter, header_lines):
     content = '\ufeff1|a,b\n2|"c|d"\n3|"e"'.replace("|", delimiter).encode()
@@ -208,6 +222,35 @@ def test_ingest_loads_each_version_once_in_any_order(spark, data_dir, inbox, sto
     assert_rows(raw, brute_force.read_exports(fetched(files))[0])
 
 
+def test_ingest_streams_its_staged_files(spark, inbox, store, monkeypatch):
+    def read_whole(place, path):
+        raise MemoryError("a staged file was read whole")
+
+    monkeypatch.setattr("headrace.sources.folders._read", read_whole)
+    # The damaged files are made up for the test.
+    text = "".join(["\ufeffheader\n", *[f"{n},Société,,,,{'x' * 10_000},,\r\n" for n in range(500)], "bad"]).encode()
+    packed = gzip.compress(text)
+    contents = [text, packed, packed[:-5], packed + b"junk", text + b"\xff", b"", b"\x1f", b"header\n1,,,,,,,"]
+    files = [export(file_id, content, "opp 100%.csv.gz") for file_id, content in enumerate(contents)]
+    inbox.add(SFTP_FILES, files + files[:2])
+    accepted, rejected = brute_force.read_exports(files)
+    assert (len(accepted), len(rejected)) == (2 * 500 + 1, 2 + 3)
+    assert_rows(exports.opps_stream_ingest(spark, inbox.path, store=store), accepted)
+    assert_rows(spark.read.parquet(f"{store}/rejects").drop("load_id", "loaded_at"), rejected)
+
+
+def test_storage_error_does_not_make_an_export_unreadable(spark, inbox, store, monkeypatch):
+    class BrokenFile(io.BytesIO):
+        def read(self, size=-1):
+            raise OSError("storage is away")
+
+    inbox.add(SFTP_FILES, [export(1, b"header\n7,,,,,,,")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is away"):
+        patch.setattr("headrace.sources.delimited.file_opener", lambda: nullcontext(lambda *_: BrokenFile()))
+        exports.opps_stream_ingest(spark, inbox.path, store=store)
+    assert rows_of(exports.opps_stream_ingest(spark, inbox.path, store=store).select("file_id", "opp_id")) == [(1, 7)]
+
+
 def test_purge_removes_loaded_exports_once_and_keeps_unreadable_ones(spark, inbox, store):
     inbox.add(SFTP_FILES, [export(1, b"h"), export(2, b"\xff"), export(3, b"h", "old_opp.csv"), export(4, b"")])
     removed = exports.purge_loaded_exports(spark, inbox.path, store=store)

@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from headrace.plans.files import listings, sql
 from headrace.plans.inputs import SFTP_FILES
@@ -181,6 +182,22 @@ def test_folder_is_read_and_streamed(spark, tmp_path, store):
     assert rows_of(named.select("file_url", "file_name")) == [("https://files.example/x=1/é.pdf", "é.pdf")]
 
 
+def test_large_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    contents = {"even": bytes(700_000), "odd": bytes(900_000)}
+
+    def read(place, path):
+        content = contents[path.partition(".")[2]]
+        if sys.getrefcount(content) > 8:
+            raise MemoryError("too many files are held")
+        return content
+
+    monkeypatch.setattr("headrace.sources.folders._read", read)
+    sizes = {f"{n}.{kind}": len(content) for n in range(60) for kind, content in contents.items()}
+    for name in sizes:
+        (tmp_path / name).touch()
+    assert_same_rows(read_folder(spark, str(tmp_path)).select("relative_path", F.length("file_bytes")), sizes.items())
+
+
 def test_streams_take_new_files_however_old_they_are_dated(spark, inbox, store):
     inbox.add(SFTP_FILES, [{"file_id": 1}])
     table = AppendedTable(SFTP_FILES.stream(spark, inbox.path), f"{store}/files", f"{store}/checkpoint")

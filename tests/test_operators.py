@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from itertools import pairwise
 
 import pytest
@@ -149,3 +150,15 @@ def test_expanded_rows_keep_their_origin_across_batches(spark):
     rows = frame_of(spark, [("a", 3), (None, 2), ("c", 0)], "name string, n int").coalesce(1)
     expanded = expand_rows(rows, lambda n: [(i,) for i in range(n)], ["n"], "i int", batch_rows=2)
     assert rows_of(expanded) == [("a", 0), ("a", 1), ("a", 2), (None, 0), (None, 1)]
+
+
+def test_large_tuples_are_handed_back_a_few_at_a_time(spark):
+    def pieces(count):
+        piece = bytes(1024 * 1024)
+        for number in range(count):
+            yield number, piece, sys.getrefcount(piece)
+
+    expanded = expand_rows(frame_of(spark, [(40,)], "n int"), pieces, ["n"], "i int, piece binary, held int")
+    numbers, sizes, held = zip(*rows_of(expanded.select("i", F.length("piece"), "held")))
+    assert (numbers, set(sizes)) == (tuple(range(40)), {1024 * 1024})
+    assert max(held) < 10
