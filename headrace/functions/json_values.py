Parse a reply's standings array in one pass

Symptom: standings_backfill spent about four fifths of its CPU in the stage that turns replies into team rows.
Evidence: After the array was parsed, from_json ran three more times per team: on the element, its name and its abbreviation. Two runs on 20,000 replies took 13.9 and 14.3 CPU seconds.
Fix: Read all needed members in one parse of the array. Only an array with a non-object where an object belongs is still parsed element by element, so the rows stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 279 -> 232 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 866 -> 668 s, shuffle 0.99 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 335 -> 259 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -63,6 +63,18 @@ def members(value: str, keys: Sequence[str]) -> str:
     return f"cast(from_json(if(startswith({value}, '{{'), {value}, null), {schema}, {_OPTIONS}) AS {_strings(keys)})"
 
 
+def nested_members(value: str, shape: StructType) -> str:
+    """Like ``members``, but a member that is a struct in ``shape`` is taken apart in turn."""
+    fields = []
+    for field in shape:
+        member = f"parts.{quoted(field.name)}"
+        if isinstance(field.dataType, StructType):
+            member = nested_members(member, field.dataType)
+        fields.append(f"{literal(field.name)}, {member}")
+    nested = f"if(parts IS NULL, null, named_struct({', '.join(fields)}))"
+    return f"transform(array({members(value, shape.names)}), parts -> {nested})[0]"
+
+
 def member_keys(value: str) -> str:
     """The distinct keys of a tagged object; null for another value."""
     return f"array_distinct(transform(json_object_keys({value}), key -> substr(key, {len(STRING_TAG) + 1})))"
@@ -73,6 +85,19 @@ def elements(value: str) -> str:
     return f"from_json(if(startswith({value}, '['), {value}, null), 'array<string>', {_OPTIONS})"
 
 
+def element_members(value: str, shape: StructType) -> str:
+    """The ``nested_members`` of each element of a tagged array; null for another value.
+
+    The array is parsed in one pass. That fails where ``shape`` expects an object and finds something else.
+    Only such an array is parsed element by element, so that the unfit value does not harm its neighbours.
+    """
+    document = f"""if(startswith({value}, '['), concat('{{"v":', {value}, '}}'), null)"""
+    parse = f"from_json({document}, {literal(f'v array<{_tagged_type(shape)}>, {_ERROR} string')}, {_OPTIONS})"
+    at_once = f"cast(p.v AS array<{_tagged_type(shape, key_tag='')}>)"
+    one_by_one = f"transform({elements(value)}, item -> {nested_members('item', shape)})"
+    return f"transform(array({parse}), p -> if(p.{_ERROR} IS NULL, {at_once}, {one_by_one}))[0]"
+
+
 def as_json(value: str) -> str:
     """A tagged value as JSON text. Numbers keep their spelling, and keys their order."""
     return f"""CASE WHEN {value} IS NULL THEN 'null'
@@ -141,5 +166,12 @@ def _strings(names: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
 
+def _tagged_type(shape: DataType, key_tag: str = STRING_TAG) -> str:
+    if not isinstance(shape, StructType):
+        return "string"
+    fields = [f"{quoted(key_tag + field.name)}: {_tagged_type(field.dataType, key_tag)}" for field in shape]
+    return f"struct<{', '.join(fields)}>"
+
+
 def _untag(value: str, tag: str) -> str:
     return f"substr({value}, {len(tag) + 1})"

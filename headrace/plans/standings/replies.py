@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
-from headrace.functions.json_values import as_json, elements, json_object, json_value, members, strict_value
+from headrace.functions.json_values import (
+    as_json,
+    element_members,
+    elements,
+    json_object,
+    json_value,
+    nested_members,
+    strict_value,
+)
 from headrace.functions.times import parse_date
 from headrace.operators.evaluation import computed_once
 from headrace.operators.latest import latest_per_key
@@ -36,7 +44,6 @@ NUMBER_FIELDS = {
     "pts_pct": "pointPctg",
     "rank": "leagueSequence",
 }
-ELEMENT_KEYS = [path.partition(".")[0] for path in (TEXT_FIELDS | NUMBER_FIELDS).values()]
 
 TEAM_COLUMNS = ["league", *TEXT_FIELDS, *NUMBER_FIELDS]
 TEAM_SCHEMA = """league string, conference string, division string, team string, team_abbv string,
@@ -75,9 +82,12 @@ def answers(replies: DataFrame, days: Sequence[date] | None = None) -> DataFrame
     return latest_per_key(dated, ["site", "as_of"], REPLY_ORDER)
 
 
-def with_elements(replies: DataFrame) -> DataFrame:
-    """Add the tagged ``elements`` of each reply's standings; null if it is not JSON or has no such array."""
-    return _select(replies, _element_steps(replies.columns))
+def with_elements(replies: DataFrame, *, whole: bool = True) -> DataFrame:
+    """Add the tagged ``elements`` of each reply's standings; null if it is not JSON or has no such array.
+
+    Unless they are wanted ``whole``, each is a struct of the members that team rows need, which saves parsing it again.
+    """
+    return _select(replies, _element_steps(replies.columns, whole))
 
 
 def with_outcomes(replies: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def with_outcomes(replies: DataFrame) -> DataFrame:
         .when(is_json, "no_array")
         .otherwise("invalid_json")
     )
-    parsed = with_elements(replies.withColumn("reply_body", F.when(answered, F.col("reply_body"))))
+    parsed = with_elements(replies.withColumn("reply_body", F.when(answered, F.col("reply_body"))), whole=False)
     return computed_once(parsed, outcome=outcome)
 
 
@@ -102,12 +112,14 @@ def team_rows(replies: DataFrame, *, percentage_scale: int = 0, with_data: bool
     rank is the one in the reply. ``with_data`` adds ``data``, the element as JSON text.
     """
     kept = [name for name in replies.columns if name != "reply_body"]
-    return _select(replies, [*_element_steps(kept), *_entry_steps(kept), _team_step(kept, percentage_scale, with_data)])
+    steps = [*_element_steps(kept, whole=with_data), *_entry_steps(kept, whole=with_data)]
+    return _select(replies, [*steps, _team_step(kept, percentage_scale, with_data)])
 
 
 def entry_rows(replies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """Replace ``elements`` with one row for each, with its ``entry_no`` and its tagged members in ``entry``."""
-    return _select(replies, _entry_steps([name for name in replies.columns if name != "elements"], keep_empty))
+    whole = isinstance(replies.schema["elements"].dataType.elementType, StringType)
+    return _select(replies, _entry_steps([name for name in replies.columns if name != "elements"], keep_empty, whole))
 
 
 def team_rows_of_elements(replies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
@@ -129,10 +141,7 @@ def standings_query(replies: str) -> str:
 
 def entry_text(name: str) -> str:
     """SQL for the string that an ``entry`` has for a column of ``TEXT_FIELDS``."""
-    key, _, inner = TEXT_FIELDS[name].partition(".")
-    if inner:
-        return f"{strict_value(f'entry.{key}', StructType().add(inner, StringType()))}.`{inner}`"
-    return strict_value(f"entry.{key}", StringType())
+    return strict_value(f"entry.{TEXT_FIELDS[name]}", StringType())
 
 
 def _select(rows: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
@@ -144,14 +153,25 @@ def _once(value: str, name: str) -> str:
     return f"explode(array({value})) AS {name}"
 
 
-def _element_steps(kept: Sequence[str]) -> list[list[str]]:
+def _entry_shape() -> StructType:
+    shape = StructType()
+    for path in (TEXT_FIELDS | NUMBER_FIELDS).values():
+        key, _, inner = path.partition(".")
+        shape.add(key, StructType().add(inner, StringType()) if inner else StringType())
+    return shape
+
+
+def _element_steps(kept: Sequence[str], whole: bool = False) -> list[list[str]]:
     standings = f"{json_object('reply_body', ['standings'])}.standings"
-    return [[*kept, _once(standings, "standings")], [*kept, _once(elements("standings"), "elements")]]
+    parsed = elements("standings") if whole else element_members("standings", _entry_shape())
+    return [[*kept, _once(standings, "standings")], [*kept, _once(parsed, "elements")]]
 
 
-def _entry_steps(kept: Sequence[str], keep_empty: bool = False) -> list[list[str]]:
-    each = f"posexplode{'_outer' * keep_empty}(elements) AS (entry_no, element)"
-    return [[*kept, each], ["*", _once(members("element", ELEMENT_KEYS), "entry")]]
+def _entry_steps(kept: Sequence[str], keep_empty: bool = False, whole: bool = False) -> list[list[str]]:
+    each = f"posexplode{'_outer' * keep_empty}(elements)"
+    if not whole:
+        return [[*kept, f"{each} AS (entry_no, entry)"]]
+    return [[*kept, f"{each} AS (entry_no, element)"], ["*", _once(nested_members("element", _entry_shape()), "entry")]]
 
 
 def _team_step(kept: Sequence[str], percentage_scale: int = 0, with_data: bool = False) -> list[str]:

@@ -6,12 +6,15 @@ import json
 import random
 from datetime import datetime
 
-from headrace.functions.json_values import as_json, json_object, json_value
+import pytest
+from pyspark.sql.types import StructType
+
+from headrace.functions.json_values import as_json, element_members, elements, json_object, json_value, nested_members
 from headrace.plans.ads import health, landing
 from headrace.plans.inputs import AD_LANDING, AD_TOPIC, REMOTE_REPLIES, WEB_REPLIES
 from headrace.plans.remote import rowsets
 from headrace.plans.standings import tables as standings
-from tests.support import assert_same_rows, final_plan, frame_of, rows_of
+from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
 
 NOON = datetime(2024, 3, 31, 12)
 
@@ -48,6 +51,29 @@ def test_validity_and_content_agree_with_a_plain_parser_on_mutated_documents(spa
         assert is_object == isinstance((parsed(text) or [None])[0], dict), text
 
 
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_array_parsed_at_once_equals_its_elements_parsed_one_by_one(spark, partial_results):
+    rng, shape = random.Random(1), StructType.fromDDL("a string, b struct<a: string>")
+    scalars = ["null", "true", "1.50", '"5"', '""', '"é"', r'"\ud800"', r'"{\"a\":1}"', '"[{}]"']
+
+    def value(depth):
+        kind = rng.choice("{{{{[s") if depth else "s"
+        if kind == "s":
+            return rng.choice(scalars)
+        values = [value(depth - 1) for _ in range(rng.randint(0, 3))]
+        if kind == "[":
+            return f"[{','.join(values)}]"
+        return "{" + ",".join(f'"{rng.choice(["a", "b", "A", "_error"])}":{member}' for member in values) + "}"
+
+    arrays = [f"[{','.join(value(3) for _ in range(rng.randint(0, 3)))}]" for _ in range(2000)]
+    rows = frame_of(spark, [(text,) for text in [None, "{}", *scalars, *arrays]], "text string")
+    tagged = rows.selectExpr("text", f"explode(array({json_value('text')})) AS v")
+    one_by_one = f"transform({elements('v')}, item -> {nested_members('item', shape)})"
+    with settings(spark, {"spark.sql.json.enablePartialResults": partial_results}):
+        for text, found, expected in rows_of(tagged.selectExpr("text", element_members("v", shape), one_by_one)):
+            assert found == expected, text
+
+
 def test_topic_and_metadata_take_all_valid_objects_and_nothing_else(spark, inbox):
     texts = variants('"ad_id":1,"CreateTime":100')
     record = {"partition_id": 0, "create_time": NOON}

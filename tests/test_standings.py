@@ -11,10 +11,11 @@ import pytest
 
 from headrace.plans.inputs import WEB_REPLIES
 from headrace.plans.standings import history, sql, tables
+from headrace.plans.standings.replies import team_rows_of_elements, with_outcomes
 from headrace.sources.routines import call
 from headrace.sources.tables import open_table
 from headrace.sources.web import LiveWeb
-from tests.support import assert_matches_sql, assert_same_rows, each_job, input_rows, local_web, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, each_job, final_plan, input_rows, local_web, rows_of
 
 JOBS = [
     (tables.standings_flatten, sql.ALL_TEAM_ROWS),
@@ -124,6 +125,39 @@ def test_days_that_are_not_recorded_are_requested_until_they_are_stored(spark, i
     assert_same_rows(tables.standings_dashboard_feed(spark, inbox.path, day=days[2], web=late), on_demand)
 
 
+def test_team_rows_are_not_parsed_again_after_their_reply(spark, inbox):
+    inbox.add(WEB_REPLIES, ODD_REPLIES)
+    parsed = with_outcomes(WEB_REPLIES.read(spark, inbox.path))
+    per_team, _, per_reply = final_plan(team_rows_of_elements(parsed)).partition("Generate posexplode")
+    assert "from_json" in per_reply
+    assert "json" not in per_team.lower()
+
+
+def test_history_keeps_null_sites_repeated_replies_and_the_neighbours_of_unfit_values(spark, inbox):
+    # The damaged replies are made up for the test.
+    day, good = date(2024, 3, 31), team("A", teamName={"default": "Ants"}, wins=1)
+    texts = {
+        "fit": body(good, None, good, team(5, teamName=None, wins="2")),
+        "unfit": body("text", [good], team("B", teamName="flat", wins=3), good),
+        "empty": body(),
+        "silent": None,
+    }
+    replies = [reply(1, site, day, text) for site, text in texts.items()]
+    inbox.add(WEB_REPLIES, [*replies, *replies, replies[0] | {"site": None}, replies[0] | {"url": None}])
+    stored = history.standings_backfill(spark, inbox.path, first_day=day, last_day=day)
+    ants, nothing = ("Ants", "A", 1), (None, None, None)
+    assert_same_rows(
+        stored.select("site", "entry_no", "outcome", "team", "team_abbv", "w"),
+        [
+            *[("fit", n, "ok", *row) for n, row in enumerate([ants, nothing, ants, (None, None, 2)])],
+            *[("unfit", n, "ok", *row) for n, row in enumerate([nothing, nothing, (None, "B", 3), ants])],
+            ("empty", -1, "empty", *nothing),
+            ("silent", -1, "invalid_json", *nothing),
+            (None, -1, "failed", *nothing),
+        ],
+    )
+
+
 def test_refresh_asks_each_site_overwrites_and_reports_the_silent(spark, inbox, store):
     answer = body(team("NEW"))
 
