Shuffle only the recorded replies of the requested days

Symptom: Every standings_backfill run sorted and shuffled the latest body of every recorded URL, so a run for one day shuffled nearly as much as a whole season.
Evidence: No filter on the date reached the scan of the recording. Of 20,000 replies, 11,579 rows entered the shuffle, HTML pages among them, and the job shuffled 14.5 MB.
Fix: State the requested range as a filter on the request URL, which is built once. Spark carries the filter over the join to the scan. A null site still gets its failed rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 279 -> 232 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 866 -> 668 s, shuffle 0.99 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 335 -> 259 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -39,7 +39,7 @@ class StandingsHistory:
         """Ask each site once for each day of a range that is not stored as ``ok``. Other days stay as they are."""
         wanted = self._sites.withColumn("as_of", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         stored = self.table.read().where((F.col("outcome") == USABLE) & (F.col("entry_no") == 0))
-        replies = ask_sites(wanted.join(stored, REQUEST, "left_anti"), self._web)
+        replies = ask_sites(wanted.join(stored, REQUEST, "left_anti"), self._web, between=(first_day, last_day))
         rows = team_rows_of_elements(with_outcomes(replies).select(*REQUEST, "outcome", "elements"), keep_empty=True)
         self.table.put(rows.fillna(-1, ["entry_no"]))
 

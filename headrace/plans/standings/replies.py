@@ -26,6 +26,7 @@ from headrace.sources.web import OK, REPLY_ORDER, Web
 
 LEAGUE = "NHL"
 STANDINGS_PATH = "/standings/"
+URL_DATE = "yyyy-MM-dd"
 USABLE = "ok"
 
 # Each column, and where its value is in an element of the standings array.
@@ -52,7 +53,7 @@ TEAM_SCHEMA = """league string, conference string, division string, team string,
 
 def standings_url(site: Column, day: Column) -> Column:
     """Where a site serves its standings for a date."""
-    return F.concat(F.lit("https://"), site, F.lit(f"/v1{STANDINGS_PATH}"), F.date_format(day, "yyyy-MM-dd"))
+    return F.concat(F.lit("https://"), site, F.lit(f"/v1{STANDINGS_PATH}"), F.date_format(day, URL_DATE))
 
 
 def standings_sites(replies: DataFrame) -> DataFrame:
@@ -60,10 +61,16 @@ def standings_sites(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("url").contains(STANDINGS_PATH)).select("site").distinct()
 
 
-def ask_sites(wanted: DataFrame, web: Web) -> DataFrame:
-    """Make one request for each distinct ``site`` and ``as_of``, and add its reply."""
+def ask_sites(wanted: DataFrame, web: Web, *, between: tuple[date, date] | None = None) -> DataFrame:
+    """Make one request for each distinct ``site`` and ``as_of``, and add its reply.
+
+    The days that all requests lie ``between`` are stated as a filter on the URL. Spark carries it over a
+    join on the URL, so a recording drops other days and pages before it sorts and shuffles their bodies.
+    """
     url = standings_url(F.col("site"), F.col("as_of"))
-    requests = wanted.select(F.col("site").alias("asked"), "as_of", url.alias("url"))
+    requests = computed_once(wanted.select("site", "as_of"), url=url).withColumnRenamed("site", "asked")
+    if between:
+        requests = requests.where(F.col("url").isNull() | _dated_between(F.col("url"), between))
     return web.get(requests).drop("site").withColumnRenamed("asked", "site")
 
 
@@ -144,6 +151,11 @@ def entry_text(name: str) -> str:
     return strict_value(f"entry.{TEXT_FIELDS[name]}", StringType())
 
 
+def _dated_between(url: Column, days: tuple[date, date]) -> Column:
+    first, last = (F.date_format(F.lit(day), URL_DATE) for day in sorted(days))
+    return F.right(url, F.lit(len(URL_DATE))).between(first, last)
+
+
 def _select(rows: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
     return reduce(lambda selected, step: selected.selectExpr(*step), steps, rows)
 

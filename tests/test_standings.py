@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import json
+import random
 from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -15,7 +17,16 @@ from headrace.plans.standings.replies import team_rows_of_elements, with_outcome
 from headrace.sources.routines import call
 from headrace.sources.tables import open_table
 from headrace.sources.web import LiveWeb
-from tests.support import assert_matches_sql, assert_same_rows, each_job, final_plan, input_rows, local_web, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    each_job,
+    final_plan,
+    input_rows,
+    local_web,
+    rows_of,
+    shuffled_bytes,
+)
 
 JOBS = [
     (tables.standings_flatten, sql.ALL_TEAM_ROWS),
@@ -158,6 +169,27 @@ def test_history_keeps_null_sites_repeated_replies_and_the_neighbours_of_unfit_v
     )
 
 
+@pytest.mark.parametrize("sites", [(), ("a",)])
+def test_replies_for_other_days_and_pages_are_not_shuffled(spark, inbox, store, sites):
+    # The padding is made up for the test, and does not compress.
+    days, padding = [date(2024, 3, 10), date(2024, 3, 11)], random.Random(1).randbytes(100_000).hex()
+    others = [reply(0, "a", day, padding) for day in ("2024-03-09", "2024-03-12")]
+    page = others[0] | {"url": "https://a/clients/versions"}
+    inbox.add(WEB_REPLIES, [*others, page, *[reply(day.day, "a", day, body(team("A"))) for day in days]])
+    backfill = partial(history.standings_backfill, spark, inbox.path, sites=sites, store=store)
+    for day in days:
+        assert shuffled_bytes(spark, partial(backfill, first_day=day, last_day=day)) < len(padding) / 2
+    stored = backfill(first_day=days[0], last_day=days[0])
+    assert_same_rows(stored.select("as_of", "outcome"), [(day, "ok") for day in days])
+
+
+@pytest.mark.parametrize(("first", "last"), [(10, 12), (12, 10)])
+def test_range_has_both_its_ends_in_either_order(spark, inbox, first, last):
+    inbox.add(WEB_REPLIES, [reply(n, "a", date(2024, 3, n), body(team("A"))) for n in (9, 10, 12, 13)])
+    stored = history.standings_backfill(spark, inbox.path, first_day=date(2024, 3, first), last_day=date(2024, 3, last))
+    assert_same_rows(stored.selectExpr("day(as_of)", "outcome"), [(10, "ok"), (11, "failed"), (12, "ok")])
+
+
 def test_refresh_asks_each_site_overwrites_and_reports_the_silent(spark, inbox, store):
     answer = body(team("NEW"))
 
